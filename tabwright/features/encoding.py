@@ -1,10 +1,8 @@
 """Encoders that replace a category level by one value, for columns of any cardinality."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +31,7 @@ class Encode(FittedStage):
 
 @dataclass(eq=False)
 class LevelEncoder(Learner):
-    """`outputs` maps input to output columns. Null is never a level: fill it first to make it one."""
+    """`outputs` maps input to output columns. Null counts as unseen unless it is filled first."""
 
     outputs: dict[str, str]
 
@@ -109,18 +107,3 @@ class OneHotIndexer(LevelEncoder):
         levels = counts.table.filter(column_place > 0)
         numbered = replace(counts, table=number_rows(levels, [column_place, "level_name"], "place"))
         return Encode(numbered.level_map(F.col("place").cast("int")), self.outputs, None)
-
-
-@dataclass(eq=False)
-class SharedCounts(Learner):
-    """Fits several encoders, with at most one target among them, from a single scan."""
-
-    encoders: Sequence[LevelEncoder]
-
-    def _fit(self, train: DataFrame) -> PipelineModel:
-        columns = list(dict.fromkeys(name for encoder in self.encoders for name in encoder.outputs))
-        targets = {encoder.target_column for encoder in self.encoders} - {None}
-        if len(targets) > 1:
-            raise ValueError(f"encoders that share counts need one target, not {sorted(targets)}")
-        counts = count_levels(train, columns, next(iter(targets), None))
-        return PipelineModel([encoder.from_counts(counts) for encoder in self.encoders])

@@ -12,6 +12,7 @@ from tabwright.errors import TooLargeError
 from tabwright.functions.names import column
 from tabwright.operators.lookup import ENTRY_OVERHEAD_BYTES, LookupTable, look_up
 from tabwright.operators.reshaping import stack_levels
+from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import freeze
 
 # Dense indicators cost every row one number per level; beyond this, use a `LevelEncoder`.
@@ -83,6 +84,9 @@ def count_levels(
     Null is the level `missing`. Without that name, null is no level, but its rows still count
     towards the totals. The target must not be null.
     """
+    if not columns:
+        schema = "column_name string, level_name string, n bigint, target_sum double"
+        return LevelCounts(local_table(train.sparkSession, [], schema), 0, None, {}, {}, {})
     outcome = column(target) if target else F.lit(None)
     cells = stack_levels(train.withColumn("_target", outcome.cast("double")), columns, ["_target"])
     counts = freeze(

@@ -13,7 +13,6 @@ from tabwright.features.stages import Preprocessor
 from tabwright.functions.vectors import FEATURES
 from tabwright.operators.splitting import TRAIN, VALIDATION, rows_of
 from tabwright.operators.validation import matrix_checks, require_sound_matrix
-from tabwright.runtime.parallel import spread
 from tabwright.runtime.storage import freeze
 from tabwright.sources.reports import Reports
 
@@ -29,7 +28,7 @@ class FeatureMatrix:
     ) -> FeatureMatrix:
         """Fit `stages` on the train rows alone and apply them to all rows of `table`."""
         preprocessor = Preprocessor.learn(rows_of(table, TRAIN), stages)
-        return cls(preprocessor, preprocessor.transform(spread(table)).select(*keep, FEATURES))
+        return cls(preprocessor, preprocessor.transform(table).select(*keep, FEATURES))
 
     @property
     def names(self) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.features.stages import FittedStage, Learner
 from tabwright.functions.names import quoted, sql_number
 from tabwright.operators.distributions import Moments
+from tabwright.operators.reshaping import stack_numbers
 
 # A deviation up to this is rounding noise: the column is constant and is only centred.
 NEGLIGIBLE_DEVIATION = 1e-12
@@ -18,9 +19,8 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments
     """The moments of the non-null values of each column, from one scan."""
     result = dict.fromkeys(columns, Moments())
     if columns:
-        cells = ", ".join(f"double({quoted(name)})" for name in columns)
-        values = rows.selectExpr(f"posexplode(array({cells})) AS (place, value)")
-        found = values.groupBy("place").agg(F.count("value"), F.avg("value"), F.var_pop("value"))
+        by_column = stack_numbers(rows, columns).groupBy("place")
+        found = by_column.agg(F.count("value"), F.avg("value"), F.var_pop("value"))
         for place, n, mean, variance in found.collect():
             result[columns[place]] = Moments(n, mean, n * (variance or 0.0))
     return result

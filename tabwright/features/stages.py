@@ -1,16 +1,12 @@
-"""Base classes of the preprocessing stages, and ways to combine them."""
+"""Base classes of the preprocessing stages, and a fitted chain of them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
-from tabwright.runtime.parallel import run_together
-
 
 class Learner(Estimator):
     """An estimator whose settings are the fields of a dataclass."""
@@ -26,17 +22,6 @@ class FittedStage(Model):
         Model.__init__(self)
 
 
-@dataclass(eq=False)
-class SideBySide(Learner):
-    """Fits learners that don't need each other's output at the same time."""
-
-    learners: Sequence[Estimator]
-
-    def _fit(self, train: DataFrame) -> PipelineModel:
-        fits = [partial(learner.fit, train) for learner in self.learners]
-        return PipelineModel(run_together(train.sparkSession, *fits))
-
-
 class Preprocessor(PipelineModel):
     """Fitted stages that lead from cleaned rows to a `features` vector."""
 

@@ -4,55 +4,48 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from tabwright.features.encoding import TargetEncoder
 from tabwright.features.layout import NUMERIC, ONE_HOT, TARGET, Feature, FeatureLayout
-from tabwright.features.levels import MAX_DENSE_LEVELS, LevelCounts, count_levels
+from tabwright.features.levels import LevelCounts, count_levels
 from tabwright.features.scaling import center_and_spread, column_moments
 from tabwright.features.stages import Learner
+from tabwright.features.together import SideBySide
 from tabwright.operators.distributions import Distribution, Moments, distributions
-from tabwright.operators.reshaping import stack_levels
 from tabwright.runtime.parallel import run_together
-from tabwright.runtime.small import collect_sorted
 
 
 @dataclass(eq=False)
 class Vectorizer(Learner):
     """Standardised `numeric` columns, then an indicator per training level of the `one_hot` ones.
 
-    The inputs must be filled already. Deviations are population deviations. Indicators are
-    named `column_level` and sorted by code point; none is dropped, and an unseen level sets none.
+    Deviations are population deviations. Indicators are named `column_level` and sorted by code
+    point; none is dropped, and an unseen or null level sets none.
     """
 
     numeric: Sequence[str]
     one_hot: Sequence[str] = ()
+    numeric_from: Sequence[Estimator] = ()
+    """Learners that fill or derive the numeric columns. They are fitted `SideBySide`."""
     scale_indicators: bool = False
 
-    def _fit(self, train: DataFrame) -> FeatureLayout:
-        moments, indicators = run_together(
+    def _fit(self, train: DataFrame) -> PipelineModel:
+        derivation, counts = SideBySide(self.numeric_from).fit_and_count(train, self.one_hot)
+        moments, levels = run_together(
             train.sparkSession,
-            lambda: column_moments(train, self.numeric),
-            lambda: self._indicators(train) if self.one_hot else [],
+            lambda: column_moments(derivation.transform(train), self.numeric),
+            lambda: counts.collect(self.one_hot),
         )
-        numbers = [_scaled(Feature(name, NUMERIC, name), moments[name], 0) for name in self.numeric]
-        return FeatureLayout(numbers + indicators)
-
-    def _indicators(self, train: DataFrame) -> list[Feature]:
-        keys = ["column_name", "level_name"]
-        counts = stack_levels(train, self.one_hot).groupBy(*keys).count()
-        levels = collect_sorted(counts, keys, MAX_DENSE_LEVELS, f"levels in {list(self.one_hot)}")
-        n_rows = sum(n for _, _, n in levels) // len(self.one_hot)
-        features = []
-        for name, level, n in sorted(levels, key=lambda row: self.one_hot.index(row[0])):
-            if level is None:
-                continue
-            feature = Feature(f"{name}_{level}", ONE_HOT, name, level)
-            if self.scale_indicators:
-                feature = _scaled(feature, Moments(n, 1.0).with_copies(0.0, n_rows - n), 0)
-            features.append(feature)
-        return features
+        features = [_scaled(Feature(name, NUMERIC, name), found) for name, found in moments.items()]
+        for name in self.one_hot:
+            for level, n in levels[name].items():
+                indicator = Feature(f"{name}_{level}", ONE_HOT, name, level)
+                found = Moments(n, 1.0).with_copies(0.0, counts.n_rows - n)
+                features.append(_scaled(indicator, found) if self.scale_indicators else indicator)
+        return PipelineModel([derivation, FeatureLayout(features)])
 
 
 class ColumnRole(NamedTuple):
@@ -89,8 +82,6 @@ class AutoVectorizer(Learner):
             lambda: self._count_levels(train),
         )
         features = [_filled_and_scaled(name, found) for name, found in numbers.items()]
-        if counts is None:
-            return FeatureLayout(features)
         roles = self._roles(counts)
         one_hot = counts.collect([name for name, kind, _ in roles if kind == ONE_HOT])
         features += [
@@ -110,14 +101,14 @@ class AutoVectorizer(Learner):
         numeric = {field.name for field in train.schema if isinstance(field.dataType, NumericType)}
         return [name for name in self.columns if name in numeric - set(self.as_categories)]
 
-    def _count_levels(self, train: DataFrame) -> LevelCounts | None:
+    def _count_levels(self, train: DataFrame) -> LevelCounts:
         numeric = self._numeric_columns(train)
         text = [name for name in self.columns if name not in numeric]
-        return count_levels(train, text, self.target, self.missing_level) if text else None
+        return count_levels(train, text, self.target, self.missing_level)
 
-    def _roles(self, counts: LevelCounts | None) -> list[ColumnRole]:
+    def _roles(self, counts: LevelCounts) -> list[ColumnRole]:
         def role(name: str) -> ColumnRole:
-            if counts is None or name not in counts.n_values:
+            if name not in counts.n_values:
                 return ColumnRole(name, NUMERIC, None)
             n = counts.n_values[name]
             return ColumnRole(name, ONE_HOT if n <= self.max_one_hot_levels else TARGET, n)
@@ -125,7 +116,7 @@ class AutoVectorizer(Learner):
         return [role(name) for name in self.columns]
 
 
-def _scaled(feature: Feature, moments: Moments, ddof: int) -> Feature:
+def _scaled(feature: Feature, moments: Moments, ddof: int = 0) -> Feature:
     center, spread = center_and_spread(moments, ddof)
     return feature._replace(center=center, spread=spread)
 
@@ -133,4 +124,4 @@ def _scaled(feature: Feature, moments: Moments, ddof: int) -> Feature:
 def _filled_and_scaled(name: str, found: Distribution) -> Feature:
     median = found.quantile(0.5) or 0.0
     filled = found.moments.with_copies(median, found.n_null)
-    return _scaled(Feature(name, NUMERIC, name, fill_value=median), filled, 1)
+    return _scaled(Feature(name, NUMERIC, name, fill_value=median), filled, ddof=1)

@@ -10,13 +10,9 @@ from tabwright.functions.text import strip
 
 def normalize_yes_no(text: Column, missing: str = "MISSING", other: str = "OTHER") -> Column:
     """'Y' for y or 1 and 'N' for n or 0, whatever their case and padding."""
-    answer = strip(text.cast("string"))
-    return (
-        F.when(answer.isin("Y", "y", "1"), "Y")
-        .when(answer.isin("N", "n", "0"), "N")
-        .when(text.isNull(), missing)
-        .otherwise(other)
-    )
+    answers = F.expr("map('Y', 'Y', 'y', 'Y', '1', 'Y', 'N', 'N', 'n', 'N', '0', 'N')")
+    unknown = F.when(text.isNull(), missing).otherwise(other)
+    return F.coalesce(answers[strip(text.cast("string"))], unknown)
 
 
 def decode_codes(code: Column, labels: Mapping[int, str], default: str) -> Column:

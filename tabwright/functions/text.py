@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.functions.numbers import finite_or_null
+from tabwright.functions.numbers import is_finite
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -56,7 +56,8 @@ def parse_number(text: Column) -> Column:
 
     A plain cast would also accept '1d', '0x1p3', 'NaN' and 'Infinity'.
     """
-    return finite_or_null(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
 
 
 def parse_integer(text: Column) -> Column:

@@ -1,11 +1,11 @@
 """Expressions over feature vectors, which are columns of type array<double>."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.functions.names import quoted, sql_number
 from tabwright.functions.numbers import is_finite
 
 FEATURES = "features"
@@ -14,20 +14,14 @@ FEATURE_NAMES = "feature_names"
 
 
 def vector_literal(values: Iterable[float]) -> Column:
-    return F.expr(f"array({', '.join(map(sql_number, values))})").cast("array<double>")
-
-
-def weighted_sum(vector: str, weights: Iterable[float], intercept: float = 0.0) -> Column:
-    """`intercept + Σ weight · entry`, unrolled so that it is compiled and not interpreted."""
-    terms = [sql_number(intercept)] + [
-        f"{quoted(vector)}[{place}] * {sql_number(weight)}"
-        for place, weight in enumerate(weights)
-        if weight != 0
-    ]
-    # Adding in pairs keeps the expression shallow however wide the vector is.
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[at : at + 2])})" for at in range(0, len(terms), 2)]
-    return F.expr(terms[0])
+    """A constant vector. It is handed over as one string, which is quick whatever its length."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
+def weighted_sum(vector: Column, weights: Iterable[float], intercept: float = 0.0) -> Column:
+    """`intercept + Σ weight · entry`, always added up in order, so that equal vectors tie."""
+    terms = F.zip_with(vector, vector_literal(weights), lambda entry, weight: entry * weight)
+    return F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
 
 
 def count_non_finite(vector: Column) -> Column:

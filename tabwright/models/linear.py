@@ -32,7 +32,7 @@ class LinearModel:
 
     def predict(self, vector: str = FEATURES) -> Column:
         """The value of the equation: a regression's prediction or a classifier's log-odds."""
-        return weighted_sum(vector, self.weights, self.intercept)
+        return weighted_sum(F.col(vector), self.weights, self.intercept)
 
     def probability(self, vector: str = FEATURES) -> Column:
         return sigmoid(self.predict(vector))

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,14 @@ from tabwright.models.linear import LinearModel
 from tabwright.models.quadratic import minimize_with_l1
 from tabwright.runtime.arrays import reduce_batches, to_matrix
 from tabwright.runtime.small import collect_sorted
+from tabwright.runtime.storage import cached
 
 log = logging.getLogger(__name__)
 
 MAX_CLASSES = 256
 # Small enough that a block and its reweighted copy stay in the processor's cache.
 _BLOCK_ROWS = 1024
+_REHEARSAL_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -78,31 +81,46 @@ def fit_logistic(
     settings: Sequence[LogisticSetting],
     tolerance: float = 1e-7,
     max_passes: int = 100,
+    warm_up_rows: int = 150_000,
 ) -> LogisticFits:
     """Fit one model per setting to the 0/1 `label`. The intercept is never penalised.
 
     A fit ends with the step that is expected to lower its objective by less than the share
-    `tolerance`.
+    `tolerance`. On a large table, starting from fits to `warm_up_rows` saves half of the passes.
     """
-    blocks = _as_blocks(train, label).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(_as_blocks(train, label)) as blocks:
         moments = _ClassMoments.scan(blocks, len(names) + 1)
         searches = [_NewtonSearch(setting, moments, tolerance) for setting in settings]
-        passes = 1
-        while (unfinished := [s for s in searches if not s.finished]) and passes < max_passes:
-            trials = np.array([search.trial for search in unfinished])
-            class_weights = np.array([search.class_weights for search in unfinished])
-            for search, sums in zip(unfinished, _evaluate(blocks, trials, class_weights)):
-                search.advance(loss=sums[-1, -1], slope=sums[-1, :-1], curvature=sums[:-1, :-1])
-            passes += 1
-    finally:
-        blocks.unpersist()
-    if unfinished:
-        log.warning("%d logistic fits had not converged after %d passes", len(unfinished), passes)
+        share = warm_up_rows / max(moments.class_rows.sum(), 1)
+        if share <= 0.25:
+            # Fits to a sample only choose where to start; the passes over all rows decide.
+            rehearsals = [search.rehearsal(warm_up_rows) for search in searches]
+            with cached(_thinned(blocks, share, len(names) + 2)) as sample:
+                _search(sample, rehearsals, max_passes, row_weight=1 / share)
+            for search, rehearsal in zip(searches, rehearsals):
+                search.restart_from(rehearsal.result)
+        passes = 1 + _search(blocks, searches, max_passes)
+    if unfinished := sum(not search.finished for search in searches):
+        log.warning("%d logistic fits had not converged after %d passes", unfinished, passes)
     models = [LinearModel(list(names), float(s.result[0]), s.result[1:]) for s in searches]
     return LogisticFits(models, moments.deviations[1:], passes)
 
 
+def _search(
+    blocks: DataFrame, searches: list[_NewtonSearch], max_passes: int, row_weight: float = 1.0
+) -> int:
+    """Advance all searches until they are finished, and return the number of passes."""
+    for passes in range(max_passes):
+        unfinished = [search for search in searches if not search.finished]
+        if not unfinished:
+            return passes
+        trials = np.array([search.trial for search in unfinished])
+        class_weights = row_weight * np.array([search.class_weights for search in unfinished])
+        for search, sums in zip(unfinished, _evaluate(blocks, trials, class_weights)):
+            search.advance(loss=sums[-1, -1], slope=sums[-1, :-1], curvature=sums[:-1, :-1])
+    return max_passes
+
+
 @dataclass(frozen=True, eq=False)
 class _ClassMoments:
     """For class 0 and class 1, the summed products of a constant 1 and the features."""
@@ -161,6 +179,18 @@ class _NewtonSearch:
     def result(self) -> np.ndarray:
         return self.trial if self.finished else self._best
 
+    def rehearsal(self, sample_rows: int) -> _NewtonSearch:
+        """A rougher copy for a sample, with a little ridge to hold back levels it barely has."""
+        search = copy(self)
+        search._l2 = self._l2 + (np.arange(len(self.trial)) > 0) / sample_rows
+        search._tolerance = _REHEARSAL_TOLERANCE
+        search.restart_from(self.trial)
+        return search
+
+    def restart_from(self, trial: np.ndarray) -> None:
+        if not self.finished:
+            self.trial, self._objective = trial, np.inf
+
     def advance(self, loss: float, slope: np.ndarray, curvature: np.ndarray) -> None:
         """Take the evaluation of `trial` and choose the next one."""
         here = self.trial
@@ -190,13 +220,34 @@ def _as_blocks(train: DataFrame, label: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            rows = np.column_stack([np.ones(len(batch)), to_matrix(batch[0]), batch[1].to_numpy()])
-            starts = range(0, len(rows), _BLOCK_ROWS)
-            yield pa.record_batch({"block": [rows[at : at + _BLOCK_ROWS].T.tobytes() for at in starts]})
+            yield _pack(np.vstack([np.ones(len(batch)), to_matrix(batch[0]).T, batch[1]]))
 
     return train.select(FEATURES, column(label).cast("double")).mapInArrow(pack, "block binary")
 
 
+def _thinned(blocks: DataFrame, share: float, height: int) -> DataFrame:
+    """Blocks with a random share of the rows."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in filter(len, batches):
+            kept = [_unpack(block, height) for block in batch["block"]]
+            kept = [columns[:, random.random(columns.shape[1]) < share] for columns in kept]
+            yield _pack(np.hstack(kept))
+
+    return blocks.mapInArrow(thin, blocks.schema)
+
+
+def _pack(columns: np.ndarray) -> pa.RecordBatch:
+    starts = range(0, columns.shape[1], _BLOCK_ROWS)
+    blocks = [columns[:, start : start + _BLOCK_ROWS].tobytes() for start in starts]
+    return pa.record_batch({"block": pa.array(blocks, pa.binary())})
+
+
+def _unpack(block: pa.BinaryScalar, height: int) -> np.ndarray:
+    return np.frombuffer(block.as_buffer()).reshape(height, -1)
+
+
 def _evaluate(blocks: DataFrame, trials: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
     """Per trial, a square array: the weighted curvature, over a last row of slope and loss."""
     count, width = trials.shape
@@ -205,7 +256,7 @@ def _evaluate(blocks: DataFrame, trials: np.ndarray, class_weights: np.ndarray)
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         sums = np.zeros(shape)
         for block in batch["block"]:
-            columns = np.frombuffer(block.as_buffer()).reshape(width + 1, -1)
+            columns = _unpack(block, width + 1)
             features, labels = columns[:-1], columns[-1]
             weights = class_weights @ np.stack([1 - labels, labels])
             log_odds = trials @ features
@@ -215,9 +266,19 @@ def _evaluate(blocks: DataFrame, trials: np.ndarray, class_weights: np.ndarray)
             errors = 0.5 + np.copysign(likelier - 0.5, log_odds) - labels
             sums[:, -1, -1] += np.einsum("ij,ij->i", weights, losses)
             sums[:, -1, :-1] += (weights * errors) @ features.T
-            for total, root_curvature in zip(sums, likelier * np.sqrt(weights * odds)):
-                scaled = features * root_curvature
-                total[:-1, :-1] += scaled @ scaled.T
+            sums[:, :-1, :-1] += _weighted_products(features, weights * odds * likelier**2)
         return sums
 
     return reduce_batches(blocks, summarize, shape)
+
+
+def _weighted_products(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """`features · diag(w) · featuresᵀ` for each row `w` of `weights`."""
+    count, width = len(weights), len(features)
+    if 4 * count < width:
+        return (features * weights[:, None, :]) @ features.T
+    # With many trials it pays to multiply each two features once, for all of them.
+    products = np.empty((count, width, width))
+    for at, feature in enumerate(features):
+        products[:, at, at:] = products[:, at:, at] = weights @ (features[at:] * feature).T
+    return products

@@ -20,8 +20,8 @@ DISTANCE_DECIMALS = 9
 # Sorting such structs puts neighbours in rank order.
 NEIGHBOUR_TYPE = "struct<rounded: double, id: bigint, label: int, distance: double>"
 
-_SCREENED_PAIRS = 1 << 19
-_MEASURED_PAIRS = 1 << 11
+_SCREENED_QUERIES = 128
+_MEASURED_PAIRS = 1024
 
 
 def minkowski(differences: np.ndarray, p: int) -> np.ndarray:
@@ -105,29 +105,29 @@ def _shortlists(
     moderate = max(np.abs(queries).max(), np.abs(points).max()) < 1e15
     precision = np.float32 if moderate else np.float64
     slack = 4 * (varying.sum() + 8) * float(np.finfo(precision).eps)
-    make_screen = _euclidean_screen if p == EUCLIDEAN else _manhattan_screen
-    screen = make_screen(points[:, varying].astype(precision))
+    # The points form small groups, so that most are ruled out by their group's minimum alone.
+    group_rows = min(max(len(points) // (8 * k), 1), 16)
+    padded = np.pad(points[:, varying].astype(precision), ((0, -len(points) % group_rows), (0, 0)))
+    screen = _euclidean_screen(padded) if p == EUCLIDEAN else _manhattan_screen(padded)
 
-    step = max(_SCREENED_PAIRS // len(points), 64)
-    for start in range(0, len(queries), step):
-        some = slice(start, start + step)
+    for start in range(0, len(queries), _SCREENED_QUERIES):
+        some = slice(start, start + _SCREENED_QUERIES)
         rough = screen(queries[some, varying].astype(precision))
-        kth = _kth_or_more(rough, k)
+        rough[:, len(points) :] = np.inf
+        rough = rough.reshape(len(rough), group_rows, -1)
+        minima = rough.min(axis=1)
+
+        # At least k points are as near as the k-th smallest minimum.
+        place = min(k, minima.shape[1]) - 1
+        kth = np.partition(minima, place, axis=1)[:, place].astype(float)
         kth += slack * (2 * size[some] + np.abs(kth))
         reach = widened(np.minimum(np.maximum(kth + base[some], 0) ** (1 / p), radii[some]))
         limit = reach**p - base[some]
         limit += slack * (2 * size[some] + np.abs(limit))
-        passed = np.flatnonzero(rough <= limit.astype(precision)[:, None])
-        yield start + passed // len(points), passed % len(points)
-
 
-def _kth_or_more(values: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a close upper bound of its k-th smallest value, from the minima of small groups."""
-    rows, n = values.shape
-    size = min(max(n // (8 * k), 1), 16)
-    minima = values[:, : n - n % size].reshape(rows, size, -1).min(axis=1)
-    place = min(k, minima.shape[1]) - 1
-    return np.partition(minima, place, axis=1)[:, place].astype(float)
+        asker, group = np.divmod(np.flatnonzero(minima <= limit[:, None]), minima.shape[1])
+        passed, member = np.nonzero(rough[asker, :, group] <= limit[asker, None])
+        yield start + asker[passed], member * minima.shape[1] + group[passed]
 
 
 def _euclidean_screen(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

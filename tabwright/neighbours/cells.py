@@ -66,11 +66,16 @@ class CellMap(NamedTuple):
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, cell and their gap, by row, for every cell whose box is within the row's radius."""
         found = [(np.empty(0, int), np.empty(0, np.int32), np.empty(0))]
+        entries = np.ascontiguousarray(vectors.T)
+        least, most = entries.min(axis=1), entries.max(axis=1)
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
-            here = vectors[rows]
-            gaps = minkowski(here - np.minimum(np.maximum(here, self.low[node]), self.high[node]), p)
+            # Only the axes along which some vector leaves the box add to a gap.
+            axes = np.flatnonzero((least < self.low[node]) | (most > self.high[node]))
+            here = entries[np.ix_(axes, rows)].T
+            outside = np.maximum(self.low[node, axes] - here, here - self.high[node, axes])
+            gaps = minkowski(np.maximum(outside, 0), p)
             near = np.isfinite(gaps) & (gaps <= radii[rows])
             child = self.first_child[node]
             if child == _LEAF:

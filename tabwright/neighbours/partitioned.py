@@ -168,7 +168,7 @@ class PartitionedPoints:
         sizes = [(cell, self.shards.get(cell, 1), math.ceil(n / LANE_ROWS)) for cell, n in demand]
         cell_sizes = F.broadcast(local_table(spark, sizes, "_cell int, _shards int, _lanes int"))
         meetings = sum(shards * lanes for _, shards, lanes in sizes)
-        tasks = max(min(2 * shuffle_width(spark), meetings), meetings // _MEETINGS_PER_TASK, 1)
+        tasks = max(min(4 * shuffle_width(spark), meetings), meetings // _MEETINGS_PER_TASK, 1)
 
         left = (
             askers.join(cell_sizes, "_cell", "left")

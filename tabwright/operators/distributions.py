@@ -2,7 +2,7 @@
 
 Spark's exact `percentile` holds every distinct value of a column in one task. Here each pass
 counts values into a bounded histogram instead, and the next pass looks only inside the buckets
-that hold a wanted rank. A pass narrows a bucket about 4,000-fold, so a million rows need two
+that hold a wanted rank. A pass narrows a bucket thousands of times, so a million rows need two
 passes and a trillion about four. A value that fills a third of a column is just one full bucket.
 """
 
@@ -15,14 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.names import quoted
 from tabwright.functions.numbers import finite_or_null
-from tabwright.runtime.small import local_table
+from tabwright.functions.vectors import vector_literal
+from tabwright.operators.reshaping import stack_numbers
 
-BUCKETS_PER_PASS = 4096
+BUCKETS_PER_PASS = 1 << 18
+MIN_BUCKETS_PER_WINDOW = 1024
 # The first pass knows no range, so its buckets are logarithmic and about 2% wide. All finite
 # doubles fit into fewer than 70,000 of them.
 _BUCKETS_PER_LOG_UNIT = 48
@@ -103,7 +104,7 @@ def distributions(
             windows += _narrow(name, filled, 0, wanted, result[name].by_rank)
     while windows:
         searched, windows = windows, []
-        for number, buckets in _next_pass(rows, searched).groupby("window"):
+        for number, buckets in _next_pass(rows, searched).groupby("place"):
             name, _, _, _, below, wanted = searched[number]
             windows += _narrow(name, buckets, below, wanted, result[name].by_rank)
     return result
@@ -118,7 +119,8 @@ def _narrow(
     name: str, buckets: pd.DataFrame, below: int, ranks: Iterable[int], found: dict[int, float]
 ) -> list[_Window]:
     """Record in `found` the ranks that a histogram settles; return windows around the others."""
-    lows, highs, counts = (values.to_numpy() for _, values in _in_order(buckets).items())
+    ordered = buckets.sort_values("low")
+    lows, highs, counts = ordered.low.to_numpy(), ordered.high.to_numpy(), ordered.n.to_numpy()
     starts = below + np.cumsum(counts) - counts
     windows: dict[int, _Window] = {}
     for rank in ranks:
@@ -133,10 +135,6 @@ def _narrow(
     return list(windows.values())
 
 
-def _in_order(buckets: pd.DataFrame) -> pd.DataFrame:
-    return buckets.sort_values("low")[["low", "high", "n"]]
-
-
 def _pooled_moments(buckets: pd.DataFrame) -> Moments:
     if buckets.empty:
         return Moments()
@@ -148,17 +146,11 @@ def _pooled_moments(buckets: pd.DataFrame) -> Moments:
     return Moments(int(buckets.n.sum()), float(origin + shift), float(squares))
 
 
-def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`place, value`: one row per cell, where `place` numbers the columns."""
-    cells = ", ".join(f"double({quoted(name)})" for name in columns)
-    return rows.selectExpr(f"posexplode(array({cells})) AS (place, value)")
-
-
 def _first_pass(rows: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     value = F.col("value")
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
     histogram = (
-        _values(rows, columns)
+        stack_numbers(rows, columns)
         .withColumn("value", finite_or_null(value))
         .groupBy("place", bucket.alias("bucket"))
         .agg(*_bucket_extent(), F.avg(value).alias("average"), F.var_pop(value).alias("variance"))
@@ -167,25 +159,22 @@ def _first_pass(rows: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
 
 
 def _next_pass(rows: DataFrame, windows: list[_Window]) -> pd.DataFrame:
-    columns = sorted({window.name for window in windows})
-    ranges = local_table(
-        rows.sparkSession,
-        [(at, columns.index(w.name), w.low, w.high, w.n) for at, w in enumerate(windows)],
-        "window int, place int, start double, stop double, size bigint",
-    )
-    value, start, stop = F.col("value"), F.col("start"), F.col("stop")
-    bucket = F.when(F.col("size") <= BUCKETS_PER_PASS, value).otherwise(
-        F.floor((value - start) / (stop - start) * BUCKETS_PER_PASS)
+    """A finer histogram of each window. One with few enough rows gets a bucket per value."""
+    value, place = F.col("value"), F.col("place")
+    low, high, n = (
+        vector_literal(getattr(window, field) for window in windows)[place]
+        for field in ("low", "high", "n")
     )
+    buckets = max(BUCKETS_PER_PASS // len(windows), MIN_BUCKETS_PER_WINDOW)
+    bucket = F.when(n <= buckets, value).otherwise(F.floor((value - low) / (high - low) * buckets))
     histogram = (
-        _values(rows, columns)
-        .join(F.broadcast(ranges), "place")
-        .filter(value.between(start, stop))
-        .groupBy("window", bucket.alias("bucket"))
+        stack_numbers(rows, [window.name for window in windows])
+        .filter(value.between(low, high))
+        .groupBy(place, bucket.alias("bucket"))
         .agg(*_bucket_extent())
     )
     return histogram.toArrow().to_pandas()
 
 
-def _bucket_extent() -> list:
+def _bucket_extent() -> list[Column]:
     return [F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]

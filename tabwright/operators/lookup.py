@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.names import quoted
 from tabwright.runtime.storage import freeze
 
 BROADCAST_BYTES = 32 << 20
@@ -16,7 +17,7 @@ ENTRY_OVERHEAD_BYTES = 64
 
 
 class LookupTable(NamedTuple):
-    """`entries` has the columns `key` and `value`, with one row per key."""
+    """`entries` has two columns, a key and a value, and one row per key."""
 
     entries: DataFrame
     size_bytes: int
@@ -35,38 +36,48 @@ def look_up(rows: DataFrame, lookups: dict[str, tuple[Column, LookupTable]]) ->
     Every row is kept, and a null key matches a null key. A table of up to `BROADCAST_BYTES` is
     broadcast. A larger one is joined by a shuffle in which hot keys take no part.
     """
-    result = rows
-    for output, (key, table) in lookups.items():
-        entries = table.entries.toDF("_key", "_value")
+    joined, values = rows, {}
+    for number, (output, (key, table)) in enumerate(lookups.items()):
         if table.size_bytes <= BROADCAST_BYTES:
-            joined = result.join(F.broadcast(entries), key.eqNullSafe(F.col("_key")), "left")
+            joined, values[output] = _join(joined, key, F.broadcast(table.entries), f"_{number}")
         elif rows.isStreaming:
-            # The size of a micro-batch, and so of its hottest key, is limited by the source.
-            joined = result.join(entries, key.eqNullSafe(F.col("_key")), "left")
+            # The source limits the size of a micro-batch, and so of its hottest key.
+            joined, values[output] = _join(joined, key, table.entries, f"_{number}")
         else:
-            joined = _join_around_hot_keys(result, key, entries, _hot_entries(rows, key, entries))
-        result = joined.withColumn(output, F.col("_value")).drop("_key", "_value")
-    return result
+            hot = _hot_entries(rows, key, table.entries)
+            joined, values[output] = _join_around(hot, joined, key, table.entries, f"_{number}")
+    kept = [quoted(name) for name in rows.columns if name not in values]
+    return joined.select(*kept, *[value.alias(output) for output, value in values.items()])
+
+
+def _join(rows: DataFrame, key: Column, entries: DataFrame, tag: str) -> tuple[DataFrame, Column]:
+    """The rows with their entries, whose columns are told apart by `tag`, and the found value."""
+    named = entries.toDF(f"{tag}_key", f"{tag}_value")
+    return rows.join(named, key.eqNullSafe(F.col(f"{tag}_key")), "left"), F.col(f"{tag}_value")
 
 
 def _hot_entries(rows: DataFrame, key: Column, entries: DataFrame) -> DataFrame:
-    """The commonest keys of `rows` and their values. No other key has over 1/HOT_KEYS of the rows."""
-    counts = rows.groupBy(key.alias("_hot_key")).count()
-    hot = counts.orderBy(F.desc("count"), "_hot_key").limit(HOT_KEYS)
-    found = hot.join(entries, F.col("_hot_key").eqNullSafe(F.col("_key")), "left")
-    return freeze(found.select("_hot_key", F.struct("_value").alias("_hot")))
+    """The commonest keys of `rows`, each with a struct of its value, which may be null.
+
+    No other key can have more than 1/HOT_KEYS of the rows.
+    """
+    counts = rows.groupBy(key.alias("key")).count()
+    hot = counts.orderBy(F.desc("count"), "key").limit(HOT_KEYS)
+    found, value = _join(hot, F.col("key"), entries, "_found")
+    return freeze(found.select("key", F.struct(value.alias("value"))))
 
 
-def _join_around_hot_keys(
-    rows: DataFrame, key: Column, entries: DataFrame, hot: DataFrame
-) -> DataFrame:
+def _join_around(
+    hot: DataFrame, rows: DataFrame, key: Column, entries: DataFrame, tag: str
+) -> tuple[DataFrame, Column]:
     """Serve hot keys from a broadcast, and salt their rows so that the shuffle scatters them."""
-    marked = rows.join(F.broadcast(hot), key.eqNullSafe(F.col("_hot_key")), "left")
-    salt = F.when(F.col("_hot").isNotNull(), F.spark_partition_id()).otherwise(-1)
-    salted_rows = marked.withColumn("_route", F.struct(key.alias("key"), salt.alias("salt")))
-    salted_entries = entries.select(
-        F.struct(F.col("_key").alias("key"), F.lit(-1).alias("salt")).alias("_key"), "_value"
+    marked, hot_entry = _join(rows, key, F.broadcast(hot), f"{tag}_hot")
+    salt = F.when(hot_entry.isNotNull(), F.spark_partition_id()).otherwise(-1)
+    unsalted = entries.toDF("key", "value").select(F.struct("key", F.lit(-1).alias("salt")), "value")
+    joined, value = _join(
+        marked.withColumn(f"{tag}_salt", salt),
+        F.struct(key.alias("key"), F.col(f"{tag}_salt").alias("salt")),
+        unsalted.hint("merge"),
+        tag,
     )
-    joined = salted_rows.join(salted_entries.hint("merge"), F.col("_route") == F.col("_key"), "left")
-    value = F.coalesce("_hot._value", "_value")
-    return joined.withColumn("_value", value).drop("_hot_key", "_hot", "_route")
+    return joined, F.coalesce(hot_entry["value"], value)

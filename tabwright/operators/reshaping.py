@@ -23,6 +23,12 @@ def stack_levels(
     return rows.selectExpr(*kept, *cells).unpivot(kept, None, "column_name", "level_name")
 
 
+def stack_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`place, value`: one row per cell, as a double, where `place` numbers `columns` from 0."""
+    cells = ", ".join(f"double({quoted(name)})" for name in columns)
+    return rows.selectExpr(f"posexplode(array({cells})) AS (place, value)")
+
+
 def complete(counts: DataFrame, keys: DataFrame) -> DataFrame:
     """Give a table of counts a row of zeros for each row of `keys` that it lacks."""
     measures = [name for name in counts.columns if name not in keys.columns]

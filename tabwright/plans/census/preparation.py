@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.features.encoding import Encode, TargetEncoder
 from tabwright.features.imputation import MedianImputer, ModeImputer
 from tabwright.features.matrix import FeatureMatrix
-from tabwright.features.stages import Learner, SideBySide
+from tabwright.features.stages import Learner
 from tabwright.features.vectorizers import Vectorizer
 from tabwright.operators.splitting import SPLIT
 from tabwright.plans.census.records import CATEGORIES, COUNTRY, KEY, LABEL, NUMERIC
@@ -20,15 +20,12 @@ def preprocessing_stages(strategy: str = TARGET_COUNTRY) -> list[Learner]:
     """Fill nulls, encode the country by `strategy` and the other categories one-hot, then scale."""
     if strategy not in COUNTRY_STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose from {COUNTRY_STRATEGIES}")
-    fill = SideBySide([MedianImputer(NUMERIC), ModeImputer(CATEGORIES)])
-    if strategy == ONE_HOT_COUNTRY:
-        return [fill, Vectorizer(NUMERIC, CATEGORIES, scale_indicators=True)]
-    others = [name for name in CATEGORIES if name != COUNTRY]
-    return [
-        fill,
-        TargetEncoder({COUNTRY: _ENCODED_COUNTRY}, LABEL),
-        Vectorizer([*NUMERIC, _ENCODED_COUNTRY], others, scale_indicators=True),
-    ]
+    numeric, one_hot, learners = list(NUMERIC), list(CATEGORIES), [MedianImputer(NUMERIC)]
+    if strategy == TARGET_COUNTRY:
+        one_hot.remove(COUNTRY)
+        numeric.append(_ENCODED_COUNTRY)
+        learners.append(TargetEncoder({COUNTRY: _ENCODED_COUNTRY}, LABEL))
+    return [ModeImputer(CATEGORIES), Vectorizer(numeric, one_hot, learners, scale_indicators=True)]
 
 
 def feature_matrix(records: DataFrame, strategy: str = TARGET_COUNTRY) -> FeatureMatrix:

@@ -6,10 +6,11 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.features.encoding import CountEncoder, OneHotIndexer, SharedCounts, TargetEncoder
+from tabwright.features.encoding import CountEncoder, OneHotIndexer, TargetEncoder
 from tabwright.features.imputation import MedianImputer, ModeImputer
 from tabwright.features.levels import count_levels
 from tabwright.features.scaling import Standardizer
+from tabwright.features.together import SideBySide
 from tabwright.functions.text import tidy_label
 from tabwright.functions.vectors import FEATURES
 from tabwright.neighbours.blocks import EUCLIDEAN, MANHATTAN
@@ -23,6 +24,7 @@ from tabwright.plans.census import experiments, records, study
 from tabwright.plans.census.experiments import BASELINE_K, SWEEP_KS, IncomeClassifier
 from tabwright.plans.census.preparation import feature_matrix
 from tabwright.plans.census.records import CATEGORIES, COUNTRY, INCOME, KEY, LABEL, NUMERIC, ROLE
+from tabwright.runtime.parallel import spread
 from tabwright.runtime.storage import store
 from tabwright.sources.reports import Reports
 from tabwright.sources.tables import read_table
@@ -123,7 +125,7 @@ def census_target_encode(
     """Each record's country as its share of high incomes in the development file."""
     filled = _with_modes(spark, data_dir, [COUNTRY])
     encoders = [TargetEncoder({COUNTRY: "encoded"}, LABEL), CountEncoder({COUNTRY: "level_rows"})]
-    fitted = SharedCounts(encoders).fit(records.development(filled))
+    fitted = SideBySide(encoders).fit(records.development(filled))
     study.write_encoding_examples(fitted.stages[0], Reports(spark, "census-countries", output_dir))
     return fitted.transform(filled).select(KEY, COUNTRY, "level_rows", "encoded")
 
@@ -217,7 +219,8 @@ def _with_modes(spark: SparkSession, data_dir: str, categories: Sequence[str]) -
 
 
 def _split_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(records.with_split(census_clean(spark, data_dir)))
+    cleaned = records.without_markers(records.typed(spread(_cells(spark, data_dir), KEY)))
+    return records.with_split(store(cleaned))
 
 
 def _classifier(spark: SparkSession, data_dir: str, max_k: int = BASELINE_K) -> IncomeClassifier:

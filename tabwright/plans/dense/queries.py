@@ -21,6 +21,6 @@ def dense_knn_classify(
         .select("vec_id", "label", vector.alias(FEATURES))
     )
     index = NeighbourIndex.build(usable.dropna(subset="label"), "vec_id", "label", max_k=k + 1)
-    voted = plurality_vote(index.search_others(spread(usable), "vec_id", k))
+    voted = plurality_vote(index.search_others(spread(usable, "vec_id"), "vec_id", k))
     nearest_distance = F.get(NEIGHBOURS, 0).distance.alias("nearest_distance")
     return voted.select("vec_id", "label", "predicted", "votes", nearest_distance)

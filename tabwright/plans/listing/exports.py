@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.text import markers_to_null
 from tabwright.operators.lookup import LookupTable, look_up
-from tabwright.plans.listing.adverts import CATEGORIES, COLUMNS, PRICE
+from tabwright.plans.listing.adverts import CATEGORIES, COLUMNS, NUMERIC, PRICE
 from tabwright.runtime.parallel import run_together
 from tabwright.runtime.storage import freeze
 from tabwright.sources.csv_files import read_csv_records
@@ -35,20 +36,17 @@ def _parse(files: DataFrame) -> DataFrame:
     texts = files.select("file_id", "file_name", "csv_text")
     records = read_csv_records(texts, "csv_text", COLUMNS, skip_columns=1)
     absent = records.absent(COLUMNS)
-    bad_price = records.text(PRICE).isNotNull() & records.number(PRICE).isNull()
+    bad_price = markers_to_null(records.field(PRICE)).isNotNull() & F.col(PRICE).isNull()
     file_problem = F.coalesce(
         "file_problem",
         F.when(records.is_file_row & (absent != ""), F.concat(F.lit("absent columns: "), absent)),
         F.when(records.is_well_formed & bad_price, "a price is not a number"),
     )
     problem = F.coalesce("file_problem", records.record_problem)
-    values = [
-        (records.text(name) if name in CATEGORIES else records.number(name)).alias(name)
-        for name in COLUMNS
-    ]
-    return records.rows.withColumn("file_problem", file_problem).select(
+    typed = records.typed(CATEGORIES, [*NUMERIC, PRICE]).withColumn("file_problem", file_problem)
+    return typed.select(
         *RECORD_KEY,
-        *values,
+        *COLUMNS,
         records.is_well_formed.alias("well_formed"),
         F.col("file_problem").isNotNull().alias("rejects_file"),
         records.set_aside(problem, "file_name").alias("set_aside"),

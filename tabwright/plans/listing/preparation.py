@@ -7,10 +7,10 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.features.encoding import FrequencyEncoder, LevelEncoder, SharedCounts, TargetEncoder
+from tabwright.features.encoding import FrequencyEncoder, LevelEncoder, TargetEncoder
 from tabwright.features.imputation import Fill
 from tabwright.features.matrix import FeatureMatrix
-from tabwright.features.stages import FittedStage, Learner, SideBySide
+from tabwright.features.stages import FittedStage, Learner
 from tabwright.features.vectorizers import Vectorizer
 from tabwright.functions.numbers import clip, safe_ratio
 from tabwright.operators.distributions import distributions
@@ -76,12 +76,9 @@ def make_price_encoder() -> LevelEncoder:
 
 
 def preprocessing_stages() -> list[Estimator | Transformer]:
-    encoders = SharedCounts([make_price_encoder(), FrequencyEncoder(FREQUENCIES)])
-    return [
-        missing_as_level(),
-        SideBySide([CarNumbers(), encoders]),
-        Vectorizer([*NUMERIC, *ENGINEERED, *FREQUENCIES.values()], LOW_CARDINALITY),
-    ]
+    numeric = [*NUMERIC, *ENGINEERED, *FREQUENCIES.values()]
+    learners = [CarNumbers(), make_price_encoder(), FrequencyEncoder(FREQUENCIES)]
+    return [missing_as_level(), Vectorizer(numeric, LOW_CARDINALITY, numeric_from=learners)]
 
 
 def feature_matrix(adverts: DataFrame, keys: Sequence[str] = (KEY,)) -> FeatureMatrix:

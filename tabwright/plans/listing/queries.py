@@ -10,7 +10,8 @@ from tabwright.evaluation.regression import error_metrics
 from tabwright.features.encoding import FrequencyEncoder, OneHotIndexer, RareLevelGrouper
 from tabwright.features.levels import count_levels
 from tabwright.features.matrix import FeatureMatrix
-from tabwright.features.stages import Learner, SideBySide
+from tabwright.features.stages import Learner
+from tabwright.features.together import SideBySide
 from tabwright.features.vectorizers import Vectorizer
 from tabwright.models.linear import ZERO_COEFFICIENT, coefficient_table
 from tabwright.operators.audits import unseen_levels

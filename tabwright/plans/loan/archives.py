@@ -32,16 +32,14 @@ class Deliveries:
         source_index = F.when(
             records.has(_INDEX), parse_whole_number(records.field(_INDEX))
         ).otherwise(F.col("row_no") - 1)
-        values = [
-            (records.number(name) if name in (*NUMERIC, TARGET) else records.text(name)).alias(name)
-            for name in (*PREDICTORS, TARGET)
-        ]
+        texts = [name for name in PREDICTORS if name not in NUMERIC]
         problem = F.coalesce("file_problem", records.record_problem)
-        parsed = records.rows.select(
+        parsed = records.typed(texts, [*NUMERIC, TARGET]).select(
             *RECORD_KEY,
             ROLE,
             source_index.alias("source_index"),
-            *values,
+            *PREDICTORS,
+            TARGET,
             records.is_well_formed.alias("well_formed"),
             records.has(TARGET).alias("has_target"),
             F.when(records.is_file_row, F.col("file_name")).alias("file_name"),

@@ -19,7 +19,7 @@ from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_o
 from tabwright.plans.loan import archives, grids, preparation, records, scoring, streams, training
 from tabwright.plans.loan.preparation import MISSING_LEVEL, SMOOTHING, LoanInputs
 from tabwright.plans.loan.records import KEY, PLACES_AND_LENDERS, QUANTITIES, TARGET
-from tabwright.runtime.parallel import spread
+from tabwright.runtime.parallel import spread, spread_for_reuse
 from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import new_folder
 from tabwright.sources.reports import Reports
@@ -121,7 +121,7 @@ def loan_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out loans that also occur in training under another id, and so flatter a model."""
-    rows = spread(_split_loans(spark, data_dir))
+    rows = spread(_split_loans(spark, data_dir), KEY)
     return audits.split_overlap(rows, KEY, TARGET, records.PREDICTORS)
 
 
@@ -238,7 +238,8 @@ def loan_batch_score(
 
 def loan_saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each saved model ranks and classifies the loans whose outcome is known."""
-    return scoring.evaluate_bundle(load_bundle(spark, data_dir), spread(_loans(spark, data_dir)))
+    loans = spread(_loans(spark, data_dir), KEY)
+    return scoring.evaluate_bundle(load_bundle(spark, data_dir), loans)
 
 
 def coefficient_report(
@@ -317,7 +318,8 @@ def _split_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
-    return preparation.feature_matrix(_split_loans(spark, data_dir))
+    loans = spread_for_reuse(_loans(spark, data_dir), KEY)
+    return preparation.feature_matrix(records.with_split(loans))
 
 
 def _fit(matrix: FeatureMatrix, setting: LogisticSetting) -> LogisticFits:

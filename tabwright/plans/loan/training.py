@@ -14,6 +14,7 @@ from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.models.bundle import Bundle, Classifier, save_bundle
 from tabwright.models.linear import LinearModel, coefficient_table
 from tabwright.models.tuning import best_first
+from tabwright.operators.sampling import sample_n
 from tabwright.operators.splitting import SPLIT, TEST, rows_of
 from tabwright.plans.loan import records
 from tabwright.plans.loan.archives import LABELLED_ROLE, RECORD_KEY, ROLE, ingest_archives
@@ -21,22 +22,30 @@ from tabwright.plans.loan.grids import GLM_GRID, LOGISTIC_GRID, tune
 from tabwright.plans.loan.preparation import feature_matrix
 from tabwright.plans.loan.records import PREDICTORS, TARGET
 from tabwright.runtime.parallel import run_together
-from tabwright.runtime.storage import freeze
+from tabwright.runtime.storage import freeze, store
 from tabwright.sources.reports import Reports
 
 # Used only when there are no validation rows to tune a threshold on.
 UNTUNED_THRESHOLD = 0.5
 
 
-def run_training(archives: DataFrame, reports: Reports, bundle_dir: str | None = None) -> DataFrame:
+def run_training(
+    archives: DataFrame,
+    reports: Reports,
+    bundle_dir: str | None = None,
+    sample_rows: int | None = None,
+) -> DataFrame:
     """Run every step, write its table, and return the final model's metrics on each split.
 
     The final model is the grid winner with the higher validation average precision, and it is not
     refitted. The bundle holds both winners; by default it goes to `bundle` among the reports.
+    All loans are used, unless `sample_rows` asks for a quick trial on a random sample.
     """
     spark = archives.sparkSession
     ingested = ingest_archives(archives.filter(F.col(ROLE) == LABELLED_ROLE), reports)
     loans = ingested.select(*RECORD_KEY, *PREDICTORS, TARGET)
+    if sample_rows is not None:
+        loans = store(sample_n(loans, RECORD_KEY, sample_rows))
     if records.labelled(loans).isEmpty():
         raise MissingInputError(f"no readable {LABELLED_ROLE!r} archive has a {TARGET} of 0 or 1")
 

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.runtime.storage import store
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of a large table should have."""
@@ -14,13 +16,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 
-    A scan that already keeps at least half of the cores busy is not shuffled.
+    Rows are dealt out by their unique `keys`. A scan that already has a partition for every core,
+    as any large one does, is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def spread_for_reuse(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like `spread`, for a scan that is read several times and would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return store(rows.repartition(cores, *keys)) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -10,7 +10,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -83,11 +83,20 @@ class CsvRecords:
         """The field as written; null if the file has no such column."""
         return F.get("fields", self._place(name))
 
-    def text(self, name: str) -> Column:
-        return markers_to_null(self.field(name))
+    def typed(self, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+        """`rows` with the named columns added. Null tokens and bad numbers become null."""
 
-    def number(self, name: str) -> Column:
-        return parse_number(self.field(name))
+        # One loop per type keeps the generated code small enough for the JVM to compile.
+        def converted(names: Sequence[str], convert: Callable[[Column], Column]) -> Column:
+            return F.transform(F.array(*map(self.field, names)), lambda field: convert(field))
+
+        arrays = {
+            "_texts": converted(texts, markers_to_null),
+            "_numbers": converted(numbers, parse_number),
+        }
+        columns = {name: F.get("_texts", place) for place, name in enumerate(texts)}
+        columns |= {name: F.get("_numbers", place) for place, name in enumerate(numbers)}
+        return self.rows.withColumns(arrays).withColumns(columns).drop(*arrays)
 
     def _place(self, name: str) -> Column:
         return F.get("places", self.names.index(name))
@@ -124,9 +133,10 @@ def read_csv_records(
                     output = output.append_column(field, pa.array(values, field.type))
                 yield output
 
-    schema = StructType(files.drop(content).schema.fields + record_schema.fields)
+    described = files.drop(content)
+    schema = StructType(described.schema.fields + record_schema.fields)
     as_bytes = files.withColumn(content, F.col(content).cast("binary"))
-    return CsvRecords(spread(as_bytes).mapInArrow(cut, schema), names)
+    return CsvRecords(spread(as_bytes, *described.columns).mapInArrow(cut, schema), names)
 
 
 def infer_file_schemas(records: CsvRecords, file_key: str) -> DataFrame:

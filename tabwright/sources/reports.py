@@ -29,7 +29,7 @@ class Reports:
 
     def summary(self, name: str, rows: DataFrame, *order: str | Column) -> DataFrame:
         """Write an aggregated table as one sorted CSV file, and return it already computed."""
-        rows = freeze(rows)
+        rows = rows if rows.isLocal() else freeze(rows)
         one_file = rows.coalesce(1)
         self.csv(name, one_file.sortWithinPartitions(*order) if order else one_file)
         return rows

@@ -39,3 +39,18 @@ def duck(data_dir):
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
     return lambda sql: connection.sql(sql).to_arrow_table()
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

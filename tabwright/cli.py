@@ -16,6 +16,7 @@ from tabwright.plans.loan.archives import HOLDOUT_ROLE, LABELLED_ROLE
 from tabwright.plans.loan.scoring import run_holdout_scoring
 from tabwright.plans.loan.training import run_training
 from tabwright.runtime.session import build_session
+from tabwright.runtime.storage import release_scratch
 from tabwright.sources.files import read_files, read_lines
 from tabwright.sources.reports import Reports
 
@@ -26,10 +27,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tabwright").setLevel(logging.INFO)
     spark = build_session(f"tabwright {arguments.command}", arguments.master)
     try:
-        result = arguments.job(spark, arguments, Reports(spark, arguments.command, arguments.output))
+        reports = Reports(spark, arguments.command, arguments.output)
+        arguments.job(spark, arguments, reports).show(truncate=False)
     except (MissingInputError, ValidationError) as error:
         raise SystemExit(f"{arguments.command}: {error}") from error
-    result.show(truncate=False)
+    finally:
+        release_scratch(spark)
 
 
 def _census_study(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
@@ -40,17 +43,18 @@ def _census_study(spark: SparkSession, args: argparse.Namespace, reports: Report
 
 def _listing_study(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
     files = read_files(spark, args.exports, "*.csv").withColumnRenamed("content", "csv_text")
-    return run_price_study(files, reports)
+    return run_price_study(files, reports, dict(args.alias))
 
 
 def _loan_train(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
     archives = _archives(spark, args.archives, LABELLED_ROLE)
-    return run_training(archives, reports, args.bundle, args.sample_rows)
+    return run_training(archives, reports, args.bundle, args.sample_rows, dict(args.alias))
 
 
 def _loan_score(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
-    archives, bundle = _archives(spark, args.archives, HOLDOUT_ROLE), load_bundle(spark, args.bundle)
-    scores = run_holdout_scoring(archives, bundle, reports, args.model)
+    bundle = load_bundle(spark, args.bundle)
+    archives = _archives(spark, args.archives, HOLDOUT_ROLE)
+    scores = run_holdout_scoring(archives, bundle, reports, args.model, dict(args.alias))
     return scores.groupBy("model_name", "label").count().orderBy("model_name", "label")
 
 
@@ -86,4 +90,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--archives", required=True, help="unlabelled zip file or folder of them")
     score.add_argument("--bundle", required=True, help="the folder that loan-train saved to")
     score.add_argument("--model", help="one of the bundle's models; by default all")
+
+    for options in (listing, train, score):
+        options.add_argument(
+            "--alias",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("HEADER", "COLUMN"),
+            help="read this header text as that column; may be repeated",
+        )
     return parser

@@ -2,7 +2,7 @@
 
 
 class MissingInputError(ValueError):
-    """A job was started without rows or files that it cannot do without."""
+    """A job was started without the rows, files or model that it needs."""
 
 
 class ValidationError(ValueError):

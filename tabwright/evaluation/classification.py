@@ -30,7 +30,8 @@ def with_scores(counts: DataFrame) -> DataFrame:
     """Add `accuracy` and class 1's `precision_score, recall_score, f1` to confusion counts."""
     tn, fp, fn, tp = map(F.col, CELLS)
     accuracy = ratio_or_zero(tp + tn, tn + fp + fn + tp)
-    return counts.withColumns({"accuracy": accuracy, **dict(zip(SCORES, _class_scores(tp, fp, fn)))})
+    positive = dict(zip(SCORES, _class_scores(tp, fp, fn)))
+    return counts.withColumns({"accuracy": accuracy, **positive})
 
 
 def per_class_report(counts: DataFrame) -> DataFrame:

@@ -74,6 +74,7 @@ def best_threshold(rows: DataFrame, groups: Sequence[str], actual: str, score: s
     tp, fp = F.col("tp"), F.col("fp")
     fn, tn = F.col("positives") - tp, F.col("negatives") - fp
     macro_f1 = (f1_score(tp, fp, fn) + f1_score(tn, fp, fn)) / 2
+    best_step = F.min_by("step", F.struct(-F.col("macro_f1"), "step"))
     return (
         counts.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
         .withColumns({"tp": flagged("pos"), "fp": flagged("neg")})
@@ -81,7 +82,7 @@ def best_threshold(rows: DataFrame, groups: Sequence[str], actual: str, score: s
         .groupBy(*groups)
         .agg(
             F.max(F.col("positives") + F.col("negatives")).alias("n"),
-            (F.min_by("step", F.struct(-F.col("macro_f1"), "step")) / THRESHOLD_STEPS).alias("threshold"),
+            (best_step / THRESHOLD_STEPS).alias("threshold"),
             F.max("macro_f1").alias("macro_f1"),
         )
     )

@@ -21,6 +21,7 @@ from tabwright.runtime.storage import freeze
 
 # Metrics are compared at this many decimals, so that the order of summing never breaks a tie.
 COMPARED_DECIMALS = 12
+REPORT_CARD = ("n", "threshold", "auc", "avg_precision", "log_loss", "tn", "fp", "fn", "tp")
 MAX_SCORE_RANGES = 8192
 _BINS_PER_LOG_ODDS = 256
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.evaluation.classification import CELLS
 from tabwright.evaluation.probabilities import best_threshold
-from tabwright.evaluation.ranking import COMPARED_DECIMALS, ranking_metrics
+from tabwright.evaluation.ranking import COMPARED_DECIMALS, REPORT_CARD, ranking_metrics
 from tabwright.operators.lookup import LookupTable, look_up
 from tabwright.operators.splitting import SPLIT, VALIDATION, rows_of
 
@@ -29,4 +28,4 @@ def metrics_at_tuned_threshold(scores: DataFrame, model: str, actual: str, score
     thresholds = LookupTable.measured(tuned, F.col(model), F.col("threshold"))
     decided = look_up(scores, {"threshold": (F.col(model), thresholds)})
     metrics = ranking_metrics(decided, [SPLIT, model, "threshold"], actual, score, "threshold")
-    return metrics.select(SPLIT, model, "n", "threshold", "auc", "avg_precision", "log_loss", *CELLS)
+    return metrics.select(SPLIT, model, *REPORT_CARD)

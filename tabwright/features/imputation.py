@@ -62,7 +62,6 @@ class ModeImputer(Learner):
         counts = stack_levels(train, self.columns).groupBy("column_name", "level_name").count()
         # Nulls lose here rather than in a filter, which would repeat the cleaning of each cell.
         rank = F.struct(F.isnull("level_name"), -F.col("count"), "level_name")
-        modes = dict(counts.groupBy("column_name").agg(F.min(rank)["level_name"]).collect())
-        return Fill(
-            {name: self.default if modes.get(name) is None else modes[name] for name in self.columns}
-        )
+        modes = counts.groupBy("column_name").agg(F.min(rank)["level_name"]).collect()
+        found = {name: level for name, level in modes if level is not None}
+        return Fill(dict.fromkeys(self.columns, self.default) | found)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from tabwright.features.levels import LevelMap
 from tabwright.features.stages import FittedStage
 from tabwright.functions.names import quoted, sql_number, sql_text
-from tabwright.functions.vectors import FEATURE_NAMES, FEATURES
+from tabwright.functions.vectors import FEATURE_NAMES, FEATURES, long_expression
 from tabwright.operators.cleaning import add_absent_columns
 
 NUMERIC, ONE_HOT, TARGET = "numeric", "one_hot", "target"
@@ -69,35 +67,21 @@ class FeatureLayout(FittedStage):
         }
         if encoded:
             inputs = self.levels.attach(inputs, encoded, self.missing_level)
-        runs = groupby(self.features, lambda f: f.input_column if f.kind == ONE_HOT else None)
-        blocks = [
-            _numbers(run, encoded) if category is None else self._indicators(category, run)
-            for category, run in runs
-        ]
-        # SQL text, because hundreds of entries are far cheaper to build that way than as columns.
-        vector = F.expr(f"CAST(concat({', '.join(blocks or ['array()'])}) AS array<double>)")
+        entries = ", ".join(self._entry(feature, encoded) for feature in self.features)
+        vector = long_expression(f"CAST(array({entries}) AS array<double>)")
         kept = [quoted(name) for name in rows.columns if name != FEATURES]
         return inputs.select(*kept, vector.alias(FEATURES, metadata={FEATURE_NAMES: self.names}))
 
-    def _indicators(self, category: str, features: Iterable[Feature]) -> str:
-        """A loop over the levels, so that the generated code does not grow with their number."""
-        slots = ", ".join(
-            f"named_struct('level', {sql_text(f.level_name)},"
-            f" 'hit', {sql_number((1 - f.center) / f.spread if f.spread else 0)},"
-            f" 'miss', {sql_number((0 - f.center) / f.spread if f.spread else 0)})"
-            for f in features
-        )
-        level = f"coalesce(string({quoted(category)}), {sql_text(self.missing_level)})"
-        return f"transform(array({slots}), _s -> IF(_s.level = {level}, _s.hit, _s.miss))"
-
-
-def _numbers(features: Iterable[Feature], encoded: dict[str, str]) -> str:
-    def entry(feature: Feature) -> str:
-        if feature.kind not in (NUMERIC, TARGET) or not feature.spread:
+    def _entry(self, feature: Feature, encoded: dict[str, str]) -> str:
+        """One entry as SQL text, which is far cheaper to build by the hundred than columns are."""
+        _, kind, name, level_name, fill_value, center, spread = feature
+        if kind not in (NUMERIC, ONE_HOT, TARGET) or center is None or not spread:
             return "0D"
-        name = encoded[feature.input_column] if feature.kind == TARGET else feature.input_column
-        value = f"coalesce(try_cast({quoted(name)} AS double), {sql_number(feature.fill_value)})"
-        scaled = f"({value} - {sql_number(feature.center)}) / {sql_number(feature.spread)}"
+        if kind == ONE_HOT:
+            level = f"coalesce(string({quoted(name)}), {sql_text(self.missing_level)})"
+            hit, miss = sql_number((1 - center) / spread), sql_number((0 - center) / spread)
+            return f"IF({level} = {sql_text(level_name)}, {hit}, {miss})"
+        source = quoted(encoded[name] if kind == TARGET else name)
+        value = f"coalesce(try_cast({source} AS double), {sql_number(fill_value)})"
+        scaled = f"({value} - {sql_number(center)}) / {sql_number(spread)}"
         return f"IF(abs({scaled}) < double('inf'), {scaled}, 0D)"
-
-    return f"array({', '.join(map(entry, features))})"

@@ -113,11 +113,12 @@ def count_levels(
     def per_column(measure: str) -> dict[str, int]:
         return dict.fromkeys(columns, 0) | {row.column_name: row[measure] or 0 for row in totals}
 
-    n_rows = totals[0].n_rows if totals else 0
+    # Every column covers all rows, so any one of them gives the overall totals.
+    n_rows, target_sum = (per_column(measure)[columns[0]] for measure in ("n_rows", "target_sum"))
     return LevelCounts(
         table=counts.filter(F.col("level_name").isNotNull()).drop("is_value"),
         n_rows=n_rows,
-        target_mean=min(totals).target_sum / n_rows if target and n_rows else None,
+        target_mean=target_sum / n_rows if target and n_rows else None,
         n_levels=per_column("n_levels"),
         n_values=per_column("n_values"),
         sizes=per_column("size"),

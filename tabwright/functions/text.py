@@ -37,13 +37,16 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming slows down with every character to look for, and most cells are plain ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def markers_to_null(text: Column, markers: Sequence[str] = NULL_TOKENS) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabwright.functions.names import quoted, sql_number
 from tabwright.functions.numbers import is_finite
 
 FEATURES = "features"
@@ -18,10 +19,27 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
-def weighted_sum(vector: Column, weights: Iterable[float], intercept: float = 0.0) -> Column:
-    """`intercept + Σ weight · entry`, always added up in order, so that equal vectors tie."""
-    terms = F.zip_with(vector, vector_literal(weights), lambda entry, weight: entry * weight)
-    return F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
+def long_expression(sql: str) -> Column:
+    """A column from SQL text with hundreds of terms, in a form that the JVM will compile.
+
+    Spark normally fuses a stage into one Java method, and HotSpot only interprets methods of over
+    8,000 bytes, several times slower. A projection that contains a lambda is generated as many
+    short methods instead, so the expression is put behind one that always holds.
+    """
+    return F.expr(f"IF(forall(array(0), _ -> true), {sql}, NULL)")
+
+
+def weighted_sum(vector: str, weights: Iterable[float], intercept: float = 0.0) -> Column:
+    """`intercept + Σ weight · entry`, always added up in one order, so that equal vectors tie."""
+    terms = [sql_number(intercept)] + [
+        f"get({quoted(vector)}, {place}) * {sql_number(weight)}"
+        for place, weight in enumerate(weights)
+        if weight != 0
+    ]
+    # Adding in pairs keeps the expression shallow however wide the vector is.
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[at : at + 2])})" for at in range(0, len(terms), 2)]
+    return long_expression(terms[0])
 
 
 def count_non_finite(vector: Column) -> Column:

@@ -35,6 +35,7 @@ _FEATURES_SCHEMA = (
     "feature string, ordinal int, kind string, input_column string, level_name string,"
     " fill_value double, center double, spread double"
 )
+_VERDICT_TYPE = "struct<model_name: string, probability_1: double, threshold: double>"
 _LEVELS_SCHEMA = "input_column string, level_name string, encoded double"
 _MODELS_SCHEMA = (
     "model_name string, intercept double, own_threshold double, shared_threshold double,"
@@ -65,7 +66,8 @@ class Bundle:
         if model_name is None:
             return list(self.classifiers)
         if model_name not in self.classifiers:
-            raise ValueError(f"unknown model {model_name!r}; choose from {list(self.classifiers)}")
+            known = list(self.classifiers)
+            raise MissingInputError(f"unknown model {model_name!r}; choose from {known}")
         return [model_name]
 
     def score(
@@ -82,15 +84,17 @@ class Bundle:
         self, vectors: DataFrame, keep: Sequence[str], model_name: str | None = None
     ) -> DataFrame:
         """Like `score`, for rows that already have this bundle's `features`."""
-        chosen = {name: self.classifiers[name] for name in self.model_names(model_name)}
-        verdicts = F.array(
-            *[
-                F.struct(F.lit(name), classifier.model.probability(), F.lit(classifier.threshold))
-                for name, classifier in chosen.items()
-            ]
-        ).cast("array<struct<model_name: string, probability_1: double, threshold: double>>")
+        probabilities, verdicts = [], []
+        for place, name in enumerate(self.model_names(model_name)):
+            classifier = self.classifiers[name]
+            probabilities.append(classifier.model.probability().alias(f"_p{place}"))
+            verdict = F.struct(F.lit(name), f"_p{place}", F.lit(classifier.threshold))
+            verdicts.append(verdict.cast(_VERDICT_TYPE))
+        per_model = vectors.select(*keep, *probabilities).select(
+            *keep, F.inline(F.array(*verdicts).cast(f"array<{_VERDICT_TYPE}>"))
+        )
         probability = F.col("probability_1")
-        return vectors.select(*keep, F.inline(verdicts)).select(
+        return per_model.select(
             "model_name",
             *keep,
             (probability >= F.col("threshold")).cast("int").alias("label"),
@@ -105,26 +109,13 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
     root = Folder(spark, path)
     taken = [int(name[1:]) for name in root.names() if _VERSION.fullmatch(name)]
     version = root.subfolder(f"v{max(taken, default=0) + 1:06d}")
-    layout = bundle.layout
-    features = [
-        (f.name, ordinal, f.kind, f.input_column, f.level_name, f.fill_value, f.center, f.spread)
-        for ordinal, f in enumerate(layout.features, start=1)
-    ]
-    models = [
-        (name, model.intercept, own, shared, list(zip(model.names, model.weights.tolist())))
-        for name, (model, own, shared) in bundle.classifiers.items()
+    writes = [
+        partial(rows.write.parquet, version.child(f"{name}.parquet"))
+        for name, rows in _tables(spark, bundle).items()
     ]
-    tables = {
-        "saved_features": local_table(spark, features, _FEATURES_SCHEMA).coalesce(1),
-        "saved_models": local_table(spark, models, _MODELS_SCHEMA).coalesce(1),
-        "saved_levels": layout.levels.table if layout.levels else local_table(spark, [], _LEVELS_SCHEMA),
-    }
-    run_together(
-        spark,
-        *[partial(rows.write.parquet, version.child(f"{name}.parquet")) for name, rows in tables.items()],
-    )
-    described = {"feature_order": layout.names, "missing_level": layout.missing_level}
-    version.write_json(_METADATA, bundle.metadata | described)
+    run_together(spark, *writes)
+    layout = {"feature_order": bundle.layout.names, "missing_level": bundle.layout.missing_level}
+    version.write_json(_METADATA, bundle.metadata | layout)
     return version.path
 
 
@@ -133,18 +124,36 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     folder = _current_version(Folder(spark, path))
     metadata = folder.read_json(_METADATA) if folder.has(_METADATA) else {}
 
-    def table(name: str) -> DataFrame:
-        return read_table(spark, folder.path, name)
+    def small_table(name: str, order: list[str], limit: int) -> list[Row]:
+        return collect_sorted(read_table(spark, folder.path, name), order, limit, f"rows in {name}")
 
     features, models, levels = run_together(
         spark,
-        lambda: collect_sorted(table("saved_features"), ["ordinal", "feature"], MAX_FEATURES, "features"),
-        lambda: collect_sorted(table("saved_models"), ["model_name"], MAX_MODELS, "models"),
-        lambda: LevelMap.measured(table("saved_levels")),
+        lambda: small_table("saved_features", ["ordinal", "feature"], MAX_FEATURES),
+        lambda: small_table("saved_models", ["model_name"], MAX_MODELS),
+        lambda: LevelMap.measured(read_table(spark, folder.path, "saved_levels")),
     )
     missing_level = metadata.get("missing_level", DEFAULT_MISSING_LEVEL)
     layout = FeatureLayout([_feature(row) for row in features], levels, missing_level)
-    return Bundle(layout, {row.model_name: _classifier(row, layout.names) for row in models}, metadata)
+    classifiers = {row.model_name: _classifier(row, layout.names) for row in models}
+    return Bundle(layout, classifiers, metadata)
+
+
+def _tables(spark: SparkSession, bundle: Bundle) -> dict[str, DataFrame]:
+    features = [
+        (f.name, ordinal, f.kind, f.input_column, f.level_name, f.fill_value, f.center, f.spread)
+        for ordinal, f in enumerate(bundle.layout.features, start=1)
+    ]
+    models = [
+        (name, model.intercept, own, shared, list(zip(model.names, model.weights.tolist())))
+        for name, (model, own, shared) in bundle.classifiers.items()
+    ]
+    levels = bundle.layout.levels
+    return {
+        "saved_features": local_table(spark, features, _FEATURES_SCHEMA).coalesce(1),
+        "saved_models": local_table(spark, models, _MODELS_SCHEMA).coalesce(1),
+        "saved_levels": levels.table if levels else local_table(spark, [], _LEVELS_SCHEMA),
+    }
 
 
 def _current_version(root: Folder) -> Folder:

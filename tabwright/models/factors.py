@@ -250,6 +250,6 @@ class _Design:
         """A level's coefficient: its summed residuals, shrunk by the penalty."""
         to_residual = vector_literal([*-weights, *np.eye(len(self.ridges))[model]])
         residual = F.aggregate(
-            "totals", F.lit(0.0), lambda total, entry: total + entry.total * to_residual[entry.place]
+            "totals", F.lit(0.0), lambda so_far, part: so_far + part.total * to_residual[part.place]
         )
         return residual / (F.col("n") + float(self.ridges[model]))

@@ -23,7 +23,7 @@ def minimize_with_l1(
     free = (weights != 0) | (l1 == 0)
     for _ in range(50 * len(start)):
         goal = np.zeros_like(weights)
-        goal[free] = np.linalg.solve(curvature[np.ix_(free, free)], (pull_at_zero - l1 * signs)[free])
+        goal[free] = np.linalg.solve(curvature[free][:, free], (pull_at_zero - l1 * signs)[free])
         crossing = np.flatnonzero((l1 > 0) & (goal * signs < 0))
         if len(crossing):
             shares = weights[crossing] / (weights[crossing] - goal[crossing])

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.names import column
@@ -63,10 +63,11 @@ class PartitionedPoints:
         # Of identical rows only the `max_k` lowest ids can be anyone's neighbours. Spark applies
         # this limit before the shuffle too, so a huge group of copies never meets in one task.
         copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
+        cell = _home_cell(context.broadcast(tuple(cuts)), "vector")
         placed = freeze(
             points.withColumn("copy_no", F.row_number().over(copies))
             .filter(F.col("copy_no") <= max_k)
-            .select(_home_cell(context.broadcast(tuple(cuts)), "vector").alias("cell"), *points.columns)
+            .select(cell.alias("cell"), *points.columns)
         )
         extents = (
             placed.select("cell", F.posexplode("vector").alias("axis", "value"))
@@ -149,7 +150,7 @@ class PartitionedPoints:
     ) -> float:
         """The reach within which a sample of the queries has that share of its true neighbours."""
         sample = freeze(sample_n(at_home, [key], CALIBRATION_QUERIES))
-        near = sample.select(key, F.explode(NEIGHBOURS).alias("neighbour"), F.lit(0.0).alias("_reach"))
+        near = sample.selectExpr(key, f"explode({NEIGHBOURS}) AS neighbour", "0D AS _reach")
         exact = _k_nearest(near.union(self._search_other_cells(sample, key, k, p, 1.0)), key, k)
         reaches = exact.select("_reach").toArrow()["_reach"].to_numpy()
         return float(np.quantile(reaches, recall, method="higher")) if len(reaches) else 1.0
@@ -189,12 +190,15 @@ class PartitionedPoints:
                 return nothing
             return search(some_askers, Block.from_arrow(points)).cast(nothing.schema)
 
-        def grouped(rows: DataFrame, *keys: str):
+        def grouped(rows: DataFrame, *keys: str) -> GroupedData:
             # A fixed task count, as Spark would merge these small but costly partitions.
             return rows.repartition(tasks, *keys).groupBy(*keys)
 
-        pairs = grouped(left, "_cell", "_shard", "_lane").cogroup(grouped(right, "cell", "shard", "lane"))
-        return pairs.applyInArrow(meeting, schema)
+        return (
+            grouped(left, "_cell", "_shard", "_lane")
+            .cogroup(grouped(right, "cell", "shard", "lane"))
+            .applyInArrow(meeting, schema)
+        )
 
 
 def _home_cell(cell_map: Broadcast, vector: str) -> Column:

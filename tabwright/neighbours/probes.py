@@ -55,7 +55,10 @@ def distance_profile(
     names = [f"probe_{place}" for place in range(len(probes))]
     measured = freeze(train.select(probe_distances(probes, vector=vector).alias("distances")))
     columns = measured.selectExpr(*[f"distances[{at}] AS {name}" for at, name in enumerate(names)])
-    found = distributions(columns, names, ranks=[nearest_rank - 1]).values()
-    spans = [(d.ranked(nearest_rank - 1), d.quantile(0.5), d.quantile(1)) for d in found if d.moments.n]
+    spans = [
+        (found.ranked(nearest_rank - 1), found.quantile(0.5), found.quantile(1))
+        for found in distributions(columns, names, ranks=[nearest_rank - 1]).values()
+        if found.moments.n
+    ]
     per_probe = [(near, median, far, near / far if far else 0.0) for near, median, far in spans]
     return DistanceProfile(len(probes), *map(fmean, zip(*per_probe)))

@@ -14,11 +14,12 @@ def binary_votes(searched: DataFrame, ks: Sequence[int]) -> DataFrame:
     A tied or empty vote gives 0. One search with the largest `k` serves all the smaller ones.
     """
     voters = F.slice("_labels", 1, F.col("k"))
+    positives = F.array_size(voters) - F.array_size(F.array_remove(voters, 1))
     return (
         searched.withColumn("_labels", F.col(f"{NEIGHBOURS}.label"))
         .drop(NEIGHBOURS)
         .withColumn("k", F.explode(F.lit(list(ks))))
-        .withColumn("positive_votes", F.array_size(voters) - F.array_size(F.array_remove(voters, 1)))
+        .withColumn("positive_votes", positives)
         .withColumn("predicted", (2 * F.col("positive_votes") > F.array_size(voters)).cast("int"))
         .drop("_labels")
     )

@@ -23,7 +23,7 @@ def data_columns(rows: DataFrame, *keys: str) -> list[str]:
 
 def add_absent_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add each column of `types` that the table lacks, filled with nulls."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns}
+    absent = {name: F.lit(None).cast(types[name]) for name in types if name not in rows.columns}
     return rows.withColumns(absent) if absent else rows
 
 
@@ -40,4 +40,4 @@ def drop_duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         else F.min(F.struct(*map(column, keys)))
     )
     groups = rows.groupBy(*content).agg(lowest.alias("_lowest"), F.count("*").alias("copies"))
-    return groups.select("_lowest.*", *content, "copies").select(*map(column, rows.columns), "copies")
+    return groups.select("*", "_lowest.*").select(*map(column, rows.columns), "copies")

@@ -73,7 +73,7 @@ def _join_around(
     """Serve hot keys from a broadcast, and salt their rows so that the shuffle scatters them."""
     marked, hot_entry = _join(rows, key, F.broadcast(hot), f"{tag}_hot")
     salt = F.when(hot_entry.isNotNull(), F.spark_partition_id()).otherwise(-1)
-    unsalted = entries.toDF("key", "value").select(F.struct("key", F.lit(-1).alias("salt")), "value")
+    unsalted = entries.toDF("key", "value").selectExpr("struct(key, -1 AS salt)", "value")
     joined, value = _join(
         marked.withColumn(f"{tag}_salt", salt),
         F.struct(key.alias("key"), F.col(f"{tag}_salt").alias("salt")),

@@ -37,9 +37,9 @@ def complete(counts: DataFrame, keys: DataFrame) -> DataFrame:
     return counts.unionByName(zeros).groupBy(*keys.columns).agg(*totals)
 
 
-def name_table(like: DataFrame, names: Sequence[str], column_name: str = "column_name") -> DataFrame:
+def name_table(like: DataFrame, names: Sequence[str], heading: str = "column_name") -> DataFrame:
     """A one-column table of names, in the session of `like`."""
-    return local_table(like.sparkSession, [(name,) for name in names], f"{column_name} string")
+    return local_table(like.sparkSession, [(name,) for name in names], f"{heading} string")
 
 
 def place_in_summary(*order: str | Column) -> Column:

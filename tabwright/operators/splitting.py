@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.hashing import DEFAULT_SEED, draw
 from tabwright.functions.names import column
 from tabwright.operators.draws import DrawOrder, Stratum
-from tabwright.operators.reshaping import complete
-from tabwright.runtime.small import local_table
+from tabwright.operators.reshaping import complete, name_table
 
 SPLIT = "split_name"
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
@@ -37,7 +36,7 @@ def random_split(
     order = DrawOrder(rows, draw(keys, seed))
     test = apportion(order.sizes, test_share)
     validation = apportion({s: n - test[s] for s, n in order.sizes.items()}, validation_share)
-    return _split_name(order, test, {s: test[s] + validation[s] for s in test})
+    return _split_name(*order.among_first(test, {s: test[s] + validation[s] for s in test}))
 
 
 def stratified_split(
@@ -51,7 +50,7 @@ def stratified_split(
     """Hold out a share of the rows and give `test_share` of those to test, keeping class shares."""
     order = DrawOrder(rows, draw(keys, seed), column(label))
     held_out = apportion(order.sizes, held_out_share)
-    return _split_name(order, apportion(held_out, test_share), held_out)
+    return _split_name(*order.among_first(apportion(held_out, test_share), held_out))
 
 
 def stable_split(
@@ -64,7 +63,7 @@ def stable_split(
     slots = 1 << 32
     place = F.pmod(F.xxhash64(F.lit(seed), *map(column, columns)), F.lit(slots)) / slots
     held_out_share = test_share + (1 - test_share) * validation_share
-    return F.when(place < test_share, TEST).when(place < held_out_share, VALIDATION).otherwise(TRAIN)
+    return _split_name(place < test_share, place < held_out_share)
 
 
 def apportion(sizes: Mapping[Stratum, int], share: float) -> dict[Stratum, int]:
@@ -89,8 +88,7 @@ def split_summary(rows: DataFrame, label: str) -> DataFrame:
     counts = rows.groupBy(SPLIT).agg(
         F.count("*").alias("n"), F.count_if(column(label) == 1).alias("positives")
     )
-    splits = local_table(rows.sparkSession, [(name,) for name in SPLITS], f"{SPLIT} string")
-    return complete(counts, splits).withColumns(
+    return complete(counts, name_table(rows, SPLITS, SPLIT)).withColumns(
         {
             "row_share": F.try_divide("n", F.expr("sum(n) OVER ()")),
             "positive_share": F.try_divide("positives", "n"),
@@ -98,8 +96,5 @@ def split_summary(rows: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _split_name(
-    order: DrawOrder, test: Mapping[Stratum, int], held_out: Mapping[Stratum, int]
-) -> Column:
-    is_test, is_held_out = order.among_first(test, held_out)
+def _split_name(is_test: Column, is_held_out: Column) -> Column:
     return F.when(~is_held_out, TRAIN).when(is_test, TEST).otherwise(VALIDATION)

@@ -94,13 +94,15 @@ def try_encodings(
 
 
 def encoding_table(spark: SparkSession, trials: Sequence[EncodingTrial]) -> DataFrame:
+    """The trials side by side, with the highest validation F1 marked as `best`."""
+    best = max(trials, key=lambda trial: trial.scores.f1).strategy
     return local_table(
         spark,
         [
-            (strategy, len(classifier.matrix.names), scores.accuracy, scores.f1, seconds)
-            for strategy, classifier, scores, seconds in trials
+            (name, len(classifier.matrix.names), scores.accuracy, scores.f1, seconds, name == best)
+            for name, classifier, scores, seconds in trials
         ],
-        "strategy string, n_features int, accuracy double, f1 double, seconds double",
+        "strategy string, n_features int, accuracy double, f1 double, seconds double, best boolean",
     )
 
 

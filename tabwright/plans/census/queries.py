@@ -199,7 +199,7 @@ def knn_encoding_comparison(
     trials = experiments.try_encodings(_split_records(spark, data_dir))
     table = experiments.encoding_table(spark, trials)
     reports = Reports(spark, "knn-encoding-comparison", output_dir)
-    return reports.summary("encoding_comparison", table).drop("seconds")
+    return reports.summary("encoding_comparison", table).drop("seconds", "best")
 
 
 def knn_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

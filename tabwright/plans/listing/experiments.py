@@ -9,9 +9,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.errors import MissingInputError
+from tabwright.evaluation.agreement import case_differences, numeric_agreement
 from tabwright.features.encoding import FrequencyEncoder, RareLevelGrouper, TargetEncoder
 from tabwright.features.imputation import MedianImputer
 from tabwright.features.levels import count_levels
@@ -147,6 +151,26 @@ def feature_ablation(matrix: FeatureMatrix, equations: LeastSquares) -> DataFram
     )
 
 
+def equation_check(matrix: FeatureMatrix) -> DataFrame:
+    """Whether this library's price equation predicts like MLlib's own fit on validation rows.
+
+    The features must not be collinear, or the two may rightly differ on unusual rows.
+    """
+    equations = price_equations(matrix)
+    if not equations.n:
+        raise MissingInputError("there are no train adverts to fit an equation to")
+    vectors = matrix.rows.withColumn("vector", array_to_vector(FEATURES))
+    estimator = LinearRegression(featuresCol="vector", labelCol=PRICE, solver="normal")
+    theirs = estimator.fit(rows_of(vectors, TRAIN))
+    paired = theirs.transform(rows_of(vectors, VALIDATION)).select(
+        F.lit("equation").alias("model_a"),
+        F.lit("mllib").alias("model_b"),
+        equations.ols().predict().alias("predicted_a"),
+        F.col("prediction").alias("predicted_b"),
+    )
+    return numeric_agreement(case_differences(paired))
+
+
 def compare_encodings(adverts: DataFrame, category: str = "model") -> DataFrame:
     """Validation errors of least squares on the raw numbers plus one encoding of `category`.
 

@@ -1,5 +1,7 @@
 """Advert exports: whole CSV files in a table of `file_id, file_name, csv_text`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,16 @@ from tabwright.sources.reports import Reports
 RECORD_KEY = ("file_id", "row_no")
 
 
-def ingest_exports(files: DataFrame, reports: Reports) -> DataFrame:
+def ingest_exports(
+    files: DataFrame, reports: Reports, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write and return the typed adverts. The first column of each file is a row counter.
 
     A file is rejected whole if it is unreadable, lacks a column or has a price that is not a
     number. Rejected files and malformed records are written to `set_aside` with the reason.
+    `aliases` maps other header texts to the advert columns.
     """
-    parsed = freeze(_parse(files))
+    parsed = freeze(_parse(files, aliases))
     set_aside = parsed.filter("set_aside IS NOT NULL").select(
         *RECORD_KEY, "rejects_file", "set_aside.*"
     )
@@ -32,9 +37,9 @@ def ingest_exports(files: DataFrame, reports: Reports) -> DataFrame:
     return adverts
 
 
-def _parse(files: DataFrame) -> DataFrame:
+def _parse(files: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
     texts = files.select("file_id", "file_name", "csv_text")
-    records = read_csv_records(texts, "csv_text", COLUMNS, skip_columns=1)
+    records = read_csv_records(texts, "csv_text", COLUMNS, skip_columns=1, aliases=aliases)
     absent = records.absent(COLUMNS)
     bad_price = markers_to_null(records.field(PRICE)).isNotNull() & F.col(PRICE).isNull()
     file_problem = F.coalesce(

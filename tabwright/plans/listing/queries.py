@@ -160,8 +160,7 @@ def listing_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_linear_equation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-feature price equation, with each validation prediction as the sum of its terms."""
-    stages = [preparation.CarNumbers(), Vectorizer(list(EQUATION_TERMS))]
-    matrix = FeatureMatrix.learn(_split_adverts(spark, data_dir), stages, [KEY, SPLIT, PRICE])
+    matrix = _equation_matrix(spark, data_dir)
     model = price_equations(matrix).ols()
     return matrix.validation.select(
         KEY,
@@ -172,6 +171,11 @@ def listing_linear_equation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_equation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirm that the three-feature equation predicts like MLlib's within a millionth."""
+    return experiments.equation_check(_equation_matrix(spark, data_dir))
+
+
 def listing_ols_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -267,5 +271,10 @@ def _prepared(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame
     return steps.fit(rows_of(rows, TRAIN)).transform(rows)
 
 
+def _equation_matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
+    stages = [preparation.CarNumbers(), Vectorizer(list(EQUATION_TERMS))]
+    return FeatureMatrix.learn(_split_adverts(spark, data_dir), stages, [KEY, SPLIT, PRICE])
+
+
 def _matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     return preparation.feature_matrix(_split_adverts(spark, data_dir))

@@ -1,5 +1,7 @@
 """The whole car-price job: from CSV exports to the best linear and the best factor regression."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,16 @@ from tabwright.sources.reports import Reports
 STRONGEST_COEFFICIENTS = 5
 
 
-def run_price_study(files: DataFrame, reports: Reports) -> DataFrame:
+def run_price_study(
+    files: DataFrame, reports: Reports, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Run every step, write its table, and return both families' validation and test errors.
 
     `files` has `file_id, file_name, csv_text`. Each family's model is chosen on validation rows
     and is not refitted; only then are the test rows scored.
     """
     spark = files.sparkSession
-    unique = store(adverts.unique_adverts(ingest_exports(files, reports), RECORD_KEY))
+    unique = store(adverts.unique_adverts(ingest_exports(files, reports, aliases), RECORD_KEY))
     split_adverts = adverts.with_split(unique, RECORD_KEY)
     linear, factor, *_ = run_together(
         spark,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,9 @@ class Deliveries:
     parsed: DataFrame
 
     @classmethod
-    def read(cls, archives: DataFrame) -> Deliveries:
-        records = _records(archives)
+    def read(cls, archives: DataFrame, aliases: Mapping[str, str] | None = None) -> Deliveries:
+        """`aliases` maps other header texts to the loan columns."""
+        records = _records(archives, aliases)
         source_index = F.when(
             records.has(_INDEX), parse_whole_number(records.field(_INDEX))
         ).otherwise(F.col("row_no") - 1)
@@ -64,9 +66,11 @@ class Deliveries:
         return Deliveries(self.parsed.filter("NOT has_target"))
 
 
-def ingest_archives(archives: DataFrame, reports: Reports) -> DataFrame:
+def ingest_archives(
+    archives: DataFrame, reports: Reports, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write the typed loans, one folder per role, and whatever was set aside. Returns the loans."""
-    deliveries = Deliveries.read(archives)
+    deliveries = Deliveries.read(archives, aliases)
     loans, _ = run_together(
         archives.sparkSession,
         lambda: reports.table("loans", deliveries.loans(), partition_by=ROLE),
@@ -98,6 +102,7 @@ def check_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def _records(archives: DataFrame) -> CsvRecords:
+def _records(archives: DataFrame, aliases: Mapping[str, str] | None = None) -> CsvRecords:
     files = archives.select("archive_id", "file_name", ROLE, "zip_bytes")
-    return read_csv_records(files, "zip_bytes", (_INDEX, *PREDICTORS, TARGET), zipped=True)
+    names = (_INDEX, *PREDICTORS, TARGET)
+    return read_csv_records(files, "zip_bytes", names, zipped=True, aliases=aliases)

@@ -1,13 +1,13 @@
 """Scoring applications with a saved bundle, and making sure of the output before it is used."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import ValidationError
 from tabwright.evaluation.classification import CELLS
-from tabwright.evaluation.ranking import ranking_metrics
+from tabwright.evaluation.ranking import REPORT_CARD, ranking_metrics
 from tabwright.models.bundle import Bundle
 from tabwright.operators.validation import PROBABILITIES, score_checks, validate_schema
 from tabwright.plans.loan.archives import HOLDOUT_ROLE, RECORD_KEY, ROLE, Deliveries
@@ -64,15 +64,16 @@ def evaluate_bundle(bundle: Bundle, loans: DataFrame) -> DataFrame:
         [(name, classifier.threshold) for name, classifier in bundle.classifiers.items()],
         "model_name string, threshold double",
     )
-    return (
-        models.join(metrics, groups, "left")
-        .fillna(0, ["n", *CELLS])
-        .select("model_name", "n", "threshold", "auc", "avg_precision", "log_loss", *CELLS)
-    )
+    every_model = models.join(metrics, groups, "left").fillna(0, ["n", *CELLS])
+    return every_model.select("model_name", *REPORT_CARD)
 
 
 def run_holdout_scoring(
-    archives: DataFrame, bundle: Bundle, reports: Reports, model_name: str | None = None
+    archives: DataFrame,
+    bundle: Bundle,
+    reports: Reports,
+    model_name: str | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Score every record of the holdout archives, and deliver one CSV folder per model.
 
@@ -80,7 +81,7 @@ def run_holdout_scoring(
     scores could not be trusted to be blind.
     """
     bundle.model_names(model_name)
-    deliveries = Deliveries.read(archives.filter(F.col(ROLE) == HOLDOUT_ROLE))
+    deliveries = Deliveries.read(archives.filter(F.col(ROLE) == HOLDOUT_ROLE), aliases)
 
     def score_and_deliver() -> DataFrame:
         applications = deliveries.without_target().loans().drop(TARGET)

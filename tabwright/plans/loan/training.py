@@ -34,6 +34,7 @@ def run_training(
     reports: Reports,
     bundle_dir: str | None = None,
     sample_rows: int | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run every step, write its table, and return the final model's metrics on each split.
 
@@ -42,7 +43,7 @@ def run_training(
     All loans are used, unless `sample_rows` asks for a quick trial on a random sample.
     """
     spark = archives.sparkSession
-    ingested = ingest_archives(archives.filter(F.col(ROLE) == LABELLED_ROLE), reports)
+    ingested = ingest_archives(archives.filter(F.col(ROLE) == LABELLED_ROLE), reports, aliases)
     loans = ingested.select(*RECORD_KEY, *PREDICTORS, TARGET)
     if sample_rows is not None:
         loans = store(sample_n(loans, RECORD_KEY, sample_rows))

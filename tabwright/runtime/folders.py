@@ -28,6 +28,11 @@ class Folder:
         system, path = self._locate(self.child(name))
         return system.exists(path)
 
+    def contains(self, qualified_path: str) -> bool:
+        """Whether a path with a scheme, as Spark reports them, lies below this folder."""
+        system, path = self._locate(self.path)
+        return qualified_path.startswith(system.makeQualified(path).toString().rstrip("/") + "/")
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is absent."""
         system, path = self._locate(self.path)
@@ -39,6 +44,10 @@ class Folder:
         system, path = self._locate(self.path)
         system.mkdirs(path)
 
+    def remove(self) -> None:
+        system, path = self._locate(self.path)
+        system.delete(path, True)
+
     def move(self, name: str, target: Folder, new_name: str) -> None:
         """Rename an entry to an unused name in a folder of the same file system."""
         if target.has(new_name):

@@ -29,7 +29,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def spread_for_reuse(rows: DataFrame, *keys: str) -> DataFrame:
     """Like `spread`, for a scan that is read several times and would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return store(rows.repartition(cores, *keys)) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    mostly_idle = 2 * rows.rdd.getNumPartitions() < cores
+    return store(rows.repartition(cores, *keys)) if mostly_idle else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

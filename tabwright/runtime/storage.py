@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from tabwright.runtime.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch: defaultdict[str, list[Folder]] = defaultdict(list)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder under `spark.checkpoint.dir`.
@@ -18,19 +21,35 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        location = spark.conf.get(CHECKPOINT_SETTING, None)
-        if location is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured is not None:
+        if current is None or not Folder(spark, configured).contains(current):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(location or tempfile.mkdtemp(prefix="tabwright-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
     return Folder(spark, context.getCheckpointDir())
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A folder on shared storage that no other run uses."""
+    """A folder on shared storage that no other run uses, for results that are kept."""
     return shared_folder(spark).subfolder(f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder on shared storage for intermediate data, which `release_scratch` removes."""
+    folder = new_folder(spark, "scratch")
+    _scratch[spark.sparkContext.applicationId].append(folder)
+    return folder
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this application made. Lazy results over them are lost."""
+    for folder in _scratch.pop(spark.sparkContext.applicationId, []):
+        folder.remove()
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Best for results that are read back whole."""
     shared_folder(rows.sparkSession)
@@ -48,11 +67,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write `rows` as a new Parquet table and read it back.
+    """Write `rows` as a new Parquet table, by default in a scratch folder, and read it back.
 
     Unlike `freeze`, later scans skip the columns and row groups that they don't need.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table").path
+    path = path or scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

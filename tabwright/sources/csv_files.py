@@ -10,7 +10,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabwright.functions.text import NULL_TOKENS, markers_to_null, parse_integer, parse_number
-from tabwright.runtime.parallel import spread
 
+STRIPE_BYTES = 1 << 20
+MAX_STRIPES = 16
 _RECORD_SCHEMA = (
     "row_no bigint, fields array<string>, header_width int, places array<int>, file_problem string"
 )
@@ -108,35 +109,43 @@ def read_csv_records(
     names: Sequence[str] = (),
     zipped: bool = False,
     skip_columns: int = 0,
+    aliases: Mapping[str, str] | None = None,
 ) -> CsvRecords:
     """Cut the UTF-8 CSV file in column `content` of each row into records.
 
     A zipped file must hold exactly one member. Empty lines are skipped. The first `skip_columns`
-    columns, such as an exported row counter, are never matched to a name.
+    columns, such as an exported row counter, are never matched to a name. `aliases` maps other
+    header texts to names.
     """
-    names = tuple(names)
+    names, aliases = tuple(names), dict(aliases or {})
+    described = files.drop(content).schema
     record_schema = StructType.fromDDL(_RECORD_SCHEMA)
     record_fields = list(to_arrow_schema(record_schema))
 
+    def locate(header: list[str]) -> list[int | None]:
+        places = {}
+        for place, text in islice(enumerate(header), skip_columns, None):
+            places.setdefault(aliases.get(text, text), place)
+        return [places.get(name) for name in names]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
         for batch in batches:
+            parts = zip(batch[content], batch["_stripe"].to_pylist(), batch["_stripes"].to_pylist())
             records = (
                 (file_no, *record)
-                for file_no, cell in enumerate(batch[content])
-                for record in _file_rows(cell.as_py(), zipped, names, skip_columns)
+                for file_no, (cell, first, step) in enumerate(parts)
+                for record in islice(_file_rows(cell.as_py(), zipped, locate), first, None, step)
             )
             while some := list(islice(records, _RECORDS_PER_BATCH)):
                 file_nos, *columns = zip(*some)
-                output = batch.drop_columns(content).take(pa.array(file_nos))
+                output = batch.select(described.names).take(pa.array(file_nos))
                 for field, values in zip(record_fields, columns):
                     output = output.append_column(field, pa.array(values, field.type))
                 yield output
 
-    described = files.drop(content)
-    schema = StructType(described.schema.fields + record_schema.fields)
-    as_bytes = files.withColumn(content, F.col(content).cast("binary"))
-    return CsvRecords(spread(as_bytes, *described.columns).mapInArrow(cut, schema), names)
+    schema = StructType(described.fields + record_schema.fields)
+    return CsvRecords(_striped(files, content).mapInArrow(cut, schema), names)
 
 
 def infer_file_schemas(records: CsvRecords, file_key: str) -> DataFrame:
@@ -181,8 +190,25 @@ def infer_file_schemas(records: CsvRecords, file_key: str) -> DataFrame:
     return columns.withColumn("place", F.col("place") + 1).withColumnRenamed("place", "ordinal")
 
 
+def _striped(files: DataFrame, content: str) -> DataFrame:
+    """Deal the files out to tasks, and a large file to several.
+
+    Neither a zip stream nor quoted text can be entered in the middle. So each of these tasks skims
+    the whole file, which is cheap, and passes on only every n-th record for the costly steps.
+    """
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    size = F.coalesce(F.octet_length(content), F.lit(0))
+    stripes = F.least(F.floor(size / STRIPE_BYTES) + 1, F.lit(min(tasks, MAX_STRIPES))).cast("int")
+    first_task = F.pmod(F.hash(*files.drop(content).columns), F.lit(tasks))
+    return (
+        files.withColumns({content: F.col(content).cast("binary"), "_stripes": stripes})
+        .withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.col("_stripes") - 1)))
+        .repartitionById(tasks, (first_task + F.col("_stripe")) % tasks)
+    )
+
+
 def _file_rows(
-    content: bytes | None, zipped: bool, names: tuple[str, ...], skip_columns: int
+    content: bytes | None, zipped: bool, locate: Callable[[list[str]], list[int | None]]
 ) -> Iterator[tuple]:
     """The rows of one file, in the shape of `_RECORD_SCHEMA`."""
     problem = _find_problem(content, zipped)
@@ -191,8 +217,7 @@ def _file_rows(
     if header is None:
         yield 0, None, None, None, problem or "no header line"
         return
-    matchable = header[skip_columns:]
-    places = [header.index(name, skip_columns) if name in matchable else None for name in names]
+    places = locate(header)
     yield 0, header, len(header), places, None
     for row_no, fields in enumerate(records, start=1):
         yield row_no, fields, len(header), places, None

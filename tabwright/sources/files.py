@@ -1,8 +1,14 @@
-"""Folders of raw files as tables with one row per file or line, ready for the ingest jobs."""
+"""Folders of raw files as tables with one row per file, line or record."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.names import column
+from tabwright.functions.text import markers_to_null, parse_integer, parse_number
+from tabwright.operators.cleaning import rewrite
+from tabwright.operators.reshaping import stack_levels
+from tabwright.runtime.storage import freeze
+
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """`file_id, file_name, content` for each matching file of up to 2 GB.
@@ -15,15 +21,51 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """`line_id, file_name, line_no, line_text` for each line of the matching UTF-8 files."""
-    lines = read_files(spark, path, pattern).select(
-        "file_name",
-        F.posexplode(F.split(F.col("content").cast("string"), "\n")).alias("place", "line_text"),
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`line_id, file_name, line_no, line_text` for each line of text files of any size.
+
+    A large file is read in blocks by many tasks; line numbers follow from the blocks' sizes.
+    """
+    lines = freeze(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    lines_so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
+        .withColumn("shift", lines_so_far - F.col("last_serial"))
     )
-    return lines.select(
-        F.xxhash64("file_name", "place").alias("line_id"),
+    line_no = F.col("serial") + F.col("shift")
+    return lines.join(shifts, ["file_name", "block"]).select(
+        F.xxhash64("file_name", line_no).alias("line_id"),
         "file_name",
-        (F.col("place") + 1).cast("bigint").alias("line_no"),
+        line_no.alias("line_no"),
         "line_text",
     )
+
+
+def read_inferred_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """CSV files of any size that share one header, with null tokens and inferred column types.
+
+    A column is `bigint` or `double` if all its values are integers or numbers, else `string`. An
+    unnamed column is called `_c0` and so on. Quoted line breaks need `multi_line`, under which
+    each file is read by one task.
+    """
+    cells = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
+    texts = rewrite(cells, cells.columns, markers_to_null)
+    value = F.col("level_name")
+    kinds = (
+        stack_levels(texts, texts.columns)
+        .groupBy("column_name")
+        .agg(
+            F.when(F.count(parse_number(value)) < F.count(value), "string")
+            .when(F.count(parse_integer(value)) < F.count(value), "double")
+            .otherwise("bigint")
+        )
+    )
+    return texts.withColumns({name: column(name).cast(kind) for name, kind in kinds.collect()})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.names import column
-from tabwright.runtime.storage import new_folder
+from tabwright.runtime.storage import scratch_folder
 from tabwright.streaming.jobs import StreamJob, arriving_files
 
 
@@ -23,7 +23,7 @@ def replay(
     a scheduler.
     """
     spark = table.sparkSession
-    folder = new_folder(spark, "replay")
+    folder = scratch_folder(spark)
     waiting, landing = folder.subfolder("waiting"), folder.subfolder("landing")
     rows = table.select(*[column(name).cast(kind) for name, kind in column_types.items()])
     delivery = F.pmod(F.xxhash64(column(rows.columns[0])), F.lit(deliveries))

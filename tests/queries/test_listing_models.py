@@ -83,6 +83,11 @@ def test_equation_terms_add_up_to_the_prediction(spark, data_dir, matrix):
     np.testing.assert_allclose(result.prediction + result.residual, matrix.y[matrix.validation])
 
 
+def test_equation_agrees_with_mllib(spark, data_dir, matrix):
+    (result,) = queries.listing_equation_check(spark, data_dir).collect()
+    assert result.within_tolerance and result.n_common == matrix.validation.sum()
+
+
 def test_ridge_coefficients(spark, data_dir, matrix):
     result = queries.listing_ridge_regression(spark, data_dir).orderBy("ordinal").toPandas()
     expected = brute_force.least_squares(matrix.x[matrix.train], matrix.y[matrix.train], 10)
@@ -124,7 +129,8 @@ def test_coefficient_report_marks_five_at_each_end(spark, data_dir, matrix):
 
 
 def test_ablation(spark, data_dir, matrix):
-    result = {row[0]: row[1:] for row in queries.listing_feature_ablation(spark, data_dir).collect()}
+    table = queries.listing_feature_ablation(spark, data_dir)
+    result = {row[0]: row[1:] for row in table.collect()}
     plain = np.delete(matrix.x, range(3, 9), axis=1)
     for name, x in {"with_engineered": matrix.x, "without_engineered": plain}.items():
         predicted = fitted(x, matrix.y, matrix.train)[matrix.validation]
@@ -178,8 +184,8 @@ def test_study_matches_the_single_steps_and_writes_its_tables(spark, data_dir, d
     tickets = [hashlib.md5(f"42:{file}:{row}".encode()).hexdigest() for file, row in keys]
     place, tests = np.argsort(np.argsort(tickets)), -(-len(adverts) // 5)
     held_out = tests - (-(len(adverts) - tests) // 5)
-    limits = [place < tests, place < held_out]
-    adverts = with_medians(adverts.assign(split_name=np.select(limits, ["test", "validation"], "train")))
+    splits = np.select([place < tests, place < held_out], ["test", "validation"], "train")
+    adverts = with_medians(adverts.assign(split_name=splits))
 
     assert sorted(zip(result.family, result.split_name)) == [
         (family, split) for family in ("factor", "linear") for split in ("test", "validation")

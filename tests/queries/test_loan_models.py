@@ -121,7 +121,8 @@ def test_training_reports_the_best_of_both_grids_and_saves_it(spark, data_dir, t
     assert set(bundle.classifiers) == {"logistic", "glm"}
     assert set(result.threshold) == {bundle.classifiers[final].threshold}
     assert bundle.metadata["final_model"] == final
-    assert bundle.metadata["feature_order"] == list(read_report(tmp_path / "coefficients").feature[1:])
+    coefficients = read_report(tmp_path / "coefficients")
+    assert bundle.metadata["feature_order"] == list(coefficients.feature[1:])
     loans = spark.read.parquet(str(tmp_path / "loans"))
     rescored = evaluate_bundle(bundle, loans).filter(f"model_name = '{final}'").first()
     assert rescored.n == result.n.sum()

@@ -91,13 +91,14 @@ def test_fingerprints_tell_nulls_from_text_and_columns_apart(table):
 
 
 def test_vector_expressions(check):
-    check(lambda x: vectors.weighted_sum(x, [2, -1], 0.5), "array<double>", {(3, 4): 2.5})
+    check(lambda x: vectors.weighted_sum("x", [2, -1], 0.5), "array<double>", {(3, 4): 2.5})
     check(vectors.count_non_finite, "array<double>", {(1, None, NAN, -INF): 3})
 
 
 def test_loan_features_at_their_edges(table):
     loans = table(
-        "gr_appv double, guar_appv double, no_emp long, naics long, state string, bank_state string",
+        "gr_appv double, guar_appv double, no_emp long, naics long,"
+        " state string, bank_state string",
         [
             (None, 5.0, None, None, None, None),
             (-1.0, 5.0, -1, -5, "tx", "TX"),

@@ -39,7 +39,7 @@ def assert_stationary(model, x, y, row_weights, l1, l2, tolerance):
     """No weight can move without raising the objective, which proves a convex minimum."""
     errors = row_weights * (brute_force.sigmoid(model.intercept + x @ model.weights) - y)
     slope = x.T @ errors / len(y) + l2 * model.weights
-    pull = np.where(model.weights == 0, np.abs(slope) - l1, np.abs(slope + l1 * np.sign(model.weights)))
+    pull = np.abs(slope + l1 * np.sign(model.weights)) - l1 * (model.weights == 0)
     assert max(abs(errors.mean()), pull.max()) < tolerance
 
 
@@ -155,7 +155,8 @@ def test_ties_keep_their_order_and_undefined_comes_last():
 
 def small_bundle(own_threshold):
     model = LinearModel(["x"], 0.0, np.array([1.0]))
-    classifiers = {"own": Classifier(model, own_threshold, 0.5), "shared": Classifier(model, None, 0.5)}
+    thresholds = {"own": own_threshold, "shared": None}
+    classifiers = {name: Classifier(model, own, 0.5) for name, own in thresholds.items()}
     return Bundle(FeatureLayout([Feature("x", "numeric", "x", fill_value=0.0)]), classifiers)
 
 

@@ -18,7 +18,7 @@ IN_CELLS = {"broadcast_bytes": 0, "cell_rows": 60}
 
 def vectors(random, n):
     """Numbers on a grid, so that distances tie, indicators, outliers, and a third of copies."""
-    made = np.column_stack([random.normal(size=(n, 3)).round(1), 3 * np.eye(4)[random.choice(4, n)]])
+    made = np.hstack([random.normal(size=(n, 3)).round(1), 3 * np.eye(4)[random.choice(4, n)]])
     made[random.random(n) < 0.01, 0] = 500
     made[random.random(n) < 1 / 3] = [0, 0, 0, 3, 0, 0, 0]
     return made

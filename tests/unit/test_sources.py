@@ -1,13 +1,17 @@
 """All files in this module, the damaged ones included, are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tabwright.plans.census.records import ingest_lines
 from tabwright.plans.listing.exports import ingest_exports
 from tabwright.plans.loan.archives import check_archives, ingest_archives
+from tabwright.sources import csv_files
 from tabwright.sources.csv_files import infer_file_schemas, read_csv_records
-from tabwright.sources.files import read_lines
+from tabwright.sources.files import read_inferred_csv, read_lines
 from tabwright.sources.reports import Reports
 from tests.support import read_report, rows, zipped
 
@@ -112,12 +116,32 @@ def test_a_bad_archive_gives_no_rows_and_disturbs_no_other(table, reports, writt
     ]
 
 
-def test_lines_are_numbered_per_file(spark, tmp_path):
-    (tmp_path / "a.data").write_text("one\ntwo")
-    (tmp_path / "b.data").write_text("three")
-    lines = read_lines(spark, str(tmp_path))
-    assert rows(lines, "line_no", "line_text") == [(1, "one"), (1, "three"), (2, "two")]
-    assert lines.select("line_id").distinct().count() == 3
+def test_a_large_file_is_shared_among_tasks(table, monkeypatch):
+    monkeypatch.setattr(csv_files, "STRIPE_BYTES", 100)
+    text = "Old Name\n" + "".join(f'"line\n{number}"\n' for number in range(1, 400))
+    files = table("id int, text string", [(1, text)])
+    records = read_csv_records(files, "text", ["name"], aliases={"Old Name": "name"})
+    found = rows(records.rows.select("row_no", records.field("name"), F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(0, "Old Name")] + [
+        (number, f"line\n{number}") for number in range(1, 400)
+    ]
+    assert set(Counter(task for *_, task in found).values()) == {100}
+
+
+def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    for name, n in {"a.data": 1000, "b.data": 2}.items():
+        (tmp_path / name).write_text("".join(f"{number}\r\n" for number in range(1, n + 1)))
+    lines = read_lines(spark, str(tmp_path)).collect()
+    assert len({line.line_id for line in lines}) == 1002
+    assert all(line.line_text == f"{line.line_no}\r" for line in lines)
+
+
+def test_csv_types_are_inferred_around_null_tokens(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(',n,x.y,word\n0,NA,1.5,"a,""b"""\n1,2,#N/A,1d\n')
+    data = read_inferred_csv(spark, str(tmp_path))
+    assert dict(data.dtypes) == {"_c0": "bigint", "n": "bigint", "x.y": "double", "word": "string"}
+    assert rows(data) == [(0, None, 1.5, 'a,"b"'), (1, 2, None, "1d")]
 
 
 def test_reports_read_back_unchanged_and_are_never_overwritten(table, reports, tmp_path):

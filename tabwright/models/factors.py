@@ -5,8 +5,9 @@ from the normal equations exactly, level by level and in parallel. What remains
 for the numbers and the narrow columns. The eliminated column's coefficients then follow from its
 per-level totals and stay in a Spark table, so it may have any number of levels.
 
-If the other columns together are too wide as well, the wide ones take turns, each fitted to what
-the others leave unexplained, until the fit stops improving.
+If the other columns together are too wide as well, their commonest levels stay in the small system
+and the remaining ones take turns, each column fitted to what the others leave unexplained. Rare
+levels hardly interact, so the fit stops improving after a few sweeps.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from tabwright.runtime.storage import freeze
 
 log = logging.getLogger(__name__)
 
-MAX_NARROW_LEVELS = 1536
+MAX_NARROW_LEVELS = 2048
 # Stands in for no penalty: of the many exact fits it picks the one with the smallest coefficients.
 _VANISHING_PENALTY = 1e-11
 _LEVELS_PER_BLOCK = 1024
@@ -76,9 +77,9 @@ def fit_factor_models(
     are to be penalised. The intercept is free.
     """
     counts = count_levels(train, factors)
-    narrow, wide = _narrow_and_wide(counts, max_narrow_levels)
+    levels, wide = _divide_levels(counts, max_narrow_levels)
     ridges = max(counts.n_rows, 1) * np.maximum(penalties, _VANISHING_PENALTY)
-    design = _Design(list(numeric), {k: list(v) for k, v in counts.collect(narrow).items()}, ridges)
+    design = _Design(list(numeric), levels, ridges)
     no_effects = counts.level_map(F.array())
 
     def effects_of(tables: Sequence[DataFrame]) -> LevelMap:
@@ -109,11 +110,22 @@ def fit_factor_models(
     )
 
 
-def _narrow_and_wide(counts: LevelCounts, max_narrow_levels: int) -> tuple[list[str], list[str]]:
+def _divide_levels(counts: LevelCounts, room: int) -> tuple[dict[str, list[str]], list[str]]:
+    """The at most `room` levels of the small system, and the columns that have other levels."""
     by_width = sorted(counts.n_levels, key=counts.n_levels.get)
     running = np.cumsum([counts.n_levels[name] for name in by_width[:-1]])
-    cut = int((running <= max_narrow_levels).sum())
-    return by_width[:cut], by_width[cut:]
+    n_narrow = len(running) if np.all(running <= room) else int(np.sum(running <= room / 2))
+    narrow, wide = by_width[:n_narrow], by_width[n_narrow:]
+    levels = {name: list(found) for name, found in counts.collect(narrow).items()}
+    if len(wide) > 1:
+        commonest = (
+            counts.table.filter(F.col("column_name").isin(*wide))
+            .orderBy(F.desc("n"), "column_name", "level_name")
+            .take(room - sum(map(len, levels.values())))
+        )
+        for row in commonest:
+            levels.setdefault(row.column_name, []).append(row.level_name)
+    return levels, wide
 
 
 def _with_effects(
@@ -164,7 +176,7 @@ class _Design:
         )
 
         def eliminate() -> tuple[DataFrame, np.ndarray]:
-            totals = freeze(self._level_totals(rows))
+            totals = freeze(self._level_totals(rows, factor))
             shape = (len(self.ridges), self.width, self.width)
             return totals, reduce_batches(totals.select("totals"), self._absorbed_products, shape)
 
@@ -190,15 +202,19 @@ class _Design:
             "input_column string, level_name string, encoded array<double>",
         )
 
-    def _level_totals(self, rows: DataFrame) -> DataFrame:
-        """Per level of the wide factor, its rows `n` and the sum of every design column."""
-        cells = rows.select("_level", F.posexplode("_numbers").alias("at", "value"))
-        totals = cells.groupBy("_level", F.lit(self.number_places)[F.col("at")].alias("place")).agg(
-            F.sum("value").alias("total")
+    def _level_totals(self, rows: DataFrame, factor: str) -> DataFrame:
+        """Per level of `factor` outside the small system: its rows `n` and every column's sum."""
+        schema = "column_name string, level_name string, place int"
+        places = F.broadcast(local_table(rows.sparkSession, self.level_places, schema))
+        if factor in self.levels:
+            is_kept = (F.col("column_name") == factor) & (F.col("level_name") == F.col("_level"))
+            rows = rows.join(places, is_kept, "left_anti")
+        totals = (
+            rows.select("_level", F.posexplode("_numbers").alias("at", "value"))
+            .groupBy("_level", F.lit(self.number_places)[F.col("at")].alias("place"))
+            .agg(F.sum("value").alias("total"))
         )
         if self.levels:
-            schema = "column_name string, level_name string, place int"
-            places = F.broadcast(local_table(rows.sparkSession, self.level_places, schema))
             totals = totals.union(
                 stack_levels(rows, list(self.levels), ["_level"])
                 .join(places, ["column_name", "level_name"])
@@ -217,8 +233,9 @@ class _Design:
         values = list(numbers.T)
         first = 1 + len(self.numeric)
         for name, levels in self.levels.items():
-            places.append(first + pc.index_in(batch[name], pa.array(levels)).to_numpy())
-            values.append(numbers[:, 0])
+            found = pc.index_in(batch[name], pa.array(levels))
+            places.append(first + found.fill_null(0).to_numpy())
+            values.append(found.is_valid().to_numpy(zero_copy_only=False))
             first += len(levels)
         places, values = np.array(places), np.array(values)
         cells = (places[:, None] * width + places[None, :]).ravel()

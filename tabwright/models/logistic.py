@@ -33,6 +33,8 @@ MAX_CLASSES = 256
 # Small enough that a block and its reweighted copy stay in the processor's cache.
 _BLOCK_ROWS = 1024
 _REHEARSAL_TOLERANCE = 1e-3
+# Far below overflow, and beyond it a row's loss equals its log-odds to the last bit.
+_MAX_LOG_ODDS = 100.0
 
 
 @dataclass(frozen=True)
@@ -257,16 +259,17 @@ def _evaluate(blocks: DataFrame, trials: np.ndarray, class_weights: np.ndarray)
         sums = np.zeros(shape)
         for block in batch["block"]:
             columns = _unpack(block, width + 1)
-            features, labels = columns[:-1], columns[-1]
+            labels = columns[-1]
             weights = class_weights @ np.stack([1 - labels, labels])
+            # With the sign flipped for class 1, a trial gives the log-odds of being wrong.
+            features = columns[:-1] * (1 - 2 * labels)
             log_odds = trials @ features
-            odds = np.exp(-np.abs(log_odds))
-            likelier = 1 / (1 + odds)
-            losses = np.maximum(log_odds, 0) - log_odds * labels - np.log(likelier)
-            errors = 0.5 + np.copysign(likelier - 0.5, log_odds) - labels
-            sums[:, -1, -1] += np.einsum("ij,ij->i", weights, losses)
-            sums[:, -1, :-1] += (weights * errors) @ features.T
-            sums[:, :-1, :-1] += _weighted_products(features, weights * odds * likelier**2)
+            odds = np.exp(np.minimum(log_odds, _MAX_LOG_ODDS))
+            right = 1 / (1 + odds)
+            weighted_wrong = weights * odds * right
+            sums[:, -1, -1] += np.einsum("ij,ij->i", weights, np.maximum(np.log1p(odds), log_odds))
+            sums[:, -1, :-1] += weighted_wrong @ features.T
+            sums[:, :-1, :-1] += _weighted_products(features, weighted_wrong * right)
         return sums
 
     return reduce_batches(blocks, summarize, shape)

@@ -31,30 +31,24 @@ class MergedTable:
     fan_in: int = 8
 
     def read(self) -> DataFrame:
-        _, parts = self._last_commit()
-        return self._merged(parts)
+        commits = [name for name in self._commits.names() if name.endswith(".json")]
+        return self._merged(self._commits.read_json(commits[-1]) if commits else [])
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        last_batch_id, parts = self._last_commit()
-        if batch_id <= last_batch_id:
+        """Fold in a batch. Batches are numbered from 0 without gaps, as a stream numbers them."""
+        if self._commits.has(_commit_name(batch_id)):
             return
+        parts = self._commits.read_json(_commit_name(batch_id - 1)) if batch_id else []
         parts.append(self._write(self.merge(changes), tier=0))
         while [part["tier"] for part in parts[-self.fan_in :]] == [parts[-1]["tier"]] * self.fan_in:
             merged = self._merged(parts[-self.fan_in :])
             parts[-self.fan_in :] = [self._write(merged, parts[-1]["tier"] + 1)]
-        self._commits.write_json(f"{batch_id:012d}.json", {"batch_id": batch_id, "parts": parts})
+        self._commits.write_json(_commit_name(batch_id), parts)
 
     @property
     def _commits(self) -> Folder:
         return self.folder.subfolder("commits")
 
-    def _last_commit(self) -> tuple[int, list[dict]]:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
-            return -1, []
-        commit = self._commits.read_json(names[-1])
-        return commit["batch_id"], commit["parts"]
-
     def _merged(self, parts: list[dict]) -> DataFrame:
         spark = self.folder.spark
         if not parts:
@@ -68,6 +62,10 @@ class MergedTable:
         return {"name": name, "tier": tier}
 
 
+def _commit_name(batch_id: int) -> str:
+    return f"{batch_id:012d}.json"
+
+
 def latest_by(keys: Sequence[str], version: Sequence[str]) -> Step:
     """A merge that keeps each key's row with the highest `version` columns; null is lowest."""
 

@@ -108,7 +108,7 @@ def test_parts_are_merged_in_tiers(spark, table, tmp_path):
         totals.apply(change, batch_id)
     assert rows(totals.read()) == [("a", 15)]
     last = folder.subfolder("commits").read_json("000000000004.json")
-    assert [part["tier"] for part in last["parts"]] == [2, 0]
+    assert [part["tier"] for part in last] == [2, 0]
 
 
 def test_replaying_an_empty_table(spark, table, tmp_path):

@@ -117,13 +117,14 @@ _MANHATTAN = "list_sum([abs(pair[1] - pair[2]) FOR pair IN list_zip(q.features,
 
 def _neighbours(splits: str, k: int, distance: str = _EUCLIDEAN, table: str = "matrix") -> str:
     return f"""
-        SELECT strategy, q.record_id AS query_id, q.split_name, q.label, t.record_id AS train_id,
-               t.label AS train_label, len(q.features) AS n_features, {distance} AS distance,
-               row_number() OVER (
-                   PARTITION BY strategy, q.record_id ORDER BY round(distance, 9), t.record_id
+        SELECT *, row_number() OVER (
+                   PARTITION BY strategy, query_id ORDER BY round(distance, 9), train_id
                )::INT AS neighbour_rank
-        FROM {table} q JOIN {table} t USING (strategy)
-        WHERE q.split_name IN ({splits}) AND t.split_name = 'train'
+        FROM (SELECT strategy, q.record_id AS query_id, q.split_name, q.label,
+                     t.record_id AS train_id, t.label AS train_label,
+                     len(q.features) AS n_features, {distance} AS distance
+              FROM {table} q JOIN {table} t USING (strategy)
+              WHERE q.split_name IN ({splits}) AND t.split_name = 'train')
         QUALIFY neighbour_rank <= {k}"""
 
 

@@ -33,9 +33,11 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir):
+def duck(data_dir, tmp_path_factory):
     """Runs DuckDB SQL over the same tables and returns an Arrow table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(
+        config={"memory_limit": "8GB", "temp_directory": str(tmp_path_factory.mktemp("duck"))}
+    )
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
     return lambda sql: connection.sql(sql).to_arrow_table()

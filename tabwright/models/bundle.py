@@ -141,7 +141,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def _tables(spark: SparkSession, bundle: Bundle) -> dict[str, DataFrame]:
     features = [
-        (f.name, ordinal, f.kind, f.input_column, f.level_name, f.fill_value, f.center, f.spread)
+        (f.name, ordinal, f.kind, f.input_column, f.level_name, f.fill_value, *_saved_scale(f))
         for ordinal, f in enumerate(bundle.layout.features, start=1)
     ]
     models = [
@@ -156,6 +156,14 @@ def _tables(spark: SparkSession, bundle: Bundle) -> dict[str, DataFrame]:
     }
 
 
+def _saved_scale(feature: Feature) -> tuple[float | None, float | None]:
+    if feature.kind == NUMERIC:
+        return feature.center, feature.spread
+    if (feature.center, feature.spread) != (0, 1):
+        raise ValueError(f"a bundle scales only numeric features, not {feature.name!r}")
+    return None, None
+
+
 def _current_version(root: Folder) -> Folder:
     versions = [root.subfolder(name) for name in root.names() if _VERSION.fullmatch(name)]
     for version in reversed(versions):
@@ -168,8 +176,9 @@ def _current_version(root: Folder) -> Folder:
 
 def _feature(row: Row) -> Feature:
     feature = Feature(row.feature, row.kind, row.input_column, row.level_name, row.fill_value)
-    scaled = row.kind == NUMERIC or None not in (row.center, row.spread)
-    return feature._replace(center=row.center, spread=row.spread) if scaled else feature
+    if row.kind == NUMERIC:
+        return feature._replace(center=row.center, spread=row.spread)
+    return feature
 
 
 def _classifier(row: Row, names: list[str]) -> Classifier:

@@ -88,7 +88,7 @@ def fit_logistic(
     """Fit one model per setting to the 0/1 `label`. The intercept is never penalised.
 
     A fit ends with the step that is expected to lower its objective by less than the share
-    `tolerance`. On a large table, starting from fits to `warm_up_rows` saves half of the passes.
+    `tolerance`. On a large table, starting from fits to `warm_up_rows` saves passes over all rows.
     """
     with cached(_as_blocks(train, label)) as blocks:
         moments = _ClassMoments.scan(blocks, len(names) + 1)
@@ -224,7 +224,10 @@ def _as_blocks(train: DataFrame, label: str) -> DataFrame:
         for batch in filter(len, batches):
             yield _pack(np.vstack([np.ones(len(batch)), to_matrix(batch[0]).T, batch[1]]))
 
-    return train.select(FEATURES, column(label).cast("double")).mapInArrow(pack, "block binary")
+    outcome = F.when(column(label).isin(0, 1), column(label).cast("double")).otherwise(
+        F.raise_error(f"{label} must be 0 or 1 in every train row")
+    )
+    return train.select(FEATURES, outcome.alias("outcome")).mapInArrow(pack, "block binary")
 
 
 def _thinned(blocks: DataFrame, share: float, height: int) -> DataFrame:

@@ -5,8 +5,8 @@
    neighbours.
 3. The query visits only the other cells whose bounding box lies within that radius.
 
-The sample affects the speed, never the result. No task holds more than a few thousand rows of
-either side: a crowded cell is divided into shards, and a popular cell's queries into lanes.
+The sample affects the speed, never the result. A task holds about 16,000 rows of either side at
+most: a crowded cell is divided into shards, and a popular cell's queries into lanes.
 """
 
 from __future__ import annotations

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.hashing import fingerprint
 from tabwright.functions.names import column
-from tabwright.functions.numbers import smoothed_mean
+from tabwright.functions.numbers import flag, smoothed_mean
 from tabwright.operators.lookup import LookupTable, look_up
 from tabwright.operators.reshaping import complete, name_table, stack_levels
 from tabwright.operators.splitting import SPLIT, TRAIN
@@ -83,22 +83,28 @@ def encoding_leakage(
 ) -> DataFrame:
     """Per column, how far target encodings move if fitted on all splits and not on train alone."""
     in_train, outcome = F.col(SPLIT) == TRAIN, column(target)
-    safe_mean, leaky_mean = rows.agg(F.avg(F.when(in_train, outcome)), F.avg(outcome)).first()
-
-    def encoding(values: Column, mean: float | None) -> Column:
-        total = F.coalesce(F.sum(values), F.lit(0))
-        return smoothed_mean(total, F.count(values), mean, smoothing)
-
-    shift = F.abs(encoding(F.when(in_train, outcome), safe_mean) - encoding(outcome, leaky_mean))
-    levels = (
+    counts = freeze(
         stack_levels(rows, columns, [SPLIT, target], missing)
         .groupBy("column_name", "level_name")
         .agg(
-            shift.alias("shift"),
-            F.bool_and(~in_train).alias("leaked"),
-            F.count_if(~in_train).alias("held_out"),
+            F.count_if(in_train).alias("train_n"),
+            F.sum(outcome * flag(in_train)).alias("train_sum"),
+            F.count("*").alias("all_n"),
+            F.sum(outcome).alias("all_sum"),
         )
     )
+    train_mean, all_mean = counts.selectExpr(
+        "try_divide(sum(train_sum), sum(train_n))", "try_divide(sum(all_sum), sum(all_n))"
+    ).first()
+    safe = smoothed_mean(counts.train_sum, counts.train_n, train_mean, smoothing)
+    leaky = smoothed_mean(counts.all_sum, counts.all_n, all_mean, smoothing)
+    levels = counts.withColumns(
+        {
+            "shift": F.abs(safe - leaky),
+            "leaked": counts.train_n == 0,
+            "held_out": counts.all_n - counts.train_n,
+        }
+    )
     return (
         levels.unionByName(name_table(rows, columns), allowMissingColumns=True)
         .groupBy("column_name")

@@ -23,7 +23,7 @@ from tabwright.functions.vectors import vector_literal
 from tabwright.operators.reshaping import stack_numbers
 
 BUCKETS_PER_PASS = 1 << 18
-MIN_BUCKETS_PER_WINDOW = 1024
+MIN_BUCKETS_PER_WINDOW = 4096
 # The first pass knows no range, so its buckets are logarithmic and about 2% wide. All finite
 # doubles fit into fewer than 70,000 of them.
 _BUCKETS_PER_LOG_UNIT = 48
@@ -46,7 +46,8 @@ class Moments:
         if not self.n:
             return Moments(copies, value) if copies else self
         n, gap = self.n + copies, value - self.mean
-        return Moments(n, self.mean + gap * copies / n, self.squares + gap**2 * self.n * copies / n)
+        shift = gap * copies / n
+        return Moments(n, self.mean + shift, self.squares + gap * shift * self.n)
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,8 @@ def _next_pass(rows: DataFrame, windows: list[_Window]) -> pd.DataFrame:
         vector_literal(getattr(window, field) for window in windows)[place]
         for field in ("low", "high", "n")
     )
-    buckets = max(BUCKETS_PER_PASS // len(windows), MIN_BUCKETS_PER_WINDOW)
+    buckets_per_row = BUCKETS_PER_PASS / sum(window.n for window in windows)
+    buckets = F.greatest(n * buckets_per_row, F.lit(MIN_BUCKETS_PER_WINDOW))
     bucket = F.when(n <= buckets, value).otherwise(F.floor((value - low) / (high - low) * buckets))
     histogram = (
         stack_numbers(rows, [window.name for window in windows])

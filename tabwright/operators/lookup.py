@@ -34,7 +34,8 @@ def look_up(rows: DataFrame, lookups: dict[str, tuple[Column, LookupTable]]) ->
     """Add one column per entry `output: (key, table)`: the key's value, or null if it has none.
 
     Every row is kept, and a null key matches a null key. A table of up to `BROADCAST_BYTES` is
-    broadcast. A larger one is joined by a shuffle in which hot keys take no part.
+    broadcast. A larger one is joined by a shuffle, for which `rows` is scanned at once to find the
+    hot keys that must be scattered.
     """
     joined, values = rows, {}
     for number, (output, (key, table)) in enumerate(lookups.items()):

@@ -168,18 +168,16 @@ def quality_summary(
     return numbers.unionByName(levels, allowMissingColumns=True)
 
 
-def violation_counts(rules: Sequence[Rule], available: Sequence[str]) -> dict[str, Column]:
-    """Aggregates that count each rule's violations; rules over absent columns are skipped."""
-    return {
+def quality_report(rows: DataFrame, target: str, rules: Sequence[Rule]) -> DataFrame:
+    """`section, item, n, pct` from one scan: table size, class counts and rule violations.
+
+    A rule that reads an absent column is skipped.
+    """
+    violations = {
         rule.name: F.count_if(F.expr(rule.condition)).alias(rule.name)
         for rule in rules
-        if set(rule.columns) <= set(available)
+        if set(rule.columns) <= set(rows.columns)
     }
-
-
-def quality_report(rows: DataFrame, target: str, rules: Sequence[Rule]) -> DataFrame:
-    """`section, item, n, pct` from one scan: table size, class counts and rule violations."""
-    violations = violation_counts(rules, rows.columns)
     label = F.regexp_replace(column(target).cast("string"), r"\.0\z", "")
     per_class = rows.groupBy(F.coalesce(label, F.lit("null")).alias("_class")).agg(
         F.count("*").alias("_rows"), *violations.values()

@@ -54,7 +54,8 @@ _MAX_REPORT_ITEMS = 10_000
 
 def labelled(loans: DataFrame) -> DataFrame:
     """The loans whose outcome is known: 1 for a default and 0 for a repaid loan."""
-    return loans.filter(F.col(TARGET).isin(0, 1)).withColumn(TARGET, F.col(TARGET).cast("int"))
+    outcome = F.col(TARGET)
+    return loans.filter(outcome.isin(0, 1)).withColumn(TARGET, outcome.try_cast("int"))
 
 
 def with_split(loans: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.numbers import smoothed_mean
+from tabwright.functions.numbers import flag, smoothed_mean
 from tabwright.models.bundle import Bundle
-from tabwright.operators.profiling import violation_counts
 from tabwright.operators.reshaping import stack_levels
 from tabwright.plans.loan import records
 from tabwright.plans.loan.preparation import MISSING_LEVEL, SMOOTHING
@@ -34,37 +33,28 @@ def scoring_job(applications: DataFrame, bundle: Bundle, folder: Folder) -> Stre
 
 def latest_scores_job(applications: DataFrame, bundle: Bundle, folder: Folder) -> StreamJob:
     """Keep per model and application the score of the version that was sent last."""
-
-    def scored(batch: DataFrame) -> DataFrame:
-        return score_loans(bundle, batch, ["application_id", "sent_at", "row_id"]).drop("threshold")
-
+    scores = score_loans(bundle, applications, ["application_id", "sent_at", "row_id"])
     merge = latest_by(["model_name", "application_id"], version=["sent_at", "row_id"])
-    return merging_job(applications, folder, scored, merge)
+    return merging_job(scores.drop("threshold"), folder, merge)
 
 
 def quality_monitor_job(applications: DataFrame, folder: Folder) -> StreamJob:
     """Keep counts of rows, late rows and rule violations per day of sending."""
-    sent_day = F.coalesce("sent_at", "received_at").cast("date")
     is_late = F.expr(f"received_at > sent_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
-
-    def daily_counts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(sent_day.alias("sent_day")).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_late).alias("late_rows"),
-            *violation_counts(records.QUALITY_RULES, batch.columns).values(),
-        )
-
-    return merging_job(applications, folder, daily_counts, totals_by("sent_day"))
+    flags = applications.select(
+        F.coalesce("sent_at", "received_at").cast("date").alias("sent_day"),
+        F.lit(1).alias("n_rows"),
+        flag(is_late).alias("late_rows"),
+        *[flag(F.expr(rule.condition)).alias(rule.name) for rule in records.QUALITY_RULES],
+    )
+    return merging_job(flags, folder, totals_by("sent_day"))
 
 
 def level_counts_job(loans: DataFrame, folder: Folder) -> StreamJob:
     """Keep the loans and defaults per place and lender, from which encodings follow at any time."""
-
-    def level_rows(batch: DataFrame) -> DataFrame:
-        cells = stack_levels(records.labelled(batch), PLACES_AND_LENDERS, [TARGET], MISSING_LEVEL)
-        return cells.selectExpr("column_name", "level_name", "1 AS n", f"{TARGET} AS n_defaults")
-
-    return merging_job(loans, folder, level_rows, totals_by("column_name", "level_name"))
+    cells = stack_levels(records.labelled(loans), PLACES_AND_LENDERS, [TARGET], MISSING_LEVEL)
+    counts = cells.selectExpr("column_name", "level_name", "1 AS n", f"{TARGET} AS n_defaults")
+    return merging_job(counts, folder, totals_by("column_name", "level_name"))
 
 
 def encodings_from_counts(counts: DataFrame) -> DataFrame:

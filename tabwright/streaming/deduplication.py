@@ -31,7 +31,10 @@ def deduplicating_job(rows: DataFrame, key: str, folder: Folder) -> StreamJob:
     # much-repeated row would be sent to the same task.
     thinned = marked.mapInArrow(_first_of_each_content, marked.schema)
     first_seen = thinned.dropDuplicates(["_content"]).drop("_content")
-    return replace(appending_job(first_seen, folder), defaults=_STATE_ON_DISK)
+    # The number of state partitions is fixed at the first start; by default, one per core.
+    cores = str(rows.sparkSession.sparkContext.defaultParallelism)
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": cores}
+    return replace(appending_job(first_seen, folder), defaults=defaults)
 
 
 def _first_of_each_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

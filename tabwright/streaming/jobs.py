@@ -8,8 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabwright.functions.names import quoted
 from tabwright.runtime.folders import Folder
-from tabwright.runtime.small import local_table
-from tabwright.streaming.merged_table import MergedTable, Step
+from tabwright.streaming.merged_table import Merge, MergedTable
 
 
 @dataclass(frozen=True)
@@ -65,12 +64,10 @@ def appending_job(rows: DataFrame, folder: Folder) -> StreamJob:
     return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
-def merging_job(rows: DataFrame, folder: Folder, changes: Step, merge: Step) -> StreamJob:
-    """Turn each batch into `changes` and fold them exactly once into a `MergedTable`."""
-    spark = rows.sparkSession
-    schema = merge(changes(local_table(spark, [], rows.schema.toDDL()))).schema
-    table = MergedTable(folder.subfolder("table"), schema, merge)
-    writer = rows.writeStream.foreachBatch(
-        lambda batch, batch_id: table.apply(changes(batch), batch_id)
-    ).option("checkpointLocation", folder.child("checkpoint"))
-    return StreamJob(spark, writer, table.read)
+def merging_job(changes: DataFrame, folder: Folder, merge: Merge) -> StreamJob:
+    """Fold each row of `changes` exactly once into the `MergedTable` named `table` in `folder`."""
+    table = MergedTable(folder.subfolder("table"), merge(changes).schema, merge)
+    writer = changes.writeStream.foreachBatch(table.apply).option(
+        "checkpointLocation", folder.child("checkpoint")
+    )
+    return StreamJob(changes.sparkSession, writer, table.read)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tabwright.runtime.folders import Folder
 from tabwright.runtime.small import local_table
 
-Step = Callable[[DataFrame], DataFrame]
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class MergedTable:
 
     folder: Folder
     schema: StructType
-    merge: Step
+    merge: Merge
     fan_in: int = 8
 
     def read(self) -> DataFrame:
@@ -66,7 +66,7 @@ def _commit_name(batch_id: int) -> str:
     return f"{batch_id:012d}.json"
 
 
-def latest_by(keys: Sequence[str], version: Sequence[str]) -> Step:
+def latest_by(keys: Sequence[str], version: Sequence[str]) -> Merge:
     """A merge that keeps each key's row with the highest `version` columns; null is lowest."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def latest_by(keys: Sequence[str], version: Sequence[str]) -> Step:
     return merge
 
 
-def totals_by(*keys: str) -> Step:
+def totals_by(*keys: str) -> Merge:
     """A merge that adds up all other columns per key."""
 
     def merge(rows: DataFrame) -> DataFrame:

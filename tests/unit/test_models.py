@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pytest import approx
@@ -80,6 +81,11 @@ def test_fits_to_no_rows_or_one(training):
     assert 30 < certain.intercept < 40
 
 
+def test_a_label_that_is_not_binary_is_refused(training):
+    with pytest.raises(PySparkException, match="y must be 0 or 1"):
+        fit_logistic(training(*design(5)), NAMES, "y", [LogisticSetting(1)])
+
+
 def test_both_ways_to_predict_agree(training):
     x, y = design(20)
     model = LinearModel(NAMES, 3.0, np.arange(8.0))

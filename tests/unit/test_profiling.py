@@ -50,6 +50,13 @@ def test_blank_text_is_a_level_and_null_is_not(table):
     assert rows(profiling.approx_cardinality(data, data.columns)) == expected
 
 
+def test_repeating_rows_does_not_change_an_estimated_cardinality(spark):
+    once = spark.range(0, 100_000, 1, 1)
+    twice = once.union(once).orderBy(F.desc("id")).repartition(5)
+    estimates = [rows(profiling.approx_cardinality(data, ["id"])) for data in (once, twice)]
+    assert estimates[0] == estimates[1] == [("id", approx(100_000, rel=0.03), 0)]
+
+
 def test_quality_report_skips_rules_over_absent_columns(table):
     rules = [Rule("negative", "x < 0", ("x",)), Rule("elsewhere", "z < 0", ("z",))]
     data = table("x double, y double", [(-1, 1), (None, 1), (2, None), (3, 0)])

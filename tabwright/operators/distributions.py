@@ -2,8 +2,8 @@
 
 Spark's exact `percentile` holds every distinct value of a column in one task. Here each pass
 counts values into a bounded histogram instead, and the next pass looks only inside the buckets
-that hold a wanted rank. A pass narrows a bucket thousands of times, so a million rows need two
-passes and a trillion about four. A value that fills a third of a column is just one full bucket.
+that hold a wanted rank. A pass narrows a bucket thousands of times, so a million rows need two or
+three passes and a trillion about four. A value that fills a third of a column is just one bucket.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from tabwright.functions.numbers import finite_or_null
 from tabwright.functions.vectors import vector_literal
 from tabwright.operators.reshaping import stack_numbers
 
-BUCKETS_PER_PASS = 1 << 18
-MIN_BUCKETS_PER_WINDOW = 4096
+BUCKETS_PER_WINDOW = 8192
+MAX_LISTED_VALUES = 1 << 18
 # The first pass knows no range, so its buckets are logarithmic and about 2% wide. All finite
 # doubles fit into fewer than 70,000 of them.
 _BUCKETS_PER_LOG_UNIT = 48
@@ -160,15 +160,12 @@ def _first_pass(rows: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
 
 
 def _next_pass(rows: DataFrame, windows: list[_Window]) -> pd.DataFrame:
-    """A finer histogram of each window. One with few enough rows gets a bucket per value."""
+    """A finer histogram of each window; once they hold few rows, with a bucket per value."""
     value, place = F.col("value"), F.col("place")
-    low, high, n = (
-        vector_literal(getattr(window, field) for window in windows)[place]
-        for field in ("low", "high", "n")
-    )
-    buckets_per_row = BUCKETS_PER_PASS / sum(window.n for window in windows)
-    buckets = F.greatest(n * buckets_per_row, F.lit(MIN_BUCKETS_PER_WINDOW))
-    bucket = F.when(n <= buckets, value).otherwise(F.floor((value - low) / (high - low) * buckets))
+    low = vector_literal(window.low for window in windows)[place]
+    high = vector_literal(window.high for window in windows)[place]
+    few_rows = sum(window.n for window in windows) <= MAX_LISTED_VALUES
+    bucket = value if few_rows else F.floor((value - low) / (high - low) * BUCKETS_PER_WINDOW)
     histogram = (
         stack_numbers(rows, [window.name for window in windows])
         .filter(value.between(low, high))

@@ -22,7 +22,7 @@ from tabwright.operators.sampling import head_subsets
 from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, split_summary
 from tabwright.plans.census import experiments, records, study
 from tabwright.plans.census.experiments import BASELINE_K, SWEEP_KS, IncomeClassifier
-from tabwright.plans.census.preparation import feature_matrix
+from tabwright.plans.census.preparation import COUNTRY_STRATEGIES, feature_matrix
 from tabwright.plans.census.records import CATEGORIES, COUNTRY, INCOME, KEY, LABEL, NUMERIC, ROLE
 from tabwright.runtime.parallel import spread
 from tabwright.runtime.storage import store
@@ -193,10 +193,13 @@ def knn_distance_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_encoding_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategies: Sequence[str] = COUNTRY_STRATEGIES,
 ) -> DataFrame:
     """One-hot against target encoding of the country. The written table adds the run times."""
-    trials = experiments.try_encodings(_split_records(spark, data_dir))
+    trials = experiments.try_encodings(_split_records(spark, data_dir), strategies)
     table = experiments.encoding_table(spark, trials)
     reports = Reports(spark, "knn-encoding-comparison", output_dir)
     return reports.summary("encoding_comparison", table).drop("seconds", "best")

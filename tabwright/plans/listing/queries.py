@@ -25,6 +25,7 @@ from tabwright.plans.listing.experiments import (
     LinearSweep,
     price_equations,
 )
+from tabwright.runtime.parallel import run_together
 from tabwright.runtime.storage import freeze, store
 from tabwright.sources.csv_files import infer_file_schemas, read_csv_records
 from tabwright.sources.reports import Reports
@@ -76,9 +77,12 @@ def listing_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread, exact quartiles and skew of the prices of distinct adverts."""
     prices = freeze(_unique(spark, data_dir).select(PRICE))
-    skew = prices.agg(adjusted_skewness(F.col(PRICE))).first()[0]
-    summary = numeric_summary(prices, [PRICE]).drop("column_name")
-    return summary.withColumn("skew", F.lit(skew).cast("double"))
+    summary, (skew,) = run_together(
+        spark,
+        lambda: numeric_summary(prices, [PRICE]),
+        prices.agg(adjusted_skewness(F.col(PRICE))).first,
+    )
+    return summary.drop("column_name").withColumn("skew", F.lit(skew).cast("double"))
 
 
 def listing_cardinality(

@@ -29,8 +29,8 @@ def test_no_rows(table):
 
 @pytest.mark.parametrize("buckets", [4, 4096])
 def test_awkward_shapes_are_exact_however_many_passes_they_take(spark, monkeypatch, buckets):
-    monkeypatch.setattr(module, "BUCKETS_PER_PASS", buckets)
-    monkeypatch.setattr(module, "MIN_BUCKETS_PER_WINDOW", buckets)
+    monkeypatch.setattr(module, "MAX_LISTED_VALUES", buckets)
+    monkeypatch.setattr(module, "BUCKETS_PER_WINDOW", buckets)
     random, n = np.random.default_rng(0), 3000
     frame = pd.DataFrame(
         {

@@ -1,7 +1,11 @@
 """Every query that SQL can state returns what that SQL returns in DuckDB."""
 
+from functools import partial
+
 import pytest
 
+from tabwright.neighbours.index import NeighbourIndex
+from tabwright.operators import lookup
 from tabwright.plans.backtest import queries as backtest
 from tabwright.plans.backtest import sql as backtest_sql
 from tabwright.plans.census import queries as census
@@ -12,6 +16,7 @@ from tabwright.plans.listing import queries as listing
 from tabwright.plans.listing import sql as listing_sql
 from tabwright.plans.loan import queries as loan
 from tabwright.plans.loan import sql as loan_sql
+from tabwright.sources import csv_files
 from tests.support import assert_same_table
 
 DEFINITIONS = {
@@ -96,3 +101,27 @@ DEFINITIONS = {
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, duck, query):
     assert_same_table(query(spark, data_dir), duck(DEFINITIONS[query]))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        census.knn_sweep,
+        dense.dense_knn_classify,
+        listing.listing_ingest,
+        listing.listing_feature_matrix,
+        loan.loan_split_overlap_audit,
+        loan.loan_batch_score,
+        loan.stream_latest_scores,
+        backtest.metrics_by_split,
+        backtest.residual_profile,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_ways_for_large_tables_give_the_same_result(spark, data_dir, duck, query, monkeypatch):
+    in_cells = partial(NeighbourIndex.build, broadcast_bytes=0, cell_rows=200)
+    monkeypatch.setattr(NeighbourIndex, "build", in_cells)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "HOT_KEYS", 3)
+    monkeypatch.setattr(csv_files, "STRIPE_BYTES", 5000)
+    assert_same_table(query(spark, data_dir), duck(DEFINITIONS[query]))

@@ -1,22 +1,26 @@
-"""The four whole jobs as commands over folders of raw files."""
+"""The whole jobs as commands over raw files, and any single query over a folder of tables."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError, ValidationError
 from tabwright.models.bundle import load_bundle
+from tabwright.operators.sampling import sample_n
+from tabwright.plans.catalogue import all_queries
 from tabwright.plans.census.records import DEVELOPMENT_ROLE, TEST_ROLE
 from tabwright.plans.census.study import run_income_study
+from tabwright.plans.listing import exports
 from tabwright.plans.listing.study import run_price_study
-from tabwright.plans.loan.archives import HOLDOUT_ROLE, LABELLED_ROLE
+from tabwright.plans.loan import archives
 from tabwright.plans.loan.scoring import run_holdout_scoring
 from tabwright.plans.loan.training import run_training
 from tabwright.runtime.session import build_session
-from tabwright.runtime.storage import release_scratch
+from tabwright.runtime.storage import freeze, release_scratch, store
 from tabwright.sources.files import read_files, read_lines
 from tabwright.sources.reports import Reports
 
@@ -43,21 +47,40 @@ def _census_study(spark: SparkSession, args: argparse.Namespace, reports: Report
 
 def _listing_study(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
     files = read_files(spark, args.exports, "*.csv").withColumnRenamed("content", "csv_text")
-    return run_price_study(files, reports, dict(args.alias))
+    listings = exports.ingest_exports(files, reports, dict(args.alias))
+    return run_price_study(listings, exports.RECORD_KEY, reports)
+
+
+def _loan_check(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
+    files = _archives(spark, args.archives, args.role)
+    checks = archives.check_archives(files, dict(args.alias))
+    named = freeze(files.select("archive_id", "file_name").join(checks, "archive_id"))
+    reports.csv("archive_checks", named)
+    return named.groupBy("status").count().orderBy("status")
 
 
 def _loan_train(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
-    archives = _archives(spark, args.archives, LABELLED_ROLE)
-    return run_training(archives, reports, args.bundle, args.sample_rows, dict(args.alias))
+    files = _archives(spark, args.archives, archives.LABELLED_ROLE)
+    loans = archives.ingest_archives(files, reports, dict(args.alias))
+    if args.sample_rows is not None:
+        loans = store(sample_n(loans, archives.RECORD_KEY, args.sample_rows))
+    return run_training(loans, archives.RECORD_KEY, reports, args.bundle)
 
 
 def _loan_score(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
     bundle = load_bundle(spark, args.bundle)
-    archives = _archives(spark, args.archives, HOLDOUT_ROLE)
-    scores = run_holdout_scoring(archives, bundle, reports, args.model, dict(args.alias))
+    files = _archives(spark, args.archives, archives.HOLDOUT_ROLE)
+    scores = run_holdout_scoring(files, bundle, reports, args.model, dict(args.alias))
     return scores.groupBy("model_name", "label").count().orderBy("model_name", "label")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
+    query = all_queries()[args.name]
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    options = {"output_dir": args.output} if writes_files else {}
+    return reports.table("result", query(spark, args.tables, **options))
+
+
 def _archives(spark: SparkSession, path: str, role: str) -> DataFrame:
     files = read_files(spark, path, "*.zip").withColumn("file_role", F.lit(role))
     return files.withColumnsRenamed({"file_id": "archive_id", "content": "zip_bytes"})
@@ -67,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job, description: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, description: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=description, description=description)
         options.set_defaults(job=job)
         options.add_argument("--output", required=True, help="a new folder for the results")
@@ -81,6 +104,11 @@ def _parser() -> argparse.ArgumentParser:
     listing = command("listing-study", _listing_study, "choose and test car-price regressions")
     listing.add_argument("--exports", required=True, help="CSV file or folder of them")
 
+    check = command("loan-check", _loan_check, "check loan deliveries before they are used")
+    check.add_argument("--archives", required=True, help="zip file or folder of them")
+    roles = [archives.LABELLED_ROLE, archives.HOLDOUT_ROLE]
+    check.add_argument("--role", required=True, choices=roles, help="what they are meant for")
+
     train = command("loan-train", _loan_train, "tune a default model and save its bundle")
     train.add_argument("--archives", required=True, help="labelled zip file or folder of them")
     train.add_argument("--bundle", help="the bundle's folder; by default within --output")
@@ -91,7 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--bundle", required=True, help="the folder that loan-train saved to")
     score.add_argument("--model", help="one of the bundle's models; by default all")
 
-    for options in (listing, train, score):
+    query = command("query", _query, "run one query and write its result as Parquet")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see docs/queries.md")
+    query.add_argument("--tables", required=True, help="the folder of <table>.parquet inputs")
+
+    for options in (listing, check, train, score):
         options.add_argument(
             "--alias",
             nargs=2,

@@ -23,6 +23,8 @@ from tabwright.runtime.storage import freeze
 COMPARED_DECIMALS = 12
 REPORT_CARD = ("n", "threshold", "auc", "avg_precision", "log_loss", "tn", "fp", "fn", "tp")
 MAX_SCORE_RANGES = 8192
+_MIN_ROWS_PER_RANGE = 1000
+_SAMPLED_PER_RANGE = 32
 _BINS_PER_LOG_ODDS = 256
 
 
@@ -37,7 +39,7 @@ def ranking_metrics(
 
     Tied scores count half in `auc` and enter together in `avg_precision`. `auc` is null if a
     class is absent, `avg_precision` if class 1 is. If `threshold` names one of the grouping
-    columns, `tn, fp, fn, tp` for `score >= threshold` are added. `rows` is read three times, so
+    columns, `tn, fp, fn, tp` for `score >= threshold` are added. `rows` is read several times, so
     freeze it if it is costly to compute.
     """
     pos, neg = F.col("pos"), F.col("neg")
@@ -87,11 +89,19 @@ def approximate_ranking_metrics(
     return estimates.filter(~too_rough).select(*outputs).union(exact.select(*outputs))
 
 
+def _range_edges(outcomes: DataFrame) -> set[float]:
+    """Scores that cut the rows into about equal parts. They affect speed, never the result."""
+    n_ranges = min(4 * shuffle_width(outcomes.sparkSession), MAX_SCORE_RANGES)
+    n = outcomes.count()
+    step = max(n / n_ranges, _MIN_ROWS_PER_RANGE)
+    sample = outcomes.select("score").sample(_SAMPLED_PER_RANGE / step, seed=0).toArrow()
+    scores = sorted(filter(math.isfinite, sample["score"].to_pylist()))
+    return {0.0, *scores[::_SAMPLED_PER_RANGE]}
+
+
 def _with_running_counts(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add `pos_so_far` and `neg_so_far`: the group's rows with at least this score."""
-    n_ranges = min(4 * shuffle_width(outcomes.sparkSession), MAX_SCORE_RANGES)
-    shares = [step / n_ranges for step in range(1, n_ranges)]
-    edges = {0.0, *filter(math.isfinite, outcomes.approxQuantile("score", shares, 0.5 / n_ranges))}
+    edges = _range_edges(outcomes)
     # Each edge is a range of its own. A very common score is always an edge, and as its rows
     # all tie, they are replaced by their totals and never shuffled.
     splits = sorted({-math.inf, math.inf, *edges, *(math.nextafter(e, math.inf) for e in edges)})

@@ -20,9 +20,11 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments
     result = dict.fromkeys(columns, Moments())
     if columns:
         by_column = stack_numbers(rows, columns).groupBy("place")
-        found = by_column.agg(F.count("value"), F.avg("value"), F.var_pop("value"))
-        for place, n, mean, variance in found.collect():
-            result[columns[place]] = Moments(n, mean, n * (variance or 0.0))
+        measures = [measure("value") for measure in (F.count, F.avg, F.var_pop, F.min, F.max)]
+        for place, n, mean, variance, low, high in by_column.agg(*measures).collect():
+            # Rounding can give a large constant a deviation that is not negligible.
+            constant = low == high
+            result[columns[place]] = Moments(n, low) if constant else Moments(n, mean, n * variance)
     return result
 
 

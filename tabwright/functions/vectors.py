@@ -44,4 +44,7 @@ def weighted_sum(vector: str, weights: Iterable[float], intercept: float = 0.0)
 
 def count_non_finite(vector: Column) -> Column:
     """The number of entries that are null, NaN or infinite."""
-    return F.array_size(F.filter(vector, lambda entry: ~is_finite(entry).eqNullSafe(True)))
+    # NaN is the largest value and a null makes the search null, so most rows skip the slow count.
+    all_finite = is_finite(F.array_max(vector)) & ~F.array_contains(vector, float("-inf"))
+    unusable = F.filter(vector, lambda entry: ~is_finite(entry).eqNullSafe(True))
+    return F.when(all_finite, 0).otherwise(F.array_size(unusable))

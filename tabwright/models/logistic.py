@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 MAX_CLASSES = 256
 # Small enough that a block and its reweighted copy stay in the processor's cache.
 _BLOCK_ROWS = 1024
+_MAX_REHEARSAL_SHARE = 0.1
 _REHEARSAL_TOLERANCE = 1e-3
 # Far below overflow, and beyond it a row's loss equals its log-odds to the last bit.
 _MAX_LOG_ODDS = 100.0
@@ -94,7 +95,7 @@ def fit_logistic(
         moments = _ClassMoments.scan(blocks, len(names) + 1)
         searches = [_NewtonSearch(setting, moments, tolerance) for setting in settings]
         share = warm_up_rows / max(moments.class_rows.sum(), 1)
-        if share <= 0.25:
+        if share <= _MAX_REHEARSAL_SHARE:
             # Fits to a sample only choose where to start; the passes over all rows decide.
             rehearsals = [search.rehearsal(warm_up_rows) for search in searches]
             with cached(_thinned(blocks, share, len(names) + 2)) as sample:

@@ -143,7 +143,8 @@ def _pooled_moments(buckets: pd.DataFrame) -> Moments:
     origin = buckets.low.iloc[0]
     offsets = buckets.average.clip(buckets.low, buckets.high) - origin
     shift = np.average(offsets, weights=buckets.n)
-    squares = (buckets.n * (buckets.variance + (offsets - shift) ** 2)).sum()
+    within = buckets.variance.where(buckets.low < buckets.high, 0.0)
+    squares = (buckets.n * (within + (offsets - shift) ** 2)).sum()
     return Moments(int(buckets.n.sum()), float(origin + shift), float(squares))
 
 

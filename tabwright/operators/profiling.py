@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.names import column, quoted
 from tabwright.functions.numbers import equal_width_bin
 from tabwright.operators.distributions import distributions
+from tabwright.operators.lookup import LookupTable, look_up
 from tabwright.operators.reshaping import complete, name_table, place_in_summary, stack_levels
 from tabwright.runtime.small import local_table
 
@@ -23,18 +24,16 @@ class Rule(NamedTuple):
     columns: tuple[str, ...]
 
 
-def preview(rows: DataFrame, group: str, key: str, n: int = 5) -> DataFrame:
-    """The `n` rows with the lowest key in each group. Each task passes on only its own `n`."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(key))
-    return rows.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
-
-
-def table_overview(rows: DataFrame, group: str, key: str, label: Column) -> DataFrame:
+def table_overview(
+    rows: DataFrame, group: str, key: str, label: Column, preview_size: int = 5
+) -> DataFrame:
     """`group, n_rows, n_columns, labels, preview_ids`: a first look at each part of a table."""
     label_counts = rows.groupBy(group, label.alias("label")).count()
-    first_rows = preview(rows.select(group, key), group, key)
+    # Spark applies this limit before the shuffle too, so each task passes on only a few keys.
+    place = F.row_number().over(Window.partitionBy(group).orderBy(key)).alias("place")
+    lowest_keys = rows.select(group, key, place).filter(F.col("place") <= preview_size)
     return (
-        label_counts.unionByName(first_rows, allowMissingColumns=True)
+        label_counts.unionByName(lowest_keys, allowMissingColumns=True)
         .groupBy(group)
         .agg(
             F.sum("count").alias("n_rows"),
@@ -45,6 +44,12 @@ def table_overview(rows: DataFrame, group: str, key: str, label: Column) -> Data
     )
 
 
+def preview_rows(rows: DataFrame, key: str, overview: DataFrame) -> DataFrame:
+    """The whole rows that a `table_overview` names, fetched without sorting the wide table."""
+    wanted = LookupTable.measured(overview, F.explode("preview_ids"), F.lit(True))
+    return look_up(rows, {"_wanted": (column(key), wanted)}).filter("_wanted").drop("_wanted")
+
+
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and exact quartiles, one row per column."""
     summaries = [
@@ -60,18 +65,6 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 5000) -> DataFrame:
-    """`column_name, n, q25, q50, q75` from one scan, off in rank by at most `n / accuracy`."""
-    sketches = [
-        f"named_struct('n', count({name}), 'q',"
-        f" percentile_approx(double({name}), array{QUARTILES}, {accuracy})) AS {name}"
-        for name in map(quoted, columns)
-    ]
-    per_column = rows.selectExpr(*sketches).unpivot([], None, "column_name", "sketch")
-    estimates = [F.col("sketch.q")[at].alias(f"q{q * 100:.0f}") for at, q in enumerate(QUARTILES)]
-    return per_column.select("column_name", "sketch.n", *estimates)
-
-
 def adjusted_skewness(value: Column) -> Column:
     """Aggregate: bias-adjusted sample skewness; null below three values and 0 if all are equal."""
     n = F.count(value).cast("double")
@@ -122,22 +115,6 @@ def cardinality(rows: DataFrame, columns: Sequence[str], marker: str | None = No
     return complete(counts, name_table(rows, columns))
 
 
-def approx_cardinality(rows: DataFrame, columns: Sequence[str], log2_size: int = 14) -> DataFrame:
-    """Like `cardinality`, from one sketch per column and without a shuffle of the levels.
-
-    Counts up to `2 ** log2_size` are exact; beyond, the default's standard error is under 1%.
-    """
-    # Values are hashed first because the sketch would skip empty text.
-    sketches = [
-        f"named_struct('n_unique', theta_sketch_estimate(theta_sketch_agg("
-        f"nvl2({name}, xxhash64({name}), NULL), {log2_size})),"
-        f" 'n_missing', count_if({name} IS NULL)) AS {name}"
-        for name in map(quoted, columns)
-    ]
-    per_column = rows.selectExpr(*sketches).unpivot([], None, "column_name", "sketch")
-    return per_column.select("column_name", "sketch.*")
-
-
 def quality_summary(
     rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], marker: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tabwright.neighbours.blocks import EUCLIDEAN, MANHATTAN
 from tabwright.neighbours.index import neighbour_pairs
 from tabwright.neighbours.probes import probe_distances
 from tabwright.neighbours.voting import binary_votes
-from tabwright.operators.profiling import class_distribution, preview, table_overview
+from tabwright.operators.profiling import class_distribution, preview_rows, table_overview
 from tabwright.operators.sampling import head_subsets
 from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, split_summary
 from tabwright.plans.census import experiments, records, study
@@ -25,7 +25,7 @@ from tabwright.plans.census.experiments import BASELINE_K, SWEEP_KS, IncomeClass
 from tabwright.plans.census.preparation import COUNTRY_STRATEGIES, feature_matrix
 from tabwright.plans.census.records import CATEGORIES, COUNTRY, INCOME, KEY, LABEL, NUMERIC, ROLE
 from tabwright.runtime.parallel import spread
-from tabwright.runtime.storage import store
+from tabwright.runtime.storage import freeze, store
 from tabwright.sources.reports import Reports
 from tabwright.sources.tables import read_table
 
@@ -49,11 +49,11 @@ def census_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def census_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each file's size, income labels and first ids. Writes the cleaned types and a preview."""
     cells = _cells(spark, data_dir)
-    first_rows = records.typed(preview(cells, ROLE, KEY))
+    overview = freeze(table_overview(cells, ROLE, KEY, tidy_label(F.col(INCOME))))
+    first_rows = records.typed(preview_rows(cells, KEY, overview))
     reports = Reports(spark, "census-overview", output_dir)
     reports.document("column_types", dict(first_rows.dtypes))
     reports.csv("preview", first_rows)
-    overview = table_overview(cells, ROLE, KEY, tidy_label(F.col(INCOME)))
     return overview.withColumnRenamed("labels", "income_labels")
 
 

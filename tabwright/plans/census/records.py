@@ -12,7 +12,7 @@ from tabwright.functions.text import (
 )
 from tabwright.operators.cleaning import rewrite
 from tabwright.operators.splitting import SPLIT, TEST, stratified_split
-from tabwright.runtime.parallel import run_together
+from tabwright.runtime.parallel import run_together, spread
 from tabwright.sources.delimited import split_declared
 from tabwright.sources.reports import Reports
 
@@ -78,7 +78,8 @@ def ingest_lines(lines: DataFrame, reports: Reports) -> DataFrame:
     The first line of a test file is a note and not a record.
     """
     is_note = (F.col(ROLE) == TEST_ROLE) & (F.col("line_no") == 1)
-    cells, malformed = split_declared(lines.filter(~is_note), "line_text", CELLS)
+    data_lines = spread(lines.filter(~is_note), "line_id")
+    cells, malformed = split_declared(data_lines, "line_text", CELLS)
     records, _ = run_together(
         lines.sparkSession,
         lambda: reports.table("records", typed(cells).select("line_id", ROLE, *CELLS, LABEL)),

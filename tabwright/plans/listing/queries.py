@@ -45,8 +45,9 @@ def listing_price_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest, deduplicate, choose a linear and a factor regression, and test each once."""
-    files = read_table(spark, data_dir, "listing_files")
-    return study.run_price_study(files, Reports(spark, "listing-price-study", output_dir))
+    reports = Reports(spark, "listing-price-study", output_dir)
+    listings = exports.ingest_exports(read_table(spark, data_dir, "listing_files"), reports)
+    return study.run_price_study(listings, exports.RECORD_KEY, reports)
 
 
 def listing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The whole car-price job: from CSV exports to the best linear and the best factor regression."""
+"""The whole car-price job: from typed adverts to the best linear and the best factor regression."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.errors import MissingInputError
 from tabwright.evaluation.regression import residual_bins, residual_extremes
 from tabwright.features.matrix import FeatureMatrix
 from tabwright.models.linear import LinearModel, coefficient_table, rank_coefficients
@@ -19,7 +20,6 @@ from tabwright.plans.listing.experiments import (
     feature_ablation,
     price_equations,
 )
-from tabwright.plans.listing.exports import RECORD_KEY, ingest_exports
 from tabwright.plans.listing.preparation import feature_matrix
 from tabwright.runtime.parallel import run_together
 from tabwright.runtime.small import local_table
@@ -29,20 +29,20 @@ from tabwright.sources.reports import Reports
 STRONGEST_COEFFICIENTS = 5
 
 
-def run_price_study(
-    files: DataFrame, reports: Reports, aliases: Mapping[str, str] | None = None
-) -> DataFrame:
+def run_price_study(listings: DataFrame, keys: Sequence[str], reports: Reports) -> DataFrame:
     """Run every step, write its table, and return both families' validation and test errors.
 
-    `files` has `file_id, file_name, csv_text`. Each family's model is chosen on validation rows
-    and is not refitted; only then are the test rows scored.
+    Each family's model is chosen on validation rows and is not refitted; only then are the test
+    rows scored.
     """
-    spark = files.sparkSession
-    unique = store(adverts.unique_adverts(ingest_exports(files, reports, aliases), RECORD_KEY))
-    split_adverts = adverts.with_split(unique, RECORD_KEY)
+    spark = listings.sparkSession
+    unique = store(adverts.unique_adverts(listings, keys))
+    split_adverts = adverts.with_split(unique, keys)
+    if split_adverts.isEmpty():
+        raise MissingInputError("there is no advert with a price; were all files set aside?")
     linear, factor, *_ = run_together(
         spark,
-        lambda: _best_linear_model(split_adverts, reports),
+        lambda: _best_linear_model(split_adverts, keys, reports),
         lambda: _best_factor_model(split_adverts, reports),
         lambda: reports.summary("encoding_comparison", compare_encodings(split_adverts)),
         lambda: _describe(unique, reports),
@@ -72,9 +72,12 @@ def _describe(unique: DataFrame, reports: Reports) -> None:
     reports.summary("price_histogram", adverts.price_histogram(unique), "scale_name", "bin_no")
 
 
-def _best_linear_model(split_adverts: DataFrame, reports: Reports) -> Candidate:
+def _best_linear_model(
+    split_adverts: DataFrame, keys: Sequence[str], reports: Reports
+) -> Candidate:
     spark = split_adverts.sparkSession
-    matrix = feature_matrix(split_adverts, RECORD_KEY).frozen()
+    named = split_adverts.withColumn("advert", F.concat_ws(":", *keys))
+    matrix = feature_matrix(named, ["advert"]).frozen()
     equations, _ = run_together(
         spark, lambda: price_equations(matrix), lambda: matrix.check(reports)
     )
@@ -95,7 +98,7 @@ def _held_out_errors(matrix: FeatureMatrix, model: LinearModel, reports: Reports
     rows = freeze(
         rows_of(matrix.rows, VALIDATION, TEST).select(
             SPLIT,
-            F.concat_ws(":", *RECORD_KEY).alias("record"),
+            "advert",
             F.col(adverts.PRICE).alias("actual"),
             model.predict().alias("predicted"),
         )
@@ -103,7 +106,7 @@ def _held_out_errors(matrix: FeatureMatrix, model: LinearModel, reports: Reports
     (errors,), *_ = run_together(
         rows.sparkSession,
         lambda: regression_errors(rows, "actual", F.array("predicted"), 1),
-        lambda: reports.summary("residual_summary", residual_extremes(rows, [SPLIT], "record")),
+        lambda: reports.summary("residual_summary", residual_extremes(rows, [SPLIT], "advert")),
         lambda: reports.summary("residual_profile", residual_bins(rows, [SPLIT]), SPLIT, "bin_no"),
     )
     return errors

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import parse_whole_number
@@ -66,6 +66,10 @@ class Deliveries:
         return Deliveries(self.parsed.filter("NOT has_target"))
 
 
+def with_role(archives: DataFrame, role: str) -> DataFrame:
+    return archives.filter(F.col(ROLE) == role)
+
+
 def ingest_archives(
     archives: DataFrame, reports: Reports, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -79,9 +83,9 @@ def ingest_archives(
     return loans
 
 
-def check_archives(archives: DataFrame) -> DataFrame:
+def check_archives(archives: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """`archive_id, status, missing_columns, n_rows, n_malformed`: is each fit for its role?"""
-    records = _records(archives)
+    records = _records(archives, aliases)
     absent, role = records.absent(PREDICTORS), F.col(ROLE)
     status = (
         F.when(F.col("file_problem").isNotNull(), "unreadable")
@@ -90,19 +94,23 @@ def check_archives(archives: DataFrame) -> DataFrame:
         .when(absent != "", "columns_missing")
         .otherwise("ok")
     )
-
-    def if_readable(value: Column) -> Column:
-        return F.when(F.count("file_problem") == 0, value)
-
-    return records.rows.groupBy("archive_id").agg(
-        F.max(F.when(records.is_file_row, status)).alias("status"),
-        if_readable(F.max(F.when(records.is_file_row, absent))).alias("missing_columns"),
-        if_readable(F.count_if(records.is_well_formed)).alias("n_rows"),
-        if_readable(F.count_if(records.is_malformed)).alias("n_malformed"),
+    verdicts = records.rows.select(
+        "archive_id",
+        F.when(records.is_file_row, status).alias("status"),
+        F.when(records.is_file_row, absent).alias("absent"),
+        records.is_well_formed.alias("well_formed"),
+        records.is_malformed.alias("malformed"),
+    )
+    readable = F.max("status") != "unreadable"
+    return verdicts.groupBy("archive_id").agg(
+        F.max("status").alias("status"),
+        F.when(readable, F.max("absent")).alias("missing_columns"),
+        F.when(readable, F.count_if("well_formed")).alias("n_rows"),
+        F.when(readable, F.count_if("malformed")).alias("n_malformed"),
     )
 
 
-def _records(archives: DataFrame, aliases: Mapping[str, str] | None = None) -> CsvRecords:
+def _records(archives: DataFrame, aliases: Mapping[str, str] | None) -> CsvRecords:
     files = archives.select("archive_id", "file_name", ROLE, "zip_bytes")
     names = (_INDEX, *PREDICTORS, TARGET)
     return read_csv_records(files, "zip_bytes", names, zipped=True, aliases=aliases)

@@ -13,10 +13,11 @@ from tabwright.functions.vectors import FEATURES, vector_literal
 from tabwright.models.bundle import load_bundle, save_bundle
 from tabwright.models.linear import coefficient_table, rank_coefficients
 from tabwright.models.logistic import LogisticFits, LogisticSetting, balanced_weight, fit_logistic
-from tabwright.operators import audits, profiling
+from tabwright.operators import audits, profiling, sketches
 from tabwright.operators.sampling import sample_n
 from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_of, split_summary
 from tabwright.plans.loan import archives, grids, preparation, records, scoring, streams, training
+from tabwright.plans.loan.archives import HOLDOUT_ROLE, LABELLED_ROLE, RECORD_KEY
 from tabwright.plans.loan.preparation import MISSING_LEVEL, SMOOTHING, LoanInputs
 from tabwright.plans.loan.records import KEY, PLACES_AND_LENDERS, QUANTITIES, TARGET
 from tabwright.runtime.parallel import spread, spread_for_reuse
@@ -34,17 +35,18 @@ def loan_default_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the labelled archives, tune both grids, save a bundle and test the better winner."""
-    deliveries = read_table(spark, data_dir, "loan_archives")
-    return training.run_training(deliveries, Reports(spark, "loan-default-training", output_dir))
+    labelled = archives.with_role(read_table(spark, data_dir, "loan_archives"), LABELLED_ROLE)
+    reports = Reports(spark, "loan-default-training", output_dir)
+    return training.run_training(archives.ingest_archives(labelled, reports), RECORD_KEY, reports)
 
 
 def loan_holdout_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str | None = None
 ) -> DataFrame:
     """Score the holdout archives with the saved bundle, refusing those that carry labels."""
-    deliveries, bundle = read_table(spark, data_dir, "loan_archives"), load_bundle(spark, data_dir)
+    holdout = archives.with_role(read_table(spark, data_dir, "loan_archives"), HOLDOUT_ROLE)
     reports = Reports(spark, "loan-holdout-scoring", output_dir)
-    return scoring.run_holdout_scoring(deliveries, bundle, reports, model_name)
+    return scoring.run_holdout_scoring(holdout, load_bundle(spark, data_dir), reports, model_name)
 
 
 def loan_train_and_score(
@@ -95,13 +97,13 @@ def loan_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the loan quantities, from a single scan."""
-    return profiling.approx_quartiles(_loans(spark, data_dir), QUANTITIES)
+    return sketches.approx_quartiles(_loans(spark, data_dir), QUANTITIES)
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of levels of the category and code columns, from a single scan."""
     columns = PLACES_AND_LENDERS + CODES_AND_FLAGS
-    return profiling.approx_cardinality(_loans(spark, data_dir), columns)
+    return sketches.approx_cardinality(_loans(spark, data_dir), columns)
 
 
 def loan_sample(spark: SparkSession, data_dir: str, n: int = 40_000) -> DataFrame:

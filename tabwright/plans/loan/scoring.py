@@ -10,7 +10,7 @@ from tabwright.evaluation.classification import CELLS
 from tabwright.evaluation.ranking import REPORT_CARD, ranking_metrics
 from tabwright.models.bundle import Bundle
 from tabwright.operators.validation import PROBABILITIES, score_checks, validate_schema
-from tabwright.plans.loan.archives import HOLDOUT_ROLE, RECORD_KEY, ROLE, Deliveries
+from tabwright.plans.loan.archives import RECORD_KEY, Deliveries
 from tabwright.plans.loan.preparation import LoanInputs
 from tabwright.plans.loan.records import TARGET, labelled
 from tabwright.runtime.parallel import run_together
@@ -80,8 +80,9 @@ def run_holdout_scoring(
     An archive that carries the target column is refused and listed under `refused`, since its
     scores could not be trusted to be blind.
     """
+    # An unknown model name should fail before any archive is read.
     bundle.model_names(model_name)
-    deliveries = Deliveries.read(archives.filter(F.col(ROLE) == HOLDOUT_ROLE), aliases)
+    deliveries = Deliveries.read(archives, aliases)
 
     def score_and_deliver() -> DataFrame:
         applications = deliveries.without_target().loans().drop(TARGET)

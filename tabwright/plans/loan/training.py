@@ -1,6 +1,6 @@
-"""The whole training job: from zipped deliveries to a tested default model and a saved bundle."""
+"""The whole training job: from typed loans to a tested default model and a saved bundle."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,14 @@ from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.models.bundle import Bundle, Classifier, save_bundle
 from tabwright.models.linear import LinearModel, coefficient_table
 from tabwright.models.tuning import best_first
-from tabwright.operators.sampling import sample_n
 from tabwright.operators.splitting import SPLIT, TEST, rows_of
+from tabwright.operators.validation import validate_schema
 from tabwright.plans.loan import records
-from tabwright.plans.loan.archives import LABELLED_ROLE, RECORD_KEY, ROLE, ingest_archives
 from tabwright.plans.loan.grids import GLM_GRID, LOGISTIC_GRID, tune
 from tabwright.plans.loan.preparation import feature_matrix
-from tabwright.plans.loan.records import PREDICTORS, TARGET
+from tabwright.plans.loan.records import NUMERIC, PREDICTORS, TARGET
 from tabwright.runtime.parallel import run_together
-from tabwright.runtime.storage import freeze, store
+from tabwright.runtime.storage import freeze
 from tabwright.sources.reports import Reports
 
 # Used only when there are no validation rows to tune a threshold on.
@@ -30,31 +29,24 @@ UNTUNED_THRESHOLD = 0.5
 
 
 def run_training(
-    archives: DataFrame,
-    reports: Reports,
-    bundle_dir: str | None = None,
-    sample_rows: int | None = None,
-    aliases: Mapping[str, str] | None = None,
+    loans: DataFrame, keys: Sequence[str], reports: Reports, bundle_dir: str | None = None
 ) -> DataFrame:
     """Run every step, write its table, and return the final model's metrics on each split.
 
     The final model is the grid winner with the higher validation average precision, and it is not
     refitted. The bundle holds both winners; by default it goes to `bundle` among the reports.
-    All loans are used, unless `sample_rows` asks for a quick trial on a random sample.
     """
-    spark = archives.sparkSession
-    ingested = ingest_archives(archives.filter(F.col(ROLE) == LABELLED_ROLE), reports, aliases)
-    loans = ingested.select(*RECORD_KEY, *PREDICTORS, TARGET)
-    if sample_rows is not None:
-        loans = store(sample_n(loans, RECORD_KEY, sample_rows))
+    spark = loans.sparkSession
+    validate_schema(loans, required=[*keys, *PREDICTORS], numeric=[*NUMERIC, TARGET])
+    loans = loans.select(*keys, *PREDICTORS, TARGET)
     if records.labelled(loans).isEmpty():
-        raise MissingInputError(f"no readable {LABELLED_ROLE!r} archive has a {TARGET} of 0 or 1")
+        raise MissingInputError(f"there is no labelled input: no loan has a {TARGET} of 0 or 1")
 
     matrix, *_ = run_together(
         spark,
-        lambda: feature_matrix(records.with_split(loans, RECORD_KEY), RECORD_KEY).frozen(),
-        lambda: records.write_missingness(loans, reports, RECORD_KEY),
-        lambda: records.write_quality_report(loans, reports, RECORD_KEY),
+        lambda: feature_matrix(records.with_split(loans, keys), keys).frozen(),
+        lambda: records.write_missingness(loans, reports, keys),
+        lambda: records.write_quality_report(loans, reports, keys),
     )
     logistic, glm = families = tune(matrix, [LOGISTIC_GRID, GLM_GRID])
     final = families[best_first([f.winner.avg_precision for f in families], highest=True)[0]]

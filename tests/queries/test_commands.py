@@ -1,8 +1,11 @@
 """The command line, on raw files that are written out from the tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tabwright.cli import main
+from tabwright.plans.catalogue import all_queries
 from tests.support import read_report, zipped
 
 
@@ -50,6 +53,8 @@ def test_training_hands_its_bundle_to_scoring(spark, duck, tmp_path):
         for role in ("labelled", "holdout")
     )
     bundle, trained, scored = ("--bundle", tmp_path / "bundle"), tmp_path / "a", tmp_path / "b"
+    run("loan-check", "--archives", holdout, "--role", "labelled", "--output", tmp_path)
+    assert read_report(tmp_path / "archive_checks").status.mode()[0] == "label_missing"
     run("loan-train", "--archives", labelled, *bundle, "--output", trained, "--sample-rows", 900)
     assert 850 < read_report(trained / "metric_summary").query("model_name == 'glm'").n.sum() <= 900
 
@@ -60,10 +65,24 @@ def test_training_hands_its_bundle_to_scoring(spark, duck, tmp_path):
     assert [path.name for path in scored.glob("predictions/model_name=*")] == ["model_name=glm"]
 
 
+def test_a_single_query_writes_its_result_beside_its_reports(spark, data_dir, tmp_path):
+    run("query", "loan_missingness", "--tables", data_dir, "--output", tmp_path)
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert result.count() == len(read_report(tmp_path / "missingness")) > 0
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[2] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in text] == []
+
+
 def test_absent_input_fails_clearly(spark, tmp_path):
     (tmp_path / "unlabelled.zip").write_bytes(zipped(a="zip\n1\n"))
-    with pytest.raises(SystemExit, match="no readable 'labelled' archive"):
+    with pytest.raises(SystemExit, match="no labelled input"):
         run("loan-train", "--archives", tmp_path / "unlabelled.zip", "--output", tmp_path / "a")
+    (tmp_path / "other.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(SystemExit, match="no advert with a price"):
+        run("listing-study", "--exports", tmp_path / "other.csv", "--output", tmp_path / "c")
     dev, test = tmp_path / "dev", tmp_path / "test"
     dev.write_text("1, 2\n")
     test.write_text("")

@@ -48,6 +48,12 @@ def test_medians_then_scaling(table):
     assert not result[["same", "none"]].to_numpy().any()
 
 
+def test_a_large_constant_is_centred_and_not_scaled(spark):
+    data = spark.range(0, 1234, 1, 23).selectExpr("123456789.123D AS x", "0 AS y")
+    assert Standardizer(["x"]).fit(data).scales == {"x": (123456789.123, 1)}
+    assert AutoVectorizer(["x"], "y").fit(data).features[0][-2:] == (123456789.123, 1)
+
+
 def test_mode_takes_the_lowest_on_a_tie_and_never_null(table):
     cells = zip(["b", "a", "b", "a", None], [None] * 5, [None, None, None, None, ""])
     data = table("tied string, none string, blank string", cells)

@@ -92,7 +92,8 @@ def test_fingerprints_tell_nulls_from_text_and_columns_apart(table):
 
 def test_vector_expressions(check):
     check(lambda x: vectors.weighted_sum("x", [2, -1], 0.5), "array<double>", {(3, 4): 2.5})
-    check(vectors.count_non_finite, "array<double>", {(1, None, NAN, -INF): 3})
+    singles = {(1, bad): 1 for bad in (None, NAN, INF, -INF)}
+    check(vectors.count_non_finite, "array<double>", {(): 0, (1, 2): 0, (None, NAN): 2} | singles)
 
 
 def test_loan_features_at_their_edges(table):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tabwright.errors import ValidationError
-from tabwright.operators import audits, profiling
+from tabwright.operators import audits, profiling, sketches
 from tabwright.operators.cleaning import data_columns, drop_duplicate_rows
 from tabwright.operators.profiling import Rule
 from tabwright.operators.reshaping import number_rows
@@ -33,8 +33,8 @@ def test_histogram_of_a_constant_and_of_nothing(table):
 def test_profiles_of_an_empty_table_list_every_column(table):
     empty = table("x double, c string", [])
     assert rows(profiling.cardinality(empty, ["c"])) == [("c", 0, 0)]
-    assert rows(profiling.approx_cardinality(empty, ["c"])) == [("c", 0, 0)]
-    assert rows(profiling.approx_quartiles(empty, ["x"])) == [("x", 0, None, None, None)]
+    assert rows(sketches.approx_cardinality(empty, ["c"])) == [("c", 0, 0)]
+    assert rows(sketches.approx_quartiles(empty, ["x"])) == [("x", 0, None, None, None)]
     assert rows(profiling.numeric_summary(empty, ["x"])) == [("x", 0, 0, *[None] * 7)]
     assert rows(profiling.quality_summary(empty, ["x"], ["c"])) == [
         ("c", "category", 0, 0, None, None, None),
@@ -47,13 +47,18 @@ def test_blank_text_is_a_level_and_null_is_not(table):
     data = table("blank string, nothing string", [("", None), (None, None)])
     expected = [("blank", 1, 1), ("nothing", 0, 2)]
     assert rows(profiling.cardinality(data, data.columns)) == expected
-    assert rows(profiling.approx_cardinality(data, data.columns)) == expected
+    assert rows(sketches.approx_cardinality(data, data.columns)) == expected
+
+
+def test_estimated_quartiles_of_many_values_are_close_in_rank(spark):
+    ((_, n, *estimates),) = rows(sketches.approx_quartiles(spark.range(0, 10**6, 1, 200), ["id"]))
+    assert n == 10**6 and estimates == approx([250_000, 500_000, 750_000], abs=1000)
 
 
 def test_repeating_rows_does_not_change_an_estimated_cardinality(spark):
     once = spark.range(0, 100_000, 1, 1)
     twice = once.union(once).orderBy(F.desc("id")).repartition(5)
-    estimates = [rows(profiling.approx_cardinality(data, ["id"])) for data in (once, twice)]
+    estimates = [rows(sketches.approx_cardinality(data, ["id"])) for data in (once, twice)]
     assert estimates[0] == estimates[1] == [("id", approx(100_000, rel=0.03), 0)]
 
 

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.features.imputation import Fill
 from tabwright.features.stages import FittedStage, Learner
 from tabwright.functions.names import quoted, sql_number
-from tabwright.operators.distributions import Moments
+from tabwright.operators.distributions import Moments, distributions
 from tabwright.operators.reshaping import stack_numbers
 
 # A deviation up to this is rounding noise: the column is constant and is only centred.
@@ -59,3 +61,19 @@ class Standardizer(Learner):
     def _fit(self, train: DataFrame) -> Scale:
         moments = column_moments(train, self.columns)
         return Scale({name: center_and_spread(moments[name], self.ddof) for name in self.columns})
+
+
+@dataclass(eq=False)
+class FillingStandardizer(Learner):
+    """A `MedianImputer` followed by a `Standardizer`, without the second one's scan."""
+
+    columns: Sequence[str]
+    ddof: int = 0
+
+    def _fit(self, train: DataFrame) -> PipelineModel:
+        found = distributions(train, self.columns)
+        fill, scales = Fill.with_medians(found), {}
+        for name, values in found.items():
+            filled = values.moments.with_copies(fill.values[name], values.n_null)
+            scales[name] = center_and_spread(filled, self.ddof)
+        return PipelineModel([fill, Scale(scales)])

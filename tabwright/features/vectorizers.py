@@ -11,10 +11,10 @@ from pyspark.sql.types import NumericType
 from tabwright.features.encoding import TargetEncoder
 from tabwright.features.layout import NUMERIC, ONE_HOT, TARGET, Feature, FeatureLayout
 from tabwright.features.levels import LevelCounts, count_levels
-from tabwright.features.scaling import center_and_spread, column_moments
+from tabwright.features.scaling import FillingStandardizer, center_and_spread, column_moments
 from tabwright.features.stages import Learner
 from tabwright.features.together import SideBySide
-from tabwright.operators.distributions import Distribution, Moments, distributions
+from tabwright.operators.distributions import Moments
 from tabwright.runtime.parallel import run_together
 
 
@@ -78,10 +78,14 @@ class AutoVectorizer(Learner):
     def _fit(self, train: DataFrame) -> FeatureLayout:
         numbers, counts = run_together(
             train.sparkSession,
-            lambda: distributions(train, self._numeric_columns(train)),
+            lambda: FillingStandardizer(self._numeric_columns(train), ddof=1).fit(train),
             lambda: self._count_levels(train),
         )
-        features = [_filled_and_scaled(name, found) for name, found in numbers.items()]
+        fill, scale = numbers.stages
+        features = [
+            Feature(name, NUMERIC, name, None, median, *scale.scales[name])
+            for name, median in fill.values.items()
+        ]
         roles = self._roles(counts)
         one_hot = counts.collect([name for name, kind, _ in roles if kind == ONE_HOT])
         features += [
@@ -116,12 +120,6 @@ class AutoVectorizer(Learner):
         return [role(name) for name in self.columns]
 
 
-def _scaled(feature: Feature, moments: Moments, ddof: int = 0) -> Feature:
-    center, spread = center_and_spread(moments, ddof)
+def _scaled(feature: Feature, moments: Moments) -> Feature:
+    center, spread = center_and_spread(moments, ddof=0)
     return feature._replace(center=center, spread=spread)
-
-
-def _filled_and_scaled(name: str, found: Distribution) -> Feature:
-    median = found.quantile(0.5) or 0.0
-    filled = found.moments.with_copies(median, found.n_null)
-    return _scaled(Feature(name, NUMERIC, name, fill_value=median), filled, ddof=1)

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.encoding import CountEncoder, OneHotIndexer, TargetEncoder
-from tabwright.features.imputation import MedianImputer, ModeImputer
+from tabwright.features.imputation import ModeImputer
 from tabwright.features.levels import count_levels
-from tabwright.features.scaling import Standardizer
+from tabwright.features.scaling import FillingStandardizer
 from tabwright.features.together import SideBySide
 from tabwright.functions.text import tidy_label
 from tabwright.functions.vectors import FEATURES
@@ -133,8 +132,8 @@ def census_target_encode(
 def census_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns, filled and scaled with statistics of the development file."""
     cleaned = census_clean(spark, data_dir)
-    steps = Pipeline(stages=[MedianImputer(NUMERIC), Standardizer(NUMERIC)])
-    return steps.fit(records.development(cleaned)).transform(cleaned).select(KEY, *NUMERIC)
+    fitted = FillingStandardizer(NUMERIC).fit(records.development(cleaned))
+    return fitted.transform(cleaned).select(KEY, *NUMERIC)
 
 
 def census_feature_matrix(

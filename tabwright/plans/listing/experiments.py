@@ -20,7 +20,7 @@ from tabwright.features.encoding import FrequencyEncoder, RareLevelGrouper, Targ
 from tabwright.features.imputation import MedianImputer
 from tabwright.features.levels import count_levels
 from tabwright.features.matrix import FeatureMatrix
-from tabwright.features.scaling import Standardizer
+from tabwright.features.scaling import FillingStandardizer
 from tabwright.functions.vectors import FEATURES
 from tabwright.models.factors import FactorModels, fit_factor_models
 from tabwright.models.least_squares import LeastSquares
@@ -93,7 +93,7 @@ class FactorFits:
 
     @classmethod
     def fit(cls, adverts: DataFrame, penalties: Sequence[float]) -> FactorFits:
-        steps = [missing_as_level(), MedianImputer(NUMERIC), Standardizer(NUMERIC, ddof=1)]
+        steps = [missing_as_level(), FillingStandardizer(NUMERIC, ddof=1)]
         inputs = Pipeline(stages=steps).fit(rows_of(adverts, TRAIN)).transform(adverts)
         train = rows_of(inputs, TRAIN)
         return cls(inputs, fit_factor_models(train, NUMERIC, CATEGORIES, PRICE, penalties))

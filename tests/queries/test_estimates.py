@@ -34,8 +34,8 @@ def test_cardinality_estimates_are_close(spark, data_dir, duck):
 
 def test_ranking_estimates_are_close(spark, data_dir, duck):
     expected = duck(
-        f"""SELECT model_name, split_name, n, tp + fn AS positives, auc, avg_precision
-        FROM ({backtest_sql.METRICS_BY_SPLIT})"""
+        f"""SELECT model_name, split_name, n, positives, auc, avg_precision
+        FROM ({backtest_sql.ROC_AREA}) NATURAL JOIN ({backtest_sql.AVERAGE_PRECISION})"""
     )
     assert_same_table(backtest.approx_ranking_metrics(spark, data_dir), expected, tolerance=0.0025)
 
@@ -60,7 +60,9 @@ def test_sample_has_the_exact_size_and_is_representative(spark, data_dir, duck):
     sample = loan.loan_sample(spark, data_dir, n).toPandas()
     loans = duck("FROM loans").to_pandas()
     assert len(sample) == sample.loan_id.nunique() == n
-    assert sample.mis_status.mean() == approx(loans.mis_status.mean(), abs=2.5 / np.sqrt(n))
+    for name, value in {"mis_status": 1, "bank": loans.bank.mode()[0]}.items():
+        share = np.mean(loans[name] == value)
+        assert np.mean(sample[name] == value) == approx(share, abs=2.5 / np.sqrt(n))
     assert np.mean(sample.loan_id < loans.loan_id.median()) == approx(0.5, abs=2.5 / np.sqrt(n))
 
 

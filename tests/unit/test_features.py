@@ -16,7 +16,7 @@ from tabwright.features.imputation import MedianImputer, ModeImputer
 from tabwright.features.layout import Feature, FeatureLayout
 from tabwright.features.matrix import FeatureMatrix
 from tabwright.features.persistence import load_preprocessor, save_preprocessor
-from tabwright.features.scaling import Standardizer
+from tabwright.features.scaling import FillingStandardizer, Standardizer
 from tabwright.features.together import SideBySide
 from tabwright.features.vectorizers import AutoVectorizer, Vectorizer
 from tabwright.operators import lookup
@@ -46,6 +46,8 @@ def test_medians_then_scaling(table):
     result = steps.fit(data).transform(data).toPandas()
     assert (result.x.mean(), result.x.std()) == approx((0, 1))
     assert not result[["same", "none"]].to_numpy().any()
+    fused = FillingStandardizer(data.columns, ddof=1).fit(data).transform(data).toPandas()
+    assert fused.to_numpy() == approx(result.to_numpy())
 
 
 def test_a_large_constant_is_centred_and_not_scaled(spark):

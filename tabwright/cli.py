@@ -26,6 +26,7 @@ from tabwright.sources.reports import Reports
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, write its results and print the headline table."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)

@@ -14,6 +14,7 @@ SCORES = ("precision_score", "recall_score", "f1")
 
 
 def f1_score(hits: Column, false_alarms: Column, misses: Column) -> Column:
+    """The harmonic mean of precision and recall, from counts."""
     return ratio_or_zero(2 * hits, 2 * hits + false_alarms + misses)
 
 

@@ -19,6 +19,8 @@ from tabwright.sources.reports import Reports
 
 @dataclass(frozen=True)
 class FeatureMatrix:
+    """`rows` has `split_name` and `features`; `preprocessor` makes such vectors of new rows."""
+
     preprocessor: Preprocessor
     rows: DataFrame
 

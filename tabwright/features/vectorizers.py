@@ -49,6 +49,8 @@ class Vectorizer(Learner):
 
 
 class ColumnRole(NamedTuple):
+    """How a column enters the vector, and a text column's number of distinct values."""
+
     column_name: str
     kind: str
     n_levels: int | None

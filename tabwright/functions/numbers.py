@@ -18,6 +18,7 @@ def is_finite(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """Null for NaN and the infinities."""
     return F.when(is_finite(value), value)
 
 

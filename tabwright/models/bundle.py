@@ -57,6 +57,8 @@ class Classifier(NamedTuple):
 
 @dataclass(frozen=True)
 class Bundle:
+    """A feature layout and the named classifiers that were fitted on its vectors."""
+
     layout: FeatureLayout
     classifiers: dict[str, Classifier]
     metadata: dict[str, Any] = field(default_factory=dict)

@@ -63,6 +63,8 @@ class LogisticSetting:
 
 
 class LogisticFits(NamedTuple):
+    """One model per setting, and the number of passes over all rows that they took together."""
+
     models: list[LinearModel]
     deviations: np.ndarray
     """Each feature's sample deviation in training."""

@@ -25,6 +25,8 @@ class Errors(NamedTuple):
 
 
 class SplitErrors(NamedTuple):
+    """A regression's errors by split."""
+
     train: Errors = Errors()
     validation: Errors = Errors()
     test: Errors = Errors()

@@ -37,6 +37,8 @@ def widened(distances: np.ndarray) -> np.ndarray:
 
 
 class Block(NamedTuple):
+    """Training rows in memory: one vector, id and label each."""
+
     vectors: np.ndarray
     ids: np.ndarray
     labels: np.ndarray

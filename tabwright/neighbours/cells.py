@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ class CellMap(NamedTuple):
     """A tree of axis-parallel cuts. Its leaves are the cells, known by their node numbers.
 
     Node `i` sends a vector to node `first_child[i]` if its entry `axis[i]` is at most `cut[i]`,
-    and otherwise to the node after that. `low` and `high` enclose each node's training rows.
+    and otherwise to the node after that. `low` and `high` enclose the training rows of the first
+    nodes. Nodes that were grafted on later have no box of their own, which keeps the map small.
     """
 
     axis: np.ndarray
@@ -52,6 +54,17 @@ class CellMap(NamedTuple):
             low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
         return self._replace(low=low, high=high)
 
+    def grafted(self, subtrees: Mapping[int, CellMap]) -> CellMap:
+        """Replace cells by finer maps of them."""
+        axis, cut, first_child = self.axis.copy(), self.cut.copy(), self.first_child.copy()
+        parts, n_nodes = [(axis, cut, first_child)], len(axis)
+        for cell, tree in sorted(subtrees.items()):
+            children = np.where(tree.first_child == _LEAF, _LEAF, tree.first_child + n_nodes - 1)
+            axis[cell], cut[cell], first_child[cell] = tree.axis[0], tree.cut[0], children[0]
+            parts.append((tree.axis[1:], tree.cut[1:], children[1:]))
+            n_nodes += len(children) - 1
+        return CellMap(*map(np.concatenate, zip(*parts)), self.low, self.high)
+
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
         nodes = np.zeros(len(vectors), dtype=np.int32)
@@ -68,36 +81,53 @@ class CellMap(NamedTuple):
         found = [(np.empty(0, int), np.empty(0, np.int32), np.empty(0))]
         entries = np.ascontiguousarray(vectors.T)
         least, most = entries.min(axis=1), entries.max(axis=1)
-        pending = [(0, np.arange(len(vectors)))]
+        pending = [(np.arange(len(vectors)), 0, self.low[0], self.high[0])]
         while pending:
-            node, rows = pending.pop()
+            rows, node, low, high = pending.pop()
             # Only the axes along which some vector leaves the box add to a gap.
-            axes = np.flatnonzero((least < self.low[node]) | (most > self.high[node]))
+            axes = np.flatnonzero((least < low) | (most > high))
             here = entries[np.ix_(axes, rows)].T
-            outside = np.maximum(self.low[node, axes] - here, here - self.high[node, axes])
+            outside = np.maximum(low[axes] - here, here - high[axes])
             gaps = minkowski(np.maximum(outside, 0), p)
             near = np.isfinite(gaps) & (gaps <= radii[rows])
-            child = self.first_child[node]
-            if child == _LEAF:
+            if self.first_child[node] == _LEAF:
                 found.append((rows[near], np.full(near.sum(), node, np.int32), gaps[near]))
             elif near.any():
-                pending += [(child, rows[near]), (child + 1, rows[near])]
+                pending += [(rows[near], *child) for child in self._children(node, low, high)]
         rows, cells, gaps = map(np.concatenate, zip(*found))
         order = np.argsort(rows, kind="stable")
         return rows[order], cells[order], gaps[order]
 
+    def _children(
+        self, node: int, low: np.ndarray, high: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Both children of a node, each with its own box or else its side of the node's box."""
+        first = self.first_child[node]
+        if first < len(self.low):
+            yield first, self.low[first], self.high[first]
+            yield first + 1, self.low[first + 1], self.high[first + 1]
+        else:
+            on_axis = np.arange(len(low)) == self.axis[node]
+            yield first, low, np.where(on_axis, self.cut[node], high)
+            yield first + 1, np.where(on_axis, self.cut[node], low), high
+
 
 def _best_cut(vectors: np.ndarray, min_rows: float) -> tuple[int, float] | None:
-    """The cut at a column's mean that moves the two halves farthest apart, if any is allowed."""
-    means = vectors.mean(axis=0)
-    above = vectors > means
-    n_above = above.sum(axis=0)
-    n_below = len(vectors) - n_above
-    allowed = np.minimum(n_above, n_below) >= max(min_rows, 1)
-    if not allowed.any():
-        return None
-    excess = np.where(above, vectors - means, 0.0).sum(axis=0)
-    separation = np.where(allowed, excess**2 / np.maximum(n_above * n_below, 1), -1.0)
-    # Near-ties go to the first column, so that rounding noise does not change the cells.
-    axis = int(np.argmax(separation >= separation.max() * (1 - 1e-9)))
-    return axis, float(means[axis])
+    """The cut that moves the two sides farthest apart and leaves each `min_rows`, if there is one.
+
+    Columns are cut at their mean, or at their median if outliers have dragged all means aside.
+    """
+    centred = vectors - vectors.mean(axis=0)
+    for middle in (np.mean, np.median):
+        cuts = middle(vectors, axis=0)
+        above = vectors > cuts
+        n_above = above.sum(axis=0)
+        n_below = len(vectors) - n_above
+        allowed = np.minimum(n_above, n_below) >= max(min_rows, 1)
+        if allowed.any():
+            excess = np.where(above, centred, 0.0).sum(axis=0)
+            separation = np.where(allowed, excess**2 / np.maximum(n_above * n_below, 1), -1.0)
+            # Near-ties go to the first column, so that rounding noise does not change the cells.
+            axis = int(np.argmax(separation >= separation.max() * (1 - 1e-9)))
+            return axis, float(cuts[axis])
+    return None

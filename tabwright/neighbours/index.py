@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tabwright.functions.names import column
 from tabwright.functions.vectors import FEATURES
 from tabwright.neighbours.blocks import EUCLIDEAN, MANHATTAN, NEIGHBOUR_TYPE, Block
-from tabwright.neighbours.partitioned import CELL_ROWS, NEIGHBOURS, PartitionedPoints
+from tabwright.neighbours.partitioned import NEIGHBOURS, PartitionedPoints
+from tabwright.neighbours.placement import CELL_ROWS, place_in_cells
 from tabwright.runtime.arrays import to_matrix
 
 BROADCAST_BYTES = 16 << 20
@@ -48,7 +49,7 @@ class NeighbourIndex:
         n, width = points.agg(F.count("*"), F.max(F.array_size("vector"))).first()
         if n == 0 or 8 * n * (width + 2) <= broadcast_bytes:
             return cls(BroadcastPoints.build(points, max_k), max_k)
-        return cls(PartitionedPoints.build(points, n, width, max_k, cell_rows), max_k)
+        return cls(PartitionedPoints(*place_in_cells(points, n, width, max_k, cell_rows)), max_k)
 
     def search(
         self, queries: DataFrame, key: str, k: int, p: int = EUCLIDEAN, recall: float = 1.0

@@ -1,12 +1,12 @@
 """The nearest-neighbour join for training sets that are too large to broadcast.
 
-1. A sample cuts the vector space into cells, and every training row goes to its cell.
+1. Every training row lies in a cell of nearby vectors (see `neighbours.placement`).
 2. Each query searches its own cell. Its k-th distance there is a radius that holds all its true
    neighbours.
 3. The query visits only the other cells whose bounding box lies within that radius.
 
-The sample affects the speed, never the result. A task holds about 16,000 rows of either side at
-most: a crowded cell is divided into shards, and a popular cell's queries into lanes.
+A task holds about 16,000 rows of either side at most: a crowded cell is divided into shards,
+and a popular cell's queries into lanes.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tabwright.functions.names import column
 from tabwright.functions.vectors import FEATURES
 from tabwright.neighbours.blocks import NEIGHBOUR_TYPE, Block, widened
 from tabwright.neighbours.cells import CellMap
+from tabwright.neighbours.placement import home_cell
 from tabwright.operators.sampling import sample_n
 from tabwright.runtime.arrays import to_lists, to_matrix
 from tabwright.runtime.parallel import shuffle_width
@@ -32,56 +33,19 @@ from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import freeze
 
 NEIGHBOURS = "neighbours"
-CELL_ROWS = 8192
 LANE_ROWS = 16384
 CALIBRATION_QUERIES = 2000
-# The sample, and with it the number of cells and everything broadcast about them, is bounded.
-SAMPLE_BYTES = 128 << 20
-_SAMPLE_ROWS_PER_CELL = 256
-_MIN_SAMPLE_ROWS_PER_CELL = 16
 _MEETINGS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
 class PartitionedPoints:
-    """`points` has `cell, id, label, vector`; `shards` gives each occupied cell's shard count."""
+    """Searches the parts of a `Placement`."""
 
     points: DataFrame
     cell_map: Broadcast
     shards: dict[int, int]
 
-    @classmethod
-    def build(
-        cls, points: DataFrame, n: int, width: int, max_k: int, cell_rows: int
-    ) -> PartitionedPoints:
-        context = points.sparkSession.sparkContext
-        sample_rows = min(_SAMPLE_ROWS_PER_CELL * n // cell_rows + 1, SAMPLE_BYTES // (8 * width))
-        sample = Block.from_arrow(sample_n(points, ["id"], sample_rows).toArrow().sort_by("id"))
-        per_cell = max(len(sample.ids) * cell_rows / n, _MIN_SAMPLE_ROWS_PER_CELL)
-        cuts = CellMap.from_sample(sample.without_surplus_copies(1).vectors, per_cell)
-
-        # Of identical rows only the `max_k` lowest ids can be anyone's neighbours. Spark applies
-        # this limit before the shuffle too, so a huge group of copies never meets in one task.
-        copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
-        cell = _home_cell(context.broadcast(tuple(cuts)), "vector")
-        placed = freeze(
-            points.withColumn("copy_no", F.row_number().over(copies))
-            .filter(F.col("copy_no") <= max_k)
-            .select(cell.alias("cell"), *points.columns)
-        )
-        extents = (
-            placed.select("cell", F.posexplode("vector").alias("axis", "value"))
-            .groupBy("cell", "axis")
-            .agg(F.min("value"), F.max("value"), F.count("*"))
-        )
-        cells, axes, lows, highs, counts = (c.to_numpy() for c in extents.toArrow().columns)
-        sizes = zip(cells[axes == 0].tolist(), counts[axes == 0].tolist())
-        return cls(
-            points=placed,
-            cell_map=context.broadcast(tuple(cuts.enclosing(cells, axes, lows, highs))),
-            shards={cell: math.ceil(size / (2 * cell_rows)) for cell, size in sizes},
-        )
-
     def search(self, queries: DataFrame, key: str, k: int, p: int, recall: float) -> DataFrame:
         at_home = freeze(self._search_home_cells(queries, key, k, p))
         max_reach = 1.0 if recall >= 1 else self._reach_for_recall(at_home, key, k, p, recall)
@@ -120,7 +84,7 @@ class PartitionedPoints:
             f"{NEIGHBOURS} array<{NEIGHBOUR_TYPE}>, _radius double,"
             " _visits array<struct<_cell: int, _reach: double>>"
         )
-        askers = queries.withColumn("_cell", _home_cell(cell_map, FEATURES))
+        askers = queries.withColumn("_cell", home_cell(cell_map, FEATURES))
         return self._meet(askers, key, F.array(_own_shard(key)), search_and_plan, added)
 
     def _search_other_cells(
@@ -201,14 +165,6 @@ class PartitionedPoints:
         )
 
 
-def _home_cell(cell_map: Broadcast, vector: str) -> Column:
-    @F.arrow_udf("int")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(CellMap(*cell_map.value).home(to_matrix(vectors)))
-
-    return home_cell(vector)
-
-
 def _own_shard(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.col("_shards")).cast("int")
 

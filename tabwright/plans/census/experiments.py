@@ -73,6 +73,8 @@ class IncomeClassifier:
 
 
 class EncodingTrial(NamedTuple):
+    """The baseline classifier under one country encoding, with its validation scores."""
+
     strategy: str
     classifier: IncomeClassifier
     scores: Row

@@ -80,6 +80,7 @@ def write_quality_summary(typed_records: DataFrame, reports: Reports) -> DataFra
 
 
 def write_encoding_examples(countries: Encode, reports: Reports) -> DataFrame:
+    """Write a few country encodings and their fallback, for a reader to check by eye."""
     examples = encoding_examples(countries)
     return reports.summary("country_encodings", examples, "is_fallback", census.COUNTRY)
 

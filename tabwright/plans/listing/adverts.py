@@ -43,6 +43,7 @@ def unique_adverts(adverts: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFram
 
 
 def report_duplicates(unique: DataFrame, reports: Reports) -> None:
+    """Write how many rows there were, and how many were kept and dropped."""
     kept, total = unique.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
     reports.document("duplicates", {"rows": total, "kept": kept, "dropped": total - kept})
 

@@ -39,12 +39,15 @@ FACTOR_PENALTIES = {"ridge": 0.001, "unpenalised": 0.0}
 
 
 class Candidate(NamedTuple):
+    """A fitted model by name and penalty, with its errors on the splits measured so far."""
+
     model_name: str
     penalty: float
     errors: SplitErrors
 
 
 def price_equations(matrix: FeatureMatrix) -> LeastSquares:
+    """The one scan of the train rows from which all linear price models are solved."""
     return LeastSquares.scan(matrix.train, matrix.names, PRICE)
 
 

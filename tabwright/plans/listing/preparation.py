@@ -68,14 +68,17 @@ class CarNumbers(Learner):
 
 
 def missing_as_level() -> Fill:
+    """Makes a null category a level of its own, since leaving it out says something too."""
     return Fill(dict.fromkeys(CATEGORIES, MISSING_LEVEL))
 
 
 def make_price_encoder() -> LevelEncoder:
+    """Learns each make's mean price."""
     return TargetEncoder({"mark": MAKE_PRICE}, PRICE)
 
 
 def preprocessing_stages() -> list[Estimator | Transformer]:
+    """Fill nulls, derive and scale the twelve numbers, and add the unscaled indicators."""
     numeric = [*NUMERIC, *ENGINEERED, *FREQUENCIES.values()]
     learners = [CarNumbers(), make_price_encoder(), FrequencyEncoder(FREQUENCIES)]
     return [missing_as_level(), Vectorizer(numeric, LOW_CARDINALITY, numeric_from=learners)]

@@ -67,6 +67,7 @@ class Deliveries:
 
 
 def with_role(archives: DataFrame, role: str) -> DataFrame:
+    """The archives that were delivered for training, or for scoring."""
     return archives.filter(F.col(ROLE) == role)
 
 

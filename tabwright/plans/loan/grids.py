@@ -51,6 +51,8 @@ GLM_GRID = Grid(
 
 
 class TunedGrid(NamedTuple):
+    """A grid with one trial per setting. The highest validation average precision wins."""
+
     grid: Grid
     trials: list[Trial]
 

@@ -67,6 +67,7 @@ class LoanInputs(FittedStage):
 
 
 def vectorizer() -> AutoVectorizer:
+    """Learns the layout of the predictors, followed by the risk features."""
     inputs = [*PREDICTORS, *risk_features()]
     return AutoVectorizer(inputs, TARGET, smoothing=SMOOTHING, missing_level=MISSING_LEVEL)
 

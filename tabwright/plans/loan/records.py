@@ -68,6 +68,7 @@ def with_split(loans: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
 def write_missingness(
     loans: DataFrame, reports: Reports, keys: Sequence[str] = (KEY,)
 ) -> DataFrame:
+    """Write and return the columns that have nulls, worst first."""
     return reports.summary("missingness", missingness(loans, data_columns(loans, *keys)), "ordinal")
 
 

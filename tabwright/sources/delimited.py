@@ -12,6 +12,8 @@ from tabwright.functions.text import strip
 
 
 class DeclaredLines(NamedTuple):
+    """Lines divided into those that fit the declared columns and those that do not."""
+
     records: DataFrame
     """The other input columns and one string column per declared name, nothing trimmed."""
     malformed: DataFrame

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import codes, hashing, names, numbers, text, vectors
 from tabwright.plans.loan.preparation import LoanInputs
+from tests.support import physical_plan
 
 INF, NAN = math.inf, math.nan
 
@@ -96,6 +97,15 @@ def test_vector_expressions(check):
     check(vectors.count_non_finite, "array<double>", {(): 0, (1, 2): 0, (None, NAN): 2} | singles)
 
 
+def test_a_constant_vector_is_parsed_once_and_not_per_row(spark):
+    assert "json" not in physical_plan(spark.range(2).withColumn("v", vectors.vector_literal([1])))
+
+
+def test_a_long_expression_stays_out_of_the_fused_stage(spark):
+    assert physical_plan(spark.range(2).select(F.expr("id + 1"))).startswith("*(1) Project")
+    assert physical_plan(spark.range(2).select(vectors.long_expression("id"))).startswith("Project")
+
+
 def test_loan_features_at_their_edges(table):
     loans = table(
         "gr_appv double, guar_appv double, no_emp long, naics long,"

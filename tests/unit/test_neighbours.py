@@ -5,8 +5,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tabwright.neighbours import partitioned
+from tabwright.neighbours import partitioned, placement
 from tabwright.neighbours.blocks import Block
+from tabwright.neighbours.cells import CellMap
 from tabwright.neighbours.index import NeighbourIndex, neighbour_pairs
 from tabwright.neighbours.probes import DistanceProfile, distance_profile
 from tabwright.neighbours.voting import binary_votes, plurality_vote
@@ -72,14 +73,22 @@ def test_join_is_exact(points, layout):
         assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
-def test_crowded_cells_are_sharded_and_stay_exact(points, monkeypatch):
-    monkeypatch.setattr(partitioned, "SAMPLE_BYTES", 8 * 7 * 50)
+@pytest.mark.parametrize("max_cells, sharded", [(1000, False), (4, True)])
+def test_crowded_cells_are_cut_again_or_else_sharded(points, monkeypatch, max_cells, sharded):
+    monkeypatch.setattr(placement, "SAMPLE_BYTES", 8 * 7 * 50)
+    monkeypatch.setattr(placement, "MAX_CELLS", max_cells)
     monkeypatch.setattr(partitioned, "LANE_ROWS", 40)
     random = np.random.default_rng(2)
     train, queries = vectors(random, 1200), vectors(random, 200)
     index = NeighbourIndex.build(points(train), "id", "label", 5, **IN_CELLS)
-    assert max(index.points.shards.values()) > 1
-    assert_exact(index.search(points(queries), "id", 5), queries, train, 5, 2)
+    assert (max(index.points.shards.values()) > 1) == sharded
+    for p in (1, 2):
+        assert_exact(index.search(points(queries), "id", 5, p), queries, train, 5, p)
+
+
+def test_an_extreme_outlier_does_not_leave_all_rows_in_one_cell():
+    sample = np.r_[np.arange(999.0), 1e15][:, None]
+    assert np.bincount(CellMap.from_sample(sample, 100).home(sample)).max() <= 100
 
 
 def test_approximate_search_reaches_its_recall(points):

@@ -18,10 +18,9 @@ from tabwright.functions.vectors import FEATURES
 from tabwright.neighbours.blocks import EUCLIDEAN, MANHATTAN, NEIGHBOUR_TYPE, Block
 from tabwright.neighbours.partitioned import NEIGHBOURS, PartitionedPoints
 from tabwright.neighbours.placement import CELL_ROWS, place_in_cells
+from tabwright.operators.lookup import BROADCAST_BYTES
 from tabwright.runtime.arrays import to_matrix
 
-BROADCAST_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class NeighbourIndex:

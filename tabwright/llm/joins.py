@@ -68,9 +68,10 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is null or not in `dropped`."""
+    """The rows of `docs` whose `doc_id` is not in `dropped`; a null there stands for all nulls."""
     ids = store(dropped.select("doc_id"))
-    return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
+    listed = docs["doc_id"].eqNullSafe(ids["doc_id"])
+    return docs.join(broadcast_if_small(ids), listed, "left_anti")
 
 
 def rank_within(rows: DataFrame, key: str, identity: Sequence[str], n_rows: int) -> DataFrame:

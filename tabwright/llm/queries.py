@@ -7,16 +7,22 @@ keep as an audit trail and to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.llm.chat import format_best_branches, read_loss_text, read_turns, reply_chains
+from tabwright.llm.decontamination import find_leaks, flag_contaminated
 from tabwright.llm.exact_dedup import find_exact_copies
 from tabwright.llm.expressions import ascii_lower, document_text
+from tabwright.llm.jaccard import jaccard_join
 from tabwright.llm.license_rules import NAME, VERSIONED_NAME, Rule, standard_rules
 from tabwright.llm.licenses import scan_licenses
 from tabwright.llm.packing import cut_pieces, pack_pieces
 from tabwright.llm.pii import DETECTORS, sanitise
 from tabwright.llm.sharding import assign_shards
+from tabwright.llm.token_counts import UnigramModel, count_tokens
+from tabwright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tabwright.llm.vocabularies import tokenizer_file
 from tabwright.sources.tables import read_table
 
+TOXIC_SCORE = 0.7
 # Phrases whose every occurrence is reported, whatever longer signature matches around it.
 BASE_PHRASES = (
     Rule("mit", "mit", "under the mit license", VERSIONED_NAME, pinned=True),
@@ -25,6 +31,48 @@ BASE_PHRASES = (
 )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sets of 3-word shingles link at a similarity of 0.9."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), n=3, threshold=0.9)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format a log of turns, and describe each conversation as it reads back from the output."""
+    read_back = F.transform(
+        "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+    )
+    return (
+        format_best_branches(reply_chains(turns))
+        .withColumn("turns", read_turns(F.col("formatted")))
+        .withColumn("loss", read_loss_text(F.col("formatted"), F.col("loss_spans")))
+        .select(
+            F.col("tree_id").alias("conv_id"),
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.concat_ws("", read_back), 256).alias("turns_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from two thirds of the labels; the others are left for assessing it."""
+    return fit_toxicity(docs, labels.filter(~_is_held_out()))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
@@ -46,6 +94,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(digested, keep=["text_sha256"])
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and where the closest copy stands."""
+    docs = read_table(spark, data_dir, "documents")
+    return flag_contaminated(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's tokens under a unigram model over a vocabulary of 32,000 pieces."""
+    model = UnigramModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return count_tokens(read_table(spark, data_dir, "documents"), model)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes; equal texts stay together."""
     docs = read_table(spark, data_dir, "documents")
@@ -100,3 +160,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(entities), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

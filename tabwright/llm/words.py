@@ -25,7 +25,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word of the texts."""
-        distinct = self.vocabulary.cast(pa.large_binary()).to_pylist()
+        distinct = to_list(self.vocabulary.cast(pa.large_binary()))
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return hashed[self.codes]
 
@@ -37,12 +37,23 @@ class Words(NamedTuple):
         """Each text's sum of `values`, which holds one number per entry of the vocabulary."""
         return np.bincount(self.owners(), values[self.codes], len(self.bounds) - 1)
 
+    def refined(self, parts: Words) -> Words:
+        """Replace each word by its `parts`, which has one text per entry of the vocabulary."""
+        expanded = pa.LargeListArray.from_arrays(parts.bounds, parts.codes).take(self.codes)
+        bounds = expanded.offsets.to_numpy()[self.bounds]
+        return Words(parts.vocabulary, expanded.flatten().to_numpy(), bounds)
+
     def counts(self) -> pa.RecordBatch:
         """Each distinct word with its number of occurrences."""
         occurrences = np.bincount(self.codes, minlength=len(self.vocabulary))
         return pa.record_batch({"word": self.vocabulary.cast(pa.string()), "n": occurrences})
 
 
+def to_list(strings: pa.Array) -> list:
+    """Like `to_pylist`, in a tenth of the time."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -53,6 +64,12 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def spanned(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in ranges with these starts and lengths, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into parts of one text and at most `SLICE_BYTES` more."""
     for batch in batches:
@@ -71,10 +88,8 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits, in lower case. No text may be null."""
     spaced = spaced_words(texts)
-    parts = _encode(pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pM\pN]+"))
-    expanded = pa.LargeListArray.from_arrays(parts.bounds, parts.codes).take(spaced.codes)
-    bounds = expanded.offsets.to_numpy()[spaced.bounds]
-    return Words(parts.vocabulary, expanded.flatten().to_numpy(), bounds)
+    parts = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pM\pN]+")
+    return spaced.refined(_encode(parts))
 
 
 def gram_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:

@@ -96,7 +96,7 @@ def format_best_branches(
     paths = _paths(nodes)
     by_score = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
     chosen = store(
-        salted_join(paths, nodes.select("tree", "node", "score"), ["tree", "node"], spread_by="leaf")
+        salted_join(paths, nodes, ["tree", "node"], spread_by="leaf")
         .groupBy("tree", "leaf")
         # Summing in a fixed order keeps ties between branches independent of partitioning.
         .agg(F.sort_array(F.collect_list("score")).alias("scores"))

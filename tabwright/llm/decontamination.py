@@ -70,7 +70,8 @@ def find_leaks(
     ).withColumnRenamed("row_key", "item_key")
     longest = tests.agg(F.max(F.size("item_words"))).first()[0] or 1
     seeds = store(_rare_seeds(tests, texts, seed_words))
-    passages = store_with_row_keys(_passages(texts, _bitmap(seeds, "gram"), seed_words, 2 * longest))
+    hints = _bitmap(seeds, "gram")
+    passages = store_with_row_keys(_passages(texts, hints, seed_words, reach=2 * longest))
 
     hits = passages.select("row_key", F.inline("hits"))
     diagonal = F.col("place") - F.col("item_place")

@@ -1,6 +1,6 @@
 """Exact Jaccard self-join on word shingles, as a blocked sparse matrix product.
 
-With `A` the incidence matrix of distinct sets by shingles, `A Aᵀ` holds all overlaps. Only the parts
+With `A` the incidence matrix of distinct sets by shingles, `A Aᵀ` holds all overlaps. Only parts
 of it that size-derived bounds cannot rule out are computed:
 
 1. A set of size `s` may lack at most `slack = s - ceil(t s)` of its shingles in a partner. If it
@@ -83,7 +83,8 @@ def jaccard_join(
     ties = last.select("set_id", F.explode("ties"))
     blocks = connected_components(first_pairs.union(_surviving_pairs(last, ratio)).union(ties))
     members = leaders.join(blocks.toDF("set_id", "block"), "set_id")
-    forests = store(_multiply_tiles(_whole_rows(texts, n, _striped(members, stripe_entries)), ratio))
+    stripes = _whole_rows(texts, n, _striped(members, stripe_entries))
+    forests = store(_multiply_tiles(stripes, ratio))
     components = connected_components(forests.select("set_id", "root")).toDF("leader", "component")
     degrees = forests.groupBy(F.col("set_id").alias("leader")).agg(F.sum("links").alias("links"))
 
@@ -154,7 +155,8 @@ def _whole_rows(texts: DataFrame, n: int, chosen: DataFrame) -> DataFrame:
 
 def _ceiling(share: Fraction, size: str) -> Column:
     """`ceil(share * size)` in whole numbers, so that ties at the threshold are exact."""
-    return F.expr(f"({share.numerator} * ({size}) + {share.denominator - 1}) div {share.denominator}")
+    numerator, denominator = share.as_integer_ratio()
+    return F.expr(f"({numerator} * ({size}) + {denominator - 1}) div {denominator}")
 
 
 def _sort_entries(
@@ -279,7 +281,7 @@ def _multiply_tiles(rows: DataFrame, ratio: Fraction) -> DataFrame:
     tiles = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)).alias("other"))
     keys = ["block", "low", "high"]
     return (
-        tiles.withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
+        tiles.selectExpr("*", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
         .select("set_id", "stripe", "twin_copies", "grams", *keys)
         .repartition(shuffle_width(rows.sparkSession), *keys)
         .groupBy(*keys)

@@ -3,9 +3,9 @@
 A rule's regular expression runs only on texts that contain its keyword, so most texts meet none of
 the hundreds of rules. Overlapping detections are then resolved in two steps:
 
-1. A detection inside another one is suppressed: "CC BY-NC-SA" is not also "CC BY". Of detections
-   with equal extent, the one with the higher priority stays, then that of the earlier rule.
-2. Of the rest, one that partly overlaps a detection of higher priority is suppressed.
+1. A detection inside another one is suppressed: "CC BY-NC-SA" is not also "CC BY".
+2. Of detections that have equal extents or partly overlap, the one with the higher priority stays,
+   then that of the earlier rule.
 """
 
 import json
@@ -55,7 +55,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
         F.size(words).cast("long").alias("n_words"),
         let(F.array_intersect(words, F.map_keys(gates)), detect).alias("detections"),
     )
-    return scanned.withColumn("score", F.coalesce(F.array_max("detections.priority"), F.lit(0)) / 100)
+    highest = F.coalesce(F.array_max("detections.priority"), F.lit(0))
+    return scanned.withColumn("score", highest / 100)
 
 
 def _rules_by_keyword(rules: Sequence[Rule]) -> Column:
@@ -117,11 +118,12 @@ def _not_outranked(outermost: Column) -> Column:
         # Starts and ends differ, so a detection of n words overlaps fewer than n on either side.
         n = (one["end"] - one["start"]).cast("int")
         near = F.slice(outermost, F.greatest(place + 1 - n, F.lit(1)), 2 * n + 1)
-        return ~F.exists(
-            near,
-            lambda other: (other["priority"] > one["priority"])
-            & (other["start"] < one["end"])
-            & (other["end"] > one["start"]),
-        )
+        return ~F.exists(near, lambda other: _outranks(other, one))
 
     return F.filter(outermost, stands)
+
+
+def _outranks(other: Column, one: Column) -> Column:
+    overlaps = (other["start"] < one["end"]) & (other["end"] > one["start"])
+    earlier = (other["priority"] == one["priority"]) & (other["rule"] < one["rule"])
+    return overlaps & ((other["priority"] > one["priority"]) | earlier)

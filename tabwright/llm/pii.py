@@ -118,7 +118,8 @@ def sanitise(
     has_mentions = F.size("mentions") > 0
     exposed = store_with_row_keys(found.filter(has_mentions))
     contexts = store(_contexts(exposed, window))
-    risky = _disclosing_terms(contexts, _term_counts(texts), texts.count(), disclosure, min_contexts)
+    term_counts = _term_counts(texts)
+    risky = _disclosing_terms(contexts, term_counts, texts.count(), disclosure, min_contexts)
 
     mentioned = contexts.select("row_key", "entity").distinct()
     treatments = (
@@ -186,7 +187,10 @@ def _disclosing_terms(
     entities = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_docs"))
     pairs = store(
         contexts.select(
-            "row_key", "entity", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term")
+            "row_key",
+            "entity",
+            F.xxhash64("terms").alias("wording"),
+            F.explode("terms").alias("term"),
         )
         .groupBy("entity", "term")
         .agg(

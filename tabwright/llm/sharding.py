@@ -22,7 +22,7 @@ LOADS = ("bytes", "tokens", "rows")
 # What each load counts for in the dot product. Where the loads conflict, bytes come out even.
 PRIORITIES = (16.0, 1.0, 1.0)
 # How far a shard's quota of tokens or rows may differ from its quota of bytes.
-QUOTA_LEEWAY = 0.1
+QUOTA_LEEWAY = 0.02
 GROUPS_PER_LANE = 4096
 # A large group has more than this share of some load, so there are at most 90,000 of them.
 MIN_LARGE_SHARE = 1 / 30_000
@@ -60,7 +60,9 @@ def assign_shards(
     )
     groups = store(
         rows.groupBy("group").agg(
-            F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")
+            F.sum("size").alias("bytes"),
+            F.sum("tokens").alias("tokens"),
+            F.count("*").alias("rows"),
         )
     )
     placement = store(_place_groups(groups, shards))

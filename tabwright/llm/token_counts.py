@@ -183,7 +183,7 @@ def _solve(sorted_words: list[str], pieces: dict, byte_cost: int) -> np.ndarray:
 
 
 def _commonest(table: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows: those whose occurrences reach the lowest power of two that allows it."""
+    """At most `limit` rows, cut at the lowest power of two of occurrences that allows it."""
     magnitude = F.length(F.bin("occurrences"))
     taken = 0
     for bits, words in sorted(table.groupBy(magnitude).count().collect(), reverse=True):

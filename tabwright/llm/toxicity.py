@@ -187,7 +187,8 @@ def _candidate_words(examples: DataFrame, base_rate: float, limit: int) -> pa.Ta
             )
 
     # The lower end of Wilson's interval at two standard errors.
-    rate = F.expr("(toxic + 2 - 2 * sqrt(toxic * clean / (toxic + clean) + 1)) / (toxic + clean + 4)")
+    error = "sqrt(toxic * clean / (toxic + clean) + 1)"
+    rate = F.expr(f"(toxic + 2 - 2 * {error}) / (toxic + clean + 4)")
     return (
         examples.mapInArrow(count, "word string, before long, clean long")
         .groupBy("word")

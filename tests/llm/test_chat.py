@@ -18,7 +18,7 @@ def read_back(conversations):
     read = conversations.select(
         "tree_id", "rank", read_turns(formatted), read_loss_text(formatted, F.col("loss_spans"))
     )
-    return {(tree, rank): ([*map(tuple, turns)], loss) for tree, rank, turns, loss in read.collect()}
+    return {row[:2]: ([*map(tuple, row[2])], row[3]) for row in read.collect()}
 
 
 def test_best_branches_equal_a_walk_through_every_tree(table):
@@ -46,7 +46,8 @@ def test_control_strings_and_odd_turns_read_back_exactly(table):
     draw = random.Random(2)
     parts = ["<", "\\", "/", "turn>", "text>", "</turn>\n", "<turn>", "<text>", "\n", "𝔸", "$1"]
     tricky = ["".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(400)]
-    log = [(n, t, role, tricky[n]) for n in range(400) for t, role in enumerate(["assistant", tricky[-n]])]
+    log = [(n, 0, "assistant", text) for n, text in enumerate(tricky)]
+    log += [(n, 1, tricky[-n], text) for n, text in enumerate(tricky)]
     odd = [(None, "user", "last"), (3, None, None), (7, "assistant", "é" * 500_000)] * 2
     log += [(None, *turn) for turn in odd]
     found = read_back(format_best_branches(reply_chains(with_clashing_columns(table(TURNS, log)))))
@@ -64,7 +65,7 @@ def test_orphans_cycles_repeats_and_a_message_with_many_replies(table):
         (1, 2, 1, "assistant", "worse", 0.1),
         (1, 2, 1, "assistant", "better", 0.9),
         (1, None, 2, "user", "no id", 5.0),
-        *[(2, node, parent, "user", "cycle", 1.0) for node, parent in [(1, 2), (2, 1), (3, 1), (4, 4)]],
+        *[(2, *reply, "user", "cycle", 1.0) for reply in [(1, 2), (2, 1), (3, 1), (4, 4)]],
         (3, 0, None, "user", "?", 0.0),
         *[(3, n, 0, "assistant", str(n), float(n % 500)) for n in range(1, 1200)],
     ]

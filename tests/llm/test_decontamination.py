@@ -54,7 +54,8 @@ def test_an_item_in_most_documents_and_odd_rows(documents, table):
     draw = random.Random(2)
     item, filler = " ".join(prose(draw, 20)), " ".join(prose(draw, 200_000))
     items = [(2, item), (1, item), (1, item), (3, None), (4, ""), (None, "too short")]
-    odd = [(-1, None), (-2, ""), (-3, f"{filler} {item}"), (-4, "too short"), (None, item), (0, item)]
+    odd = [(-1, None), (-2, ""), (-3, f"{filler} {item}"), (-4, "too short")]
+    odd += [(None, item), (0, item)]
     docs = with_clashing_columns(documents([item] * 700 + odd))
     found = rows(flag_contaminated(docs, find_leaks(docs, table(ITEMS, items))))
     clean, copy = (False, 0, None, 0.0, None, None), (True, 2, 1, 1.0, 0, 20)

@@ -51,7 +51,8 @@ def test_counts_of_ordinary_and_odd_rows(documents, broadcast_words):
     expected = []
     for doc_id, text in given_rows[-2:] + given_rows[:-2]:
         splits = [best_split(f"▁{word}", PIECES) for word in (text or "").split()]
-        expected.append((doc_id, len(splits), sum(s[1] for s in splits), -sum(s[0] for s in splits)))
+        cost, tokens = map(sum, zip((0, 0), *splits))
+        expected.append((doc_id, len(splits), tokens, -cost))
     docs = with_clashing_columns(documents(given_rows))
     found = count_tokens(docs, UnigramModel(PIECES, BYTE), broadcast_words=broadcast_words)
     assert rows(found) == expected

@@ -6,7 +6,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, strategies as st
 
-from tabwright.llm.toxicity import Sentences, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from tabwright.llm.toxicity import (
+    Sentences,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import rows
 
@@ -24,7 +30,8 @@ def test_document_labels_teach_where_the_offence_is(documents, table):
             offences[doc_id] = " ".join(offending) + ". "
         texts.append("".join(" ".join(sentence) + ". " for sentence in sentences))
     docs = with_clashing_columns(documents(texts))
-    labels = [(n, int(n in offences)) for n in range(400)] + [(None, 1), (401, None), (0, 0), (1, 0)]
+    labels = [(n, int(n in offences)) for n in range(400)]
+    labels += [(None, 1), (401, None), (0, 0), (1, 0)]
     model = fit_toxicity(docs, table(LABELS, labels), max_documents=300)
 
     assert {n for n, score in rows(score_toxicity(docs, model)) if score >= 0.7} == set(offences)

@@ -2,7 +2,7 @@
 
 The plan is made on the histogram of piece lengths, whose size depends only on the capacity of a
 sequence. Pieces then take the planned slots by their rank among the pieces of equal length. The
-result is that of best-fit decreasing over the whole corpus, with no task seeing more than its share.
+result is that of best-fit decreasing over the whole corpus, yet no task sees more than its share.
 """
 
 import bisect
@@ -12,22 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tabwright.errors import ValidationError
 from tabwright.llm.expressions import bring_back, ids_and_texts, set_aside
 from tabwright.llm.joins import rank_within, store_with_row_keys
-from tabwright.llm.words import spaced_words, text_slices
+from tabwright.llm.vocabularies import ID_TYPE, share_encoder
+from tabwright.llm.words import text_slices
 from tabwright.runtime.small import collect_sorted, local_table
 
-ID_TYPE = np.dtype("<u4")
-# Each Python worker remembers the ids of so many words of at most this length.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_LENGTH = 32
-
 
 class SlotRun(NamedTuple):
     """Slots for the pieces of one length whose ranks lie in `[first_rank, end_rank)`.
@@ -49,33 +43,27 @@ def cut_pieces(
     *,
     capacity: int = 2048,
     end_id: int = 0,
-    drops_white_space: bool = False,
+    by_word: bool = False,
 ) -> DataFrame:
     """Tokenise each row, append `end_id`, and cut what is longer than `capacity` into pieces.
 
     Returns `doc_id, piece, start, length, ids`, the ids as little-endian unsigned 32-bit numbers.
     An empty text gives one piece with `end_id` alone. Every row is cut by itself, also if its id
-    is null or repeats. Set `drops_white_space` if no token of the tokenizer holds or depends on
-    white space: each distinct word is then encoded once, which is many times faster.
+    is null or repeats. For `by_word`, see `share_encoder`.
     """
-    # A worker keeps a broadcast value between tasks, and with it the words it has remembered.
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), {}))
+    encode = share_encoder(docs.sparkSession, tokenizer_path, by_word)
     ending = np.array([end_id], ID_TYPE).tobytes()
     width = ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, remembered = shared.value
         for batch in text_slices(batches):
-            if drops_white_space:
-                encoded = _encode_by_word(batch["text"], tokenizer, remembered)
-            else:
-                encoded = [_encode(text, tokenizer) for text in batch["text"].to_pylist()]
             pieces = []
-            for row, ids in enumerate(encoded):
+            for row, ids in enumerate(encode(batch["text"])):
                 ids += ending
                 total = len(ids) // width
                 for piece, (start, end) in enumerate(pairwise([*range(0, total, capacity), total])):
-                    pieces.append((row, piece, start, end - start, ids[start * width : end * width]))
+                    content = ids[start * width : end * width]
+                    pieces.append((row, piece, start, end - start, content))
             rows, numbers, starts, lengths, contents = map(list, zip(*pieces))
             yield pa.record_batch(
                 {
@@ -155,23 +143,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
-
-
-def _encode(text: str, tokenizer: Tokenizer) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-
-def _encode_by_word(
-    texts: pa.Array, tokenizer: Tokenizer, remembered: dict[str, bytes]
-) -> list[bytes]:
-    words = spaced_words(texts)
-    distinct = words.vocabulary.to_pylist()
-    encoded = list(map(remembered.get, distinct))
-    for place in [place for place, ids in enumerate(encoded) if ids is None]:
-        word = distinct[place]
-        encoded[place] = _encode(word, tokenizer)
-        if len(remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
-            remembered[word] = encoded[place]
-    in_order = pa.array(encoded, pa.large_binary()).take(words.codes)
-    per_text = pa.LargeListArray.from_arrays(words.bounds, in_order)
-    return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()

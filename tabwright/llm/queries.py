@@ -81,7 +81,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of `docs` with their places, and a checksum in place of their ids."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = cut_pieces(docs, tokenizer, drops_white_space=True)
+    pieces = cut_pieces(docs, tokenizer, by_word=True)
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

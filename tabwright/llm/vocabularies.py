@@ -1,8 +1,23 @@
-"""Where the files of public tokenizers lie."""
+"""Public tokenizers: where their files lie, and how tasks encode texts with them."""
 
 import os
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 from tabwright.errors import MissingInputError
+from tabwright.llm.words import Words, spaced_words, to_list
+
+ID_TYPE = np.dtype("<u4")
+# Each Python worker remembers the ids of so many words of at most this length.
+REMEMBERED_WORDS = 500_000
+REMEMBERED_LENGTH = 32
+WORDS_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -14,3 +29,77 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     if folder is None:
         raise MissingInputError(f"set TOKENIZER_DIR to the folder that holds {name}")
     return os.path.join(folder, name)
+
+
+def share_encoder(
+    spark: SparkSession, path: str, by_word: bool = False
+) -> Callable[[pa.Array], list[bytes]]:
+    """A function with which tasks turn texts into their ids, packed as `ID_TYPE`.
+
+    Set `by_word` for a BPE tokenizer that lower-cases, drops white space and marks the end of every
+    run of letters. Each distinct word is then encoded once, which is several times faster.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    if by_word:
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError(f"{path} does not mark the ends of words")
+        for token, number in tokenizer.get_vocab().items():
+            ends_word[number] = token.endswith(suffix)
+    # A worker keeps a broadcast value between tasks, and with it the words it has remembered.
+    shared = spark.sparkContext.broadcast((tokenizer, ends_word, {}))
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        if by_word:
+            return _encode_by_word(texts, *shared.value)
+        return [_ids(text, shared.value[0]).tobytes() for text in to_list(texts)]
+
+    return encode
+
+
+def _ids(text: str, tokenizer: Tokenizer) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _folded_words(texts: pa.Array) -> Words:
+    """Words, of which the simple ones lose their case and part with a final stop or comma."""
+    words = spaced_words(texts)
+    simple = pc.match_substring_regex(words.vocabulary, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$")
+    folded = pc.ascii_lower(words.vocabulary)
+    for mark in ".,":
+        folded = pc.replace_substring(folded, mark, f" {mark}")
+    return words.refined(spaced_words(pc.if_else(simple, folded, words.vocabulary)))
+
+
+def _encode_by_word(
+    texts: pa.Array, tokenizer: Tokenizer, ends_word: np.ndarray, remembered: dict[str, bytes]
+) -> list[bytes]:
+    words = _folded_words(texts)
+    distinct = to_list(words.vocabulary)
+    encoded = list(map(remembered.get, distinct))
+    new = [place for place, ids in enumerate(encoded) if ids is None]
+
+    lettered = [place for place in new if distinct[place].isalpha()]
+    for start in range(0, len(lettered), WORDS_PER_CALL):
+        places = lettered[start : start + WORDS_PER_CALL]
+        ids = _ids(" ".join([distinct[place] for place in places]), tokenizer)
+        ends = (np.flatnonzero(ends_word[ids]) + 1) * ID_TYPE.itemsize
+        # Every word has at least one end, so equal numbers mean that each has exactly one.
+        if len(ends) == len(places):
+            packed = ids.tobytes()
+            for place, (first, end) in zip(places, pairwise([0, *ends.tolist()])):
+                encoded[place] = packed[first:end]
+
+    for place in new:
+        if encoded[place] is None:
+            encoded[place] = _ids(distinct[place], tokenizer).tobytes()
+    for place in new[: REMEMBERED_WORDS - len(remembered)]:
+        if len(distinct[place]) <= REMEMBERED_LENGTH:
+            remembered[distinct[place]] = encoded[place]
+
+    in_order = pa.array(encoded, pa.large_binary()).take(words.codes)
+    per_text = pa.LargeListArray.from_arrays(words.bounds, in_order)
+    return to_list(pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())))

@@ -11,3 +11,7 @@ class ValidationError(ValueError):
 
 class TooLargeError(ValueError):
     """Something that must be small, such as a list of one-hot levels, is not."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit has not reached its minimum, so there is no model to use."""

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from tabwright.features.persistence import save_preprocessor
 from tabwright.features.stages import Preprocessor
 from tabwright.functions.vectors import FEATURES
-from tabwright.operators.splitting import TRAIN, VALIDATION, rows_of
+from tabwright.operators.splitting import SPLIT, TRAIN, VALIDATION, rows_of
 from tabwright.operators.validation import matrix_checks, require_sound_matrix
-from tabwright.runtime.storage import freeze
+from tabwright.runtime.storage import freeze, store
 from tabwright.sources.reports import Reports
 
 
@@ -45,9 +45,13 @@ class FeatureMatrix:
         return rows_of(self.rows, VALIDATION)
 
     def frozen(self) -> FeatureMatrix:
-        """Compute the vectors once, for jobs that read them several times."""
+        """Compute the vectors once, for jobs that read most of them several times."""
         return replace(self, rows=freeze(self.rows))
 
+    def stored(self) -> FeatureMatrix:
+        """Write the vectors by split, for jobs that read one split at a time."""
+        return replace(self, rows=store(self.rows, partition_by=SPLIT))
+
     def save_state(self, reports: Reports) -> None:
         """Keep the fitted state and the feature names, in order, for later transforms."""
         path = reports.folder.child("preprocessor")

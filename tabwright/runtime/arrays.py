@@ -39,13 +39,24 @@ def reduce_batches(
 ) -> np.ndarray:
     """Merge `summarize(batch)`, an array of the given shape, over all batches of `rows`.
 
-    Zeros stand for no rows. Each task emits one summary; when these are too many to merge in one
-    place, they are merged in a tree on the executors.
+    Zeros stand for no rows.
+    """
+    return fold_batches(rows, lambda so_far, batch: merge(so_far, summarize(batch)), shape, merge)
+
+
+def fold_batches(
+    rows: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> np.ndarray:
+    """Let each task `add` its batches to one array of zeros, and merge the tasks' arrays.
+
+    When these are too many to merge in one place, they are merged in a tree on the executors.
     """
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (summarize(batch) for batch in batches if batch.num_rows)
-        summary = reduce(merge, summaries, np.zeros(shape))
+        summary = reduce(add, filter(len, batches), np.zeros(shape))
         yield pa.record_batch({"summary": [summary.tobytes()]})
 
     def unpack(row: Row) -> np.ndarray:

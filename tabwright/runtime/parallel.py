@@ -1,5 +1,6 @@
 """Keeping the cluster busy: enough partitions, and independent jobs side by side."""
 
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -38,3 +39,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def timed(action: Callable[[], Any]) -> tuple[Any, float]:
+    """An action's result and its seconds. To compare such times, run nothing beside the action."""
+    started = time.perf_counter()
+    return action(), time.perf_counter() - started

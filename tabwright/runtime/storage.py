@@ -8,9 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.functions.names import column
 from tabwright.runtime.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULTS_SETTING = "spark.tabwright.results.dir"
 
 _scratch: defaultdict[str, list[Folder]] = defaultdict(list)
 
@@ -33,27 +35,37 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A folder on shared storage that no other run uses, for results that are kept."""
-    return shared_folder(spark).subfolder(f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """A folder that no other run uses, for results that are kept.
+
+    It lies under `spark.tabwright.results.dir`, or without that setting in the shared folder.
+    """
+    configured = spark.conf.get(RESULTS_SETTING, None)
+    parent = shared_folder(spark) if configured is None else Folder(spark, configured)
+    return parent.subfolder(_unique_name(purpose))
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder on shared storage for intermediate data, which `release_scratch` removes."""
-    folder = new_folder(spark, "scratch")
+    folder = shared_folder(spark).subfolder(_unique_name("scratch"))
     _scratch[spark.sparkContext.applicationId].append(folder)
     return folder
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this application made. Lazy results over them are lost."""
+    """Remove what this application has stored or frozen. Lazy results over it are lost."""
     for folder in _scratch.pop(spark.sparkContext.applicationId, []):
         folder.remove()
 
 
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Best for results that are read back whole."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    frozen = rows.checkpoint()
+    written = frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if written.isDefined():
+        _scratch[spark.sparkContext.applicationId].append(Folder(spark, written.get()))
+    return frozen
 
 
 @contextmanager
@@ -66,12 +78,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as a new Parquet table, by default in a scratch folder, and read it back.
 
-    Unlike `freeze`, later scans skip the columns and row groups that they don't need.
+    Unlike `freeze`, later scans skip the columns, partitions and row groups that they don't need.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored if partition_by is None else stored.select(*map(column, rows.columns))
+
+
+def _unique_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"

@@ -43,11 +43,7 @@ class Reports:
 
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table of any size as Parquet, and return what was written."""
-        path = self.folder.child(name)
-        if partition_by is None:
-            return store(rows, path)
-        rows.write.partitionBy(partition_by).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return store(rows, self.folder.child(name), partition_by)
 
     def document(self, name: str, content: Any) -> None:
         """Write a small JSON document."""

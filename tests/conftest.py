@@ -31,6 +31,8 @@ def table(spark):
 @pytest.fixture(scope="session")
 def data_dir():
     """The tables that the query tests read. `TEST_DATA_SET` picks another of the folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 

@@ -11,6 +11,8 @@ from tabwright.neighbours.blocks import Block
 from tabwright.runtime.parallel import run_together, spread
 from tabwright.runtime.small import collect_sorted
 from tabwright.runtime.storage import (
+    RESULTS_SETTING,
+    freeze,
     new_folder,
     release_scratch,
     scratch_folder,
@@ -38,6 +40,21 @@ def test_only_scratch_folders_are_released(spark, tmp_path):
     assert not scratch.has("note.json") and kept.has("note.json") and named.count() == 3
 
 
+def test_frozen_tables_are_released_too(spark):
+    before = set(shared_folder(spark).names())
+    frozen = freeze(spark.range(3))
+    assert frozen.count() == 3 and set(shared_folder(spark).names()) - before
+    release_scratch(spark)
+    assert not set(shared_folder(spark).names()) - before
+
+
+def test_results_can_be_kept_apart_from_intermediate_data(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set(RESULTS_SETTING, str(tmp_path))
+    assert new_folder(own, "report").path.startswith(str(tmp_path))
+    assert not scratch_folder(own).path.startswith(str(tmp_path))
+
+
 def test_a_table_that_is_not_small_is_never_cut_short(spark):
     assert collect_sorted(spark.range(2), ["id"], 2, "ids") == [(0,), (1,)]
     with pytest.raises(TooLargeError, match="more than 2 ids"):

@@ -8,6 +8,7 @@ never holds more than a batch of records. Null tokens, numbers and checks are co
 import csv
 import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -22,8 +23,10 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.text import NULL_TOKENS, markers_to_null, parse_integer, parse_number
 
-STRIPE_BYTES = 1 << 20
-MAX_STRIPES = 16
+LARGE_FILE_BYTES = 1 << 20
+# The `csv` module would end a record at a carriage return that no line feed follows. While it
+# reads, half a surrogate pair, which no UTF-8 text can hold, stands in for one.
+_LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\udc0d"
 _RECORD_SCHEMA = (
     "row_no bigint, fields array<string>, header_width int, places array<int>, file_problem string"
 )
@@ -113,9 +116,9 @@ def read_csv_records(
 ) -> CsvRecords:
     """Cut the UTF-8 CSV file in column `content` of each row into records.
 
-    A zipped file must hold exactly one member. Empty lines are skipped. The first `skip_columns`
-    columns, such as an exported row counter, are never matched to a name. `aliases` maps other
-    header texts to names.
+    A zipped file must hold exactly one member. Lines end with LF or CRLF, and empty ones are
+    skipped. The first `skip_columns` columns, such as an exported row counter, are never matched
+    to a name. `aliases` maps other header texts to names.
     """
     names, aliases = tuple(names), dict(aliases or {})
     described = files.drop(content).schema
@@ -131,11 +134,10 @@ def read_csv_records(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
         for batch in batches:
-            parts = zip(batch[content], batch["_stripe"].to_pylist(), batch["_stripes"].to_pylist())
             records = (
                 (file_no, *record)
-                for file_no, (cell, first, step) in enumerate(parts)
-                for record in islice(_file_rows(cell.as_py(), zipped, locate), first, None, step)
+                for file_no, cell in enumerate(batch[content])
+                for record in _file_rows(cell.as_py(), zipped, locate)
             )
             while some := list(islice(records, _RECORDS_PER_BATCH)):
                 file_nos, *columns = zip(*some)
@@ -145,7 +147,8 @@ def read_csv_records(
                 yield output
 
     schema = StructType(described.fields + record_schema.fields)
-    return CsvRecords(_striped(files, content).mapInArrow(cut, schema), names)
+    rows = _on_all_cores(files, content, lambda some: some.mapInArrow(cut, schema))
+    return CsvRecords(rows, names)
 
 
 def infer_file_schemas(records: CsvRecords, file_key: str) -> DataFrame:
@@ -190,21 +193,21 @@ def infer_file_schemas(records: CsvRecords, file_key: str) -> DataFrame:
     return columns.withColumn("place", F.col("place") + 1).withColumnRenamed("place", "ordinal")
 
 
-def _striped(files: DataFrame, content: str) -> DataFrame:
-    """Deal the files out to tasks, and a large file to several.
+def _on_all_cores(
+    files: DataFrame, content: str, cut: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Cut each file once, where it is read. Only a scan that would leave cores idle is shuffled.
 
-    Neither a zip stream nor quoted text can be entered in the middle. So each of these tasks skims
-    the whole file, which is cheap, and passes on only every n-th record for the costly steps.
+    Its files are then dealt out. Neither a zip stream nor quoted text can be entered in the middle,
+    so if one of them is large, the records are dealt out instead, before the costly steps.
     """
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    size = F.coalesce(F.octet_length(content), F.lit(0))
-    stripes = F.least(F.floor(size / STRIPE_BYTES) + 1, F.lit(min(tasks, MAX_STRIPES))).cast("int")
-    first_task = F.pmod(F.hash(*files.drop(content).columns), F.lit(tasks))
-    return (
-        files.withColumns({content: F.col(content).cast("binary"), "_stripes": stripes})
-        .withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.col("_stripes") - 1)))
-        .repartitionById(tasks, (first_task + F.col("_stripe")) % tasks)
-    )
+    files = files.withColumn(content, F.col(content).cast("binary"))
+    cores, keys = files.sparkSession.sparkContext.defaultParallelism, files.drop(content).columns
+    if files.rdd.getNumPartitions() >= cores:
+        return cut(files)
+    if files.filter(F.octet_length(content) > LARGE_FILE_BYTES).isEmpty():
+        return cut(files.repartition(cores, *keys))
+    return cut(files).repartition(cores, *keys, "row_no")
 
 
 def _file_rows(
@@ -212,7 +215,7 @@ def _file_rows(
 ) -> Iterator[tuple]:
     """The rows of one file, in the shape of `_RECORD_SCHEMA`."""
     problem = _find_problem(content, zipped)
-    records = iter(()) if problem else filter(None, csv.reader(_open_text(content, zipped)))
+    records = iter(()) if problem else _records(_open_text(content, zipped))
     header = next(records, None)
     if header is None:
         yield 0, None, None, None, problem or "no header line"
@@ -223,6 +226,21 @@ def _file_rows(
         yield row_no, fields, len(header), places, None
 
 
+def _records(text: io.TextIOWrapper) -> Iterator[list[str]]:
+    has_stand_ins = False
+
+    def lines() -> Iterator[str]:
+        nonlocal has_stand_ins
+        for line in text:
+            if line.count("\r") > line.endswith("\r\n"):
+                line, has_stand_ins = _LONE_RETURN.sub(_STAND_IN, line), True
+            yield line
+
+    for fields in filter(None, csv.reader(lines())):
+        yield [field.replace(_STAND_IN, "\r") for field in fields] if has_stand_ins else fields
+        has_stand_ins = False
+
+
 def _find_problem(content: bytes | None, zipped: bool) -> str | None:
     """Read a file to its end, so that damage shows before any of its records is passed on."""
     if content is None:
@@ -245,7 +263,7 @@ def _open_text(content: bytes, zipped: bool) -> io.TextIOWrapper:
     if zipped:
         archive = zipfile.ZipFile(stream)
         stream = archive.open(_members(archive)[0])
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
 
 
 def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:

@@ -13,7 +13,7 @@ from tabwright.sources import csv_files
 from tabwright.sources.csv_files import infer_file_schemas, read_csv_records
 from tabwright.sources.files import read_inferred_csv, read_lines
 from tabwright.sources.reports import Reports
-from tests.support import read_report, rows, zipped
+from tests.support import physical_plan, read_report, rows, zipped
 
 HEADER = ",mark,model,generation_name,prod_year,mileage,vol_engine,fuel,city,province,price"
 
@@ -116,16 +116,33 @@ def test_a_bad_archive_gives_no_rows_and_disturbs_no_other(table, reports, writt
     ]
 
 
-def test_a_large_file_is_shared_among_tasks(table, monkeypatch):
-    monkeypatch.setattr(csv_files, "STRIPE_BYTES", 100)
+def test_a_large_file_is_read_once_and_its_records_are_shared(table, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
     text = "Old Name\n" + "".join(f'"line\n{number}"\n' for number in range(1, 400))
-    files = table("id int, text string", [(1, text)])
+    files = table("id int, text string", [(1, text)]).coalesce(1)
     records = read_csv_records(files, "text", ["name"], aliases={"Old Name": "name"})
     found = rows(records.rows.select("row_no", records.field("name"), F.spark_partition_id()))
     assert [row[:2] for row in found] == [(0, "Old Name")] + [
         (number, f"line\n{number}") for number in range(1, 400)
     ]
-    assert set(Counter(task for *_, task in found).values()) == {100}
+    shares = Counter(task for *_, task in found)
+    assert len(shares) == 4 and max(shares.values()) < 130
+    after, before = physical_plan(records.rows).split("MapInArrow")
+    assert "Exchange" in after and "Exchange" not in before and "Generate" not in before
+
+
+def test_a_scan_that_fills_the_cores_is_not_shuffled(spark):
+    files = spark.range(0, 8, 1, 8).withColumn("text", F.lit("a\n1\n"))
+    assert "Exchange" not in physical_plan(read_csv_records(files, "text").rows)
+
+
+@pytest.mark.parametrize("is_zipped", [False, True])
+def test_only_line_feeds_end_records(table, is_zipped):
+    text = 'a,b\r\nOld\rTown,1\n"x\ry\r\nz",2\r\r\n\r\n\r,3\r'
+    files = table("id int, content binary", [(1, zipped(a=text) if is_zipped else text.encode())])
+    assert rows(read_csv_records(files, "content", zipped=is_zipped).rows, "row_no", "fields") == [
+        *enumerate([["a", "b"], ["Old\rTown", "1"], ["x\ry\r\nz", "2\r"], ["\r", "3\r"]])
+    ]
 
 
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path, settings):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.features.stages import FittedStage, Learner
-from tabwright.functions.names import quoted, sql_number, sql_text
+from tabwright.functions.names import quoted, sql_level, sql_number, sql_text
 from tabwright.operators.distributions import Distribution, distributions
 from tabwright.operators.reshaping import stack_levels
 
@@ -35,8 +35,9 @@ class Fill(FittedStage):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         def filled(name: str, value: str | float) -> Column:
-            literal = sql_text(value) if isinstance(value, str) else sql_number(value)
-            return F.expr(f"coalesce({self._cell(name)}, {literal})")
+            if isinstance(value, str):
+                return F.expr(f"coalesce({sql_level(rows, name)}, {sql_text(value)})")
+            return F.expr(f"coalesce({self._cell(name)}, {sql_number(value)})")
 
         return rows.withColumns({name: filled(name, value) for name, value in self.values.items()})
 

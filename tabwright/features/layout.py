@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tabwright.features.levels import LevelMap
 from tabwright.features.stages import FittedStage
-from tabwright.functions.names import quoted, sql_number, sql_text
+from tabwright.functions.names import quoted, sql_level, sql_number, sql_text
 from tabwright.functions.vectors import FEATURE_NAMES, FEATURES, long_expression
 from tabwright.operators.cleaning import add_absent_columns
 
 NUMERIC, ONE_HOT, TARGET = "numeric", "one_hot", "target"
+# More indicators of one column than this are set in a loop, and not by one expression each.
+_UNROLLED_INDICATORS = 64
 
 
 class Feature(NamedTuple):
@@ -31,6 +35,14 @@ class Feature(NamedTuple):
     center: float | None = 0.0
     spread: float | None = 1.0
 
+    @property
+    def is_defined(self) -> bool:
+        has_scale = self.center is not None and bool(self.spread)
+        return has_scale and self.kind in (NUMERIC, ONE_HOT, TARGET)
+
+    def scaled(self, value: float) -> float:
+        return (value - self.center) / self.spread
+
 
 @dataclass(eq=False)
 class FeatureLayout(FittedStage):
@@ -66,20 +78,44 @@ class FeatureLayout(FittedStage):
         }
         if encoded:
             inputs = self.levels.attach(inputs, encoded, self.missing_level)
-        entries = ", ".join(self._entry(feature, encoded) for feature in self.features)
-        vector = long_expression(f"CAST(array({entries}) AS array<double>)")
+        vector = long_expression(f"CAST({self._vector(inputs, encoded)} AS array<double>)")
         kept = [quoted(name) for name in rows.columns if name != FEATURES]
         return inputs.select(*kept, vector.alias(FEATURES, metadata={FEATURE_NAMES: self.names}))
 
-    def _entry(self, feature: Feature, encoded: dict[str, str]) -> str:
-        """One entry as SQL text, which is far cheaper to build by the hundred than columns are."""
+    def _vector(self, inputs: DataFrame, encoded: dict[str, str]) -> str:
+        """The vector as SQL text, which is far cheaper to build by the hundred than columns are."""
+
+        def indicated_column(feature: Feature) -> str | None:
+            return feature.input_column if feature.kind == ONE_HOT and feature.is_defined else None
+
+        blocks, entries = [], []
+        for name, grouped in groupby(self.features, indicated_column):
+            run = list(grouped)
+            if name is None or len(run) <= _UNROLLED_INDICATORS:
+                entries += [self._entry(feature, inputs, encoded) for feature in run]
+            else:
+                blocks += [f"array({', '.join(entries)})", self._indicator_loop(run, inputs)]
+                entries = []
+        last = f"array({', '.join(entries)})"
+        return f"concat({', '.join(blocks)}, {last})" if blocks else last
+
+    def _level(self, inputs: DataFrame, name: str) -> str:
+        return f"coalesce({sql_level(inputs, name)}, {sql_text(self.missing_level)})"
+
+    def _indicator_loop(self, run: list[Feature], inputs: DataFrame) -> str:
+        outcomes = [{"level": f.level_name, "hit": f.scaled(1), "miss": f.scaled(0)} for f in run]
+        kind = "array<struct<level: string, hit: double, miss: double>>"
+        listed = f"from_json({sql_text(json.dumps(outcomes))}, '{kind}')"
+        level = self._level(inputs, run[0].input_column)
+        return f"transform({listed}, _one -> IF({level} = _one.level, _one.hit, _one.miss))"
+
+    def _entry(self, feature: Feature, inputs: DataFrame, encoded: dict[str, str]) -> str:
         _, kind, name, level_name, fill_value, center, spread = feature
-        if kind not in (NUMERIC, ONE_HOT, TARGET) or center is None or not spread:
+        if not feature.is_defined:
             return "0D"
         if kind == ONE_HOT:
-            level = f"coalesce(string({quoted(name)}), {sql_text(self.missing_level)})"
-            hit, miss = sql_number((1 - center) / spread), sql_number((0 - center) / spread)
-            return f"IF({level} = {sql_text(level_name)}, {hit}, {miss})"
+            hit, miss = sql_number(feature.scaled(1)), sql_number(feature.scaled(0))
+            return f"IF({self._level(inputs, name)} = {sql_text(level_name)}, {hit}, {miss})"
         source = quoted(encoded[name] if kind == TARGET else name)
         value = f"coalesce(try_cast({source} AS double), {sql_number(fill_value)})"
         scaled = f"({value} - {sql_number(center)}) / {sql_number(spread)}"

@@ -9,19 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import TooLargeError
-from tabwright.functions.names import column
+from tabwright.functions.names import column, sql_level
 from tabwright.operators.lookup import ENTRY_OVERHEAD_BYTES, LookupTable, look_up
 from tabwright.operators.reshaping import stack_levels
 from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import freeze
 
-# Dense indicators cost every row one number per level; beyond this, use a `LevelEncoder`.
-MAX_DENSE_LEVELS = 10_000
+# Dense indicators cost every row one number per level. With this many, a row has 8 MB.
+MAX_DENSE_LEVELS = 1 << 20
+TRAIN_ROWS = "train_rows"
 
 
 @dataclass(frozen=True)
 class LevelMap:
-    """`table` has `input_column, level_name, encoded`; `sizes` has each column's bytes in it."""
+    """`table` has `input_column, level_name, encoded`; `sizes` has each column's bytes in it.
+
+    If the table also has each level's `train_rows`, streams take these to tell which are hot.
+    """
 
     table: DataFrame
     sizes: dict[str, int]
@@ -30,7 +34,7 @@ class LevelMap:
     def measured(cls, table: DataFrame) -> LevelMap:
         """Wrap a stored table and measure it."""
         sizes = table.groupBy("input_column").agg(_size_bytes()).collect()
-        return cls(table.select("input_column", "level_name", "encoded"), dict(sizes))
+        return cls(table, dict(sizes))
 
     def attach(
         self, rows: DataFrame, outputs: Mapping[str, str], missing: str | None = None
@@ -38,9 +42,10 @@ class LevelMap:
         """Add each input column's encoded value under its output name; null for unseen levels."""
         lookups = {}
         for name, output in outputs.items():
-            entries = self.table.filter(F.col("input_column") == name).drop("input_column")
-            level = F.coalesce(column(name).cast("string"), F.lit(missing))
-            lookups[output] = (level, LookupTable(entries, self.sizes.get(name, 0)))
+            own = self.table.filter(F.col("input_column") == name)
+            usual = own.select("level_name", TRAIN_ROWS) if TRAIN_ROWS in own.columns else None
+            table = LookupTable(own.select("level_name", "encoded"), self.sizes.get(name, 0), usual)
+            lookups[output] = (F.coalesce(F.expr(sql_level(rows, name)), F.lit(missing)), table)
         return look_up(rows, lookups)
 
 
@@ -60,7 +65,10 @@ class LevelCounts:
     def level_map(self, encoded: Column) -> LevelMap:
         """Map each level to an expression over `table`."""
         table = self.table.select(
-            F.col("column_name").alias("input_column"), "level_name", encoded.alias("encoded")
+            F.col("column_name").alias("input_column"),
+            "level_name",
+            encoded.alias("encoded"),
+            F.col("n").alias(TRAIN_ROWS),
         )
         return LevelMap(table, self.sizes)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from tabwright.features.encoding import TargetEncoder
 from tabwright.features.layout import NUMERIC, ONE_HOT, TARGET, Feature, FeatureLayout
 from tabwright.features.levels import LevelCounts, count_levels
-from tabwright.features.scaling import FillingStandardizer, center_and_spread, column_moments
+from tabwright.features.scaling import FillingStandardizer, Standardizer, center_and_spread
 from tabwright.features.stages import Learner
 from tabwright.features.together import SideBySide
 from tabwright.operators.distributions import Moments
@@ -34,12 +34,12 @@ class Vectorizer(Learner):
 
     def _fit(self, train: DataFrame) -> PipelineModel:
         derivation, counts = SideBySide(self.numeric_from).fit_and_count(train, self.one_hot)
-        moments, levels = run_together(
+        scale, levels = run_together(
             train.sparkSession,
-            lambda: column_moments(derivation.transform(train), self.numeric),
+            lambda: Standardizer(self.numeric).fit(derivation.transform(train)),
             lambda: counts.collect(self.one_hot),
         )
-        features = [_scaled(Feature(name, NUMERIC, name), found) for name, found in moments.items()]
+        features = [Feature(n, NUMERIC, n, None, None, *scale.scales[n]) for n in self.numeric]
         for name in self.one_hot:
             for level, n in levels[name].items():
                 indicator = Feature(f"{name}_{level}", ONE_HOT, name, level)
@@ -72,6 +72,8 @@ class AutoVectorizer(Learner):
     missing_level: str = "MISSING"
     as_categories: Sequence[str] = ()
     """Numeric columns, such as postal codes, that should be treated like text."""
+    as_target_encoded: Sequence[str] = ()
+    """Columns of any type that get a target mean however few values they have."""
 
     def roles(self, train: DataFrame) -> list[ColumnRole]:
         """The treatment that `fit` would give each column."""
@@ -105,7 +107,8 @@ class AutoVectorizer(Learner):
 
     def _numeric_columns(self, train: DataFrame) -> list[str]:
         numeric = {field.name for field in train.schema if isinstance(field.dataType, NumericType)}
-        return [name for name in self.columns if name in numeric - set(self.as_categories)]
+        numeric -= {*self.as_categories, *self.as_target_encoded}
+        return [name for name in self.columns if name in numeric]
 
     def _count_levels(self, train: DataFrame) -> LevelCounts:
         numeric = self._numeric_columns(train)
@@ -117,7 +120,8 @@ class AutoVectorizer(Learner):
             if name not in counts.n_values:
                 return ColumnRole(name, NUMERIC, None)
             n = counts.n_values[name]
-            return ColumnRole(name, ONE_HOT if n <= self.max_one_hot_levels else TARGET, n)
+            is_narrow = n <= self.max_one_hot_levels and name not in self.as_target_encoded
+            return ColumnRole(name, ONE_HOT if is_narrow else TARGET, n)
 
         return [role(name) for name in self.columns]
 

@@ -2,8 +2,9 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 
 def quoted(name: str) -> str:
@@ -16,6 +17,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def sql_level(rows: DataFrame, name: str) -> str:
+    """SQL for a column's values as category levels. A whole number has one text in every type."""
+    value = quoted(name)
+    if not isinstance(rows.schema[name].dataType, FractionalType):
+        return f"string({value})"
+    whole = f"try_cast({value} AS bigint)"
+    return f"IF({value} = {whole}, string({whole}), string({value}))"
+
+
 def sql_number(value: float | None) -> str:
     """A double as SQL text that reads back to the same bits."""
     if value is None:

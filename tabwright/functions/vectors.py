@@ -42,6 +42,12 @@ def weighted_sum(vector: str, weights: Iterable[float], intercept: float = 0.0)
     return long_expression(terms[0])
 
 
+def distance_to(vector: str, origin: Iterable[float], p: int) -> Column:
+    """The Euclidean (`p` 2) or Manhattan (`p` 1) distance to a constant vector."""
+    gaps = F.zip_with(vector, vector_literal(origin), lambda a, b: F.pow(F.abs(a - b), p))
+    return F.pow(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap), 1 / p)
+
+
 def count_non_finite(vector: Column) -> Column:
     """The number of entries that are null, NaN or infinite."""
     # NaN is the largest value and a null makes the search null, so most rows skip the slow count.

@@ -123,22 +123,38 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Load the newest complete version under `path`, or the tables that lie directly in it."""
-    folder = _current_version(Folder(spark, path))
-    metadata = folder.read_json(_METADATA) if folder.has(_METADATA) else {}
-
-    def small_table(name: str, order: list[str], limit: int) -> list[Row]:
-        return collect_sorted(read_table(spark, folder.path, name), order, limit, f"rows in {name}")
-
-    features, models, levels = run_together(
+    folder = _current_version(Folder(spark, path), "saved_models")
+    layout, models = run_together(
         spark,
-        lambda: small_table("saved_features", ["ordinal", "feature"], MAX_FEATURES),
-        lambda: small_table("saved_models", ["model_name"], MAX_MODELS),
-        lambda: LevelMap.measured(read_table(spark, folder.path, "saved_levels")),
+        lambda: _layout_in(folder),
+        lambda: _small_table(folder, "saved_models", ["model_name"], MAX_MODELS),
     )
-    missing_level = metadata.get("missing_level", DEFAULT_MISSING_LEVEL)
-    layout = FeatureLayout([_feature(row) for row in features], levels, missing_level)
     classifiers = {row.model_name: _classifier(row, layout.names) for row in models}
-    return Bundle(layout, classifiers, metadata)
+    return Bundle(layout, classifiers, _metadata_in(folder))
+
+
+def load_layout(spark: SparkSession, path: str) -> FeatureLayout:
+    """Like `load_bundle` for the preprocessing alone, which needs no saved models."""
+    return _layout_in(_current_version(Folder(spark, path), "saved_features"))
+
+
+def _layout_in(folder: Folder) -> FeatureLayout:
+    features, levels = run_together(
+        folder.spark,
+        lambda: _small_table(folder, "saved_features", ["ordinal", "feature"], MAX_FEATURES),
+        lambda: LevelMap.measured(read_table(folder.spark, folder.path, "saved_levels")),
+    )
+    missing_level = _metadata_in(folder).get("missing_level", DEFAULT_MISSING_LEVEL)
+    return FeatureLayout([_feature(row) for row in features], levels, missing_level)
+
+
+def _metadata_in(folder: Folder) -> dict[str, Any]:
+    return folder.read_json(_METADATA) if folder.has(_METADATA) else {}
+
+
+def _small_table(folder: Folder, name: str, order: list[str], limit: int) -> list[Row]:
+    rows = read_table(folder.spark, folder.path, name)
+    return collect_sorted(rows, order, limit, f"rows in {name}")
 
 
 def _tables(spark: SparkSession, bundle: Bundle) -> dict[str, DataFrame]:
@@ -166,12 +182,12 @@ def _saved_scale(feature: Feature) -> tuple[float | None, float | None]:
     return None, None
 
 
-def _current_version(root: Folder) -> Folder:
+def _current_version(root: Folder, needed_table: str) -> Folder:
     versions = [root.subfolder(name) for name in root.names() if _VERSION.fullmatch(name)]
     for version in reversed(versions):
         if version.has(_METADATA):
             return version
-    if not root.has("saved_models.parquet"):
+    if not root.has(f"{needed_table}.parquet"):
         raise MissingInputError(f"no saved bundle in {root.path}")
     return root
 

@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tabwright.functions.names import quoted
+from tabwright.functions.names import column, quoted
 from tabwright.runtime.storage import freeze
 
 BROADCAST_BYTES = 32 << 20
@@ -21,6 +22,8 @@ class LookupTable(NamedTuple):
 
     entries: DataFrame
     size_bytes: int
+    usual_rows: DataFrame | None = None
+    """Each key and how many rows tend to have it, for streams, which cannot be counted ahead."""
 
     @classmethod
     def measured(cls, rows: DataFrame, key: Column, value: Column) -> LookupTable:
@@ -35,17 +38,14 @@ def look_up(rows: DataFrame, lookups: dict[str, tuple[Column, LookupTable]]) ->
 
     Every row is kept, and a null key matches a null key. A table of up to `BROADCAST_BYTES` is
     broadcast. A larger one is joined by a shuffle, for which `rows` is scanned at once to find the
-    hot keys that must be scattered.
+    hot keys that must be scattered. A stream's hot keys are those of the table's `usual_rows`.
     """
     joined, values = rows, {}
     for number, (output, (key, table)) in enumerate(lookups.items()):
         if table.size_bytes <= BROADCAST_BYTES:
             joined, values[output] = _join(joined, key, F.broadcast(table.entries), f"_{number}")
-        elif rows.isStreaming:
-            # The source limits the size of a micro-batch, and so of its hottest key.
-            joined, values[output] = _join(joined, key, table.entries, f"_{number}")
         else:
-            hot = _hot_entries(rows, key, table.entries)
+            hot = _hot_entries(_key_counts(rows, key, table), table.entries)
             joined, values[output] = _join_around(hot, joined, key, table.entries, f"_{number}")
     kept = [quoted(name) for name in rows.columns if name not in values]
     return joined.select(*kept, *[value.alias(output) for output, value in values.items()])
@@ -57,12 +57,28 @@ def _join(rows: DataFrame, key: Column, entries: DataFrame, tag: str) -> tuple[D
     return rows.join(named, key.eqNullSafe(F.col(f"{tag}_key")), "left"), F.col(f"{tag}_value")
 
 
-def _hot_entries(rows: DataFrame, key: Column, entries: DataFrame) -> DataFrame:
-    """The commonest keys of `rows`, each with a struct of its value, which may be null.
+def _key_counts(rows: DataFrame, key: Column, table: LookupTable) -> DataFrame:
+    """`key, count`. A stream without `usual_rows` has no key that is known to be hot."""
+    if not rows.isStreaming:
+        return rows.groupBy(key.alias("key")).count()
+    usual = table.entries.limit(0) if table.usual_rows is None else table.usual_rows
+    return usual.toDF("key", "count")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Tells rows apart by their first column and their numbers, which include any numeric id.
+
+    Unlike a random salt, it lets filters through to the scan and is the same in a retried task.
+    """
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return F.hash(*map(column, [rows.columns[0], *numbers]))
+
+
+def _hot_entries(counts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The commonest keys, each with a struct of its value, which may be null.
 
     No other key can have more than 1/HOT_KEYS of the rows.
     """
-    counts = rows.groupBy(key.alias("key")).count()
     hot = counts.orderBy(F.desc("count"), "key").limit(HOT_KEYS)
     found, value = _join(hot, F.col("key"), entries, "_found")
     return freeze(found.select("key", F.struct(value.alias("value"))))
@@ -73,7 +89,7 @@ def _join_around(
 ) -> tuple[DataFrame, Column]:
     """Serve hot keys from a broadcast, and salt their rows so that the shuffle scatters them."""
     marked, hot_entry = _join(rows, key, F.broadcast(hot), f"{tag}_hot")
-    salt = F.when(hot_entry.isNotNull(), F.spark_partition_id()).otherwise(-1)
+    salt = F.when(hot_entry.isNotNull(), _row_hash(rows)).otherwise(-1)
     unsalted = entries.toDF("key", "value").selectExpr("struct(key, -1 AS salt)", "value")
     joined, value = _join(
         marked.withColumn(f"{tag}_salt", salt),

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.names import quoted, sql_text
+from tabwright.functions.names import quoted, sql_level, sql_text
 from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import freeze
 
@@ -16,7 +16,7 @@ def stack_levels(
 ) -> DataFrame:
     """`*keep, column_name, level_name`: one row per cell, as text, with `missing` for null."""
     cells = [
-        f"coalesce(string({quoted(name)}), {sql_text(missing)}) AS {quoted(name)}"
+        f"coalesce({sql_level(rows, name)}, {sql_text(missing)}) AS {quoted(name)}"
         for name in columns
     ]
     kept = [quoted(name) for name in keep]

@@ -111,6 +111,32 @@ def test_layout_fills_absent_inputs_and_zeroes_what_is_not_finite(table):
     assert rows(layout.transform(table("x double", [(1e300,)]))) == [(1e300, [2, 0, 1, 0, 0, 0])]
 
 
+def test_twelve_thousand_indicators(spark):
+    train = spark.range(12_000).selectExpr("id", "lpad(id, 5, '0') AS town", "id % 2 AS side")
+    fitted = Vectorizer([], ["town", "side"]).fit(train)
+    new = train.filter("id IN (7, 8)").replace("00008", "?")
+    known, unseen = (vector for *_, vector in rows(fitted.transform(new)))
+    assert len(known) == len(unseen) == 12_002
+    assert {at: entry for at, entry in enumerate(known) if entry} == {7: 1, 12_001: 1}
+    assert {at: entry for at, entry in enumerate(unseen) if entry} == {12_000: 1}
+
+
+def test_a_code_is_one_level_whatever_its_number_type(table):
+    cells = [(1, 1, 1), (1, 1, 1), (0, 2.5, 2e9), (0, 0, -0.0)]
+    train = table("y int, few double, code double", cells)
+    layout = AutoVectorizer(
+        ["few", "code"], "y", smoothing=0, as_categories=["few"], as_target_encoded=["code"]
+    ).fit(train)
+    assert layout.names == ["few__0", "few__1", "few__2.5", "code__te"]
+    new = table("few long, code long", [(0, 0), (1, 1), (2, 2 * 10**9), (3, 3)])
+    assert [vector for *_, vector in rows(layout.transform(new))] == [
+        [1, 0, 0, 0],
+        [0, 1, 0, 1],
+        [0, 0, 0, 0],
+        [0, 0, 0, 0.5],
+    ]
+
+
 def test_too_many_dense_indicators_are_refused(table, monkeypatch):
     monkeypatch.setattr(levels, "MAX_DENSE_LEVELS", 10)
     with pytest.raises(TooLargeError):

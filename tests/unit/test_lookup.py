@@ -1,8 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.features.vectorizers import AutoVectorizer
+from tabwright.models.bundle import Bundle, load_layout, save_bundle
 from tabwright.operators import lookup
 from tabwright.operators.lookup import LookupTable, look_up
+from tabwright.runtime.folders import Folder
+from tabwright.runtime.storage import store
+from tabwright.streaming.jobs import appending_job, arriving_files
 from tests.support import physical_plan, rows
 
 
@@ -35,8 +40,33 @@ def test_large_table_gives_the_same_values_through_a_shuffle(table, too_large_to
 
 def test_a_hot_key_does_not_pile_up_in_one_partition(spark, too_large_to_broadcast, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
-    data = spark.range(0, 16_000, 1, 64).selectExpr("IF(id % 2 = 0, 0, id) AS k")
+    data = spark.range(0, 16_000, 1, 64).selectExpr("IF(id % 2 = 0, 0, id) AS k", "id")
     known = LookupTable.measured(spark.range(16_000), F.col("id"), F.col("id"))
     joined = look_up(data, {"v": (F.col("k"), known)}).filter("v <=> k")
     sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 16_000 and max(sizes) < 3000
+
+
+def test_a_filter_reaches_the_scan_through_a_shuffle_lookup(spark, too_large_to_broadcast):
+    data = store(spark.range(100).selectExpr("id", "id % 7 AS k"))
+    known = LookupTable.measured(spark.range(5), F.col("id"), F.col("id"))
+    plan = physical_plan(look_up(data, {"v": (F.col("k"), known)}).filter("id > 90"))
+    assert "SortMergeJoin" in plan and "GreaterThan(id,90)" in plan
+
+
+def test_a_stream_scatters_the_levels_that_were_hot_in_training(
+    spark, too_large_to_broadcast, settings, tmp_path
+):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    made = spark.range(16_000).selectExpr("id", "string(id * (id % 2)) AS bank", "id % 2 AS y")
+    loans = store(made, str(tmp_path / "landing"))
+    bundle = Bundle(AutoVectorizer(["bank"], "y").fit(loans), {})
+    save_bundle(spark, bundle, str(tmp_path / "bundle"))
+    layout = load_layout(spark, str(tmp_path / "bundle"))
+
+    arriving = arriving_files(spark, str(tmp_path / "landing"), dict(loans.dtypes))
+    vectors = layout.transform(arriving).withColumn("task", F.spark_partition_id())
+    job = appending_job(vectors, Folder(spark, str(tmp_path / "out")))
+    job.catch_up()
+    assert rows(job.result().drop("task")) == rows(layout.transform(loans))
+    assert max(n for _, n in job.result().groupBy("task").count().collect()) < 3000

@@ -1,64 +1,53 @@
 """Comparing the predictions of several models case by case."""
 
-from collections.abc import Sequence
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.names import quoted, sql_text
-from tabwright.runtime.small import collect_sorted
+from tabwright.functions.names import column
 
-MAX_MODELS = 64
 PAIR = ("model_a", "model_b")
 
 
 def paired_predictions(
-    rows: DataFrame,
-    key: str,
-    model: str,
-    predicted: str = "predicted",
-    models: Sequence[str] | None = None,
+    rows: DataFrame, key: str, model: str, predicted: str = "predicted", with_itself: bool = False
 ) -> DataFrame:
-    """`key, model_a, model_b, predicted_a, predicted_b` for each case and two of the `models`.
+    """`key, model_a, model_b, predicted_a, predicted_b` for each case and two models that have it.
 
-    There is no self-join: the log is pivoted to one row per case, which also collapses rows that
-    were logged twice. A model without the case has a null there. By default all models are
-    compared, of which there may be `MAX_MODELS`.
+    There is no self-join: each case's distinct predictions are gathered in an array, which also
+    collapses rows that were logged twice. `with_itself` pairs each model with itself too.
     """
-    rows = rows.filter(f"{quoted(predicted)} IS NOT NULL")
-    if models is None:
-        found = collect_sorted(rows.select(model).distinct(), [model], MAX_MODELS, "models")
-        models = [name for (name,) in found]
-    names = [sql_text(name) for name in sorted(models)]
-    values = [f"max(IF({quoted(model)} = {name}, {quoted(predicted)}, NULL))" for name in names]
-    pairs = ", ".join(
-        f"struct({names[a]}, {names[b]}, by_model[{a}], by_model[{b}])"
-        for a, b in combinations(range(len(names)), 2)
-    )
-    kind = dict(rows.dtypes)[predicted]
-    pair_type = f"struct<model_a string, model_b string, predicted_a {kind}, predicted_b {kind}>"
+    logged = F.struct(column(model).alias("model"), column(predicted).alias("predicted"))
+    later = F.slice("logged", F.col("place") + (1 if with_itself else 2), F.size("logged"))
     return (
-        rows.groupBy(key)
-        .agg(F.expr(f"array({', '.join(values)})").alias("by_model"))
-        .selectExpr(quoted(key), f"inline(CAST(array({pairs}) AS array<{pair_type}>))")
+        rows.filter(column(predicted).isNotNull())
+        .groupBy(column(key))
+        .agg(F.sort_array(F.collect_set(logged)).alias("logged"))
+        .select("*", F.posexplode("logged").alias("place", "a"))
+        .select(column(key), "a", F.explode(later).alias("b"))
+        .select(column(key), "a.model", "b.model", "a.predicted", "b.predicted")
+        .toDF(key, *PAIR, "predicted_a", "predicted_b")
     )
 
 
-def class_agreement(paired: DataFrame) -> DataFrame:
+def class_agreement(
+    rows: DataFrame, key: str, model: str, predicted: str = "predicted"
+) -> DataFrame:
     """Per pair of models with shared cases: how many they share, agree on, and have alone."""
-    a, b = F.col("predicted_a"), F.col("predicted_b")
-    shared, equal = F.count_if(a.isNotNull() & b.isNotNull()), F.count_if(a == b)
+    is_itself, shared = F.col("model_a") == F.col("model_b"), F.col("n_common")
+
+    def alone(side: str) -> Column:
+        return F.max(F.when(is_itself, shared)).over(Window.partitionBy(side)) - shared
+
     return (
-        paired.groupBy(*PAIR)
+        paired_predictions(rows, key, model, predicted, with_itself=True)
+        .groupBy(*PAIR)
         .agg(
-            shared.alias("n_common"),
-            equal.alias("n_equal"),
-            F.try_divide(100.0 * equal, shared).alias("pct_equal"),
-            (F.count(a) - shared).alias("only_a"),
-            (F.count(b) - shared).alias("only_b"),
+            F.count("*").alias("n_common"),
+            F.count_if(F.col("predicted_a") == F.col("predicted_b")).alias("n_equal"),
         )
-        .filter(F.col("n_common") > 0)
+        .withColumn("pct_equal", 100.0 * F.col("n_equal") / shared)
+        .withColumns({"only_a": alone("model_a"), "only_b": alone("model_b")})
+        .filter(~is_itself)
     )
 
 
@@ -68,13 +57,23 @@ def case_differences(paired: DataFrame) -> DataFrame:
     return paired.withColumn("abs_diff", difference).filter(F.col("abs_diff").isNotNull())
 
 
-def numeric_agreement(differences: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Per pair of models: the size of their differences, and whether all are below `tolerance`."""
+def numeric_agreement(
+    differences: DataFrame, tolerance: float = 1e-6, actual: str | None = None
+) -> DataFrame:
+    """Per pair of models: the size of their differences, and whether all are below `tolerance`.
+
+    Given the `actual` column, `mae_diff` and `rmse_diff` say how far apart their errors are.
+    """
     differing = F.count_if(F.col("abs_diff") >= tolerance)
-    return differences.groupBy(*PAIR).agg(
+    measures = [
         F.count("*").alias("n_common"),
         F.max("abs_diff").alias("max_abs_diff"),
         F.avg("abs_diff").alias("mean_abs_diff"),
         differing.alias("n_differing"),
         (differing == 0).alias("within_tolerance"),
-    )
+    ]
+    if actual is not None:
+        a, b = (F.abs(column(actual) - F.col(name)) for name in ("predicted_a", "predicted_b"))
+        measures.append(F.abs(F.avg(a) - F.avg(b)).alias("mae_diff"))
+        measures.append(F.abs(F.sqrt(F.avg(a * a)) - F.sqrt(F.avg(b * b))).alias("rmse_diff"))
+    return differences.groupBy(*PAIR).agg(*measures)

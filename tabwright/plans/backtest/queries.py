@@ -80,8 +80,7 @@ def select_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two classifiers predict the same class for the same case."""
-    paired = agreement.paired_predictions(_classifiers(spark, data_dir), KEY, MODEL)
-    return agreement.class_agreement(paired)
+    return agreement.class_agreement(_classifiers(spark, data_dir), KEY, MODEL)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

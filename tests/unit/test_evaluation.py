@@ -102,8 +102,19 @@ def test_agreement_ignores_repeats_and_pairs_without_shared_cases(table):
     logged = [(1, "a", 1), (1, "a", 1), (1, "b", 1), (2, "a", 0), (2, "b", 7), (3, "a", 0)]
     data = table("id int, model string, predicted int", logged + [(3, "b", None), (9, "c", 0)])
     paired = agreement.paired_predictions(data, "id", "model")
-    assert rows(agreement.class_agreement(paired)) == [("a", "b", 2, 1, 50, 1, 0)]
+    assert rows(agreement.class_agreement(data, "id", "model")) == [("a", "b", 2, 1, 50, 1, 0)]
     differences = agreement.case_differences(paired)
     assert rows(agreement.numeric_agreement(differences)) == [("a", "b", 2, 7, 3.5, 1, False)]
     for too_few in (data.filter("model = 'c'"), data.limit(0)):
         assert agreement.paired_predictions(too_few, "id", "model").isEmpty()
+
+
+def test_any_number_of_models_can_be_compared(table):
+    logged = [(case, f"m{n:02d}", n % 2) for n in range(65) for case in range(n + 1)]
+    data = table("id int, model string, predicted int", logged)
+    found = agreement.class_agreement(data, "id", "model")
+    assert rows(found.drop("pct_equal")) == [
+        (f"m{a:02d}", f"m{b:02d}", a + 1, (a + 1) * (a % 2 == b % 2), 0, b - a)
+        for a in range(65)
+        for b in range(a + 1, 65)
+    ]

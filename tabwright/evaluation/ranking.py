@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.evaluation.probabilities import mean_log_loss, scored_outcomes
@@ -34,13 +34,14 @@ def ranking_metrics(
     actual: str,
     score: str,
     threshold: str | None = None,
+    edges: set[float] | None = None,
 ) -> DataFrame:
     """Exact `*groups, n, positives, negatives, auc, avg_precision, log_loss`.
 
     Tied scores count half in `auc` and enter together in `avg_precision`. `auc` is null if a
     class is absent, `avg_precision` if class 1 is. If `threshold` names one of the grouping
-    columns, `tn, fp, fn, tp` for `score >= threshold` are added. `rows` is read several times, so
-    freeze it if it is costly to compute.
+    columns, `tn, fp, fn, tp` for `score >= threshold` are added. `rows` is read twice, and twice
+    more to find `range_edges` unless they are given, so freeze it if it is costly to compute.
     """
     pos, neg = F.col("pos"), F.col("neg")
     tp, fp = F.col("pos_so_far").cast("double"), F.col("neg_so_far").cast("double")
@@ -64,7 +65,8 @@ def ranking_metrics(
             "fn": positives - hits,
             "tp": hits,
         }
-    curve = _with_running_counts(scored_outcomes(rows, groups, actual, score), groups)
+    outcomes = scored_outcomes(rows, groups, actual, score)
+    curve = _with_running_counts(outcomes, groups, edges or range_edges(outcomes, F.col("score")))
     return curve.groupBy(*groups).agg(*[value.alias(name) for name, value in metrics.items()])
 
 
@@ -89,19 +91,22 @@ def approximate_ranking_metrics(
     return estimates.filter(~too_rough).select(*outputs).union(exact.select(*outputs))
 
 
-def _range_edges(outcomes: DataFrame) -> set[float]:
-    """Scores that cut the rows into about equal parts. They affect speed, never the result."""
-    n_ranges = min(4 * shuffle_width(outcomes.sparkSession), MAX_SCORE_RANGES)
-    n = outcomes.count()
-    step = max(n / n_ranges, _MIN_ROWS_PER_RANGE)
-    sample = outcomes.select("score").sample(_SAMPLED_PER_RANGE / step, seed=0).toArrow()
-    scores = sorted(filter(math.isfinite, sample["score"].to_pylist()))
+def range_edges(rows: DataFrame, score: Column, scores_per_row: int = 1) -> set[float]:
+    """Values that cut the scores into about equal parts. They affect speed, never a result.
+
+    A row may hold several scores, of which `score` then picks one at random.
+    """
+    n_ranges = min(4 * shuffle_width(rows.sparkSession), MAX_SCORE_RANGES)
+    step = max(rows.count() / n_ranges, _MIN_ROWS_PER_RANGE / scores_per_row, _SAMPLED_PER_RANGE)
+    sample = rows.sample(_SAMPLED_PER_RANGE / step, seed=0).select(score).toArrow()
+    scores = sorted(filter(math.isfinite, sample[0].to_pylist()))
     return {0.0, *scores[::_SAMPLED_PER_RANGE]}
 
 
-def _with_running_counts(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _with_running_counts(
+    outcomes: DataFrame, groups: Sequence[str], edges: set[float]
+) -> DataFrame:
     """Add `pos_so_far` and `neg_so_far`: the group's rows with at least this score."""
-    edges = _range_edges(outcomes)
     # Each edge is a range of its own. A very common score is always an edge, and as its rows
     # all tie, they are replaced by their totals and never shuffled.
     splits = sorted({-math.inf, math.inf, *edges, *(math.nextafter(e, math.inf) for e in edges)})

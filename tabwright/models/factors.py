@@ -1,64 +1,66 @@
 """Ridge regression that gives every level of every category column its own coefficient.
 
-The indicators of one column never overlap, so the column with the most levels can be eliminated
-from the normal equations exactly, level by level and in parallel. What remains is a small system
-for the numbers and the narrow columns. The eliminated column's coefficients then follow from its
-per-level totals and stay in a Spark table, so it may have any number of levels.
-
-If the other columns together are too wide as well, their commonest levels stay in the small system
-and the remaining ones take turns, each column fitted to what the others leave unexplained. Rare
-levels hardly interact, so the fit stops improving after a few sweeps.
+The train rows are read into sparse normal equations (see `models.factor_equations`), which are
+solved by preconditioned conjugate gradients. The preconditioner is the exact solution of the
+equations without the links between rare levels. Where no row has two rare levels, that is already
+the minimum; otherwise the iterations work on the links alone and never read the rows again.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.features.levels import LevelCounts, LevelMap, count_levels
+from tabwright.errors import ConvergenceError
+from tabwright.features.levels import LevelMap, count_levels
+from tabwright.features.stages import FittedStage
 from tabwright.functions.names import column
 from tabwright.functions.vectors import vector_literal
-from tabwright.operators.reshaping import stack_levels
-from tabwright.runtime.arrays import reduce_batches, to_matrix
+from tabwright.models.factor_equations import COMMON_LEVELS, FactorEquations
 from tabwright.runtime.parallel import run_together
-from tabwright.runtime.small import local_table
-from tabwright.runtime.storage import freeze
-
-log = logging.getLogger(__name__)
+from tabwright.runtime.storage import freeze, store
 
-MAX_NARROW_LEVELS = 2048
 # Stands in for no penalty: of the many exact fits it picks the one with the smallest coefficients.
 _VANISHING_PENALTY = 1e-11
-_LEVELS_PER_BLOCK = 1024
 
 
-@dataclass(frozen=True, eq=False)
-class FactorModels:
-    """One model per penalty. Each level's `encoded` value lists its coefficient in every model."""
+@dataclass(eq=False)
+class FactorModels(FittedStage):
+    """One model per penalty. Each level's `encoded` value lists its coefficient in every model.
+
+    Adds `predictions`, an array with every model's, and the number of the row's `unseen_levels`,
+    which add nothing to them.
+    """
 
     numeric: list[str]
     factors: list[str]
-    baselines: np.ndarray
+    baselines: list[list[float]]
     """Per model, the intercept and the weights of the `numeric` columns."""
     effects: LevelMap
     n_features: int
 
-    def predict(self, rows: DataFrame, output: str = "predictions") -> DataFrame:
-        """Add an array with every model's prediction. An unseen level adds nothing."""
-        looked_up, effects = _with_effects(rows, self.effects, self.factors, len(self.baselines))
+    @property
+    def names(self) -> list[str]:
+        return self.numeric + self.factors
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        outputs = {factor: f"_effects_{place}" for place, factor in enumerate(self.factors)}
+        effects = [F.col(name) for name in outputs.values()]
         predictions = [
-            sum((column(name) * w for name, w in zip(self.numeric, weights)), effect + intercept)
-            for effect, (intercept, *weights) in zip(effects, self.baselines.tolist())
+            sum((column(name) * w for name, w in zip(self.numeric, weights)), F.lit(intercept))
+            + sum(F.coalesce(effect[model], F.lit(0.0)) for effect in effects)
+            for model, (intercept, *weights) in enumerate(self.baselines)
         ]
-        return looked_up.select(*map(column, rows.columns), F.array(*predictions).alias(output))
+        return self.effects.attach(rows, outputs).select(
+            *map(column, rows.columns),
+            F.array(*predictions).alias("predictions"),
+            sum(effect.isNull().cast("int") for effect in effects).alias("unseen_levels"),
+        )
 
 
 def fit_factor_models(
@@ -67,206 +69,117 @@ def fit_factor_models(
     factors: Sequence[str],
     target: str,
     penalties: Sequence[float],
-    max_narrow_levels: int = MAX_NARROW_LEVELS,
-    tolerance: float = 1e-4,
-    max_sweeps: int = 50,
+    common_levels: int = COMMON_LEVELS,
+    tolerance: float = 1e-3,
+    max_steps: int = 500,
 ) -> FactorModels:
     """Minimise `Σ error² / (2n) + penalty / 2 · Σ coefficient²` for each penalty.
 
     The inputs must be filled, the factors be text, and the numbers be on the scale at which they
-    are to be penalised. The intercept is free.
+    are to be penalised. The intercept is free. A fit ends when its gradient, scaled by the
+    preconditioner to a change of predictions, is within `tolerance` of the target's deviation. If
+    that takes more than `max_steps`, no model is returned.
     """
     counts = count_levels(train, factors)
-    levels, wide = _divide_levels(counts, max_narrow_levels)
+    equations = FactorEquations.scan(train, numeric, target, counts, common_levels)
     ridges = max(counts.n_rows, 1) * np.maximum(penalties, _VANISHING_PENALTY)
-    design = _Design(list(numeric), levels, ridges)
-    no_effects = counts.level_map(F.array())
-
-    def effects_of(tables: Sequence[DataFrame]) -> LevelMap:
-        return replace(no_effects, table=reduce(DataFrame.union, tables)) if tables else no_effects
-
-    fitted: dict[str, DataFrame] = {}
-    previous = np.inf
-    for _ in range(max_sweeps):
-        for factor in wide:
-            fitted.pop(factor, None)
-            rows, explained = _with_effects(
-                train, effects_of(list(fitted.values())), list(fitted), len(ridges)
-            )
-            targets = [column(target) - part for part in explained]
-            weights, objectives, fitted[factor] = design.solve(rows, factor, targets)
-        if len(wide) == 1 or np.all(np.abs(previous - objectives) <= tolerance * objectives):
-            break
-        previous = objectives
-    else:
-        log.warning("the factor fit was still improving after %d sweeps", max_sweeps)
-
+    solvers = map(partial(_Solver, equations), ridges.tolist(), equations.reduced(ridges))
+    solutions = run_together(
+        train.sparkSession, *[partial(solver.solve, tolerance, max_steps) for solver in solvers]
+    )
+    by_model = [
+        equations.effect_table(weights, rare).withColumn("model", F.lit(model))
+        for model, (weights, rare) in enumerate(solutions)
+    ]
+    listed = F.array(*[F.expr(f"max(IF(model = {n}, effect, NULL))") for n in range(len(ridges))])
+    effects = reduce(DataFrame.union, by_model).groupBy("input_column", "level_name")
     return FactorModels(
         numeric=list(numeric),
         factors=list(factors),
-        baselines=weights[:, : 1 + len(numeric)],
-        effects=effects_of([design.narrow_effects(train, weights), *fitted.values()]),
+        baselines=[weights[: 1 + len(numeric)].tolist() for weights, _ in solutions],
+        effects=LevelMap(freeze(effects.agg(listed.alias("encoded"))), counts.sizes),
         n_features=len(numeric) + sum(counts.n_levels.values()),
     )
 
 
-def _divide_levels(counts: LevelCounts, room: int) -> tuple[dict[str, list[str]], list[str]]:
-    """The at most `room` levels of the small system, and the columns that have other levels."""
-    by_width = sorted(counts.n_levels, key=counts.n_levels.get)
-    running = np.cumsum([counts.n_levels[name] for name in by_width[:-1]])
-    n_narrow = len(running) if np.all(running <= room) else int(np.sum(running <= room / 2))
-    narrow, wide = by_width[:n_narrow], by_width[n_narrow:]
-    levels = {name: list(found) for name, found in counts.collect(narrow).items()}
-    if len(wide) > 1:
-        commonest = (
-            counts.table.filter(F.col("column_name").isin(*wide))
-            .orderBy(F.desc("n"), "column_name", "level_name")
-            .take(room - sum(map(len, levels.values())))
-        )
-        for row in commonest:
-            levels.setdefault(row.column_name, []).append(row.level_name)
-    return levels, wide
-
-
-def _with_effects(
-    rows: DataFrame, effects: LevelMap, factors: Sequence[str], n_models: int
-) -> tuple[DataFrame, list[Column]]:
-    """`rows` joined to the effects of `factors`, and per model the sum of those effects."""
-    outputs = {factor: f"_effects_{place}" for place, factor in enumerate(factors)}
-    sums = [
-        F.expr(" + ".join(["0D"] + [f"coalesce({name}[{model}], 0D)" for name in outputs.values()]))
-        for model in range(n_models)
-    ]
-    return effects.attach(rows, outputs), sums
-
-
 @dataclass(frozen=True, eq=False)
-class _Design:
-    """The columns of the small system: a constant, the numbers, narrow levels, then the targets."""
-
-    numeric: list[str]
-    levels: dict[str, list[str]]
-    ridges: np.ndarray
+class _Solver:
+    """One penalty's fit. A vector is an array of common weights and a column over rare levels."""
 
-    @property
-    def level_places(self) -> list[tuple[str, str, int]]:
-        named = [(name, level) for name, levels in self.levels.items() for level in levels]
-        return [(*pair, place) for place, pair in enumerate(named, start=1 + len(self.numeric))]
-
-    @property
-    def n_unknowns(self) -> int:
-        return 1 + len(self.numeric) + sum(map(len, self.levels.values()))
+    equations: FactorEquations
+    ridge: float
+    reduced: np.ndarray
 
     @property
-    def width(self) -> int:
-        return self.n_unknowns + len(self.ridges)
-
-    @property
-    def number_places(self) -> list[int]:
-        """The places of the constant, the numbers and the targets."""
-        return [*range(1 + len(self.numeric)), *range(self.n_unknowns, self.width)]
-
-    def solve(
-        self, rows: DataFrame, factor: str, targets: list[Column]
-    ) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-        """Per model the small system's weights and the objective, and the effects of `factor`."""
-        numbers = F.array(F.lit(1.0), *map(column, self.numeric), *targets).cast("array<double>")
-        rows = rows.select(
-            numbers.alias("_numbers"), column(factor).alias("_level"), *map(column, self.levels)
-        )
-
-        def eliminate() -> tuple[DataFrame, np.ndarray]:
-            totals = freeze(self._level_totals(rows, factor))
-            shape = (len(self.ridges), self.width, self.width)
-            return totals, reduce_batches(totals.select("totals"), self._absorbed_products, shape)
-
-        products, (totals, absorbed) = run_together(
-            rows.sparkSession,
-            lambda: reduce_batches(rows.drop("_level"), self._products, (self.width, self.width)),
-            eliminate,
-        )
-        solutions = [self._solve_reduced(products - part, at) for at, part in enumerate(absorbed)]
-        weights, objectives = map(np.array, zip(*solutions))
-        effects = [self._effect(model, weights[model]) for model in range(len(self.ridges))]
-        table = totals.select(
-            F.lit(factor).alias("input_column"),
-            F.col("_level").alias("level_name"),
-            F.array(*effects).alias("encoded"),
-        )
-        return weights, objectives, table
-
-    def narrow_effects(self, like: DataFrame, weights: np.ndarray) -> DataFrame:
-        return local_table(
-            like.sparkSession,
-            [(name, level, weights[:, place].tolist()) for name, level, place in self.level_places],
-            "input_column string, level_name string, encoded array<double>",
-        )
-
-    def _level_totals(self, rows: DataFrame, factor: str) -> DataFrame:
-        """Per level of `factor` outside the small system: its rows `n` and every column's sum."""
-        schema = "column_name string, level_name string, place int"
-        places = F.broadcast(local_table(rows.sparkSession, self.level_places, schema))
-        if factor in self.levels:
-            is_kept = (F.col("column_name") == factor) & (F.col("level_name") == F.col("_level"))
-            rows = rows.join(places, is_kept, "left_anti")
-        totals = (
-            rows.select("_level", F.posexplode("_numbers").alias("at", "value"))
-            .groupBy("_level", F.lit(self.number_places)[F.col("at")].alias("place"))
-            .agg(F.sum("value").alias("total"))
-        )
-        if self.levels:
-            totals = totals.union(
-                stack_levels(rows, list(self.levels), ["_level"])
-                .join(places, ["column_name", "level_name"])
-                .groupBy("_level", "place")
-                .agg(F.count("*").cast("double"))
-            )
-        return totals.groupBy("_level").agg(
-            F.sum(F.when(F.col("place") == 0, F.col("total"))).alias("n"),
-            F.collect_list(F.struct("place", "total")).alias("totals"),
-        )
-
-    def _products(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The cross products of the design columns, from each row's few non-zero entries."""
-        numbers, width = to_matrix(batch["_numbers"]), self.width
-        places = [np.full(len(batch), place) for place in self.number_places]
-        values = list(numbers.T)
-        first = 1 + len(self.numeric)
-        for name, levels in self.levels.items():
-            found = pc.index_in(batch[name], pa.array(levels))
-            places.append(first + found.fill_null(0).to_numpy())
-            values.append(found.is_valid().to_numpy(zero_copy_only=False))
-            first += len(levels)
-        places, values = np.array(places), np.array(values)
-        cells = (places[:, None] * width + places[None, :]).ravel()
-        amounts = (values[:, None] * values[None, :]).ravel()
-        return np.bincount(cells, amounts, minlength=width * width).reshape(width, width)
-
-    def _absorbed_products(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Per model, the part of the cross products that these levels' own coefficients explain."""
-        absorbed = np.zeros((len(self.ridges), self.width, self.width))
-        for start in range(0, len(batch), _LEVELS_PER_BLOCK):
-            lists = batch["totals"].slice(start, _LEVELS_PER_BLOCK)
-            places, amounts = (values.to_numpy() for values in lists.flatten().flatten())
-            totals = np.zeros((len(lists), self.width))
-            totals[np.repeat(np.arange(len(lists)), lists.value_lengths()), places] = amounts
-            for part, ridge in zip(absorbed, self.ridges):
-                scaled = totals / np.sqrt(totals[:, :1] + ridge)
-                part += scaled.T @ scaled
-        return absorbed
-
-    def _solve_reduced(self, reduced: np.ndarray, model: int) -> tuple[np.ndarray, float]:
-        size, target = self.n_unknowns, self.n_unknowns + model
-        if not reduced.any():
-            return np.zeros(size), 0.0
-        ridge = np.diag([0.0] + [self.ridges[model]] * (size - 1))
-        weights = np.linalg.solve(reduced[:size, :size] + ridge, reduced[:size, target])
-        return weights, reduced[target, target] - weights @ reduced[:size, target]
-
-    def _effect(self, model: int, weights: np.ndarray) -> Column:
-        """A level's coefficient: its summed residuals, shrunk by the penalty."""
-        to_residual = vector_literal([*-weights, *np.eye(len(self.ridges))[model]])
-        residual = F.aggregate(
-            "totals", F.lit(0.0), lambda so_far, part: so_far + part.total * to_residual[part.place]
-        )
-        return residual / (F.col("n") + float(self.ridges[model]))
+    def diagonal(self) -> Column:
+        return F.col("load") + self.ridge
+
+    def solve(self, tolerance: float, max_steps: int) -> tuple[np.ndarray, DataFrame]:
+        """The common weights, and the rare levels with their `effect`."""
+        weights = self._common_part(self.reduced[:-1, -1])
+        state = self.equations.rare.withColumn("effect", self._rare_part("target_sum", weights))
+        if self.equations.links.isEmpty():
+            return weights, state
+
+        # The preconditioner leaves out only the links, so they alone make up the gradient.
+        state = store(self._with_pull(state, "effect").withColumnRenamed("pull", "gradient"))
+        state = state.withColumns({"direction": F.lit(0.0), "curved": F.lit(0.0)})
+        direction, previous, stride = np.zeros_like(weights), np.inf, 1.0
+        for _ in range(max_steps):
+            step = self._common_part(-self._spread_to_common(state))
+            state = state.withColumn("step", self._rare_part("gradient", step))
+            # A written table, unlike a checkpoint, also starts from fresh size estimates.
+            state = store(self._with_pull(state, "step"))
+            size, curvature = state.selectExpr(
+                "sum(gradient * step)", "sum((gradient - pull) * step)"
+            ).first()
+            if size <= tolerance**2 * self.equations.target_squares:
+                return weights, state
+            carried = size / previous
+            previous, stride = size, size / (curvature - carried * size / stride)
+            direction = step + carried * direction
+            weights = weights + stride * direction
+            state = _advanced(state, carried, stride)
+        raise ConvergenceError(f"the factor fit is unfinished after {max_steps} steps")
+
+    def _common_part(self, right_side: np.ndarray) -> np.ndarray:
+        if not right_side.any():
+            return np.zeros_like(right_side)
+        ridge = np.diag([0.0] + [self.ridge] * (len(right_side) - 1))
+        return np.linalg.solve(self.reduced[:-1, :-1] + ridge, right_side)
+
+    def _rare_part(self, right_side: str, weights: np.ndarray) -> Column:
+        """What the common weights leave of a level's right side, shrunk by the penalty."""
+        common = vector_literal([*weights, 0.0])
+        left = F.aggregate("totals", right_side, lambda rest, t: rest - t.total * common[t.place])
+        return left / self.diagonal
+
+    def _spread_to_common(self, state: DataFrame) -> np.ndarray:
+        """How the rare levels, each following its own gradient, would move the common sums."""
+        moves = state.select((F.col("gradient") / self.diagonal).alias("move"), F.inline("totals"))
+        sums = np.zeros(len(self.reduced))
+        for place, amount in moves.groupBy("place").agg(F.expr("sum(move * total)")).collect():
+            sums[place] = amount
+        return sums[:-1]
+
+    def _with_pull(self, state: DataFrame, name: str) -> DataFrame:
+        """Add `pull`: over a level's links, the summed excess of its `name` over the other's."""
+        others = state.select(F.col("level").alias("other"), name)
+        linked = self.equations.links.join(others, "other").groupBy("level")
+        sums = linked.agg(F.sum(F.col("total") * F.col(name)).alias("pull"))
+        pull = F.col("linked_rows") * F.col(name) - F.coalesce("pull", F.lit(0.0))
+        return state.join(sums, "level", "left").withColumn("pull", pull)
+
+
+def _advanced(state: DataFrame, carried: float, stride: float) -> DataFrame:
+    """The rare levels after one conjugate step; `curved` is the equations' image of `direction`."""
+    direction = F.col("step") + carried * F.col("direction")
+    curved = F.col("gradient") - F.col("pull") + carried * F.col("curved")
+    return state.withColumns(
+        {
+            "direction": direction,
+            "curved": curved,
+            "effect": F.col("effect") + stride * direction,
+            "gradient": F.col("gradient") - stride * curved,
+        }
+    ).drop("step", "pull")

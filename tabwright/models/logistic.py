@@ -7,7 +7,6 @@ and Newton steps finish in under ten passes.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.errors import ConvergenceError
 from tabwright.functions.names import column
 from tabwright.functions.vectors import FEATURES
 from tabwright.models.linear import LinearModel
@@ -27,8 +27,6 @@ from tabwright.runtime.arrays import reduce_batches, to_matrix
 from tabwright.runtime.small import collect_sorted
 from tabwright.runtime.storage import cached
 
-log = logging.getLogger(__name__)
-
 MAX_CLASSES = 256
 # Small enough that a block and its reweighted copy stay in the processor's cache.
 _BLOCK_ROWS = 1024
@@ -92,6 +90,7 @@ def fit_logistic(
 
     A fit ends with the step that is expected to lower its objective by less than the share
     `tolerance`. On a large table, starting from fits to `warm_up_rows` saves passes over all rows.
+    If a fit needs more than `max_passes`, none is returned.
     """
     with cached(_as_blocks(train, label)) as blocks:
         moments = _ClassMoments.scan(blocks, len(names) + 1)
@@ -106,7 +105,7 @@ def fit_logistic(
                 search.restart_from(rehearsal.result)
         passes = 1 + _search(blocks, searches, max_passes)
     if unfinished := sum(not search.finished for search in searches):
-        log.warning("%d logistic fits had not converged after %d passes", unfinished, passes)
+        raise ConvergenceError(f"{unfinished} logistic fits are unfinished after {passes} passes")
     models = [LinearModel(list(names), float(s.result[0]), s.result[1:]) for s in searches]
     return LogisticFits(models, moments.deviations[1:], passes)
 

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from tabwright.errors import ConvergenceError
+
 # Collinear features make the curvature singular. This much damping makes it solvable and moves
 # the result by far less than any tolerance in use.
 _DAMPING = 1e-10
@@ -36,6 +38,6 @@ def minimize_with_l1(
         excess = np.where(free, 0.0, np.abs(pull) - l1 * (1 + 1e-7))
         strongest = excess.argmax()
         if excess[strongest] <= 0:
-            break
+            return weights
         signs[strongest], free[strongest] = np.sign(pull[strongest]), True
-    return weights
+    raise ConvergenceError("the set of non-zero weights has not settled")

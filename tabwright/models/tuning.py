@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.evaluation.ranking import COMPARED_DECIMALS, ranking_metrics
+from tabwright.evaluation.ranking import COMPARED_DECIMALS, range_edges, ranking_metrics
 from tabwright.evaluation.regression import error_metrics
 from tabwright.functions.numbers import sigmoid
 from tabwright.models.linear import LinearModel, predict_all
@@ -60,12 +60,12 @@ def tune_logistic(
 ) -> list[Trial]:
     """Fit all settings together, then measure each exactly on all validation rows."""
     models = fit_logistic(train, names, label, settings).models
-    scores = (
-        freeze(validation.select(label, predict_all(models).alias("all_log_odds")))
-        .select(label, F.posexplode("all_log_odds").alias("model", "log_odds"))
-        .withColumn("probability", sigmoid(F.col("log_odds")))
-    )
-    metrics = ranking_metrics(scores, ["model"], label, "probability").select(
+    scored = freeze(validation.select(label, predict_all(models).alias("all_log_odds")))
+    any_model = (F.rand(seed=1) * len(models)).cast("int")
+    edges = range_edges(scored, sigmoid(F.get("all_log_odds", any_model)), len(models))
+    scores = scored.select(label, F.posexplode("all_log_odds").alias("model", "log_odds"))
+    scores = scores.withColumn("probability", sigmoid(F.col("log_odds")))
+    metrics = ranking_metrics(scores, ["model"], label, "probability", edges=edges).select(
         "model", F.round("avg_precision", COMPARED_DECIMALS), "log_loss"
     )
     found = {place: values for place, *values in metrics.collect()}

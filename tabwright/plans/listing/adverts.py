@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.cleaning import drop_duplicate_rows
-from tabwright.operators.profiling import cardinality, histogram
+from tabwright.operators.profiling import adjusted_skewness, cardinality, histogram, numeric_summary
 from tabwright.operators.reshaping import place_in_summary
 from tabwright.operators.splitting import SPLIT, random_split
 from tabwright.operators.validation import validate_schema
+from tabwright.runtime.parallel import run_together
 from tabwright.sources.reports import Reports
 
 KEY, PRICE = "listing_id", "price"
@@ -42,10 +43,11 @@ def unique_adverts(adverts: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFram
     return drop_duplicate_rows(adverts.select(*keys, *COLUMNS), keys)
 
 
-def report_duplicates(unique: DataFrame, reports: Reports) -> None:
-    """Write how many rows there were, and how many were kept and dropped."""
+def report_duplicates(unique: DataFrame, reports: Reports) -> tuple[int, int]:
+    """Write how many rows there were; write and return how many were kept and dropped."""
     kept, total = unique.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
     reports.document("duplicates", {"rows": total, "kept": kept, "dropped": total - kept})
+    return kept, total - kept
 
 
 def with_split(unique: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
@@ -61,6 +63,16 @@ def write_cardinality(unique: DataFrame, reports: Reports) -> DataFrame:
     return reports.summary("cardinality", ranked, "ordinal")
 
 
+def price_summary(unique: DataFrame) -> DataFrame:
+    """Centre, spread, exact quartiles and skew of the prices. `unique` is read several times."""
+    summary, (skew,) = run_together(
+        unique.sparkSession,
+        lambda: numeric_summary(unique, [PRICE]),
+        unique.agg(adjusted_skewness(F.col(PRICE))).first,
+    )
+    return summary.drop("column_name").withColumn("skew", F.lit(skew).cast("double"))
+
+
 def price_histogram(unique: DataFrame) -> DataFrame:
     """The prices in equal-width bins, as they are and with their long tail pulled in."""
     return histogram(unique, {"raw": F.col(PRICE), "log1p": F.log1p(PRICE)}, PRICE_BINS)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +13,19 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError
 from tabwright.evaluation.agreement import case_differences, numeric_agreement
-from tabwright.features.encoding import FrequencyEncoder, RareLevelGrouper, TargetEncoder
-from tabwright.features.imputation import MedianImputer
-from tabwright.features.levels import count_levels
 from tabwright.features.matrix import FeatureMatrix
 from tabwright.features.scaling import FillingStandardizer
+from tabwright.features.stages import Preprocessor
 from tabwright.functions.vectors import FEATURES
 from tabwright.models.factors import FactorModels, fit_factor_models
 from tabwright.models.least_squares import LeastSquares
 from tabwright.models.linear import LinearModel, predict_all
 from tabwright.models.tuning import SplitErrors, best_first, regression_errors
-from tabwright.operators.splitting import TRAIN, VALIDATION, rows_of
+from tabwright.operators.splitting import SPLIT, TRAIN, VALIDATION, rows_of
 from tabwright.plans.listing.adverts import CATEGORIES, NUMERIC, PRICE
 from tabwright.plans.listing.preparation import ENGINEERED, missing_as_level
-from tabwright.runtime.parallel import run_together
 from tabwright.runtime.small import local_table
+from tabwright.sources.reports import Reports
 
 # The penalties that the sweep tries for both ridge and lasso.
 ALPHAS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
@@ -89,20 +84,25 @@ class LinearSweep:
 
 @dataclass(frozen=True)
 class FactorFits:
-    """Factor models for some penalties, and all adverts prepared as their input."""
+    """Split adverts, and the fitted steps that end in factor models for some penalties."""
 
-    inputs: DataFrame
-    models: FactorModels
+    adverts: DataFrame
+    steps: Preprocessor
 
     @classmethod
     def fit(cls, adverts: DataFrame, penalties: Sequence[float]) -> FactorFits:
-        steps = [missing_as_level(), FillingStandardizer(NUMERIC, ddof=1)]
-        inputs = Pipeline(stages=steps).fit(rows_of(adverts, TRAIN)).transform(adverts)
-        train = rows_of(inputs, TRAIN)
-        return cls(inputs, fit_factor_models(train, NUMERIC, CATEGORIES, PRICE, penalties))
+        train = rows_of(adverts, TRAIN)
+        stages = [missing_as_level(), FillingStandardizer(NUMERIC, ddof=1)]
+        inputs = Preprocessor.learn(train, stages)
+        models = fit_factor_models(inputs.transform(train), NUMERIC, CATEGORIES, PRICE, penalties)
+        return cls(adverts, Preprocessor([*inputs.stages, models]))
+
+    @property
+    def models(self) -> FactorModels:
+        return self.steps.stages[-1]
 
     def errors(self, *splits: str) -> list[SplitErrors]:
-        predicted = self.models.predict(rows_of(self.inputs, *splits))
+        predicted = self.steps.transform(rows_of(self.adverts, *splits))
         return regression_errors(predicted, PRICE, F.col("predictions"), len(self.models.baselines))
 
 
@@ -154,10 +154,11 @@ def feature_ablation(matrix: FeatureMatrix, equations: LeastSquares) -> DataFram
     )
 
 
-def equation_check(matrix: FeatureMatrix) -> DataFrame:
+def equation_check(matrix: FeatureMatrix, reports: Reports) -> DataFrame:
     """Whether this library's price equation predicts like MLlib's own fit on validation rows.
 
-    The features must not be collinear, or the two may rightly differ on unusual rows.
+    Writes both predictions of every row, and returns how far they and their errors differ. The
+    features must not be collinear, or the two may rightly differ on unusual rows.
     """
     equations = price_equations(matrix)
     if not equations.n:
@@ -166,61 +167,14 @@ def equation_check(matrix: FeatureMatrix) -> DataFrame:
     estimator = LinearRegression(featuresCol="vector", labelCol=PRICE, solver="normal")
     theirs = estimator.fit(rows_of(vectors, TRAIN))
     paired = theirs.transform(rows_of(vectors, VALIDATION)).select(
+        *matrix.rows.drop(FEATURES, SPLIT).columns,
         F.lit("equation").alias("model_a"),
         F.lit("mllib").alias("model_b"),
         equations.ols().predict().alias("predicted_a"),
         F.col("prediction").alias("predicted_b"),
     )
-    return numeric_agreement(case_differences(paired))
-
-
-def compare_encodings(adverts: DataFrame, category: str = "model") -> DataFrame:
-    """Validation errors of least squares on the raw numbers plus one encoding of `category`.
-
-    Also gives each strategy's `fallback` for unseen levels, and its `seconds` after the scans for
-    medians and level counts, which all strategies share.
-    """
-    spark, train = adverts.sparkSession, rows_of(adverts, TRAIN)
-    medians, counts = run_together(
-        spark,
-        lambda: MedianImputer(NUMERIC).fit(train),
-        lambda: count_levels(train, [category], PRICE),
-    )
-    outputs = {category: "encoded"}
-    strategies = {
-        "frequency_encoding": (FrequencyEncoder(outputs), _fit_as_number),
-        "rare_group_one_hot": (RareLevelGrouper(outputs, min_rows=50), _fit_as_indicators),
-        "smoothed_target_encoding": (TargetEncoder(outputs, PRICE, smoothing=10.0), _fit_as_number),
-    }
-
-    def trial(strategy: str) -> tuple:
-        started = time.perf_counter()
-        encoder, fit = strategies[strategy]
-        encoding = encoder.from_counts(counts)
-        n_features, predicted = fit(encoding.transform(medians.transform(adverts)))
-        validation = rows_of(predicted, VALIDATION)
-        errors = regression_errors(validation, PRICE, F.col("predictions"), 1)[0].validation
-        seconds = time.perf_counter() - started
-        return strategy, n_features, errors.mae, errors.rmse, str(encoding.fallback), seconds
-
-    return local_table(
-        spark,
-        run_together(spark, *[partial(trial, strategy) for strategy in strategies]),
-        "strategy string, n_features int, mae double, rmse double, fallback string, seconds double",
-    )
+    return numeric_agreement(reports.table("predictions", case_differences(paired)), actual=PRICE)
 
 
 def _lowest_validation_error(candidates: Sequence[Candidate]) -> int:
     return best_first([candidate.errors.validation.rmse for candidate in candidates])[0]
-
-
-def _fit_as_number(rows: DataFrame) -> tuple[int, DataFrame]:
-    names = [*NUMERIC, "encoded"]
-    vectors = rows.withColumn(FEATURES, F.array(*names))
-    model = LeastSquares.scan(rows_of(vectors, TRAIN), names, PRICE).ols()
-    return len(names), vectors.withColumn("predictions", F.array(model.predict()))
-
-
-def _fit_as_indicators(rows: DataFrame) -> tuple[int, DataFrame]:
-    models = fit_factor_models(rows_of(rows, TRAIN), NUMERIC, ["encoded"], PRICE, [0.0])
-    return models.n_features, models.predict(rows)

@@ -15,10 +15,11 @@ from tabwright.features.together import SideBySide
 from tabwright.features.vectorizers import Vectorizer
 from tabwright.models.linear import ZERO_COEFFICIENT, coefficient_table
 from tabwright.operators.audits import unseen_levels
-from tabwright.operators.profiling import adjusted_skewness, missingness, numeric_summary
+from tabwright.operators.profiling import missingness
 from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_of, stable_split
-from tabwright.plans.listing import adverts, experiments, exports, preparation, study
+from tabwright.plans.listing import adverts, experiments, exports, preparation, pricing, study
 from tabwright.plans.listing.adverts import COLUMNS, KEY, PRICE
+from tabwright.plans.listing.encodings import compare_encodings
 from tabwright.plans.listing.experiments import (
     FactorChoice,
     FactorFits,
@@ -30,7 +31,7 @@ from tabwright.runtime.storage import freeze, store
 from tabwright.sources.csv_files import infer_file_schemas, read_csv_records
 from tabwright.sources.reports import Reports
 from tabwright.sources.tables import read_table
-from tabwright.streaming.deduplication import deduplicating_job
+from tabwright.streaming.deduplication import deduplicating_job, state_partitions_for
 from tabwright.streaming.replay import replay
 
 # The readable price equation: its features and the names of their terms.
@@ -50,6 +51,29 @@ def listing_price_study(
     return study.run_price_study(listings, exports.RECORD_KEY, reports)
 
 
+def listing_train_and_price(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save a factor model of the known adverts, and price the exports from the saved files."""
+    reports = Reports(spark, "listing-train-and-price", output_dir)
+    model_dir = reports.folder.child("model")
+    new, _ = run_together(
+        spark,
+        lambda: exports.ingest_exports(read_table(spark, data_dir, "listing_files"), reports),
+        lambda: pricing.train_price_model(_split_adverts(spark, data_dir), model_dir),
+    )
+    return pricing.price_adverts(new, exports.RECORD_KEY, model_dir, reports)
+
+
+def listing_export_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Reposts, missing values, level counts and the price distribution of the exports."""
+    reports = Reports(spark, "listing-export-audit", output_dir)
+    listings = exports.ingest_exports(read_table(spark, data_dir, "listing_files"), reports)
+    return pricing.audit_adverts(listings, exports.RECORD_KEY, reports)
+
+
 def listing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed adverts from the CSV exports; invalid files and malformed records are set aside."""
     files = read_table(spark, data_dir, "listing_files")
@@ -77,13 +101,7 @@ def listing_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread, exact quartiles and skew of the prices of distinct adverts."""
-    prices = freeze(_unique(spark, data_dir).select(PRICE))
-    summary, (skew,) = run_together(
-        spark,
-        lambda: numeric_summary(prices, [PRICE]),
-        prices.agg(adjusted_skewness(F.col(PRICE))).first,
-    )
-    return summary.drop("column_name").withColumn("skew", F.lit(skew).cast("double"))
+    return adverts.price_summary(freeze(_unique(spark, data_dir).select(PRICE)))
 
 
 def listing_cardinality(
@@ -176,9 +194,12 @@ def listing_linear_equation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listing_equation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_equation_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Confirm that the three-feature equation predicts like MLlib's within a millionth."""
-    return experiments.equation_check(_equation_matrix(spark, data_dir))
+    reports = Reports(spark, "listing-equation-check", output_dir)
+    return experiments.equation_check(_equation_matrix(spark, data_dir), reports)
 
 
 def listing_ols_regression(
@@ -230,16 +251,17 @@ def listing_encoding_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Three encodings of the car model by validation error. Writes fallbacks and run times too."""
-    table = experiments.compare_encodings(_split_adverts(spark, data_dir))
+    table = compare_encodings(_split_adverts(spark, data_dir))
     reports = Reports(spark, "listing-encoding-comparison", output_dir)
-    return reports.summary("encoding_comparison", table).drop("fallback", "seconds")
+    written = reports.summary("encoding_comparison", table)
+    return written.select("strategy", "n_features", "mae", "rmse")
 
 
 def listing_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advert's price from a ridge model with a coefficient for every category level."""
     fits = FactorFits.fit(_split_adverts(spark, data_dir), [experiments.FACTOR_PENALTIES["ridge"]])
     prediction = F.col("predictions")[0].alias("prediction")
-    return fits.models.predict(fits.inputs).select(KEY, SPLIT, PRICE, prediction)
+    return fits.steps.transform(fits.adverts).select(KEY, SPLIT, PRICE, prediction)
 
 
 def listing_factor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,9 +274,10 @@ def stream_listing_dedup(
 ) -> DataFrame:
     """Replay the adverts as a stream and keep each distinct one as it first arrives."""
     folder = Reports(spark, "stream-listing-dedup", output_dir).folder
-    job = partial(deduplicating_job, key=KEY, folder=folder)
-    column_types = {KEY: "bigint", **adverts.COLUMN_TYPES}
-    return replay(read_table(spark, data_dir, "listings"), column_types, job)
+    listings = read_table(spark, data_dir, "listings")
+    partitions = state_partitions_for(listings.count())
+    job = partial(deduplicating_job, key=KEY, folder=folder, state_partitions=partitions)
+    return replay(listings, {KEY: "bigint", **adverts.COLUMN_TYPES}, job)
 
 
 def _unique(spark: SparkSession, data_dir: str) -> DataFrame:

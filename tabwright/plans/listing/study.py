@@ -10,13 +10,14 @@ from tabwright.evaluation.regression import residual_bins, residual_extremes
 from tabwright.features.matrix import FeatureMatrix
 from tabwright.models.linear import LinearModel, coefficient_table, rank_coefficients
 from tabwright.models.tuning import SplitErrors, regression_errors
+from tabwright.operators.profiling import missingness
 from tabwright.operators.splitting import SPLIT, TEST, VALIDATION, rows_of
 from tabwright.plans.listing import adverts
+from tabwright.plans.listing.encodings import compare_encodings
 from tabwright.plans.listing.experiments import (
     Candidate,
     FactorChoice,
     LinearSweep,
-    compare_encodings,
     feature_ablation,
     price_equations,
 )
@@ -69,6 +70,8 @@ def strongest_coefficients(spark: SparkSession, model: LinearModel) -> DataFrame
 def _describe(unique: DataFrame, reports: Reports) -> None:
     adverts.report_duplicates(unique, reports)
     adverts.write_cardinality(unique, reports)
+    reports.summary("missingness", missingness(unique, adverts.COLUMNS), "ordinal")
+    reports.summary("price_summary", adverts.price_summary(unique))
     reports.summary("price_histogram", adverts.price_histogram(unique), "scale_name", "bin_no")
 
 

@@ -19,22 +19,30 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ROWS_PER_STATE_PARTITION = 5_000_000
+_MIN_STATE_PARTITIONS = 8
 
 
-def deduplicating_job(rows: DataFrame, key: str, folder: Folder) -> StreamJob:
+def state_partitions_for(distinct_rows: int) -> int:
+    """Enough state partitions for the distinct rows that a stream will ever have."""
+    return max(distinct_rows // _ROWS_PER_STATE_PARTITION, _MIN_STATE_PARTITIONS)
+
+
+def deduplicating_job(
+    rows: DataFrame, key: str, folder: Folder, state_partitions: int
+) -> StreamJob:
     """Append the first of all rows that agree in everything but `key`.
 
-    The state holds a 32-byte fingerprint per distinct row and survives restarts.
+    The state holds a 32-byte fingerprint per distinct row and survives restarts. The first start
+    fixes its number of partitions for good, so choose it by the data to come, not by the cluster.
     """
     marked = rows.withColumn("_content", fingerprint(rows, rows.drop(key).columns))
     # Streaming deduplication has no step before its shuffle. Without this one, all copies of a
     # much-repeated row would be sent to the same task.
     thinned = marked.mapInArrow(_first_of_each_content, marked.schema)
     first_seen = thinned.dropDuplicates(["_content"]).drop("_content")
-    # The number of state partitions is fixed at the first start; by default, one per core.
-    cores = str(rows.sparkSession.sparkContext.defaultParallelism)
-    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": cores}
-    return replace(appending_job(first_seen, folder), defaults=defaults)
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    return replace(appending_job(first_seen, folder), defaults=_STATE_ON_DISK, settings=settings)
 
 
 def _first_of_each_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,19 +20,26 @@ class StreamJob:
     result: Callable[[], DataFrame]
     defaults: Mapping[str, str] = field(default_factory=dict)
     """Settings for this stream alone, used unless the session has its own."""
+    settings: Mapping[str, str] = field(default_factory=dict)
+    """Settings for this stream alone, whatever the session has."""
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, for instance with `processingTime="1 minute"`."""
         writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
         conf = self.spark.conf
-        unset = [key for key in self.defaults if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, self.defaults[key])
+        unset = {key: value for key, value in self.defaults.items() if conf.get(key, None) is None}
+        own = unset | dict(self.settings)
+        before = {key: conf.get(key, None) for key in own}
+        for key, value in own.items():
+            conf.set(key, value)
         try:
             return writer.start()
         finally:
-            for key in unset:
-                conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
 
     def catch_up(self) -> None:
         """Resume, process everything that has arrived, and stop."""

@@ -1,7 +1,7 @@
 """Upserts and running totals on plain Parquet files."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -21,14 +21,20 @@ class MergedTable:
     A batch adds one part, so it costs as much as its own rows and not as much as the table.
     Whenever `fan_in` parts of one tier have piled up, they are merged into one of the next tier.
     A batch counts once its commit file, which lists the live parts, exists; so a crashed attempt
-    is invisible and a replayed batch is skipped. Parts that the newest commit doesn't list may be
-    expired.
+    is invisible and a replayed batch is skipped.
+
+    Readers of the last `kept_commits` commits are never disturbed. Older commits, and the parts
+    that only they list, are removed if this object wrote them. What an earlier run left behind and
+    no kept commit lists is safe to delete by hand.
     """
 
     folder: Folder
     schema: StructType
     merge: Merge
     fan_in: int = 8
+    kept_commits: int = 64
+    _last_listed: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+    """The entries of `folder` that this object wrote, each with the last batch that needs it."""
 
     def read(self) -> DataFrame:
         commits = [name for name in self._commits.names() if name.endswith(".json")]
@@ -44,6 +50,16 @@ class MergedTable:
             merged = self._merged(parts[-self.fan_in :])
             parts[-self.fan_in :] = [self._write(merged, parts[-1]["tier"] + 1)]
         self._commits.write_json(_commit_name(batch_id), parts)
+        self._expire(parts, batch_id)
+
+    def _expire(self, parts: list[dict], batch_id: int) -> None:
+        own = [part["name"] for part in parts if part["name"] in self._last_listed]
+        for name in [*own, f"commits/{_commit_name(batch_id)}"]:
+            self._last_listed[name] = batch_id
+        for name, last_batch in list(self._last_listed.items()):
+            if last_batch <= batch_id - self.kept_commits:
+                self.folder.subfolder(name).remove()
+                del self._last_listed[name]
 
     @property
     def _commits(self) -> Folder:
@@ -59,6 +75,7 @@ class MergedTable:
     def _write(self, rows: DataFrame, tier: int) -> dict:
         name = f"part-{uuid4().hex}"
         rows.write.parquet(self.folder.child(name))
+        self._last_listed[name] = -self.kept_commits
         return {"name": name, "tier": tier}
 
 

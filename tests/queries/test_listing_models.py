@@ -56,6 +56,20 @@ def factor_predictions(adverts, penalty):
     return prices.mean() + x @ weights, x.shape[1]
 
 
+def linear_features(adverts):
+    """The matrix of the linear models, from adverts whose numbers are filled."""
+    adverts = adverts.fillna(dict.fromkeys(CATEGORIES, "__MISSING__"))
+    train = adverts[adverts.split_name == "train"]
+    age, liters = (train.prod_year.max() - adverts.prod_year).clip(0), adverts.vol_engine / 1000
+    numbers = [*(adverts[name] for name in NUMERIC), age, np.log1p(adverts.mileage.clip(0)), liters]
+    numbers += [age * liters, adverts.mileage / (age + 1)]
+    numbers += [adverts.mark.map(train.groupby("mark").price.mean()).fillna(train.price.mean())]
+    numbers += [adverts[c].map(train[c].value_counts(True)).fillna(0) for c in CATEGORIES[3:]]
+    scaled = [(one - one[train.index].mean()) / one[train.index].std(ddof=0) for one in numbers]
+    indicators = [adverts[c] == level for c in CATEGORIES[:3] for level in train[c].unique()]
+    return np.column_stack(scaled + indicators)
+
+
 def errors_on(split, adverts, predicted):
     chosen = (adverts.split_name == split).to_numpy()
     return brute_force.errors(adverts.price.to_numpy()[chosen], predicted[chosen])
@@ -83,9 +97,13 @@ def test_equation_terms_add_up_to_the_prediction(spark, data_dir, matrix):
     np.testing.assert_allclose(result.prediction + result.residual, matrix.y[matrix.validation])
 
 
-def test_equation_agrees_with_mllib(spark, data_dir, matrix):
-    (result,) = queries.listing_equation_check(spark, data_dir).collect()
+def test_equation_agrees_with_mllib(spark, data_dir, matrix, tmp_path):
+    (result,) = queries.listing_equation_check(spark, data_dir, tmp_path).collect()
     assert result.within_tolerance and result.n_common == matrix.validation.sum()
+    assert max(result.mae_diff, result.rmse_diff) < 1e-6
+    written = pd.read_parquet(tmp_path / "predictions").sort_values("listing_id")
+    expected = fitted(matrix.x[:, 3:6], matrix.y, matrix.train)[matrix.validation]
+    np.testing.assert_allclose(written.predicted_b, expected)
 
 
 def test_ridge_coefficients(spark, data_dir, matrix):
@@ -155,7 +173,8 @@ def test_encoding_comparison(spark, data_dir, adverts, tmp_path):
         x = np.column_stack([adverts[NUMERIC], encodings[strategy]]).astype(float)
         mae, rmse, _ = errors_on("validation", adverts, fitted(x, adverts.price.to_numpy(), train))
         assert measured == approx([x.shape[1], mae, rmse], rel=1e-7)
-    assert {"fallback", "seconds"} <= set(read_report(tmp_path / "encoding_comparison"))
+    written = read_report(tmp_path / "encoding_comparison")
+    assert {"fallback", "seconds", "shared_seconds"} <= set(written)
 
 
 def test_factor_regression_is_the_exact_ridge_fit(spark, data_dir, adverts):
@@ -175,6 +194,32 @@ def test_factor_selection(spark, data_dir, adverts):
     assert list(result[result.selected].val_rmse) == [result.val_rmse.min()]
 
 
+def test_exports_are_priced_by_the_exact_ridge_fit(spark, data_dir, duck, adverts, tmp_path):
+    result = queries.listing_train_and_price(spark, data_dir, tmp_path)
+    result = result.orderBy("file_id", "row_no").toPandas()
+    new = duck(sql.INGESTED_ADVERTS).to_pandas().sort_values(["file_id", "row_no"])
+    both = with_medians(pd.concat([adverts, new], ignore_index=True))
+    expected = factor_predictions(both, 0.001)[0][len(adverts) :]
+    np.testing.assert_allclose(result.prediction, expected, atol=1e-3)
+    np.testing.assert_allclose(result.residual, new.price - expected, atol=1e-3)
+    levels = both[CATEGORIES].fillna("__MISSING__")
+    unseen = sum(~levels[c].isin(levels[c][both.split_name == "train"]) for c in CATEGORIES)
+    assert list(result.unseen_levels) == list(unseen[len(adverts) :])
+
+
+def test_export_audit(spark, data_dir, duck):
+    result = queries.listing_export_audit(spark, data_dir).toPandas().set_index("column_name")
+    ingested = duck(sql.INGESTED_ADVERTS).to_pandas().drop(columns=["file_id", "row_no"])
+    unique = ingested.drop_duplicates()
+    assert set(zip(result.n_rows, result.n_dropped)) == {(len(unique), len(ingested) - len(unique))}
+    assert result.n_missing.to_dict() == unique.isna().sum().to_dict()
+    assert result.n_unique.to_dict() == unique.nunique().to_dict()
+    measures = result.loc[:, "mean_value":]
+    expected = [*unique.price.describe()[1:], unique.price.skew()]
+    assert list(measures.loc["price"]) == approx(expected)
+    assert measures.drop("price").isna().all(axis=None)
+
+
 def test_study_matches_the_single_steps_and_writes_its_tables(spark, data_dir, duck, tmp_path):
     result = queries.listing_price_study(spark, data_dir, tmp_path).toPandas()
     ingested = duck(sql.INGESTED_ADVERTS).to_pandas().sort_values(["file_id", "row_no"])
@@ -197,6 +242,21 @@ def test_study_matches_the_single_steps_and_writes_its_tables(spark, data_dir, d
     sweep = read_report(tmp_path / "regularization_sweep")
     linear = result.set_index(["family", "split_name"]).loc["linear", "validation"]
     assert linear.rmse == approx(sweep.val_rmse.min())
+    x, y, train = linear_features(adverts), adverts.price.to_numpy(), splits == "train"
+    exact = {}
+    for name, alpha in zip(sweep.model_name, sweep.alpha):
+        fit = brute_force.lasso if name == "lasso" else brute_force.least_squares
+        intercept, weights = fit(x[train], y[train], alpha)
+        exact[name, alpha] = intercept + x @ weights
+    lowest = min(errors_on("validation", adverts, predicted)[1] for predicted in exact.values())
+    assert linear.rmse == approx(lowest, rel=1e-3)
+    for row in result[result.family == "linear"].itertuples():
+        expected = errors_on(row.split_name, adverts, exact[row.model_name, row.penalty])
+        assert (row.mae, row.rmse, row.r2) == approx(expected, rel=1e-3)
+
+    assert read_report(tmp_path / "price_summary")["skew"][0] == approx(unique.price.skew())
+    missing = read_report(tmp_path / "missingness").set_index("column_name").n_missing
+    assert missing.to_dict() == {name: n for name, n in unique.isna().sum().items() if n}
 
     duplicates = json.loads((tmp_path / "duplicates.json").read_text())
     assert duplicates["dropped"] == len(ingested) - len(unique)

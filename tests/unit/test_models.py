@@ -6,10 +6,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
-from tabwright.errors import MissingInputError
+from tabwright.errors import ConvergenceError, MissingInputError
 from tabwright.features.layout import Feature, FeatureLayout
 from tabwright.models.bundle import Bundle, Classifier, load_bundle, save_bundle
+from tabwright.models.factor_equations import COMMON_LEVELS
 from tabwright.models.factors import fit_factor_models
+from tabwright.models.grouped import GroupedMoments
 from tabwright.models.least_squares import LeastSquares
 from tabwright.models.linear import LinearModel, predict_all
 from tabwright.models.logistic import LogisticSetting, balanced_weight, fit_logistic
@@ -128,10 +130,8 @@ def test_logistic_agrees_with_mllib(training):
     assert [ours.intercept, *ours.weights] == approx([theirs.intercept, *theirs.coefficients], 1e-4)
 
 
-@pytest.mark.parametrize(
-    "max_narrow_levels, tolerance", [(100, 1e-5), (5, 2e-2)], ids=["one wide", "two wide"]
-)
-def test_factor_models_match_dense_indicators(spark, max_narrow_levels, tolerance):
+@pytest.mark.parametrize("common_levels", [100, 5], ids=["no links", "linked rare levels"])
+def test_factor_models_match_dense_indicators(spark, common_levels):
     random, n = np.random.default_rng(0), 900
     frame = pd.DataFrame({"x": random.normal(size=n)})
     for name, width in {"few": 3, "some": 12, "many": 60}.items():
@@ -139,19 +139,65 @@ def test_factor_models_match_dense_indicators(spark, max_narrow_levels, toleranc
     x = pd.get_dummies(frame).to_numpy(float)
     y = 50 + x @ random.normal(size=x.shape[1]) + random.normal(size=n)
     data = spark.createDataFrame(frame.assign(y=y, id=range(n)))
-    penalties = [0.01, 0.0]
-    models = fit_factor_models(data, ["x"], list(frame)[1:], "y", penalties, max_narrow_levels)
+    penalties, factors = [0.01, 0.0], list(frame)[1:]
+    models = fit_factor_models(data, ["x"], factors, "y", penalties, common_levels, tolerance=1e-6)
     assert models.n_features == x.shape[1]
-    predicted = np.array([values for _, values in rows(models.predict(data), "id", "predictions")])
+    predicted = np.array([found for _, found in rows(models.transform(data), "id", "predictions")])
     for penalty, found in zip(penalties, predicted.T):
         intercept, weights = brute_force.least_squares(x, y, penalty * n)
-        assert np.sqrt(np.mean((found - intercept - x @ weights) ** 2)) < tolerance
+        assert np.sqrt(np.mean((found - intercept - x @ weights) ** 2)) < 1e-5
+
+
+def test_factor_models_with_three_wide_nested_columns(spark):
+    random, n = np.random.default_rng(1), 9000
+    trim = np.where(random.random(n) < 1 / 3, 0, random.choice(2000, n))
+    frame = pd.DataFrame({"model": trim // 4, "generation": trim // 2, "trim": trim}).astype(str)
+    frame = frame.assign(town=random.choice(400, n).astype(str), x=random.normal(size=n))
+    x = pd.get_dummies(frame).to_numpy(float)
+    assert x.shape[1] > 1.5 * COMMON_LEVELS
+    x -= x.mean(axis=0)
+    y = 50 + x @ random.normal(size=x.shape[1]) + random.normal(size=n)
+    data = spark.createDataFrame(frame.assign(y=y, id=range(n)))
+    models = fit_factor_models(data, ["x"], list(frame)[:4], "y", [0.001, 0.0])
+    predicted = np.array([found for _, found in rows(models.transform(data), "id", "predictions")])
+
+    products = x.T @ x
+    for ridge, found in zip([0.001 * n, 1e-7], predicted.T):
+        exact = y.mean() + x @ np.linalg.solve(products + ridge * np.eye(len(products)), x.T @ y)
+        assert np.sqrt(np.mean((found - exact) ** 2)) < 0.01 * y.std()
 
 
 def test_factor_model_of_no_rows(table):
     data = table("x double, c string, d string, y double", [(1, "a", "b", 2)])
     models = fit_factor_models(data.limit(0), ["x"], ["c", "d"], "y", [0.1])
-    assert rows(models.predict(data), "predictions") == [([0],)]
+    assert rows(models.transform(data), "predictions", "unseen_levels") == [([0], 2)]
+
+
+def test_an_unfinished_fit_is_never_returned(training, table):
+    x, score = design(200)
+    with pytest.raises(ConvergenceError, match="1 logistic fits are unfinished"):
+        fit_logistic(training(x, 1.0 * (score > 1)), NAMES, "y", [LogisticSetting(0)], max_passes=1)
+    data = table("c string, d string, y double", [(str(n % 5), str(n % 7), n) for n in range(20)])
+    with pytest.raises(ConvergenceError, match="factor fit is unfinished"):
+        fit_factor_models(data, [], ["c", "d"], "y", [0.0], common_levels=1, max_steps=1)
+
+
+def test_grouped_fits_take_the_smallest_coefficients_when_numbers_follow_the_levels(spark):
+    random, n = np.random.default_rng(2), 200
+    level = random.choice(4, n)
+    frame = pd.DataFrame({"free": random.normal(size=n), "tied": 2000.0 + level**2, "fixed": 0.3})
+    numbers, y = frame.to_numpy(), 3.0 * level + random.normal(size=n)
+    data = spark.createDataFrame(frame.assign(level=level.astype(str), y=y))
+    moments = GroupedMoments.scan(data, "level", {"free": 0.0, "tied": 2001.0, "fixed": 0.1}, "y")
+    for fit, encoded in [
+        (moments.fit_as_indicators("true"), np.eye(4)),
+        (moments.fit_as_number("n / 7", 0.0), np.bincount(level)[:, None] / 7),
+    ]:
+        intercept, weights = brute_force.least_squares(np.hstack([numbers, encoded[level]]), y)
+        effects = [effect for _, effect in rows(moments.levels.selectExpr("level", fit.effect))]
+        assert fit.weights == approx(weights[:3], abs=1e-9)
+        assert effects == approx(intercept + encoded @ weights[3:])
+        assert fit.default_effect == approx(intercept)
 
 
 def test_ties_keep_their_order_and_undefined_comes_last():

@@ -87,18 +87,20 @@ def test_a_crash_within_a_batch_counts_nothing_twice(deliver_applications, monke
     ]
 
 
-def test_copies_are_remembered_across_restarts(spark, deliver, table):
+def test_copies_are_remembered_across_restarts(spark, deliver, table, tmp_path):
     def run(*new):
         return deliver(
             table("id int, text string", new),
             {"id": "int", "text": "string"},
-            lambda arriving, folder: deduplicating_job(arriving, "id", folder),
+            lambda arriving, folder: deduplicating_job(arriving, "id", folder, state_partitions=3),
         )
 
     run((1, "a"), (2, None))
     result = run((3, "a"), (4, None), (5, "a "), *[(at, "a") for at in range(6, 99)])
     assert rows(result) == [(1, "a"), (2, None), (5, "a ")]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
 
 
 def test_parts_are_merged_in_tiers(spark, table, tmp_path):
@@ -111,9 +113,23 @@ def test_parts_are_merged_in_tiers(spark, table, tmp_path):
     assert [part["tier"] for part in last] == [2, 0]
 
 
+def test_a_run_expires_only_its_own_parts_and_commits(spark, table, tmp_path):
+    folder, change = Folder(spark, str(tmp_path)), table("key string, n long", [("a", 1)])
+    MergedTable(folder, change.schema, totals_by("key"), fan_in=2).apply(change, 0)
+    totals = MergedTable(folder, change.schema, totals_by("key"), fan_in=2, kept_commits=2)
+    for batch_id in range(1, 6):
+        before = totals.read()
+        totals.apply(change, batch_id)
+        assert rows(before) == [("a", batch_id)]
+    commits = folder.subfolder("commits")
+    assert [int(name.removesuffix(".json")) for name in commits.names()] == [0, 4, 5]
+    listed = {part["name"] for name in commits.names() for part in commits.read_json(name)}
+    assert set(folder.names()) == {"commits", *listed}
+
+
 def test_replaying_an_empty_table(spark, table, tmp_path):
     types = streams.OUTCOME_TYPES
     empty = table(", ".join(f"{name} {kind}" for name, kind in types.items()), [])
     first, second = (Folder(spark, str(tmp_path / name)) for name in "ab")
     assert replay(empty, types, lambda new: streams.level_counts_job(new, first)).isEmpty()
-    assert replay(empty, types, lambda new: deduplicating_job(new, "loan_id", second)).isEmpty()
+    assert replay(empty, types, lambda new: deduplicating_job(new, "loan_id", second, 2)).isEmpty()

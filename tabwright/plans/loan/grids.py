@@ -64,6 +64,11 @@ class TunedGrid(NamedTuple):
     def winner(self) -> Trial:
         return self.trials[self.ranking[0]]
 
+    @property
+    def winner_no(self) -> int:
+        """The winning setting's `grid_no`."""
+        return self.ranking[0] + 1
+
     def write(self, spark: SparkSession, reports: Reports) -> DataFrame:
         """Write the tuning table, best first, and return it."""
         ranks = {place: rank for rank, place in enumerate(self.ranking, start=1)}

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.errors import ValidationError
 from tabwright.features.matrix import FeatureMatrix
 from tabwright.features.stages import FittedStage
 from tabwright.features.vectorizers import AutoVectorizer
@@ -66,12 +67,26 @@ class LoanInputs(FittedStage):
         return predictors.withColumns(cleaned_codes() | risk_features())
 
 
-def vectorizer() -> AutoVectorizer:
-    """Learns the layout of the predictors, followed by the risk features."""
+def vectorizer(categories: Sequence[str] = ()) -> AutoVectorizer:
+    """Learns the layout of the predictors, followed by the risk features.
+
+    `categories` are target-encoded whatever their type; risk features still use their numbers.
+    """
     inputs = [*PREDICTORS, *risk_features()]
-    return AutoVectorizer(inputs, TARGET, smoothing=SMOOTHING, missing_level=MISSING_LEVEL)
+    if unknown := set(categories) - set(inputs):
+        raise ValidationError(f"no such model inputs: {sorted(unknown)}")
+    return AutoVectorizer(
+        inputs,
+        TARGET,
+        smoothing=SMOOTHING,
+        missing_level=MISSING_LEVEL,
+        as_target_encoded=categories,
+    )
 
 
-def feature_matrix(loans: DataFrame, keys: Sequence[str] = (KEY,)) -> FeatureMatrix:
+def feature_matrix(
+    loans: DataFrame, keys: Sequence[str] = (KEY,), categories: Sequence[str] = ()
+) -> FeatureMatrix:
     """The vectors of labelled, split loans."""
-    return FeatureMatrix.learn(loans, [LoanInputs(), vectorizer()], [*keys, SPLIT, TARGET])
+    stages = [LoanInputs(), vectorizer(categories)]
+    return FeatureMatrix.learn(loans, stages, [*keys, SPLIT, TARGET])

@@ -10,8 +10,8 @@ from tabwright.features.encoding import TargetEncoder
 from tabwright.features.imputation import Fill, MedianImputer
 from tabwright.features.matrix import FeatureMatrix
 from tabwright.functions.vectors import FEATURES, vector_literal
-from tabwright.models.bundle import load_bundle, save_bundle
-from tabwright.models.linear import coefficient_table, rank_coefficients
+from tabwright.models.bundle import load_bundle, load_layout, save_bundle
+from tabwright.models.linear import coefficient_table
 from tabwright.models.logistic import LogisticFits, LogisticSetting, balanced_weight, fit_logistic
 from tabwright.operators import audits, profiling, sketches
 from tabwright.operators.sampling import sample_n
@@ -19,7 +19,7 @@ from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_o
 from tabwright.plans.loan import archives, grids, preparation, records, scoring, streams, training
 from tabwright.plans.loan.archives import HOLDOUT_ROLE, LABELLED_ROLE, RECORD_KEY
 from tabwright.plans.loan.preparation import MISSING_LEVEL, SMOOTHING, LoanInputs
-from tabwright.plans.loan.records import KEY, PLACES_AND_LENDERS, QUANTITIES, TARGET
+from tabwright.plans.loan.records import CODES, KEY, PLACES_AND_LENDERS, QUANTITIES, TARGET
 from tabwright.runtime.parallel import spread, spread_for_reuse
 from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import new_folder
@@ -27,17 +27,38 @@ from tabwright.sources.reports import Reports
 from tabwright.sources.tables import read_table
 from tabwright.streaming.replay import replay
 
-STRONGEST_COEFFICIENTS = 15
-CODES_AND_FLAGS = ("zip", "naics", "franchise_code", "rev_line_cr", "low_doc")
+CODES_AND_FLAGS = (*CODES, "rev_line_cr", "low_doc")
 
 
 def loan_default_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the labelled archives, tune both grids, save a bundle and test the better winner."""
-    labelled = archives.with_role(read_table(spark, data_dir, "loan_archives"), LABELLED_ROLE)
     reports = Reports(spark, "loan-default-training", output_dir)
-    return training.run_training(archives.ingest_archives(labelled, reports), RECORD_KEY, reports)
+    return training.run_training(_delivered_loans(spark, data_dir, reports), RECORD_KEY, reports)
+
+
+def loan_codes_as_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train with the codes as categories, and score the applications from the saved bundle."""
+    reports = Reports(spark, "loan-codes-as-categories", output_dir)
+    loans, bundle_dir = _delivered_loans(spark, data_dir, reports), reports.folder.child("bundle")
+    training.run_training(loans, RECORD_KEY, reports, bundle_dir, categories=CODES)
+    bundle = load_bundle(spark, bundle_dir)
+    encoded = {f"{name}_te": f"{name}__te" for name in CODES}
+    scores = scoring.score_with_entries(bundle, _holdout(spark, data_dir), ["row_id"], encoded)
+    setting = ["model_name", F.lit(bundle.metadata["grid_no"]).alias("grid_no"), "threshold"]
+    return scores.select("row_id", *encoded, *setting, *scoring.SCORE_COLUMNS)
+
+
+def loan_risk_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What raises and lowers the risk of default most, according to the best logistic model."""
+    reports = Reports(spark, "loan-risk-drivers", output_dir)
+    loans = _delivered_loans(spark, data_dir, reports)
+    return training.run_risk_drivers(loans, RECORD_KEY, reports)
 
 
 def loan_holdout_scoring(
@@ -226,7 +247,7 @@ def loan_glm_grid(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def loan_apply_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications as vectors under the saved preprocessing; nothing is fitted."""
     inputs = LoanInputs().transform(_holdout(spark, data_dir))
-    return load_bundle(spark, data_dir).layout.transform(inputs).select("row_id", FEATURES)
+    return load_layout(spark, data_dir).transform(inputs).select("row_id", FEATURES)
 
 
 def loan_batch_score(
@@ -254,18 +275,7 @@ def coefficient_report(
         .withColumnRenamed("weight", "coefficient")
         .filter("feature IS NOT NULL AND coefficient IS NOT NULL")
     )
-    report = rank_coefficients(weights, STRONGEST_COEFFICIENTS, ["model_name"]).select(
-        "model_name",
-        "ordinal",
-        "feature",
-        "coefficient",
-        F.exp("coefficient").alias("odds_ratio"),
-        "abs_coefficient",
-        "top_positive",
-        "top_negative",
-        "intercept",
-        "n_nonzero",
-    )
+    report = training.ranked_odds_ratios(weights, ["model_name"])
     reports = Reports(spark, "coefficient-report", output_dir)
     return reports.summary("coefficients", report, "model_name", "ordinal")
 
@@ -307,6 +317,11 @@ def stream_target_encoding(
     return streams.encodings_from_counts(counts)
 
 
+def _delivered_loans(spark: SparkSession, data_dir: str, reports: Reports) -> DataFrame:
+    labelled = archives.with_role(read_table(spark, data_dir, "loan_archives"), LABELLED_ROLE)
+    return archives.ingest_archives(labelled, reports)
+
+
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loans")
 

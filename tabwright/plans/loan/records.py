@@ -38,6 +38,8 @@ PREDICTORS = tuple(PREDICTOR_TYPES)
 NUMERIC = tuple(name for name, kind in PREDICTOR_TYPES.items() if kind != "string")
 # The numeric predictors that a model uses as numbers; the other two are codes for levels.
 QUANTITIES = tuple(name for name in NUMERIC if name not in ("new_exist", "urban_rural"))
+# Numbers that only name a place, an industry or a franchise.
+CODES = ("zip", "naics", "franchise_code")
 PLACES_AND_LENDERS = ("city", "state", "bank", "bank_state")
 
 QUALITY_RULES = (

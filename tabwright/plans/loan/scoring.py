@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.errors import ValidationError
 from tabwright.evaluation.classification import CELLS
 from tabwright.evaluation.ranking import REPORT_CARD, ranking_metrics
+from tabwright.functions.vectors import FEATURES
 from tabwright.models.bundle import Bundle
 from tabwright.operators.validation import PROBABILITIES, score_checks, validate_schema
 from tabwright.plans.loan.archives import RECORD_KEY, Deliveries
@@ -39,6 +40,20 @@ def score_applications(
     return scores
 
 
+def score_with_entries(
+    bundle: Bundle, applications: DataFrame, keep: Sequence[str], features: Mapping[str, str]
+) -> DataFrame:
+    """Validated scores under the bundle's final model, beside the entries `output: feature`."""
+    validate_schema(applications, required=keep, forbidden=[TARGET])
+    vectors = bundle.layout.transform(LoanInputs().transform(applications))
+    place = bundle.layout.names.index
+    entries = {output: F.col(FEATURES)[place(name)] for output, name in features.items()}
+    final = bundle.metadata["final_model"]
+    scores = freeze(bundle.score_vectors(vectors.withColumns(entries), [*keep, *entries], final))
+    require_valid_scores(scores, applications.count(), [final])
+    return scores
+
+
 def require_valid_scores(scores: DataFrame, expected_rows: int, model_names: Sequence[str]) -> None:
     """Fail unless each model has one row per input, 0/1 labels and probabilities that sum to 1."""
     checks = score_checks(scores, expected_rows, groups=["model_name"]).collect()

@@ -1,6 +1,7 @@
 """The whole training job: from typed loans to a tested default model and a saved bundle."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from tabwright.evaluation.ranking import ranking_metrics
 from tabwright.features.matrix import FeatureMatrix
 from tabwright.functions.hashing import DEFAULT_SEED
 from tabwright.models.bundle import Bundle, Classifier, save_bundle
-from tabwright.models.linear import LinearModel, coefficient_table
+from tabwright.models.linear import LinearModel, coefficient_table, rank_coefficients
 from tabwright.models.tuning import best_first
 from tabwright.operators.splitting import SPLIT, TEST, rows_of
 from tabwright.operators.validation import validate_schema
 from tabwright.plans.loan import records
-from tabwright.plans.loan.grids import GLM_GRID, LOGISTIC_GRID, tune
+from tabwright.plans.loan.grids import GLM_GRID, LOGISTIC_GRID, TunedGrid, tune
 from tabwright.plans.loan.preparation import feature_matrix
 from tabwright.plans.loan.records import NUMERIC, PREDICTORS, TARGET
 from tabwright.runtime.parallel import run_together
@@ -26,32 +27,33 @@ from tabwright.sources.reports import Reports
 
 # Used only when there are no validation rows to tune a threshold on.
 UNTUNED_THRESHOLD = 0.5
+STRONGEST_COEFFICIENTS = 15
 
 
 def run_training(
-    loans: DataFrame, keys: Sequence[str], reports: Reports, bundle_dir: str | None = None
+    loans: DataFrame,
+    keys: Sequence[str],
+    reports: Reports,
+    bundle_dir: str | None = None,
+    categories: Sequence[str] = (),
 ) -> DataFrame:
     """Run every step, write its table, and return the final model's metrics on each split.
 
     The final model is the grid winner with the higher validation average precision, and it is not
     refitted. The bundle holds both winners; by default it goes to `bundle` among the reports.
+    `categories` names columns, such as postal codes, to target-encode although they are numbers.
     """
-    spark = loans.sparkSession
-    validate_schema(loans, required=[*keys, *PREDICTORS], numeric=[*NUMERIC, TARGET])
-    loans = loans.select(*keys, *PREDICTORS, TARGET)
-    if records.labelled(loans).isEmpty():
-        raise MissingInputError(f"there is no labelled input: no loan has a {TARGET} of 0 or 1")
-
+    spark, loans = loans.sparkSession, _checked(loans, keys)
     matrix, *_ = run_together(
         spark,
-        lambda: feature_matrix(records.with_split(loans, keys), keys).frozen(),
+        lambda: feature_matrix(records.with_split(loans, keys), keys, categories).stored(),
         lambda: records.write_missingness(loans, reports, keys),
         lambda: records.write_quality_report(loans, reports, keys),
     )
     logistic, glm = families = tune(matrix, [LOGISTIC_GRID, GLM_GRID])
     final = families[best_first([f.winner.avg_precision for f in families], highest=True)[0]]
     winners = {family.grid.model_name: family.winner.model for family in families}
-    bundle = make_bundle(matrix, winners, final.grid.model_name)
+    bundle = make_bundle(matrix, winners, final.grid.model_name, grid_no=final.winner_no)
 
     metrics, *_ = run_together(
         spark,
@@ -60,11 +62,22 @@ def run_training(
         lambda: logistic.write(spark, reports),
         lambda: glm.write(spark, reports),
         lambda: reports.summary("coefficients", odds_ratios(spark, logistic.winner.model)),
+        lambda: _write_risk_drivers(spark, logistic, reports),
     )
     return metrics
 
 
-def make_bundle(matrix: FeatureMatrix, models: Mapping[str, LinearModel], final: str) -> Bundle:
+def run_risk_drivers(loans: DataFrame, keys: Sequence[str], reports: Reports) -> DataFrame:
+    """Tune the logistic grid alone, and write and return its winner's ranked coefficients."""
+    matrix = feature_matrix(records.with_split(_checked(loans, keys), keys), keys).stored()
+    (tuned,) = tune(matrix, [LOGISTIC_GRID])
+    tuned.write(loans.sparkSession, reports)
+    return _write_risk_drivers(loans.sparkSession, tuned, reports)
+
+
+def make_bundle(
+    matrix: FeatureMatrix, models: Mapping[str, LinearModel], final: str, **notes: Any
+) -> Bundle:
     """Bundle the fitted layout and models, each with its best threshold on the validation rows."""
     by_model = F.map_from_arrays(
         F.lit(list(models)), F.array(*[model.probability() for model in models.values()])
@@ -83,6 +96,7 @@ def make_bundle(matrix: FeatureMatrix, models: Mapping[str, LinearModel], final:
             "threshold": thresholds[final],
             "target": TARGET,
             "seed": DEFAULT_SEED,
+            **notes,
         },
     )
 
@@ -92,6 +106,41 @@ def odds_ratios(spark: SparkSession, model: LinearModel) -> DataFrame:
     return coefficient_table(spark, model).withColumn("odds_ratio", F.exp("coefficient"))
 
 
+def ranked_odds_ratios(weights: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Rank each model's `feature, coefficient, intercept` rows, and mark the strongest ones."""
+    return rank_coefficients(weights, STRONGEST_COEFFICIENTS, groups).select(
+        *groups,
+        "ordinal",
+        "feature",
+        "coefficient",
+        F.exp("coefficient").alias("odds_ratio"),
+        "abs_coefficient",
+        "top_positive",
+        "top_negative",
+        "intercept",
+        "n_nonzero",
+    )
+
+
+def _checked(loans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    validate_schema(loans, required=[*keys, *PREDICTORS], numeric=[*NUMERIC, TARGET])
+    if records.labelled(loans).isEmpty():
+        raise MissingInputError(f"there is no labelled input: no loan has a {TARGET} of 0 or 1")
+    return loans.select(*keys, *PREDICTORS, TARGET)
+
+
+def _write_risk_drivers(spark: SparkSession, tuned: TunedGrid, reports: Reports) -> DataFrame:
+    model = tuned.winner.model
+    weights = coefficient_table(spark, model).filter("ordinal > 0")
+    ranked = ranked_odds_ratios(weights.withColumn("intercept", F.lit(model.intercept)))
+    others = ranked.drop("feature").columns
+    ranked = ranked.select("feature", *others, F.lit(tuned.winner_no).alias("grid_no"))
+    ranked = reports.summary("ranked_coefficients", ranked, "ordinal")
+    reports.summary("raising_risk", ranked.filter("top_positive"), "ordinal")
+    reports.summary("lowering_risk", ranked.filter("top_negative"), F.desc("ordinal"))
+    return ranked
+
+
 def _evaluate(bundle: Bundle, matrix: FeatureMatrix, final: str, reports: Reports) -> DataFrame:
     """Write every bundled model's metrics per split, and return those of the final one."""
     scores = freeze(bundle.score_vectors(matrix.rows, [SPLIT, TARGET]))

@@ -1,14 +1,17 @@
 """The default models against NumPy fits on a feature matrix that DuckDB computes."""
 
+import hashlib
 import json
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
 from tabwright.models.bundle import load_bundle
 from tabwright.plans.loan import queries, sql
+from tabwright.plans.loan.preparation import LoanInputs
 from tabwright.plans.loan.scoring import evaluate_bundle
 from tests import brute_force
 from tests.support import assert_same_table, read_report
@@ -48,6 +51,42 @@ def validation_metrics(problem, x, y):
     return brute_force.average_precision(y, p), brute_force.log_loss(y, p)
 
 
+def delivered_splits(spark, output):
+    """The loans that a whole job ingested, with their vectors and a split that is drawn anew."""
+    loans = spark.read.parquet(str(output / "loans")).filter("mis_status IN (0, 1)")
+    layout = load_bundle(spark, str(output / "bundle")).layout
+    frame = layout.transform(LoanInputs().transform(loans)).toPandas()
+    keys = zip(frame.archive_id, frame.row_no)
+    frame["ticket"] = [hashlib.md5(f"42:{file}:{row}".encode()).hexdigest() for file, row in keys]
+    place = frame.sort_values("ticket").groupby("mis_status").cumcount().sort_index()
+
+    def quotas(sizes, wanted):
+        defaults = int(wanted * sizes[1] / sum(sizes) + 0.5)
+        return [wanted - defaults, defaults]
+
+    held_out = quotas(np.bincount(frame.mis_status.astype(int)), -(-3 * len(frame) // 10))
+    test = quotas(held_out, -(-sum(held_out) // 2))
+    within = [place < np.where(frame.mis_status, n[1], n[0]) for n in (test, held_out)]
+    frame["split_name"] = np.select(within, ["test", "validation"], "train")
+    return dict(list(frame.groupby("split_name")))
+
+
+def exact_grids(splits):
+    """Every setting of both grids as a problem, with the average precision of its exact fit."""
+    train, validation = (
+        (np.stack(splits[name].features), splits[name].mis_status.to_numpy())
+        for name in ("train", "validation")
+    )
+    problems = [
+        c_problem(*train, 10.0**power, l1_ratio, balanced)
+        for power in range(-3, 3)
+        for balanced in (False, True)
+        for l1_ratio in (0, 1, 0.2, 0.5, 0.8)
+    ]
+    problems += [glm_problem(*train, a / 4, 10 ** (n / 2 - 6)) for a in range(5) for n in range(11)]
+    return problems, [validation_metrics(problem, *validation)[0] for problem in problems]
+
+
 def test_balanced_elastic_net_reaches_the_minimum(spark, data_dir, splits):
     result = queries.loan_logistic_regression(spark, data_dir).orderBy("ordinal").toPandas()
     assert_minimises(c_problem(*splits.train, 0.1, 0.5, True), result.coefficient.to_numpy())
@@ -135,3 +174,35 @@ def test_training_reports_the_best_of_both_grids_and_saves_it(spark, data_dir, t
         "rows": loans.count(),
     }
     assert "n_missing" in read_report(tmp_path / "missingness")
+
+    problems, precisions = exact_grids(delivered_splits(spark, tmp_path))
+    assert result.avg_precision["validation"] == approx(max(precisions), rel=0.005)
+    drivers = queries.loan_risk_drivers(spark, data_dir).orderBy("ordinal").toPandas()
+    chosen = drivers.grid_no[0] - 1
+    assert precisions[chosen] == approx(max(precisions[:60]), rel=0.005)
+    weights = drivers.set_index("feature").coefficient[bundle.layout.names]
+    assert_minimises(problems[chosen], np.r_[drivers.intercept[0], weights])
+    assert drivers.coefficient.is_monotonic_decreasing
+    for name, expected in {
+        "ranked_coefficients": drivers,
+        "raising_risk": drivers[:15],
+        "lowering_risk": drivers[::-1][:15],
+    }.items():
+        assert list(read_report(tmp_path / name).coefficient) == approx(list(expected.coefficient))
+
+
+def test_codes_learned_as_doubles_are_found_among_whole_numbers(spark, data_dir, duck, tmp_path):
+    scores = queries.loan_codes_as_categories(spark, data_dir, tmp_path)
+    result = scores.orderBy("row_id").toPandas()
+    new = duck("FROM loan_holdout ORDER BY row_id").to_pandas()
+    train = delivered_splits(spark, tmp_path)["train"]
+    rate = train.mis_status.mean()
+    for code in ("zip", "naics", "franchise_code"):
+        levels = train.groupby(train[code].fillna(np.inf)).mis_status
+        encoded = (levels.sum() + 50 * rate) / (levels.size() + 50)
+        expected = new[code].astype(float).fillna(np.inf).map(encoded).fillna(rate)
+        np.testing.assert_allclose(result[f"{code}_te"], expected)
+    ((name, grid_no),) = set(zip(result.model_name, result.grid_no))
+    assert read_report(tmp_path / f"{name}_tuning").grid_no[0] == grid_no
+    assert list(result.label) == list(result.probability_1 >= result.threshold)
+    assert pd.notna(result).all(axis=None)

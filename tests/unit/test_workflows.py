@@ -108,15 +108,15 @@ def test_a_hand_made_bundle_with_gaps_still_scores_every_row(spark, table, write
     )
     levels = [("bank", "MISSING", 0.5), ("city", "B", 9)]
     write_table("saved_levels", "input_column string, level_name string, encoded double", levels)
+    data_dir = write_table("loan_holdout", "row_id long, bank string", [(1, None), (2, "B")])
+    without_models = loan.loan_apply_saved_state(spark, data_dir)
+    assert rows(without_models) == [(1, [0, 3, 0.5]), (2, [0, 3, 0.25])]
     write_table(
         "saved_models",
         "model_name string, intercept double, own_threshold double, shared_threshold double,"
         " coefficients array<struct<feature: string, weight: double>>",
         [("m", -1, None, 0.5, [("bank", 1), ("bank", 1), ("amount", None), ("other", 5), None])],
     )
-    data_dir = write_table("loan_holdout", "row_id long, bank string", [(1, None), (2, "B")])
-    vectors = loan.loan_apply_saved_state(spark, data_dir)
-    assert rows(vectors) == [(1, [0, 3, 0.5]), (2, [0, 3, 0.25])]
     assert rows(loan.loan_batch_score(spark, data_dir), "row_id", "label") == [(1, 1), (2, 0)]
     with pytest.raises(ValidationError, match="mis_status must not be present"):
         score_applications(load_bundle(spark, data_dir), table("mis_status int", []), [])

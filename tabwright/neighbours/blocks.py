@@ -62,7 +62,7 @@ class Block(NamedTuple):
     ) -> pa.ListArray:
         """Per query, its `k` nearest rows in rank order. Rows beyond `radius` may be left out."""
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        if len(self.ids):
+        if len(self.ids) and len(queries):
             radii = np.broadcast_to(radius, len(queries))
             for asker, row in _shortlists(queries, self.vectors, k, p, radii):
                 distance = _measure(queries, asker, self.vectors, row, p)

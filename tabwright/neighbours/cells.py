@@ -65,6 +65,16 @@ class CellMap(NamedTuple):
             n_nodes += len(children) - 1
         return CellMap(*map(np.concatenate, zip(*parts)), self.low, self.high)
 
+    def cells(self) -> Iterator[int]:
+        """All cells, in an order that keeps those on one side of a cut together."""
+        pending = [0]
+        while pending:
+            node = pending.pop()
+            if (first := int(self.first_child[node])) == _LEAF:
+                yield node
+            else:
+                pending += [first + 1, first]
+
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
         nodes = np.zeros(len(vectors), dtype=np.int32)

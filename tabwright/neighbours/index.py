@@ -2,6 +2,7 @@
 
 A small training set is broadcast and the queries are not shuffled at all. A large one is
 partitioned into cells of nearby vectors (see `neighbours.partitioned`). Both give the same rows.
+An approximate search always works on cells, whatever the size.
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.names import column
-from tabwright.functions.vectors import FEATURES
+from tabwright.functions.vectors import FEATURE_NAMES, FEATURES
 from tabwright.neighbours.blocks import EUCLIDEAN, MANHATTAN, NEIGHBOUR_TYPE, Block
 from tabwright.neighbours.partitioned import NEIGHBOURS, PartitionedPoints
 from tabwright.neighbours.placement import CELL_ROWS, place_in_cells
 from tabwright.operators.lookup import BROADCAST_BYTES
 from tabwright.runtime.arrays import to_matrix
 
+# Small cells let an approximate search skip most of what lies within a query's radius.
+APPROXIMATE_CELL_ROWS = 256
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -45,19 +49,30 @@ class NeighbourIndex:
             column(label).cast("int").alias("label"),
             F.col(FEATURES).alias("vector"),
         )
-        n, width = points.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+        names = train.schema[FEATURES].metadata.get(FEATURE_NAMES)
+        size = F.array_size("vector") if names is None else F.lit(len(names))
+        n, width = points.agg(F.count("*"), F.max(size)).first()
         if n == 0 or 8 * n * (width + 2) <= broadcast_bytes:
             return cls(BroadcastPoints.build(points, max_k), max_k)
         return cls(PartitionedPoints(*place_in_cells(points, n, width, max_k, cell_rows)), max_k)
 
+    @classmethod
+    def build_approximate(
+        cls, train: DataFrame, key: str, label: str, max_k: int
+    ) -> NeighbourIndex:
+        """Like `build`, for searches with a `recall` below 1."""
+        return cls.build(
+            train, key, label, max_k, broadcast_bytes=0, cell_rows=APPROXIMATE_CELL_ROWS
+        )
+
     def search(
         self, queries: DataFrame, key: str, k: int, p: int = EUCLIDEAN, recall: float = 1.0
     ) -> DataFrame:
         """Add `neighbours` to every query: an array of `id, label, distance` in rank order.
 
         The order is by distance at 9 decimals, then by lower id. `p` is 2 for Euclidean and 1 for
-        Manhattan distance. With `recall` below 1, the search may stop once it finds about that
-        share of the true neighbours; the rest are then replaced by the next nearest that it saw.
+        Manhattan distance. With `recall` below 1, an index from `build_approximate` visits only the
+        cells that hold about that share of the true neighbours, and returns the nearest it saw.
         """
         if not 1 <= k <= self.max_k:
             raise ValueError(f"k must be between 1 and {self.max_k}, not {k}")

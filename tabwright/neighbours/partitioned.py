@@ -3,16 +3,17 @@
 1. Every training row lies in a cell of nearby vectors (see `neighbours.placement`).
 2. Each query searches its own cell. Its k-th distance there is a radius that holds all its true
    neighbours.
-3. The query visits only the other cells whose bounding box lies within that radius.
+3. The query visits only the other cells whose bounding box lies within that radius. It travels once
+   to each region of such cells, and there its radius shrinks from cell to cell.
 
-A task holds about 16,000 rows of either side at most: a crowded cell is divided into shards,
-and a popular cell's queries into lanes.
+A task holds one region and about 16,000 queries at most: a crowded cell is divided into shards,
+and a popular cell's or region's queries into lanes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.names import column
 from tabwright.functions.vectors import FEATURES
-from tabwright.neighbours.blocks import NEIGHBOUR_TYPE, Block, widened
+from tabwright.neighbours.blocks import NEIGHBOUR_TYPE, Block, minkowski, widened
 from tabwright.neighbours.cells import CellMap
 from tabwright.neighbours.placement import home_cell
 from tabwright.operators.sampling import sample_n
-from tabwright.runtime.arrays import to_lists, to_matrix
+from tabwright.runtime.arrays import to_matrix
 from tabwright.runtime.parallel import shuffle_width
 from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import freeze
@@ -36,6 +37,7 @@ NEIGHBOURS = "neighbours"
 LANE_ROWS = 16384
 CALIBRATION_QUERIES = 2000
 _MEETINGS_PER_TASK = 32
+_PLANNED_QUERIES = 1024
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,7 @@ class PartitionedPoints:
     points: DataFrame
     cell_map: Broadcast
     shards: dict[int, int]
+    regions: dict[int, int]
 
     def search(self, queries: DataFrame, key: str, k: int, p: int, recall: float) -> DataFrame:
         at_home = freeze(self._search_home_cells(queries, key, k, p))
@@ -60,54 +63,60 @@ class PartitionedPoints:
         )
 
     def _search_home_cells(self, queries: DataFrame, key: str, k: int, p: int) -> DataFrame:
-        """Add the neighbours in one shard of the home cell, their radius, and the cells within it.
+        """Add the neighbours in one shard of the `_home` cell, and their `_radius`."""
 
-        A cell's `reach` is its distance as a share of the radius.
-        """
-        cell_map = self.cell_map
-
-        def search_and_plan(askers: pa.Table, block: Block) -> pa.Table:
-            vectors = to_matrix(askers[FEATURES])
-            nearest = block.nearest(vectors, k, p)
-            radii = np.full(len(vectors), np.inf)
-            if len(block.ids) >= k:
+        def search(askers: pa.Table, points: pa.Table) -> pa.Table:
+            nearest = Block.from_arrow(points).nearest(to_matrix(askers[FEATURES]), k, p)
+            radii = np.full(len(askers), np.inf)
+            if len(points) >= k:
                 radii = widened(nearest.values.field("distance").to_numpy()[k - 1 :: k])
-            rows, cells, gaps = CellMap(*cell_map.value).within(vectors, radii, p)
-            visits = pa.StructArray.from_arrays([cells, gaps / radii[rows]], ["_cell", "_reach"])
-            return (
-                askers.append_column(NEIGHBOURS, nearest)
-                .append_column("_radius", pa.array(radii))
-                .append_column("_visits", to_lists(visits, np.bincount(rows, minlength=len(radii))))
-            )
-
-        added = (
-            f"{NEIGHBOURS} array<{NEIGHBOUR_TYPE}>, _radius double,"
-            " _visits array<struct<_cell: int, _reach: double>>"
-        )
-        askers = queries.withColumn("_cell", home_cell(cell_map, FEATURES))
-        return self._meet(askers, key, F.array(_own_shard(key)), search_and_plan, added)
+            return askers.append_column(NEIGHBOURS, nearest).append_column("_radius", [radii])
+
+        askers = queries.withColumn("_part", home_cell(self.cell_map, FEATURES))
+        schema = f"{askers.schema.toDDL()}, {NEIGHBOURS} array<{NEIGHBOUR_TYPE}>, _radius double"
+        points = self.points.withColumn("part", F.col("cell"))
+        found = self._meet(askers, points, key, F.array(_own_shard(key)), search, schema)
+        return found.withColumnRenamed("_part", "_home")
 
     def _search_other_cells(
         self, at_home: DataFrame, key: str, k: int, p: int, max_reach: float
     ) -> DataFrame:
-        """`key, neighbour, _reach` for the rows outside the home shard that could be nearer."""
+        """`key, neighbour, _reach` for the rows outside the home shard that could be nearer.
 
-        def search_within_radius(askers: pa.Table, block: Block) -> pa.Table:
-            radii = askers["_radius"].to_numpy()
-            nearest = block.nearest(to_matrix(askers[FEATURES]), k, p, radii)
-            found = askers.append_column(NEIGHBOURS, nearest)
-            return found.filter(nearest.value_lengths().to_numpy() > 0)
-
-        askers = at_home.select(
-            key, FEATURES, "_radius", F.col("_cell").alias("_home"), F.inline("_visits")
-        ).filter(F.col("_reach") <= max_reach)
+        A cell's reach is its distance from the query as a share of the radius.
+        """
+        spark, cell_map = at_home.sparkSession, self.cell_map
+        region_of, shards_of = np.zeros((2, len(CellMap(*cell_map.value).axis)), np.int32)
+        region_of[list(self.regions)] = list(self.regions.values())
+        shards_of[list(self.shards)] = list(self.shards.values())
+        by_cell = spark.sparkContext.broadcast((region_of, shards_of))
+
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            regions, shards = by_cell.value
+            for batch in batches:
+                for start in range(0, len(batch), _PLANNED_QUERIES):
+                    some = batch.slice(start, _PLANNED_QUERIES)
+                    vectors, radii = to_matrix(some[FEATURES]), some["_radius"].to_numpy()
+                    rows, cells, gaps = CellMap(*cell_map.value).within(vectors, radii, p)
+                    is_home = cells == some["_home"].to_numpy()[rows]
+                    wanted = (shards[cells] > is_home) & (gaps / radii[rows] <= max_reach)
+                    trips = np.unique((rows * len(regions) + regions[cells])[wanted])
+                    targets = pa.array(trips % len(regions), pa.int32())
+                    yield some.take(trips // len(regions)).append_column("_part", targets)
+
+        def search(askers: pa.Table, points: pa.Table) -> pa.Table:
+            return _search_region(askers, points, key, k, p, max_reach, by_cell.value[1])
+
+        askers = at_home.select(key, FEATURES, "_radius", "_home")
+        askers = askers.mapInArrow(plan, f"{askers.schema.toDDL()}, _part int")
         unsearched = F.filter(
             F.sequence(F.lit(0), F.col("_shards") - 1),
-            lambda shard: (F.col("_cell") != F.col("_home")) | (shard != _own_shard(key)),
+            lambda shard: F.expr("_shards = 1 OR _part != _home") | (shard != _own_shard(key)),
         )
-        added = f"{NEIGHBOURS} array<{NEIGHBOUR_TYPE}>"
-        found = self._meet(askers, key, unsearched, search_within_radius, added)
-        return found.select(key, F.explode(NEIGHBOURS).alias("neighbour"), "_reach")
+        regions = local_table(spark, self.regions.items(), "cell int, part int")
+        points = self.points.join(F.broadcast(regions), "cell")
+        schema = f"{askers.select(key).schema.toDDL()}, neighbour {NEIGHBOUR_TYPE}, _reach double"
+        return self._meet(askers, points, key, unsearched, search, schema)
 
     def _reach_for_recall(
         self, at_home: DataFrame, key: str, k: int, p: int, recall: float
@@ -122,49 +131,83 @@ class PartitionedPoints:
     def _meet(
         self,
         askers: DataFrame,
+        points: DataFrame,
         key: str,
         wanted_shards: Column,
-        search: Callable[[pa.Table, Block], pa.Table],
-        added_columns: str,
+        search: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
     ) -> DataFrame:
-        """Bring each asker together with the wanted shards of its `_cell`, and `search` them."""
+        """Bring each asker together with the wanted shards of its `_part`, and `search` them."""
         spark = askers.sparkSession
-        demand = askers.groupBy("_cell").count().collect()
-        sizes = [(cell, self.shards.get(cell, 1), math.ceil(n / LANE_ROWS)) for cell, n in demand]
-        cell_sizes = F.broadcast(local_table(spark, sizes, "_cell int, _shards int, _lanes int"))
+        demand = askers.groupBy("_part").count().collect()
+        sizes = [(part, self.shards.get(part, 1), math.ceil(n / LANE_ROWS)) for part, n in demand]
+        part_sizes = F.broadcast(local_table(spark, sizes, "_part int, _shards int, _lanes int"))
         meetings = sum(shards * lanes for _, shards, lanes in sizes)
         tasks = max(min(4 * shuffle_width(spark), meetings), meetings // _MEETINGS_PER_TASK, 1)
 
-        left = (
-            askers.join(cell_sizes, "_cell", "left")
-            .withColumn("_shard", F.explode(wanted_shards))
-            .withColumn("_lane", F.pmod(F.hash(key), F.col("_lanes")))
-            .drop("_shards", "_lanes")
+        left = askers.join(part_sizes, "_part", "left").select(
+            *map(column, askers.columns),
+            F.explode(wanted_shards).alias("_shard"),
+            F.pmod(F.hash(key), F.col("_lanes")).alias("_lane"),
         )
-        right = self.points.join(cell_sizes, F.col("cell") == F.col("_cell")).select(
-            *self.points.columns,
+        right = points.join(part_sizes, F.col("part") == F.col("_part")).select(
+            *points.columns,
             _own_shard("id").alias("shard"),
             F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)).alias("lane"),
         )
-        schema = f"{left.schema.toDDL()}, {added_columns}"
         nothing = local_table(spark, [], schema).toArrow()
 
-        def meeting(some_askers: pa.Table, points: pa.Table) -> pa.Table:
+        def meeting(some_askers: pa.Table, some_points: pa.Table) -> pa.Table:
             if not len(some_askers):
                 return nothing
-            return search(some_askers, Block.from_arrow(points)).cast(nothing.schema)
+            return search(some_askers.drop(["_shard", "_lane"]), some_points).cast(nothing.schema)
 
         def grouped(rows: DataFrame, *keys: str) -> GroupedData:
             # A fixed task count, as Spark would merge these small but costly partitions.
             return rows.repartition(tasks, *keys).groupBy(*keys)
 
         return (
-            grouped(left, "_cell", "_shard", "_lane")
-            .cogroup(grouped(right, "cell", "shard", "lane"))
+            grouped(left, "_part", "_shard", "_lane")
+            .cogroup(grouped(right, "part", "shard", "lane"))
             .applyInArrow(meeting, schema)
         )
 
 
+def _search_region(
+    askers: pa.Table,
+    points: pa.Table,
+    key: str,
+    k: int,
+    p: int,
+    max_reach: float,
+    shards: np.ndarray,
+) -> pa.Table:
+    """Each asker's `k` nearest rows among the cells that it has not searched and can reach."""
+    vectors, radii = to_matrix(askers[FEATURES]), askers["_radius"].to_numpy()
+    homes, cells = askers["_home"].to_numpy(), points["cell"].to_numpy()
+    nearest_so_far, found = np.full((len(askers), 2 * k), np.inf), []
+    for cell in np.unique(cells):
+        block = Block.from_arrow(points.filter(cells == cell))
+        low, high = block.vectors.min(axis=0), block.vectors.max(axis=0)
+        gaps = minkowski(vectors - vectors.clip(low, high), p)
+        limits = np.minimum(radii, widened(nearest_so_far[:, k - 1]))
+        is_new = shards[cell] > (homes == cell)
+        visitors = np.flatnonzero(is_new & (gaps <= limits) & (gaps / radii <= max_reach))
+        nearest = block.nearest(vectors[visitors], k, p, limits[visitors])
+
+        owners = nearest.value_parent_indices().to_numpy()
+        rows, places = visitors[owners], np.arange(len(owners)) - nearest.offsets.to_numpy()[owners]
+        nearest_so_far[rows, k + places] = nearest.values.field("distance").to_numpy()
+        nearest_so_far.sort(axis=1)
+        found.append((rows, nearest.values, gaps[rows] / radii[rows]))
+
+    rows, neighbours, reaches = zip(*found)
+    rows, neighbours = np.concatenate(rows), pa.concat_arrays(neighbours)
+    kept = neighbours.field("distance").to_numpy() <= widened(nearest_so_far[rows, k - 1])
+    columns = [askers[key].take(rows), neighbours, np.concatenate(reaches)]
+    return pa.table(columns, [key, "neighbour", "_reach"]).filter(kept)
+
+
 def _own_shard(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.col("_shards")).cast("int")
 

@@ -6,6 +6,7 @@ from a sample of its own.
 """
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,10 @@ CELL_ROWS = 8192
 # These two bound the cell map, and so everything that is collected or broadcast about cells.
 SAMPLE_BYTES = 128 << 20
 MAX_CELLS = 1 << 21
-_SAMPLE_ROWS_PER_CELL = 256
+# A region holds the neighbouring cells that one task searches, up to so many cells' worth of rows.
+CELLS_PER_REGION = 16
+REGION_BYTES = 64 << 20
+_SAMPLE_SHARE = 1 / 16
 _MIN_SAMPLE_ROWS_PER_CELL = 16
 
 
@@ -36,12 +40,14 @@ class Placement(NamedTuple):
     cell_map: Broadcast
     shards: dict[int, int]
     """Per occupied cell, the number of parts that it needs for each to fit a task."""
+    regions: dict[int, int]
+    """Per occupied cell, the first cell of its region. A cell with several shards is alone."""
 
 
 def place_in_cells(points: DataFrame, n: int, width: int, max_k: int, cell_rows: int) -> Placement:
     """Place the `n` rows of `id, label, vector` for searches with up to `max_k` neighbours."""
-    wanted_rows = _SAMPLE_ROWS_PER_CELL * n // cell_rows + 1
-    sample_rows = min(wanted_rows, SAMPLE_BYTES // (8 * width), n)
+    share = max(_SAMPLE_SHARE, 2 * _MIN_SAMPLE_ROWS_PER_CELL / cell_rows)
+    sample_rows = min(math.ceil(share * n), SAMPLE_BYTES // (8 * width), n)
     per_cell = sample_rows * cell_rows / n
     sample = sample_n(points, ["id"], sample_rows).toArrow()
     cell_map = _cut_sample(sample, max(per_cell, _MIN_SAMPLE_ROWS_PER_CELL))
@@ -54,19 +60,33 @@ def place_in_cells(points: DataFrame, n: int, width: int, max_k: int, cell_rows:
     )
     cells, axes, lows, highs, counts = (c.to_numpy() for c in extents.toArrow().columns)
     cell_map = cell_map.enclosing(cells, axes, lows, highs)
-    sizes = zip(cells[axes == 0].tolist(), counts[axes == 0].tolist())
+    sizes = dict(zip(cells[axes == 0].tolist(), counts[axes == 0].tolist()))
 
     if per_cell < _MIN_SAMPLE_ROWS_PER_CELL:
         cell_map = _refined(cell_map, placed, int(counts[axes == 0].sum()), cell_rows)
         placed = _in_cells(placed, cell_map)
-        sizes = placed.groupBy("cell").count().collect()
+        sizes = dict(placed.groupBy("cell").count().collect())
+    shards = {cell: math.ceil(size / (2 * cell_rows)) for cell, size in sizes.items()}
+    region_rows = min(CELLS_PER_REGION * cell_rows, REGION_BYTES // (8 * width))
+    occupied = filter(sizes.get, cell_map.cells())
+    loads = [(cell, sizes[cell] if shards[cell] == 1 else region_rows) for cell in occupied]
     return Placement(
         points=placed,
         cell_map=points.sparkSession.sparkContext.broadcast(tuple(cell_map)),
-        shards={cell: math.ceil(size / (2 * cell_rows)) for cell, size in sizes},
+        shards=shards,
+        regions=_regions(loads, region_rows),
     )
 
 
+def _regions(loads: Iterable[tuple[int, int]], region_rows: int) -> dict[int, int]:
+    regions, room = {}, 0
+    for cell, rows in loads:
+        if rows > room:
+            first, room = cell, region_rows
+        regions[cell], room = first, room - rows
+    return regions
+
+
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Of identical rows, keep the `k` lowest ids; no other can be anyone's neighbour.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ from tabwright.neighbours.voting import binary_votes
 from tabwright.operators.reshaping import complete, place_in_summary
 from tabwright.operators.sampling import sample_ticket
 from tabwright.operators.splitting import TRAIN, VALIDATION, rows_of
-from tabwright.plans.census.preparation import COUNTRY_STRATEGIES, feature_matrix
+from tabwright.plans.census.preparation import COUNTRY_STRATEGIES, feature_matrices
 from tabwright.plans.census.records import KEY, LABEL
-from tabwright.runtime.parallel import run_together
+from tabwright.runtime.parallel import run_together, timed
 from tabwright.runtime.small import local_table
 
 BASELINE_K = 5
@@ -36,40 +36,37 @@ SWEEP_PS = (EUCLIDEAN, MANHATTAN)
 
 @dataclass(frozen=True)
 class IncomeClassifier:
-    """A computed feature matrix and the index of its train rows."""
+    """A feature matrix and the index of its train rows."""
 
     matrix: FeatureMatrix
     index: NeighbourIndex
 
     @classmethod
     def fit(cls, matrix: FeatureMatrix, max_k: int = BASELINE_K) -> IncomeClassifier:
-        matrix = matrix.frozen()
         return cls(matrix, NeighbourIndex.build(matrix.train, KEY, LABEL, max_k))
 
     def neighbours(
-        self, splits: Sequence[str], k: int = BASELINE_K, p: int = EUCLIDEAN, recall: float = 1.0
+        self, splits: Sequence[str], k: int = BASELINE_K, p: int = EUCLIDEAN
     ) -> DataFrame:
-        return self.index.search(rows_of(self.matrix.rows, *splits), KEY, k, p, recall)
+        return self.index.search(rows_of(self.matrix.rows, *splits), KEY, k, p)
 
-    def scores(self, split: str, ks: Sequence[int], ps: Sequence[int]) -> DataFrame:
-        """Confusion counts and scores on one split per `p, k`, from one search per metric."""
-        spark = self.matrix.rows.sparkSession
-
-        def votes(p: int) -> DataFrame:
-            voted = binary_votes(self.neighbours([split], max(ks), p), ks)
-            return voted.select(F.lit(p).alias("p"), "k", LABEL, "predicted")
-
-        all_votes = reduce(DataFrame.union, run_together(spark, *[partial(votes, p) for p in ps]))
-        settings = local_table(spark, [(p, k) for p in ps for k in ks], "p int, k int")
-        return with_scores(complete(confusion_counts(all_votes, ["p", "k"], LABEL), settings))
+    def scores(self, split: str, ks: Sequence[int], p: int) -> DataFrame:
+        """Confusion counts and scores on one split per `p, k`, from a single search."""
+        voted = binary_votes(self.neighbours([split], max(ks), p), ks).withColumn("p", F.lit(p))
+        settings = local_table(voted.sparkSession, [(p, k) for k in ks], "p int, k int")
+        return with_scores(complete(confusion_counts(voted, ["p", "k"], LABEL), settings))
 
     def sweep(self, ks: Sequence[int] = SWEEP_KS, ps: Sequence[int] = SWEEP_PS) -> DataFrame:
         """Validation scores of every setting, with the best marked as `selected`.
 
         F1 decides, then accuracy, both at four decimals; then Euclidean wins, then the lower k.
+        The metrics are searched one after the other, so that each has its own `search_seconds`.
         """
+        searches = [timed(lambda: self.scores(VALIDATION, ks, p).toArrow()) for p in ps]
+        tables = [found.append_column("search_seconds", [[s] * len(ks)]) for found, s in searches]
+        scores = self.matrix.rows.sparkSession.createDataFrame(pa.concat_tables(tables))
         order = [F.round("f1", 4).desc(), F.round("accuracy", 4).desc(), F.desc("p"), "k"]
-        return self.scores(VALIDATION, ks, ps).withColumn("selected", place_in_summary(*order) == 1)
+        return scores.coalesce(1).withColumn("selected", place_in_summary(*order) == 1)
 
 
 class EncodingTrial(NamedTuple):
@@ -79,20 +76,23 @@ class EncodingTrial(NamedTuple):
     classifier: IncomeClassifier
     scores: Row
     seconds: float
+    """For this strategy's vectors, index and search, with no other running beside it."""
+    shared_seconds: float
+    """For learning the preprocessing of all strategies."""
 
 
 def try_encodings(
     records: DataFrame, strategies: Sequence[str] = COUNTRY_STRATEGIES, max_k: int = BASELINE_K
 ) -> list[EncodingTrial]:
     """Prepare the records with each country encoding and score the baseline on validation rows."""
+    matrices, shared_seconds = timed(lambda: feature_matrices(records, strategies))
 
-    def trial(strategy: str) -> EncodingTrial:
-        started = time.perf_counter()
-        classifier = IncomeClassifier.fit(feature_matrix(records, strategy), max_k)
-        scores = classifier.scores(VALIDATION, [BASELINE_K], [EUCLIDEAN]).first()
-        return EncodingTrial(strategy, classifier, scores, time.perf_counter() - started)
+    def baseline(matrix: FeatureMatrix) -> tuple[IncomeClassifier, Row]:
+        classifier = IncomeClassifier.fit(matrix, max_k)
+        return classifier, classifier.scores(VALIDATION, [BASELINE_K], EUCLIDEAN).first()
 
-    return run_together(records.sparkSession, *[partial(trial, name) for name in strategies])
+    runs = {name: timed(partial(baseline, matrix)) for name, matrix in matrices.items()}
+    return [EncodingTrial(name, *run, own, shared_seconds) for name, (run, own) in runs.items()]
 
 
 def encoding_table(spark: SparkSession, trials: Sequence[EncodingTrial]) -> DataFrame:
@@ -101,10 +101,11 @@ def encoding_table(spark: SparkSession, trials: Sequence[EncodingTrial]) -> Data
     return local_table(
         spark,
         [
-            (name, len(classifier.matrix.names), scores.accuracy, scores.f1, seconds, name == best)
-            for name, classifier, scores, seconds in trials
+            (name, len(classifier.matrix.names), scores.accuracy, scores.f1, *times, name == best)
+            for name, classifier, scores, *times in trials
         ],
-        "strategy string, n_features int, accuracy double, f1 double, seconds double, best boolean",
+        "strategy string, n_features int, accuracy double, f1 double, seconds double,"
+        " shared_seconds double, best boolean",
     )
 
 

@@ -1,14 +1,18 @@
 """The census feature vector, in which every entry is scaled so that distances weigh them alike."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.features.encoding import Encode, TargetEncoder
 from tabwright.features.imputation import MedianImputer, ModeImputer
 from tabwright.features.matrix import FeatureMatrix
-from tabwright.features.stages import Learner
+from tabwright.features.stages import Learner, Preprocessor
 from tabwright.features.vectorizers import Vectorizer
-from tabwright.operators.splitting import SPLIT
+from tabwright.functions.vectors import FEATURES
+from tabwright.operators.splitting import SPLIT, TRAIN, rows_of
 from tabwright.plans.census.records import CATEGORIES, COUNTRY, KEY, LABEL, NUMERIC
 from tabwright.runtime.small import local_table
 
@@ -16,13 +20,15 @@ ONE_HOT_COUNTRY, TARGET_COUNTRY = COUNTRY_STRATEGIES = ("onehot", "target")
 _ENCODED_COUNTRY = f"{COUNTRY}_te"
 
 
-def preprocessing_stages(strategy: str = TARGET_COUNTRY) -> list[Learner]:
-    """Fill nulls, encode the country by `strategy` and the other categories one-hot, then scale."""
-    if strategy not in COUNTRY_STRATEGIES:
-        raise ValueError(f"unknown strategy {strategy!r}; choose from {COUNTRY_STRATEGIES}")
+def preprocessing_stages(*strategies: str) -> list[Learner]:
+    """Fill nulls, encode the country by each strategy and other categories one-hot, then scale."""
+    for strategy in strategies:
+        if strategy not in COUNTRY_STRATEGIES:
+            raise ValueError(f"unknown strategy {strategy!r}; choose from {COUNTRY_STRATEGIES}")
     numeric, one_hot, learners = list(NUMERIC), list(CATEGORIES), [MedianImputer(NUMERIC)]
-    if strategy == TARGET_COUNTRY:
+    if ONE_HOT_COUNTRY not in strategies:
         one_hot.remove(COUNTRY)
+    if TARGET_COUNTRY in strategies:
         numeric.append(_ENCODED_COUNTRY)
         learners.append(TargetEncoder({COUNTRY: _ENCODED_COUNTRY}, LABEL))
     return [ModeImputer(CATEGORIES), Vectorizer(numeric, one_hot, learners, scale_indicators=True)]
@@ -30,7 +36,24 @@ def preprocessing_stages(strategy: str = TARGET_COUNTRY) -> list[Learner]:
 
 def feature_matrix(records: DataFrame, strategy: str = TARGET_COUNTRY) -> FeatureMatrix:
     """The vectors of cleaned, split records."""
-    return FeatureMatrix.learn(records, preprocessing_stages(strategy), [KEY, SPLIT, LABEL])
+    return feature_matrices(records, [strategy])[strategy]
+
+
+def feature_matrices(records: DataFrame, strategies: Sequence[str]) -> dict[str, FeatureMatrix]:
+    """A matrix per strategy. Every entry is learned by itself, so all come from the same scans."""
+    learned = Preprocessor.learn(rows_of(records, TRAIN), preprocessing_stages(*strategies))
+    *steps, layout = learned.stages
+
+    def matrix(strategy: str) -> FeatureMatrix:
+        encodes = strategy == TARGET_COUNTRY
+        unused = COUNTRY if encodes else _ENCODED_COUNTRY
+        own = replace(layout, features=[f for f in layout.features if f.input_column != unused])
+        needed = [step for step in steps if encodes or not isinstance(step, Encode)]
+        preprocessor = Preprocessor([*needed, own])
+        rows = preprocessor.transform(records).select(KEY, SPLIT, LABEL, FEATURES)
+        return FeatureMatrix(preprocessor, rows)
+
+    return {strategy: matrix(strategy) for strategy in strategies}
 
 
 def encoding_examples(encoding: Encode, n: int = 6) -> DataFrame:

@@ -11,14 +11,13 @@ from tabwright.features.levels import count_levels
 from tabwright.features.scaling import FillingStandardizer
 from tabwright.features.together import SideBySide
 from tabwright.functions.text import tidy_label
-from tabwright.functions.vectors import FEATURES
+from tabwright.functions.vectors import FEATURES, distance_to
 from tabwright.neighbours.blocks import EUCLIDEAN, MANHATTAN
-from tabwright.neighbours.index import neighbour_pairs
-from tabwright.neighbours.probes import probe_distances
+from tabwright.neighbours.index import NeighbourIndex, neighbour_pairs
 from tabwright.neighbours.voting import binary_votes
 from tabwright.operators.profiling import class_distribution, preview_rows, table_overview
 from tabwright.operators.sampling import head_subsets
-from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, split_summary
+from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_of, split_summary
 from tabwright.plans.census import experiments, records, study
 from tabwright.plans.census.experiments import BASELINE_K, SWEEP_KS, IncomeClassifier
 from tabwright.plans.census.preparation import COUNTRY_STRATEGIES, feature_matrix
@@ -39,6 +38,14 @@ def census_income_study(
     return study.run_income_study(lines, Reports(spark, "census-income-study", output_dir))
 
 
+def census_class_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Which income class is missed: by the baseline on validation, by the tuned model on test."""
+    lines = read_table(spark, data_dir, "census_lines")
+    return study.run_class_report(lines, Reports(spark, "census-class-report", output_dir))
+
+
 def census_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed records from headerless lines; lines without 15 fields are set aside."""
     lines = read_table(spark, data_dir, "census_lines")
@@ -162,8 +169,8 @@ def knn_distances_from_one(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(KEY).alias("train_id"),
         F.lit(query_id).cast("bigint").alias("query_id"),
         F.col(LABEL).alias("train_label"),
-        probe_distances([vector], EUCLIDEAN)[0].alias("euclidean"),
-        probe_distances([vector], MANHATTAN)[0].alias("manhattan"),
+        distance_to(FEATURES, vector, EUCLIDEAN).alias("euclidean"),
+        distance_to(FEATURES, vector, MANHATTAN).alias("manhattan"),
     )
 
 
@@ -174,7 +181,9 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_join_approx(spark: SparkSession, data_dir: str, recall: float = 0.95) -> DataFrame:
     """Five near train records of every held-out record; about `recall` are the true nearest."""
-    searched = _classifier(spark, data_dir).neighbours([VALIDATION, TEST], recall=recall)
+    matrix = feature_matrix(_split_records(spark, data_dir)).stored()
+    index = NeighbourIndex.build_approximate(matrix.train, KEY, LABEL, BASELINE_K)
+    searched = index.search(rows_of(matrix.rows, VALIDATION, TEST), KEY, BASELINE_K, recall=recall)
     return neighbour_pairs(searched, KEY).drop("train_label")
 
 
@@ -201,7 +210,7 @@ def knn_encoding_comparison(
     trials = experiments.try_encodings(_split_records(spark, data_dir), strategies)
     table = experiments.encoding_table(spark, trials)
     reports = Reports(spark, "knn-encoding-comparison", output_dir)
-    return reports.summary("encoding_comparison", table).drop("seconds", "best")
+    return reports.summary("encoding_comparison", table).drop("seconds", "shared_seconds", "best")
 
 
 def knn_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -289,3 +289,24 @@ STUDY_SUMMARY = f"""WITH {_records(_LINE_CELLS)}, {_MATRICES}, {_sweep("'validat
     UNION ALL SELECT strategy || '_features', n_features FROM comparison
     UNION ALL SELECT strategy || '_f1', f1 FROM comparison
     UNION ALL SELECT 'ratio_' || setting, mean_ratio FROM ({_DIAGNOSTICS})"""
+
+CLASS_REPORT = f"""WITH {_records(_LINE_CELLS)}, {_MATRICES}, {_sweep("'validation', 'test'")},
+    classes AS (
+        SELECT split_name, row_name, k, p,
+               coalesce(avg((label = class)::INT) FILTER (predicted = class), 0) AS precision_score,
+               coalesce(avg((predicted = class)::INT) FILTER (label = class), 0) AS recall_score,
+               coalesce(2 * precision_score * recall_score
+                        / nullif(precision_score + recall_score, 0), 0) AS f1,
+               count(*) FILTER (label = class) AS support,
+               avg((label = predicted)::INT) AS accuracy
+        FROM votes JOIN (SELECT p, k, selected FROM sweep) USING (p, k),
+             (VALUES (0, '<=50K'), (1, '>50K')) names(class, row_name)
+        WHERE if(split_name = 'test', selected, k = 5 AND p = 2)
+        GROUP BY split_name, row_name, k, p)
+    FROM classes
+    UNION ALL SELECT split_name, 'macro avg', k, p, avg(precision_score),
+        avg(recall_score), avg(f1),
+        sum(support)::BIGINT, max(accuracy) FROM classes GROUP BY ALL
+    UNION ALL SELECT split_name, 'weighted avg', k, p, weighted_avg(precision_score, support),
+        weighted_avg(recall_score, support), weighted_avg(f1, support),
+        sum(support)::BIGINT, max(accuracy) FROM classes GROUP BY split_name, k, p"""

@@ -4,24 +4,33 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError
-from tabwright.evaluation.classification import CELLS
+from tabwright.evaluation.classification import CELLS, SCORES, per_class_report
 from tabwright.features.encoding import Encode
 from tabwright.features.stages import Preprocessor
+from tabwright.neighbours.blocks import EUCLIDEAN
 from tabwright.operators.profiling import quality_summary
 from tabwright.operators.splitting import TEST, VALIDATION
 from tabwright.plans.census import records as census
 from tabwright.plans.census.experiments import (
+    BASELINE_K,
     SWEEP_KS,
-    EncodingTrial,
+    IncomeClassifier,
     distance_diagnostics,
     encoding_table,
     try_encodings,
 )
-from tabwright.plans.census.preparation import ONE_HOT_COUNTRY, TARGET_COUNTRY, encoding_examples
+from tabwright.plans.census.preparation import (
+    ONE_HOT_COUNTRY,
+    TARGET_COUNTRY,
+    encoding_examples,
+    feature_matrix,
+)
 from tabwright.runtime.parallel import run_together
 from tabwright.runtime.small import local_table
 from tabwright.sources.reports import Reports
 
+CLASS_NAMES = {"0": "<=50K", "1": ">50K"}
+
 
 def run_income_study(lines: DataFrame, reports: Reports) -> DataFrame:
     """Run every step, write its table, and return the headline `metric, metric_value` rows.
@@ -31,20 +40,15 @@ def run_income_study(lines: DataFrame, reports: Reports) -> DataFrame:
     """
     spark = lines.sparkSession
     _require_both_files(lines)
-    ingested = census.ingest_lines(lines, reports).withColumnRenamed("line_id", census.KEY)
-    records = census.with_split(census.without_markers(ingested))
-
-    (one_hot, target), _ = run_together(
-        spark,
-        lambda: try_encodings(records, [ONE_HOT_COUNTRY, TARGET_COUNTRY], max(SWEEP_KS)),
-        lambda: write_quality_summary(ingested, reports),
-    )
+    ingested, records = _ingest_and_split(lines, reports)
+    one_hot, target = try_encodings(records, [ONE_HOT_COUNTRY, TARGET_COUNTRY], max(SWEEP_KS))
     matrix = target.classifier.matrix
     countries = next(stage for stage in matrix.preprocessor.stages if isinstance(stage, Encode))
-    (best, test), ratios, *_ = run_together(
+    (best, test, _), ratios, *_ = run_together(
         spark,
-        lambda: _tune_and_test(target, reports),
+        lambda: _tune_and_test(target.classifier, reports),
         lambda: _distance_ratios(records, matrix.preprocessor, reports),
+        lambda: write_quality_summary(ingested, reports),
         lambda: matrix.check(reports),
         lambda: reports.summary("encoding_comparison", encoding_table(spark, [one_hot, target])),
         lambda: write_encoding_examples(countries, reports),
@@ -71,6 +75,12 @@ def run_income_study(lines: DataFrame, reports: Reports) -> DataFrame:
     return reports.summary("final_summary", summary)
 
 
+def run_class_report(lines: DataFrame, reports: Reports) -> DataFrame:
+    """Per-class scores of the baseline on validation rows and of the tuned model on test rows."""
+    _, records = _ingest_and_split(lines, reports)
+    return _tune_and_test(IncomeClassifier.fit(feature_matrix(records), max(SWEEP_KS)), reports)[-1]
+
+
 def write_quality_summary(typed_records: DataFrame, reports: Reports) -> DataFrame:
     """Profile the predictors of the development records, whose markers are still text."""
     summary = quality_summary(
@@ -93,6 +103,11 @@ def _require_both_files(lines: DataFrame) -> None:
             raise MissingInputError(f"the census study needs lines with file_role {role!r}")
 
 
+def _ingest_and_split(lines: DataFrame, reports: Reports) -> tuple[DataFrame, DataFrame]:
+    ingested = census.ingest_lines(lines, reports).withColumnRenamed("line_id", census.KEY)
+    return ingested, census.with_split(census.without_markers(ingested))
+
+
 def _distance_ratios(
     records: DataFrame, preprocessor: Preprocessor, reports: Reports
 ) -> dict[str, float | None]:
@@ -100,13 +115,14 @@ def _distance_ratios(
     return {f"ratio_{row.setting}": row.mean_ratio for row in table.collect()}
 
 
-def _tune_and_test(baseline: EncodingTrial, reports: Reports) -> tuple[Row, Row]:
-    """The selected setting's scores on the validation rows and on the test rows."""
-    sweep = reports.summary("sweep", baseline.classifier.sweep(), F.desc("p"), "k")
-    best = sweep.filter("selected").first()
-    test = baseline.classifier.scores(TEST, [best.k], [best.p]).first()
+def _tune_and_test(classifier: IncomeClassifier, reports: Reports) -> tuple[Row, Row, DataFrame]:
+    """The selected setting's scores on the validation and the test rows, and the class report."""
+    sweep = reports.summary("sweep", classifier.sweep(), F.desc("p"), "k")
+    settings = {(row.p, row.k): row for row in sweep.collect()}
+    best = next(row for row in settings.values() if row.selected)
+    test = classifier.scores(TEST, [best.k], best.p).first()
     outcomes = [
-        ("baseline", VALIDATION, baseline.scores),
+        ("baseline", VALIDATION, settings[EUCLIDEAN, BASELINE_K]),
         ("tuned", VALIDATION, best),
         ("tuned", TEST, test),
     ]
@@ -116,4 +132,10 @@ def _tune_and_test(baseline: EncodingTrial, reports: Reports) -> tuple[Row, Row]
         "setting string, split_name string, p int, k int, tn long, fp long, fn long, tp long",
     )
     reports.summary("confusion_counts", confusion)
-    return best, test
+    reported = confusion.filter(f"setting = 'baseline' OR split_name = '{TEST}'")
+    by_class = (
+        per_class_report(reported.filter("tn + fp + fn + tp > 0"))
+        .replace(CLASS_NAMES, subset="row_name")
+        .select("split_name", "row_name", "k", "p", *SCORES, "support", "accuracy")
+    )
+    return best, test, reports.summary("class_report", by_class, F.desc("split_name"), "row_name")

@@ -21,6 +21,7 @@ from tests.support import assert_same_table
 
 DEFINITIONS = {
     census.census_income_study: census_sql.STUDY_SUMMARY,
+    census.census_class_report: census_sql.CLASS_REPORT,
     census.census_ingest: census_sql.INGESTED_LINES,
     census.census_overview: census_sql.FILE_OVERVIEW,
     census.census_class_distribution: census_sql.CLASS_DISTRIBUTION,
@@ -123,5 +124,5 @@ def test_the_ways_for_large_tables_give_the_same_result(spark, data_dir, duck, q
     monkeypatch.setattr(NeighbourIndex, "build", in_cells)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "HOT_KEYS", 3)
-    monkeypatch.setattr(csv_files, "STRIPE_BYTES", 5000)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
     assert_same_table(query(spark, data_dir), duck(DEFINITIONS[query]))

@@ -52,7 +52,7 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, duck):
         assert list(found.neighbour_rank) == [1, 2, 3, 4, 5] and found.train_id.is_unique
         assert list(found.distance) == approx(distances[train.index.get_indexer(found.train_id)])
         hits += list(found.distance <= np.sort(distances)[4] + 1e-9)
-    assert np.mean(hits) >= 0.9
+    assert 0.9 <= np.mean(hits) < 1
 
 
 def test_sample_has_the_exact_size_and_is_representative(spark, data_dir, duck):

@@ -8,20 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.errors import MissingInputError, ValidationError
+from tabwright.errors import ConvergenceError, MissingInputError, ValidationError
 from tabwright.models.bundle import load_bundle
+from tabwright.operators import profiling
 from tabwright.operators.sampling import sample_n
 from tabwright.plans.catalogue import all_queries
 from tabwright.plans.census.records import DEVELOPMENT_ROLE, TEST_ROLE
 from tabwright.plans.census.study import run_income_study
-from tabwright.plans.listing import exports
+from tabwright.plans.listing import adverts, exports, pricing
 from tabwright.plans.listing.study import run_price_study
 from tabwright.plans.loan import archives
 from tabwright.plans.loan.scoring import run_holdout_scoring
 from tabwright.plans.loan.training import run_training
 from tabwright.runtime.session import build_session
 from tabwright.runtime.storage import freeze, release_scratch, store
-from tabwright.sources.files import read_files, read_lines
+from tabwright.sources.files import read_files, read_inferred_csv, read_lines
 from tabwright.sources.reports import Reports
 
 
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         reports = Reports(spark, arguments.command, arguments.output)
         arguments.job(spark, arguments, reports).show(truncate=False)
-    except (MissingInputError, ValidationError) as error:
+    except (ConvergenceError, MissingInputError, ValidationError) as error:
         raise SystemExit(f"{arguments.command}: {error}") from error
     finally:
         release_scratch(spark)
@@ -47,9 +48,25 @@ def _census_study(spark: SparkSession, args: argparse.Namespace, reports: Report
 
 
 def _listing_study(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
-    files = read_files(spark, args.exports, "*.csv").withColumnRenamed("content", "csv_text")
-    listings = exports.ingest_exports(files, reports, dict(args.alias))
-    return run_price_study(listings, exports.RECORD_KEY, reports)
+    return run_price_study(_listings(spark, args, reports), exports.RECORD_KEY, reports)
+
+
+def _listing_train(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
+    unique = store(adverts.unique_adverts(_listings(spark, args, reports), exports.RECORD_KEY))
+    pricing.train_price_model(adverts.with_split(unique, exports.RECORD_KEY), args.model)
+    return adverts.write_cardinality(unique, reports)
+
+
+def _listing_price(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
+    new = _listings(spark, args, reports)
+    return pricing.price_adverts(new, exports.RECORD_KEY, args.model, reports)
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
+    rows = store(read_inferred_csv(spark, args.csv))
+    numeric = [name for name, kind in rows.dtypes if kind != "string"]
+    reports.summary("numeric_summary", profiling.numeric_summary(rows, numeric))
+    return reports.summary("cardinality", profiling.cardinality(rows, rows.columns), "column_name")
 
 
 def _loan_check(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
@@ -65,7 +82,7 @@ def _loan_train(spark: SparkSession, args: argparse.Namespace, reports: Reports)
     loans = archives.ingest_archives(files, reports, dict(args.alias))
     if args.sample_rows is not None:
         loans = store(sample_n(loans, archives.RECORD_KEY, args.sample_rows))
-    return run_training(loans, archives.RECORD_KEY, reports, args.bundle)
+    return run_training(loans, archives.RECORD_KEY, reports, args.bundle, args.category)
 
 
 def _loan_score(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
@@ -82,6 +99,11 @@ def _query(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> D
     return reports.table("result", query(spark, args.tables, **options))
 
 
+def _listings(spark: SparkSession, args: argparse.Namespace, reports: Reports) -> DataFrame:
+    files = read_files(spark, args.exports, "*.csv").withColumnRenamed("content", "csv_text")
+    return exports.ingest_exports(files, reports, dict(args.alias))
+
+
 def _archives(spark: SparkSession, path: str, role: str) -> DataFrame:
     files = read_files(spark, path, "*.zip").withColumn("file_role", F.lit(role))
     return files.withColumnsRenamed({"file_id": "archive_id", "content": "zip_bytes"})
@@ -103,7 +125,15 @@ def _parser() -> argparse.ArgumentParser:
     census.add_argument("--test", required=True, help="headerless test file or folder")
 
     listing = command("listing-study", _listing_study, "choose and test car-price regressions")
-    listing.add_argument("--exports", required=True, help="CSV file or folder of them")
+    learn = command("listing-train", _listing_train, "fit a car-price model and save it")
+    learn.add_argument("--model", required=True, help="a new folder for the model")
+    price = command("listing-price", _listing_price, "price adverts with a saved model")
+    price.add_argument("--model", required=True, help="the folder that listing-train saved to")
+    for options in (listing, learn, price):
+        options.add_argument("--exports", required=True, help="CSV file or folder of them")
+
+    profile = command("profile", _profile, "describe the columns of any CSV files")
+    profile.add_argument("--csv", required=True, help="file, or folder of files with one header")
 
     check = command("loan-check", _loan_check, "check loan deliveries before they are used")
     check.add_argument("--archives", required=True, help="zip file or folder of them")
@@ -114,6 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--archives", required=True, help="labelled zip file or folder of them")
     train.add_argument("--bundle", help="the bundle's folder; by default within --output")
     train.add_argument("--sample-rows", type=int, help="for a quick trial, use this many loans")
+    train.add_argument(
+        "--category",
+        action="append",
+        default=[],
+        metavar="COLUMN",
+        help="target-encode this column, such as zip, although it is a number; may be repeated",
+    )
 
     score = command("loan-score", _loan_score, "score applications with a saved bundle")
     score.add_argument("--archives", required=True, help="unlabelled zip file or folder of them")
@@ -124,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see docs/queries.md")
     query.add_argument("--tables", required=True, help="the folder of <table>.parquet inputs")
 
-    for options in (listing, check, train, score):
+    for options in (listing, learn, price, check, train, score):
         options.add_argument(
             "--alias",
             nargs=2,

@@ -34,8 +34,11 @@ def test_census_study(spark, duck, tmp_path):
         "sweep": 20,
         "confusion_counts": 3,
         "final_summary": 19,
+        "class_report": 8,
     }
     assert {name: len(read_report(tmp_path / "out" / name)) for name in sizes} == sizes
+    times = read_report(tmp_path / "out" / "sweep")[["p", "search_seconds"]].drop_duplicates()
+    assert list(times.p) == [2, 1] and (times.search_seconds > 0).all()
 
 
 def test_listing_study_with_another_header(spark, duck, tmp_path, capsys):
@@ -46,6 +49,23 @@ def test_listing_study_with_another_header(spark, duck, tmp_path, capsys):
     assert "factor" in capsys.readouterr().out
 
 
+def test_a_saved_price_model_prices_exports(spark, duck, tmp_path):
+    files = duck("SELECT file_name, encode(csv_text) FROM listing_files")
+    common = ("--exports", write_files(tmp_path / "exports", files), "--model", tmp_path / "model")
+    run("listing-train", *common, "--output", tmp_path / "a")
+    run("listing-price", *common, "--output", tmp_path / "b")
+    priced = spark.read.parquet(str(tmp_path / "b" / "priced_adverts"))
+    assert priced.dropna().corr("price", "prediction") > 0.7
+
+
+def test_profile_of_any_csv_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,word\n1,a\n3,a\nNA,b\n")
+    run("profile", "--csv", tmp_path / "a.csv", "--output", tmp_path)
+    counts = read_report(tmp_path / "cardinality")
+    assert counts.to_numpy().tolist() == [["n", 2, 1], ["word", 2, 0]]
+    assert list(read_report(tmp_path / "numeric_summary").q50) == [2]
+
+
 def test_training_hands_its_bundle_to_scoring(spark, duck, tmp_path):
     archives = "SELECT file_name, zip_bytes FROM loan_archives WHERE file_role = '{}'"
     labelled, holdout = (

@@ -121,15 +121,7 @@ def sanitise(
     term_counts = _term_counts(texts)
     risky = _disclosing_terms(contexts, term_counts, texts.count(), disclosure, min_contexts)
 
-    mentioned = contexts.select("row_key", "entity").distinct()
-    treatments = (
-        salted_join(mentioned, store(risky), ["entity"], spread_by="row_key")
-        .groupBy("row_key", "term")
-        .agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
-        .groupBy("row_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "stem_is_safe"))).alias("risky"))
-    )
-    treated = exposed.join(treatments, "row_key", "left").select(
+    treated = exposed.join(_treatments(exposed, contexts, store(risky)), "row_key", "left").select(
         "doc_id", "text", _spans().alias("spans")
     )
     rewritten = _rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
@@ -183,7 +175,7 @@ def _contexts(exposed: DataFrame, window: int) -> DataFrame:
 def _disclosing_terms(
     contexts: DataFrame, term_counts: DataFrame, n_docs: int, disclosure: float, min_contexts: int
 ) -> DataFrame:
-    """`entity, term, stem_is_safe` for each term that tells too much about an entity."""
+    """`entity, term, term_docs, stem_is_safe` for each term that tells too much about an entity."""
     entities = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_docs"))
     pairs = store(
         contexts.select(
@@ -201,11 +193,13 @@ def _disclosing_terms(
     )
     information = F.log(n_docs / F.col("entity_docs"))
     mutual = information + F.log(F.col("joint_docs") / F.col("term_docs"))
-    counted = salted_join(pairs, term_counts, ["term"], spread_by="entity").join(entities, "entity")
+    counted = salted_join(pairs, term_counts, ["term"], spread_by="entity")
+    counted = salted_join(counted, entities, ["entity"], spread_by="term", weight="entity_docs")
     risky = store(
         counted.filter((information > 0) & (mutual >= disclosure * information)).select(
             "entity",
             "term",
+            "term_docs",
             _stem(F.col("term")).alias("stem"),
             (disclosure * information).alias("limit"),
         )
@@ -216,7 +210,24 @@ def _disclosing_terms(
     )
     safe = (F.length("term") > STEM_LENGTH) & (F.col("stem_information") < F.col("limit"))
     judged = salted_join(risky, stems, ["stem"], spread_by="entity")
-    return judged.select("entity", "term", safe.alias("stem_is_safe"))
+    return judged.select("entity", "term", "term_docs", safe.alias("stem_is_safe"))
+
+
+def _treatments(exposed: DataFrame, contexts: DataFrame, risky: DataFrame) -> DataFrame:
+    """Per row, a map of its `risky` terms to whether their stems may stay.
+
+    The join starts from the row's terms. A term can disclose only a few entities, but a much
+    mentioned entity may have any number of such terms.
+    """
+    terms = exposed.select("row_key", F.explode(_terms(F.col("text"))).alias("term"))
+    return (
+        salted_join(terms, risky, ["term"], spread_by="row_key", weight="term_docs")
+        .join(contexts, ["row_key", "entity"], "left_semi")
+        .groupBy("row_key", "term")
+        .agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
+        .groupBy("row_key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "stem_is_safe"))).alias("risky"))
+    )
 
 
 def _spans() -> Column:

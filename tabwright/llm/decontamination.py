@@ -52,7 +52,7 @@ def find_leaks(
     seed_words: int = 3,
     min_item_words: int = 6,
     min_similarity: float = 0.5,
-    long_match_words: int = 50,
+    long_match_words: int = 13,
 ) -> DataFrame:
     """`doc_id, item_id, similarity, start, end` for each test item that a document contains.
 

@@ -35,7 +35,8 @@ def test_leaks_equal_aligning_every_item_with_every_document(documents, table):
     texts = [prose(draw, draw.randrange(1, 250)) for _ in range(80)]
     for words in texts[:60]:
         item, place = draw.choice(items), draw.randrange(len(words) + 1)
-        words[place:place] = draw.choice([item, item[:6], edited(draw, item, len(item) // 5)])
+        copies = [item, item[:6], item[2:15], edited(draw, item, len(item) // 5)]
+        words[place:place] = draw.choice(copies)
     found = find_leaks(
         documents([", ".join(words).upper() for words in texts]),
         table(ITEMS, [(n, " ".join(item)) for n, item in enumerate(items)]),
@@ -45,7 +46,7 @@ def test_leaks_equal_aligning_every_item_with_every_document(documents, table):
         for doc_id, words in enumerate(texts)
         for item_id, item in enumerate(items)
     ]
-    expected = [row for row in scores if row[2] >= 0.5]
+    expected = [row for row in scores if row[2] >= min(0.5, 13 / len(items[row[1]]))]
     assert rows(found, "doc_id", "item_id", "similarity") == expected
     assert sum(similarity < 0.9 for *_, similarity in expected) > 10
 

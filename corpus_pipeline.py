@@ -6,8 +6,12 @@ remaining document lies in sequences of 2,048 tokens.
 
 A null text counts as empty, texts are processed whole, other columns pass through the filters
 whatever their names, and no rows in give no rows out.
+
+As a command: `python corpus_pipeline.py --tables FOLDER --output NEW_FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.llm.decontamination import drop_contaminated
@@ -15,7 +19,8 @@ from tabwright.llm.exact_dedup import drop_exact_copies
 from tabwright.llm.jaccard import drop_near_copies
 from tabwright.llm.queries import TOXIC_SCORE, packing_manifest, toxicity_model
 from tabwright.llm.toxicity import drop_toxic
-from tabwright.runtime.storage import store
+from tabwright.runtime.session import build_session
+from tabwright.runtime.storage import release_scratch, store
 from tabwright.sources.tables import read_table
 
 
@@ -62,3 +67,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Apply all stages, and keep each one's result in a folder of its name."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the results")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    try:
+        docs = read_table(spark, arguments.tables, "documents")
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, arguments.tables), f"{arguments.output}/{name}")
+            print(f"{name}: {docs.count():,} rows")
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

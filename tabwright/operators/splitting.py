@@ -25,6 +25,11 @@ def rows_of(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.filter(F.col(SPLIT).isin(*splits))
 
 
+def with_tickets(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the hashes that an exact split needs. Once stored, no scan has to compute them again."""
+    return rows.withColumn(_ticket_name(keys, seed), draw(keys, seed))
+
+
 def random_split(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,7 +38,7 @@ def random_split(
     seed: int = DEFAULT_SEED,
 ) -> Column:
     """Hold out `test_share` of the rows, then `validation_share` of the rest, each rounded up."""
-    order = DrawOrder(rows, draw(keys, seed))
+    order = DrawOrder(rows, _ticket(rows, keys, seed))
     test = apportion(order.sizes, test_share)
     validation = apportion({s: n - test[s] for s, n in order.sizes.items()}, validation_share)
     return _split_name(*order.among_first(test, {s: test[s] + validation[s] for s in test}))
@@ -48,7 +53,7 @@ def stratified_split(
     seed: int = DEFAULT_SEED,
 ) -> Column:
     """Hold out a share of the rows and give `test_share` of those to test, keeping class shares."""
-    order = DrawOrder(rows, draw(keys, seed), column(label))
+    order = DrawOrder(rows, _ticket(rows, keys, seed), column(label))
     held_out = apportion(order.sizes, held_out_share)
     return _split_name(*order.among_first(apportion(held_out, test_share), held_out))
 
@@ -96,5 +101,14 @@ def split_summary(rows: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _ticket_name(keys: Sequence[str], seed: int) -> str:
+    return ":".join(["_ticket", str(seed), *keys])
+
+
+def _ticket(rows: DataFrame, keys: Sequence[str], seed: int) -> Column:
+    name = _ticket_name(keys, seed)
+    return column(name) if name in rows.columns else draw(keys, seed)
+
+
 def _split_name(is_test: Column, is_held_out: Column) -> Column:
     return F.when(~is_held_out, TRAIN).when(is_test, TEST).otherwise(VALIDATION)

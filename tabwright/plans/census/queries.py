@@ -17,7 +17,15 @@ from tabwright.neighbours.index import NeighbourIndex, neighbour_pairs
 from tabwright.neighbours.voting import binary_votes
 from tabwright.operators.profiling import class_distribution, preview_rows, table_overview
 from tabwright.operators.sampling import head_subsets
-from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_of, split_summary
+from tabwright.operators.splitting import (
+    SPLIT,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    rows_of,
+    split_summary,
+    with_tickets,
+)
 from tabwright.plans.census import experiments, records, study
 from tabwright.plans.census.experiments import BASELINE_K, SWEEP_KS, IncomeClassifier
 from tabwright.plans.census.preparation import COUNTRY_STRATEGIES, feature_matrix
@@ -231,7 +239,7 @@ def _with_modes(spark: SparkSession, data_dir: str, categories: Sequence[str]) -
 
 def _split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = records.without_markers(records.typed(spread(_cells(spark, data_dir), KEY)))
-    return records.with_split(store(cleaned))
+    return records.with_split(store(with_tickets(cleaned, [KEY])))
 
 
 def _classifier(spark: SparkSession, data_dir: str, max_k: int = BASELINE_K) -> IncomeClassifier:

@@ -16,7 +16,15 @@ from tabwright.features.vectorizers import Vectorizer
 from tabwright.models.linear import ZERO_COEFFICIENT, coefficient_table
 from tabwright.operators.audits import unseen_levels
 from tabwright.operators.profiling import missingness
-from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_of, stable_split
+from tabwright.operators.splitting import (
+    SPLIT,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    rows_of,
+    stable_split,
+    with_tickets,
+)
 from tabwright.plans.listing import adverts, experiments, exports, preparation, pricing, study
 from tabwright.plans.listing.adverts import COLUMNS, KEY, PRICE
 from tabwright.plans.listing.encodings import compare_encodings
@@ -289,7 +297,7 @@ def _split_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adverts.with_split(store(_unique(spark, data_dir)))
+    return adverts.with_split(store(with_tickets(_unique(spark, data_dir), [KEY])))
 
 
 def _prepared(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:

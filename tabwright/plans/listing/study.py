@@ -11,7 +11,7 @@ from tabwright.features.matrix import FeatureMatrix
 from tabwright.models.linear import LinearModel, coefficient_table, rank_coefficients
 from tabwright.models.tuning import SplitErrors, regression_errors
 from tabwright.operators.profiling import missingness
-from tabwright.operators.splitting import SPLIT, TEST, VALIDATION, rows_of
+from tabwright.operators.splitting import SPLIT, TEST, VALIDATION, rows_of, with_tickets
 from tabwright.plans.listing import adverts
 from tabwright.plans.listing.encodings import compare_encodings
 from tabwright.plans.listing.experiments import (
@@ -37,7 +37,7 @@ def run_price_study(listings: DataFrame, keys: Sequence[str], reports: Reports)
     rows scored.
     """
     spark = listings.sparkSession
-    unique = store(adverts.unique_adverts(listings, keys))
+    unique = store(with_tickets(adverts.unique_adverts(listings, keys), keys))
     split_adverts = adverts.with_split(unique, keys)
     if split_adverts.isEmpty():
         raise MissingInputError("there is no advert with a price; were all files set aside?")

@@ -15,7 +15,15 @@ from tabwright.models.linear import coefficient_table
 from tabwright.models.logistic import LogisticFits, LogisticSetting, balanced_weight, fit_logistic
 from tabwright.operators import audits, profiling, sketches
 from tabwright.operators.sampling import sample_n
-from tabwright.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, rows_of, split_summary
+from tabwright.operators.splitting import (
+    SPLIT,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    rows_of,
+    split_summary,
+    with_tickets,
+)
 from tabwright.plans.loan import archives, grids, preparation, records, scoring, streams, training
 from tabwright.plans.loan.archives import HOLDOUT_ROLE, LABELLED_ROLE, RECORD_KEY
 from tabwright.plans.loan.preparation import MISSING_LEVEL, SMOOTHING, LoanInputs
@@ -335,7 +343,7 @@ def _split_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
-    loans = spread_for_reuse(_loans(spark, data_dir), KEY)
+    loans = spread_for_reuse(with_tickets(_loans(spark, data_dir), [KEY]), KEY)
     return preparation.feature_matrix(records.with_split(loans))
 
 

@@ -66,6 +66,29 @@ fair instrument usage of the works is permitted provided that this instrument is
 commons-clause sell the LICENSE does not grant to you the right to sell the software
 elastic-2 hosted you may not provide the software to third parties as a hosted or managed service
 ogl sector contains public sector information licensed under
+gpl copyleft is a free copyleft license for software and other kinds of works the licenses
+agpl cooperation specifically designed to ensure cooperation with the community
+lgpl designated applies to some specially designated (?:software packages|free software foundation)
+gfdl textbook the purpose of this license is to make a manual textbook or other
+apache-2 reproduction terms and conditions for use reproduction and distribution
+mpl-2 secondary this source code form is incompatible with secondary licenses
+epl recipient distribution of the program constitutes recipient s acceptance of this agreement
+cddl header include this cddl header in each file
+artistic semblance maintains some semblance of artistic control
+ms-pl governs this license governs use of the accompanying software
+osl authorship applies to any original work of authorship the original work whose owner
+eupl commission as soon they will be approved by the european commission
+cecill french is governed by the cecill (?:b |c )?license under french law
+psf psf this license agreement is between the python software foundation psf
+unicode unicode a copy of the unicode data files and any associated documentation
+libpng png the png reference library is supplied as is
+sleepycat accompanied redistributions in any form must be accompanied by information on how to
+vim vim there are no restrictions on distributing unmodified copies of vim
+tcl royalty no written agreement license or royalty fee is required for any of the authorized uses
+upl lrgrwrks any piece of software and or hardware listed in the lrgrwrks txt file
+blueoak permission gives everyone as much permission to work with this software as possible
+busl production create derivative works redistribute and make non production use of
+sspl service you must make the service source code available via network download
 """
 
 # label, keyword, pattern: the web addresses of licenses.
@@ -94,6 +117,22 @@ public-domain creativecommons creativecommons org publicdomain mark
 odbl opendatacommons opendatacommons org licenses odbl
 odc-by opendatacommons opendatacommons org licenses by
 pddl opendatacommons opendatacommons org licenses pddl
+mpl-2 opensource opensource org licenses? mpl 2 0
+gpl-2 opensource opensource org licenses? gpl 2 0
+gpl-3 opensource opensource org licenses? gpl 3 0
+zlib opensource opensource org licenses? zlib
+mit choosealicense choosealicense com licenses mit
+artistic-2 perlfoundation perlfoundation org artistic license 2 ?0
+psf python docs python org (?:3 )?license
+php php php net license
+openssl openssl openssl org source license
+postgresql postgresql postgresql org about licence
+unicode unicode unicode org (?:license|copyright)
+w3c w3 w3 org consortium legal
+cecill cecill cecill info licences
+blueoak blueoakcouncil blueoakcouncil org license
+busl mariadb mariadb com bsl11
+fal artlibre artlibre org licence
 """
 
 # label, keyword, pattern: names of licenses. Versions of a label are listed below.
@@ -177,6 +216,28 @@ fal art (?:free art LICENSE|licence art libre)
 opl publication open publication LICENSE
 etalab ouverte licence ouverte
 dl-de datenlizenz datenlizenz deutschland
+bsd-2-clause netbsd netbsd LICENSE
+bsd-3-clause-clear clear clear bsd LICENSE
+qpl q q public LICENSE
+spl sun sun public LICENSE
+sissl sun sun industry standards source LICENSE
+rpl reciprocal reciprocal public LICENSE
+lpl lucent lucent public LICENSE
+erlpl erlang erlang public LICENSE
+efl eiffel eiffel forum LICENSE
+nasa nasa nasa open source agreement
+cal autonomy cryptographic autonomy LICENSE
+cern-ohl cern cern (?:open hardware LICENSE|ohl)
+ftl freetype freetype (?:project )?LICENSE
+unicode unicode unicode (?:inc )?LICENSE
+ufl ubuntu ubuntu font LICENSE
+ipa ipa ipa font LICENSE
+fsl functional functional source LICENSE
+parity parity parity public LICENSE
+prosperity prosperity prosperity public LICENSE
+c-uda computational computational use of data agreement
+o-uda agreement open use of data agreement
+nlod norwegian norwegian LICENSE for open government data
 cc0 cc0 cc0(?: 1 0)?(?: universal)?
 cc0 commons creative commons zero
 """

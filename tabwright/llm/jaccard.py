@@ -14,9 +14,10 @@ of it that size-derived bounds cannot rule out are computed:
    of their own, like one page with changing dates, are twins and go on as a single row.
 3. Surviving pairs and ties cut `A Aᵀ` into diagonal blocks. These are multiplied over all columns
    in tiles of bounded size, and each tile returns a spanning forest and link counts, not pairs.
+4. A large block is first multiplied by its most central row. The rows close to that one are known
+   to belong together, so the tiles among them are skipped and a group of near copies stays linear.
 
-Shingles are compared by 64-bit hashes. The tiles of one block grow with the square of its number of
-rows, copies and twins aside: that is the price of exact link counts, and it spreads over all tasks.
+Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -49,6 +50,7 @@ def jaccard_join(
     n: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     short_column: int = 24,
     stripe_entries: int = STRIPE_ENTRIES,
 ) -> DataFrame:
@@ -59,6 +61,8 @@ def jaccard_join(
     `n_links` the number of documents linked directly, copies included. A text without words links
     with nothing. Rows without an id are left out, and rows that share one count as one document,
     the one with the most shingles. `short_column` and `stripe_entries` do not change the result.
+
+    Without `count_links`, `n_links` is left out, and large groups of near copies cost less.
     """
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
@@ -83,8 +87,8 @@ def jaccard_join(
     ties = last.select("set_id", F.explode("ties"))
     blocks = connected_components(first_pairs.union(_surviving_pairs(last, ratio)).union(ties))
     members = leaders.join(blocks.toDF("set_id", "block"), "set_id")
-    stripes = _whole_rows(texts, n, _striped(members, stripe_entries))
-    forests = store(_multiply_tiles(stripes, ratio))
+    members = store(_whole_rows(texts, n, _with_pivots(members, stripe_entries)))
+    forests = store(_multiply_blocks(members, ratio, stripe_entries, count_links))
     components = connected_components(forests.select("set_id", "root")).toDF("leader", "component")
     degrees = forests.groupBy(F.col("set_id").alias("leader")).agg(F.sum("links").alias("links"))
 
@@ -96,7 +100,7 @@ def jaccard_join(
         "coalesce(component, if(twins_link, leader, set_id)) AS component",
         "coalesce(links, 0) + if(twins_link, twin_copies, copies) - 1 AS links",
     )
-    return salted_join(
+    joined = salted_join(
         documents, store(outcomes), ["fingerprint"], spread_by="doc_id", weight="copies", how="left"
     ).selectExpr(
         "doc_id",
@@ -104,11 +108,13 @@ def jaccard_join(
         "coalesce(component, doc_id) AS component_id",
         "coalesce(links, 0) AS n_links",
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the smallest id of each group of linked documents, and all rows without an id."""
-    return without_ids(docs, jaccard_join(docs, n, threshold).filter("doc_id != component_id"))
+    groups = jaccard_join(docs, n, threshold, count_links=False)
+    return without_ids(docs, groups.filter("doc_id != component_id"))
 
 
 def _incidence_rows(texts: DataFrame, n: int, share: Fraction) -> DataFrame:
@@ -166,8 +172,8 @@ def _sort_entries(
 
     `rare` counts the entries in short columns, and `shared` lists those of them that another set
     has too. `missing` is how many more it would take to settle the set. The last block adds `ties`,
-    a member of each of as many long columns, the shortest first; and `core`, the number and two
-    checksums of all entries that the set does not have alone.
+    a member of each of as many long columns, the shortest first; `core`, the number and two
+    checksums of all entries that the set does not have alone; and their mean height, `centrality`.
     """
     measures = [F.count("*").alias("height")]
     is_long = F.col("height") > short_column
@@ -180,9 +186,10 @@ def _sort_entries(
         measures.append(F.min("set_id").alias("member"))
         long_columns = F.collect_list(F.when(is_long, F.struct("height", "gram", "member")))
         core = F.array(F.count("*"), F.bit_xor(F.xxhash64("gram")), F.bit_xor("gram"))
-        summaries += [F.sort_array(long_columns)["member"].alias("members"), core.alias("core")]
+        summaries += [core.alias("core"), F.sum("height").alias("heights")]
+        summaries.append(F.sort_array(long_columns)["member"].alias("members"))
         ties = F.array_distinct(F.slice("members", 1, F.col("missing").cast("int")))
-        results += [ties.alias("ties"), "core"]
+        results += [ties.alias("ties"), "core", F.expr("heights / size AS centrality")]
 
     entries = rows.select("set_id", F.explode("grams").alias("gram"))
     columns = store(entries.groupBy("gram").agg(*measures).filter("height > 1"))
@@ -224,7 +231,7 @@ def _twins(sets: DataFrame, last: DataFrame, first_pairs: DataFrame, ratio: Frac
     paired = first_pairs.select(F.explode(F.array(*first_pairs.columns)).alias("set_id"))
     cores = store(
         last.filter("core IS NOT NULL")
-        .select("set_id", "core")
+        .select("set_id", "core", "centrality")
         .join(paired, "set_id", "left_anti")
         .join(sets.select("set_id", "size", "copies"), "set_id")
     )
@@ -237,27 +244,81 @@ def _twins(sets: DataFrame, last: DataFrame, first_pairs: DataFrame, ratio: Frac
     led = salted_join(cores, classes, ["size", "core"], spread_by="set_id", weight="sets")
     return sets.join(led.drop("size", "copies"), "set_id", "left").selectExpr(
         *sets.columns,
+        "centrality",
         "coalesce(leader, set_id) AS leader",
         "coalesce(twin_copies, copies) AS twin_copies",
         "coalesce(twins_link, false) AS twins_link",
     )
 
 
-def _striped(members: DataFrame, stripe_entries: int) -> DataFrame:
-    """Each member with the number of `stripes` that its block is cut into, and its own `stripe`."""
+def _weight() -> Column:
+    return F.greatest("size", F.lit(MIN_ROW_WEIGHT))
+
+
+def _with_pivots(members: DataFrame, stripe_entries: int) -> DataFrame:
+    """Add the `pivot`, the most central row, of each block that is more than one stripe."""
     members = store(members)
-    weight = F.sum(F.greatest("size", F.lit(MIN_ROW_WEIGHT)))
-    stripes = F.least(F.ceil(weight / stripe_entries), F.count("*")).cast("int")
-    blocks = members.groupBy("block").agg(F.count("*").alias("rows"), stripes.alias("stripes"))
+    central = F.max(F.struct("centrality", "set_id"))["set_id"]
+    blocks = members.groupBy("block").agg(
+        F.count("*").alias("rows"),
+        F.when(F.sum(_weight()) > stripe_entries, central).alias("pivot"),
+    )
     sized = salted_join(
         members, blocks.filter("rows > 1"), ["block"], spread_by="set_id", weight="rows"
     )
-    stripe = F.pmod(F.hash("fingerprint"), "stripes").alias("stripe")
-    return store(sized.select("set_id", "fingerprint", "twin_copies", "block", "stripes", stripe))
+    return store(sized.select("set_id", "fingerprint", "twin_copies", "block", "rows", "pivot"))
+
+
+def _mark_inner(rows: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
+    """Add whether a row `is_inner`: so close to its pivot that it need not meet other such rows.
+
+    Two sets link if they differ in at most `(1 - t) / (1 + t)` of their summed sizes. Rows that
+    each differ from the pivot by no more than their own part of that all link with each other.
+    Where links are not counted, it is enough that they link with the pivot.
+    """
+    pivots = rows.filter("set_id = pivot").selectExpr("block", "rows", "grams AS central")
+    met = salted_join(rows.drop("rows"), pivots, ["block"], spread_by="set_id", weight="rows")
+    both_sizes = F.col("size") + F.size("central")
+    differing = both_sizes - 2 * F.size(F.array_intersect("grams", "central"))
+    numerator, denominator = ((1 - ratio) / (1 + ratio)).as_integer_ratio()
+    allowed = numerator * (F.col("size") if count_links else both_sizes)
+    return met.withColumn("is_inner", denominator * differing <= allowed).drop("central", "rows")
+
+
+def _multiply_blocks(
+    rows: DataFrame, ratio: Fraction, stripe_entries: int, count_links: bool
+) -> DataFrame:
+    """`set_id, root, links`, several per set. Outer stripes are numbered before inner ones."""
+    is_inner = F.col("is_inner")
+
+    def stripes(chosen: Column) -> Column:
+        needed = F.ceil(F.sum(F.when(chosen, _weight())) / stripe_entries)
+        return F.least(needed, F.count_if(chosen)).cast("int")
+
+    large = store(_mark_inner(rows.filter("pivot IS NOT NULL"), ratio, count_links))
+    blocks = large.groupBy("block").agg(
+        F.count("*").alias("rows"),
+        stripes(~is_inner).alias("n_outer"),
+        stripes(is_inner).alias("n_inner"),
+        F.sum(F.when(is_inner, F.col("twin_copies"))).alias("inner_copies"),
+    )
+    large = salted_join(large, blocks, ["block"], spread_by="set_id", weight="rows")
+    carried = ["block", "set_id", "twin_copies", "grams"]
+    striped = large.selectExpr(
+        *carried,
+        "if(is_inner, n_outer, 0) + pmod(hash(set_id), if(is_inner, n_inner, n_outer)) AS stripe",
+        "n_outer + if(is_inner, 0, n_inner) AS meets",
+    ).union(rows.filter("pivot IS NULL").selectExpr(*carried, "0", "1"))
+    inner = large.filter(is_inner & (F.col("inner_copies") > F.col("twin_copies")))
+    stars = inner.selectExpr("set_id", "pivot", "inner_copies - twin_copies")
+    return _multiply_tiles(striped, ratio).union(stars)
 
 
 def _multiply_tiles(rows: DataFrame, ratio: Fraction) -> DataFrame:
-    """Per tile and linked set: the smallest set it is connected to there, and its linked copies."""
+    """Per tile and linked set: the smallest set it is connected to there, and its linked copies.
+
+    A row lies in one `stripe` of its block, which `meets` so many stripes, counted from the first.
+    """
 
     def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
@@ -278,7 +339,7 @@ def _multiply_tiles(rows: DataFrame, ratio: Fraction) -> DataFrame:
         ids = tile["set_id"]
         return pa.table({"set_id": ids, "root": ids.take(roots), "links": links}).filter(links > 0)
 
-    tiles = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)).alias("other"))
+    tiles = rows.filter("meets > 0").selectExpr("*", "explode(sequence(0, meets - 1)) AS other")
     keys = ["block", "low", "high"]
     return (
         tiles.selectExpr("*", "least(stripe, other) AS low", "greatest(stripe, other) AS high")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, strategies as st
 
+from tabwright.llm import jaccard
 from tabwright.llm.components import connected_components
 from tabwright.llm.incidence import overlap_counts, smallest_reachable
 from tabwright.llm.jaccard import jaccard_join
@@ -68,6 +69,22 @@ def test_join_equals_comparing_all_pairs(documents, n, threshold, short_column):
     assert rows(found) == compare_all_pairs(dict(enumerate(texts)), n, Fraction(threshold))
 
 
+def test_components_are_the_same_without_link_counts(documents):
+    texts = varied_corpus()
+    found = jaccard_join(documents(texts), 3, 0.9, count_links=False, stripe_entries=5000)
+    expected = compare_all_pairs(dict(enumerate(texts)), 3, Fraction("0.9"))
+    assert rows(found) == [row[:3] for row in expected]
+
+
+def test_a_large_group_of_near_copies_needs_no_tiles(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "overlap_counts", None)
+    draw = random.Random(5)
+    original = prose(draw, 150)
+    texts = [" ".join(edited(draw, original, min(n, 1))) for n in range(5000)]
+    found = jaccard_join(documents(texts), 3, 0.9, stripe_entries=20_000)
+    assert rows(found, "component_id", "n_links") == [(0, 4999)] * 5000
+
+
 def test_odd_rows_and_exact_ties(documents):
     long = prose(random.Random(2), 100_000)
     texts = {

@@ -23,26 +23,24 @@ Shingles are compared by 64-bit hashes.
 from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.components import connected_components
 from tabwright.llm.expressions import ids_and_texts
-from tabwright.llm.incidence import overlap_counts, shingle_sets, smallest_reachable
+from tabwright.llm.incidence import shingle_sets
+from tabwright.llm.jaccard_bounds import find_twins, sort_entries, surviving_pairs
+from tabwright.llm.jaccard_tiles import multiply_blocks, with_pivots
 from tabwright.llm.joins import broadcast_if_small, salted_join, store_with_row_keys, without_ids
-from tabwright.llm.words import text_slices, to_list
-from tabwright.runtime.parallel import shuffle_width
+from tabwright.llm.words import text_slices
 from tabwright.runtime.storage import store
 
 # The first column block holds this much more of the columns than the share that a set may lack.
 FIRST_BLOCK_MARGIN = Fraction(1, 10)
-# A stripe of rows holds about so many entries. A small set weighs as much as one of this size,
-# which bounds the cells of a tile too.
+# A stripe of rows holds about so many entries.
 STRIPE_ENTRIES = 400_000
-MIN_ROW_WEIGHT = 800
 
 
 def jaccard_join(
@@ -74,40 +72,22 @@ def jaccard_join(
     documents, sets = _distinct_sets(rows)
     repeats = store(rows.select("row_key").join(sets, "row_key", "left_anti"))
     rows = rows.join(broadcast_if_small(repeats), "row_key", "left_anti")
-    first = store(_sort_entries(rows.withColumnRenamed("doc_id", "set_id"), ratio, short_column))
-    first_pairs = store(_surviving_pairs(first, ratio, settled_only=True))
+    first = store(sort_entries(rows.withColumnRenamed("doc_id", "set_id"), ratio, short_column))
+    first_pairs = store(surviving_pairs(first, ratio, settled_only=True))
 
     open_sets = store(sets.join(first.filter("missing > 0"), "set_id", "left_semi"))
     open_rows = store(_whole_rows(texts, n, open_sets.select("set_id", "fingerprint")))
-    last = store(_sort_entries(open_rows, ratio, short_column, is_last=True))
-    twins = store(_twins(sets, last, first_pairs, ratio))
+    last = store(sort_entries(open_rows, ratio, short_column, is_last=True))
+    twins = store(find_twins(sets, last, first_pairs, ratio))
     leaders = twins.filter("set_id = leader")
     last = store(last.join(leaders, "set_id", "left_semi"))
 
     ties = last.select("set_id", F.explode("ties"))
-    blocks = connected_components(first_pairs.union(_surviving_pairs(last, ratio)).union(ties))
-    members = leaders.join(blocks.toDF("set_id", "block"), "set_id")
-    members = store(_whole_rows(texts, n, _with_pivots(members, stripe_entries)))
-    forests = store(_multiply_blocks(members, ratio, stripe_entries, count_links))
-    components = connected_components(forests.select("set_id", "root")).toDF("leader", "component")
-    degrees = forests.groupBy(F.col("set_id").alias("leader")).agg(F.sum("links").alias("links"))
-
-    outcomes = salted_join(
-        twins, components.join(degrees, "leader"), ["leader"], spread_by="set_id", how="left"
-    ).selectExpr(
-        "fingerprint",
-        "copies",
-        "coalesce(component, if(twins_link, leader, set_id)) AS component",
-        "coalesce(links, 0) + if(twins_link, twin_copies, copies) - 1 AS links",
-    )
-    joined = salted_join(
-        documents, store(outcomes), ["fingerprint"], spread_by="doc_id", weight="copies", how="left"
-    ).selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(component, doc_id) AS component_id",
-        "coalesce(links, 0) AS n_links",
-    )
+    blocks = connected_components(first_pairs.union(surviving_pairs(last, ratio)).union(ties))
+    members = with_pivots(leaders.join(blocks.toDF("set_id", "block"), "set_id"), stripe_entries)
+    member_rows = store(_whole_rows(texts, n, members))
+    forests = store(multiply_blocks(member_rows, ratio, stripe_entries, count_links))
+    joined = _per_document(documents, twins, forests)
     return joined if count_links else joined.drop("n_links")
 
 
@@ -159,192 +139,23 @@ def _whole_rows(texts: DataFrame, n: int, chosen: DataFrame) -> DataFrame:
     return rows.filter("fingerprint = wanted").drop("doc_id", "fingerprint", "wanted").distinct()
 
 
-def _ceiling(share: Fraction, size: str) -> Column:
-    """`ceil(share * size)` in whole numbers, so that ties at the threshold are exact."""
-    numerator, denominator = share.as_integer_ratio()
-    return F.expr(f"({numerator} * ({size}) + {denominator - 1}) div {denominator}")
-
-
-def _sort_entries(
-    rows: DataFrame, ratio: Fraction, short_column: int, is_last: bool = False
-) -> DataFrame:
-    """Sort each set's entries in one column block by the heights of their columns.
-
-    `rare` counts the entries in short columns, and `shared` lists those of them that another set
-    has too. `missing` is how many more it would take to settle the set. The last block adds `ties`,
-    a member of each of as many long columns, the shortest first; `core`, the number and two
-    checksums of all entries that the set does not have alone; and their mean height, `centrality`.
-    """
-    measures = [F.count("*").alias("height")]
-    is_long = F.col("height") > short_column
-    summaries = [
-        F.collect_list(F.when(~is_long, F.col("gram"))).alias("shared"),
-        F.count_if(is_long).alias("common"),
-    ]
-    results = ["set_id", "size", "rare", "missing", "shared"]
-    if is_last:
-        measures.append(F.min("set_id").alias("member"))
-        long_columns = F.collect_list(F.when(is_long, F.struct("height", "gram", "member")))
-        core = F.array(F.count("*"), F.bit_xor(F.xxhash64("gram")), F.bit_xor("gram"))
-        summaries += [core.alias("core"), F.sum("height").alias("heights")]
-        summaries.append(F.sort_array(long_columns)["member"].alias("members"))
-        ties = F.array_distinct(F.slice("members", 1, F.col("missing").cast("int")))
-        results += [ties.alias("ties"), "core", F.expr("heights / size AS centrality")]
-
-    entries = rows.select("set_id", F.explode("grams").alias("gram"))
-    columns = store(entries.groupBy("gram").agg(*measures).filter("height > 1"))
-    meeting = salted_join(entries, columns, ["gram"], spread_by="set_id", weight="height")
-    slack = F.col("size") - _ceiling(ratio, "size")
-    return (
-        rows.select("set_id", "size", F.size("grams").alias("entries"))
-        .join(meeting.groupBy("set_id").agg(*summaries), "set_id", "left")
-        .withColumn("rare", F.col("entries") - F.coalesce("common", F.lit(0)))
-        .withColumn("missing", F.greatest(slack + 1 - F.col("rare"), F.lit(0)))
-        .select(*results)
-    )
-
-
-def _surviving_pairs(rows: DataFrame, ratio: Fraction, settled_only: bool = False) -> DataFrame:
-    """Multiply the short columns, and keep the pairs whose overlap can still reach the threshold.
-
-    With `settled_only`, pairs of two open sets are left to the next column block.
-    """
-    entries = rows.select(F.struct("set_id", "size", "rare", "missing"), F.explode("shared"))
-    needed = _ceiling(ratio / (1 + ratio), "a.size + b.size")
-    products = (
-        entries.toDF("a", "gram")
-        .join(entries.toDF("b", "gram"), "gram")
-        .filter((F.col("a.set_id") < F.col("b.set_id")) & (F.least("a.size", "b.size") >= needed))
-        .filter("least(a.missing, b.missing) = 0" if settled_only else "true")
-    )
-    unseen = F.expr("least(a.size - a.rare, b.size - b.rare)")
-    reaching = products.groupBy("a", "b").count().filter(F.col("count") + unseen >= needed)
-    return reaching.selectExpr("a.set_id AS smaller", "b.set_id AS larger")
-
-
-def _twins(sets: DataFrame, last: DataFrame, first_pairs: DataFrame, ratio: Fraction) -> DataFrame:
-    """Add each set's `leader`, the `twin_copies` that it leads, and whether these `twins_link`.
-
-    Open sets of equal size and core overlap alike with every other open set. Those that may have a
-    settled partner, and all settled sets, lead only themselves.
-    """
-    paired = first_pairs.select(F.explode(F.array(*first_pairs.columns)).alias("set_id"))
-    cores = store(
-        last.filter("core IS NOT NULL")
-        .select("set_id", "core", "centrality")
-        .join(paired, "set_id", "left_anti")
-        .join(sets.select("set_id", "size", "copies"), "set_id")
-    )
-    classes = cores.groupBy("size", "core").agg(
-        F.count("*").alias("sets"),
-        F.min("set_id").alias("leader"),
-        F.sum("copies").alias("twin_copies"),
-        (F.col("core")[0] >= _ceiling(2 * ratio / (1 + ratio), "size")).alias("twins_link"),
-    )
-    led = salted_join(cores, classes, ["size", "core"], spread_by="set_id", weight="sets")
-    return sets.join(led.drop("size", "copies"), "set_id", "left").selectExpr(
-        *sets.columns,
-        "centrality",
-        "coalesce(leader, set_id) AS leader",
-        "coalesce(twin_copies, copies) AS twin_copies",
-        "coalesce(twins_link, false) AS twins_link",
-    )
-
-
-def _weight() -> Column:
-    return F.greatest("size", F.lit(MIN_ROW_WEIGHT))
-
-
-def _with_pivots(members: DataFrame, stripe_entries: int) -> DataFrame:
-    """Add the `pivot`, the most central row, of each block that is more than one stripe."""
-    members = store(members)
-    central = F.max(F.struct("centrality", "set_id"))["set_id"]
-    blocks = members.groupBy("block").agg(
-        F.count("*").alias("rows"),
-        F.when(F.sum(_weight()) > stripe_entries, central).alias("pivot"),
-    )
-    sized = salted_join(
-        members, blocks.filter("rows > 1"), ["block"], spread_by="set_id", weight="rows"
-    )
-    return store(sized.select("set_id", "fingerprint", "twin_copies", "block", "rows", "pivot"))
-
-
-def _mark_inner(rows: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
-    """Add whether a row `is_inner`: so close to its pivot that it need not meet other such rows.
-
-    Two sets link if they differ in at most `(1 - t) / (1 + t)` of their summed sizes. Rows that
-    each differ from the pivot by no more than their own part of that all link with each other.
-    Where links are not counted, it is enough that they link with the pivot.
-    """
-    pivots = rows.filter("set_id = pivot").selectExpr("block", "rows", "grams AS central")
-    met = salted_join(rows.drop("rows"), pivots, ["block"], spread_by="set_id", weight="rows")
-    both_sizes = F.col("size") + F.size("central")
-    differing = both_sizes - 2 * F.size(F.array_intersect("grams", "central"))
-    numerator, denominator = ((1 - ratio) / (1 + ratio)).as_integer_ratio()
-    allowed = numerator * (F.col("size") if count_links else both_sizes)
-    return met.withColumn("is_inner", denominator * differing <= allowed).drop("central", "rows")
-
-
-def _multiply_blocks(
-    rows: DataFrame, ratio: Fraction, stripe_entries: int, count_links: bool
-) -> DataFrame:
-    """`set_id, root, links`, several per set. Outer stripes are numbered before inner ones."""
-    is_inner = F.col("is_inner")
-
-    def stripes(chosen: Column) -> Column:
-        needed = F.ceil(F.sum(F.when(chosen, _weight())) / stripe_entries)
-        return F.least(needed, F.count_if(chosen)).cast("int")
-
-    large = store(_mark_inner(rows.filter("pivot IS NOT NULL"), ratio, count_links))
-    blocks = large.groupBy("block").agg(
-        F.count("*").alias("rows"),
-        stripes(~is_inner).alias("n_outer"),
-        stripes(is_inner).alias("n_inner"),
-        F.sum(F.when(is_inner, F.col("twin_copies"))).alias("inner_copies"),
+def _per_document(documents: DataFrame, twins: DataFrame, forests: DataFrame) -> DataFrame:
+    """Hand each leader's component and links on to its twins, and each set's to its copies."""
+    components = connected_components(forests.select("set_id", "root")).toDF("leader", "component")
+    degrees = forests.groupBy(F.col("set_id").alias("leader")).agg(F.sum("links").alias("links"))
+    outcomes = salted_join(
+        twins, components.join(degrees, "leader"), ["leader"], spread_by="set_id", how="left"
+    ).selectExpr(
+        "fingerprint",
+        "copies",
+        "coalesce(component, if(twins_link, leader, set_id)) AS component",
+        "coalesce(links, 0) + if(twins_link, twin_copies, copies) - 1 AS links",
     )
-    large = salted_join(large, blocks, ["block"], spread_by="set_id", weight="rows")
-    carried = ["block", "set_id", "twin_copies", "grams"]
-    striped = large.selectExpr(
-        *carried,
-        "if(is_inner, n_outer, 0) + pmod(hash(set_id), if(is_inner, n_inner, n_outer)) AS stripe",
-        "n_outer + if(is_inner, 0, n_inner) AS meets",
-    ).union(rows.filter("pivot IS NULL").selectExpr(*carried, "0", "1"))
-    inner = large.filter(is_inner & (F.col("inner_copies") > F.col("twin_copies")))
-    stars = inner.selectExpr("set_id", "pivot", "inner_copies - twin_copies")
-    return _multiply_tiles(striped, ratio).union(stars)
-
-
-def _multiply_tiles(rows: DataFrame, ratio: Fraction) -> DataFrame:
-    """Per tile and linked set: the smallest set it is connected to there, and its linked copies.
-
-    A row lies in one `stripe` of its block, which `meets` so many stripes, counted from the first.
-    """
-
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("set_id")
-        sets, copies = to_list(tile["grams"]), tile["twin_copies"].to_numpy()
-        left, right = (np.flatnonzero(tile["stripe"].to_numpy() == k.as_py()) for k in key[1:])
-        links, roots = np.zeros(len(sets), np.int64), np.arange(len(sets))
-        if len(left) and len(right):
-            sizes = np.array([len(one) for one in sets])
-            overlaps = overlap_counts([sets[i] for i in left], [sets[i] for i in right])
-            unions = sizes[left, None] + sizes[right] - overlaps
-            linked = ratio.denominator * overlaps >= ratio.numerator * unions
-            if key[1] == key[2]:
-                linked = np.triu(linked, 1)
-            links[left] += linked @ copies[right]
-            links[right] += copies[left] @ linked
-            from_left, to_right = np.nonzero(linked)
-            roots = smallest_reachable(len(sets), left[from_left], right[to_right])
-        ids = tile["set_id"]
-        return pa.table({"set_id": ids, "root": ids.take(roots), "links": links}).filter(links > 0)
-
-    tiles = rows.filter("meets > 0").selectExpr("*", "explode(sequence(0, meets - 1)) AS other")
-    keys = ["block", "low", "high"]
-    return (
-        tiles.selectExpr("*", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
-        .select("set_id", "stripe", "twin_copies", "grams", *keys)
-        .repartition(shuffle_width(rows.sparkSession), *keys)
-        .groupBy(*keys)
-        .applyInArrow(multiply, "set_id long, root long, links long")
+    return salted_join(
+        documents, store(outcomes), ["fingerprint"], spread_by="doc_id", weight="copies", how="left"
+    ).selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(component, doc_id) AS component_id",
+        "coalesce(links, 0) AS n_links",
     )

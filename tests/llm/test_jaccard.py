@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, strategies as st
 
-from tabwright.llm import jaccard
+from tabwright.llm import jaccard_tiles
 from tabwright.llm.components import connected_components
 from tabwright.llm.incidence import overlap_counts, smallest_reachable
 from tabwright.llm.jaccard import jaccard_join
@@ -77,7 +77,7 @@ def test_components_are_the_same_without_link_counts(documents):
 
 
 def test_a_large_group_of_near_copies_needs_no_tiles(documents, monkeypatch):
-    monkeypatch.setattr(jaccard, "overlap_counts", None)
+    monkeypatch.setattr(jaccard_tiles, "overlap_counts", None)
     draw = random.Random(5)
     original = prose(draw, 150)
     texts = [" ".join(edited(draw, original, min(n, 1))) for n in range(5000)]

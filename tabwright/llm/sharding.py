@@ -20,7 +20,7 @@ from tabwright.runtime.storage import store
 
 LOADS = ("bytes", "tokens", "rows")
 # What each load counts for in the dot product. Where the loads conflict, bytes come out even.
-PRIORITIES = (16.0, 1.0, 1.0)
+PRIORITIES = (256.0, 1.0, 1.0)
 # How far a shard's quota of tokens or rows may differ from its quota of bytes.
 QUOTA_LEEWAY = 0.02
 GROUPS_PER_LANE = 4096

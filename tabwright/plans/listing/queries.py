@@ -38,7 +38,7 @@ from tabwright.runtime.parallel import run_together
 from tabwright.runtime.storage import freeze, store
 from tabwright.sources.csv_files import infer_file_schemas, read_csv_records
 from tabwright.sources.reports import Reports
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_table, table_path
 from tabwright.streaming.deduplication import deduplicating_job, state_partitions_for
 from tabwright.streaming.replay import replay
 
@@ -282,10 +282,10 @@ def stream_listing_dedup(
 ) -> DataFrame:
     """Replay the adverts as a stream and keep each distinct one as it first arrives."""
     folder = Reports(spark, "stream-listing-dedup", output_dir).folder
-    listings = read_table(spark, data_dir, "listings")
-    partitions = state_partitions_for(listings.count())
+    partitions = state_partitions_for(read_table(spark, data_dir, "listings").count())
     job = partial(deduplicating_job, key=KEY, folder=folder, state_partitions=partitions)
-    return replay(listings, {KEY: "bigint", **adverts.COLUMN_TYPES}, job)
+    column_types = {KEY: "bigint", **adverts.COLUMN_TYPES}
+    return replay(spark, table_path(data_dir, "listings"), column_types, job)
 
 
 def _unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ from tabwright.runtime.parallel import spread, spread_for_reuse
 from tabwright.runtime.small import local_table
 from tabwright.runtime.storage import new_folder
 from tabwright.sources.reports import Reports
-from tabwright.sources.tables import read_table
-from tabwright.streaming.replay import replay
+from tabwright.sources.tables import read_table, table_path
+from tabwright.streaming.replay import MakeJob, replay
 
 CODES_AND_FLAGS = (*CODES, "rev_line_cr", "low_doc")
 
@@ -294,7 +294,7 @@ def stream_loan_scoring(
     """Replay the applications as a stream and append each one's scores exactly once."""
     folder = Reports(spark, "stream-loan-scoring", output_dir).folder
     job = partial(streams.scoring_job, bundle=load_bundle(spark, data_dir), folder=folder)
-    return replay(_holdout(spark, data_dir), streams.APPLICATION_TYPES, job)
+    return _replay_applications(spark, data_dir, job)
 
 
 def stream_latest_scores(
@@ -303,7 +303,7 @@ def stream_latest_scores(
     """Replay the applications as a stream and keep the score of each one's latest version."""
     folder = Reports(spark, "stream-latest-scores", output_dir).folder
     job = partial(streams.latest_scores_job, bundle=load_bundle(spark, data_dir), folder=folder)
-    return replay(_holdout(spark, data_dir), streams.APPLICATION_TYPES, job).drop("sent_at")
+    return _replay_applications(spark, data_dir, job).drop("sent_at")
 
 
 def stream_quality_monitor(
@@ -312,7 +312,7 @@ def stream_quality_monitor(
     """Replay the applications as a stream and keep daily counts of invalid and late ones."""
     folder = Reports(spark, "stream-quality-monitor", output_dir).folder
     job = partial(streams.quality_monitor_job, folder=folder)
-    return replay(_holdout(spark, data_dir), streams.APPLICATION_TYPES, job)
+    return _replay_applications(spark, data_dir, job)
 
 
 def stream_target_encoding(
@@ -321,7 +321,7 @@ def stream_target_encoding(
     """Replay the loans as a stream and keep the place and lender encodings current."""
     folder = Reports(spark, "stream-target-encoding", output_dir).folder
     job = partial(streams.level_counts_job, folder=folder)
-    counts = replay(_loans(spark, data_dir), streams.OUTCOME_TYPES, job)
+    counts = replay(spark, table_path(data_dir, "loans"), streams.OUTCOME_TYPES, job)
     return streams.encodings_from_counts(counts)
 
 
@@ -338,6 +338,10 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_holdout")
 
 
+def _replay_applications(spark: SparkSession, data_dir: str, job: MakeJob) -> DataFrame:
+    return replay(spark, table_path(data_dir, "loan_holdout"), streams.APPLICATION_TYPES, job)
+
+
 def _split_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.with_split(_loans(spark, data_dir))
 

@@ -40,6 +40,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        system, path = self._locate(self.path)
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         system, path = self._locate(self.path)
         system.mkdirs(path)

@@ -10,6 +10,8 @@ from tabwright.functions.names import quoted
 from tabwright.runtime.folders import Folder
 from tabwright.streaming.merged_table import Merge, MergedTable
 
+BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,7 +52,7 @@ def arriving_files(
     spark: SparkSession,
     landing_dir: str,
     column_types: Mapping[str, str],
-    batch_bytes: int = 64 << 30,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream of bounded batches."""
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in column_types.items())

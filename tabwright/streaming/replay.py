@@ -1,31 +1,53 @@
-"""Backfill: running a streaming job over a stored table, delivery by delivery."""
+"""Backfill: running a streaming job over a stored table, in several batches."""
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.names import column
+from tabwright.runtime.folders import Folder
 from tabwright.runtime.storage import scratch_folder
-from tabwright.streaming.jobs import StreamJob, arriving_files
+from tabwright.streaming.jobs import BATCH_BYTES, StreamJob, arriving_files
+
+MakeJob = Callable[[DataFrame], StreamJob]
 
 
 def replay(
-    table: DataFrame,
+    spark: SparkSession,
+    path: str,
     column_types: Mapping[str, str],
-    make_job: Callable[[DataFrame], StreamJob],
-    deliveries: int = 3,
+    make_job: MakeJob,
+    batches: int = 3,
+) -> DataFrame:
+    """Feed all rows of the Parquet table at `path` to a job, and return the job's final result.
+
+    A table of at least `batches` files is streamed where it lies. A later run from the same
+    checkpoint then reads only the files that the job has not finished. A batch cannot be less than
+    a file, so a table of fewer files is first cut into deliveries.
+    """
+    table = spark.read.parquet(path)
+    declared = [column(name).cast(kind) for name, kind in column_types.items()]
+    if len(table.inputFiles()) < batches:
+        return _deliver(table.select(*declared), column_types, make_job, batches)
+    batch_bytes = min(Folder(spark, path).size() // batches, BATCH_BYTES)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    job = make_job(reader.parquet(path).select(*declared))
+    job.catch_up()
+    return job.result()
+
+
+def _deliver(
+    rows: DataFrame, column_types: Mapping[str, str], make_job: MakeJob, deliveries: int
 ) -> DataFrame:
-    """Feed all rows of `table`, unchanged, to a job, and return the job's final result.
+    """Deal the rows to deliveries by a hash of their first column, so they arrive out of order.
 
-    Rows are dealt to deliveries by a hash of their first column, so they arrive out of order. The
-    job stops after each delivery and resumes from its checkpoint for the next, as it would under
-    a scheduler.
+    The job stops after each delivery and resumes from its checkpoint for the next, as it would
+    under a scheduler.
     """
-    spark = table.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark)
     waiting, landing = folder.subfolder("waiting"), folder.subfolder("landing")
-    rows = table.select(*[column(name).cast(kind) for name, kind in column_types.items()])
     delivery = F.pmod(F.xxhash64(column(rows.columns[0])), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
 

@@ -1,10 +1,13 @@
 """Every delivery is processed by a newly built job, as after a restart of the application."""
 
+import os
 from datetime import date, datetime
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tabwright.features.layout import Feature, FeatureLayout
 from tabwright.models.bundle import Bundle, Classifier
@@ -12,7 +15,7 @@ from tabwright.models.linear import LinearModel
 from tabwright.plans.loan import streams
 from tabwright.runtime.folders import Folder
 from tabwright.streaming.deduplication import deduplicating_job
-from tabwright.streaming.jobs import arriving_files
+from tabwright.streaming.jobs import appending_job, arriving_files
 from tabwright.streaming.merged_table import MergedTable, totals_by
 from tabwright.streaming.replay import replay
 from tests.support import rows
@@ -128,8 +131,35 @@ def test_a_run_expires_only_its_own_parts_and_commits(spark, table, tmp_path):
 
 
 def test_replaying_an_empty_table(spark, table, tmp_path):
-    types = streams.OUTCOME_TYPES
-    empty = table(", ".join(f"{name} {kind}" for name, kind in types.items()), [])
+    types, path = streams.OUTCOME_TYPES, str(tmp_path / "loans")
+    table(", ".join(f"{name} {kind}" for name, kind in types.items()), []).write.parquet(path)
     first, second = (Folder(spark, str(tmp_path / name)) for name in "ab")
-    assert replay(empty, types, lambda new: streams.level_counts_job(new, first)).isEmpty()
-    assert replay(empty, types, lambda new: deduplicating_job(new, "loan_id", second, 2)).isEmpty()
+    counting = partial(streams.level_counts_job, folder=first)
+    deduplicating = partial(deduplicating_job, key="loan_id", folder=second, state_partitions=2)
+    assert replay(spark, path, types, counting).isEmpty()
+    assert replay(spark, path, types, deduplicating).isEmpty()
+
+
+def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, table, tmp_path):
+    source, folder = tmp_path / "source", Folder(spark, str(tmp_path / "job"))
+
+    def add(ids):
+        new = table("id int, day int", [(n, n % 4) for n in ids])
+        new.coalesce(1).write.parquet(str(source), mode="append", partitionBy="day")
+
+    def job(arriving):
+        return appending_job(arriving.withColumn("file", F.input_file_name()), folder)
+
+    def run():
+        return replay(spark, str(source), {"id": "bigint", "day": "bigint"}, job)
+
+    add(range(8))
+    for age, file in enumerate(source.rglob("*.parquet")):
+        os.utime(file, (0, datetime(2020 - age, 1, 1).timestamp()))
+    assert rows(run(), "id", "day") == [(n, n % 4) for n in range(8)]
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) >= 3
+    add([8, 9])
+    result = run()
+    assert rows(result, "id", "day") == [(n, n % 4) for n in range(10)]
+    assert all(str(source) in file for (file,) in rows(result, "file"))
+    assert result.dtypes[:2] == [("id", "bigint"), ("day", "bigint")]

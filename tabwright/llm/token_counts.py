@@ -105,23 +105,7 @@ class PrefixTrie:
 
 def pre_token_table(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Every distinct pre-token: `word, occurrences, n_tokens, micro_nats` of its best split."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.pieces, model.byte_cost))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield spaced_words(batch["text"]).counts()
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_tokens, micro_nats = map(pa.array, _solve(to_list(batch["word"]), *shared.value))
-            yield batch.append_column("n_tokens", n_tokens).append_column("micro_nats", micro_nats)
-
-    counted = ids_and_texts(docs).select("text").mapInArrow(count, "word string, n long")
-    distinct = store(counted.groupBy("word").agg(F.sum("n").alias("occurrences")))
-    in_order = distinct.repartitionByRange(shuffle_width(docs.sparkSession), "word")
-    return in_order.sortWithinPartitions("word").mapInArrow(
-        solve, "word string, occurrences long, n_tokens long, micro_nats long"
-    )
+    return _with_best_splits(store(_distinct_pre_tokens(docs)), model)
 
 
 def count_tokens(
@@ -133,13 +117,9 @@ def count_tokens(
     gives zeros. Each row is counted by itself, also if its id is null or repeats.
     `broadcast_words` does not change the result.
     """
-    common = (
-        pre_token_table(docs, model)
-        .filter((F.col("occurrences") > 1) & (F.octet_length("word") <= BROADCAST_WORD_BYTES))
-        .transform(store)
-        .transform(_commonest, broadcast_words)
-        .toArrow()
-    )
+    is_shared = (F.col("occurrences") > 1) & (F.octet_length("word") <= BROADCAST_WORD_BYTES)
+    repeated = store(_distinct_pre_tokens(docs).filter(is_shared))
+    common = _with_best_splits(_commonest(repeated, broadcast_words), model).toArrow()
     terminals = np.array([common["n_tokens"].to_numpy(), common["micro_nats"].to_numpy()])
     shared = docs.sparkSession.sparkContext.broadcast(
         (common["word"].combine_chunks(), terminals, model.pieces, model.byte_cost)
@@ -168,6 +148,30 @@ def count_tokens(
     return ids_and_texts(docs).mapInArrow(count, schema)
 
 
+def _distinct_pre_tokens(docs: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield spaced_words(batch["text"]).counts()
+
+    counted = ids_and_texts(docs).select("text").mapInArrow(count, "word string, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("occurrences"))
+
+
+def _with_best_splits(stored: DataFrame, model: UnigramModel) -> DataFrame:
+    """Sort a stored table of pre-tokens into tries, and add each one's tokens and cost."""
+    shared = stored.sparkSession.sparkContext.broadcast((model.pieces, model.byte_cost))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_tokens, micro_nats = map(pa.array, _solve(to_list(batch["word"]), *shared.value))
+            yield batch.append_column("n_tokens", n_tokens).append_column("micro_nats", micro_nats)
+
+    in_order = stored.repartitionByRange(shuffle_width(stored.sparkSession), "word")
+    return in_order.sortWithinPartitions("word").mapInArrow(
+        solve, "word string, occurrences long, n_tokens long, micro_nats long"
+    )
+
+
 def _cost(log_probability: float) -> int:
     return (round(-log_probability * MICRO) << TOKEN_BITS) + 1
 

@@ -33,16 +33,16 @@ from tabwright.runtime.parallel import shuffle_width
 from tabwright.runtime.storage import store
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# An n-gram is rare if few items have it, and if its words would meet by chance less than once in
-# the corpus or at less than this share of its places. The n-gram's own count is no measure, since
-# a widely copied item must keep its seeds.
+# An n-gram is rare if its words would meet by chance less than once in the corpus or at less than
+# this share of its places. Its own count, in documents or in items, is no measure, since a widely
+# copied item and a passage that many items share must keep their seeds.
 RARE_CHANCE = 1e-8
-MAX_ITEMS_PER_SEED = 16
 # An item of common words still keeps so many of its rarest n-grams.
 MIN_SEEDS = 8
 MIN_HITS = 2
 BITS_PER_KEY = 4096
 MAX_BITMAP_BITS = 1 << 28
+ALIGNMENT = "doc_id long, item_key long, size int, score long, start long, end long"
 
 
 def find_leaks(
@@ -65,8 +65,12 @@ def find_leaks(
     if not 0 < seed_words < min_item_words:
         raise ValueError("a seed must have some words, and fewer than the shortest item")
     texts = ids_and_texts(docs)
+    # Items with the same words are aligned once, and get their ids back afterwards.
     tests = store_with_row_keys(
-        _described_items(items, seed_words).filter(F.size("item_words") >= min_item_words)
+        _described_items(items, seed_words)
+        .filter(F.size("item_words") >= min_item_words)
+        .groupBy("item_words", "grams")
+        .agg(F.collect_set(F.struct("item_id")).alias("ids"))
     ).withColumnRenamed("row_key", "item_key")
     longest = tests.agg(F.max(F.size("item_words"))).first()[0] or 1
     seeds = store(_rare_seeds(tests, texts, seed_words))
@@ -82,18 +86,19 @@ def find_leaks(
         .filter(F.col("n") >= MIN_HITS)
     )
     aligned = (
-        salted_join(candidates, tests.drop("grams"), ["item_key"], spread_by="row_key")
+        salted_join(candidates, tests.drop("grams", "ids"), ["item_key"], spread_by="row_key")
         .repartition(shuffle_width(docs.sparkSession), "row_key")
         .join(passages.drop("hits"), "row_key")
-        .mapInArrow(_align, "doc_id long, item_id long, size int, score long, start long, end long")
+        .mapInArrow(_align, ALIGNMENT)
         .withColumn("similarity", F.col("score") / (MATCH * F.col("size")))
     )
     convincing = (F.col("similarity") >= min_similarity) | (
         F.col("score") >= MATCH * long_match_words
     )
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "start", "end", "similarity"))
+    ids = tests.select("item_key", F.inline("ids"))
     return (
-        aligned.filter(convincing)
+        salted_join(store(aligned.filter(convincing)), ids, ["item_key"], spread_by="doc_id")
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.similarity", "best.start", "best.end")
@@ -156,8 +161,8 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found[:, number] = len(item), score, low + start, low + end
         found[2:] += batch["origin"].to_numpy()
         yield pa.record_batch(
-            [batch["doc_id"], batch["item_id"], found[0].astype(np.int32), *found[1:]],
-            names=["doc_id", "item_id", "size", "score", "start", "end"],
+            [batch["doc_id"], batch["item_key"], found[0].astype(np.int32), *found[1:]],
+            names=["doc_id", "item_key", "size", "score", "start", "end"],
         )
 
 
@@ -216,19 +221,16 @@ def _rare_seeds(tests: DataFrame, texts: DataFrame, seed_words: int) -> DataFram
     total = counts.agg(F.sum("n")).first()[0] or 1
 
     grams = tests.select("item_key", F.posexplode("grams").alias("item_place", "gram"))
-    sharing = grams.groupBy("gram").agg(
-        (F.count_distinct("item_key") > MAX_ITEMS_PER_SEED).alias("is_template")
-    )
     per_item = Window.partitionBy("item_key")
     chance = F.product(F.coalesce("n", F.lit(1)) / total).over(
         per_item.orderBy("item_place").rowsBetween(0, seed_words - 1)
     )
-    is_rare = ~F.col("is_template") & (F.col("chance") < max(RARE_CHANCE, 1 / total))
+    is_rare = F.col("chance") < max(RARE_CHANCE, 1 / total)
     return (
         salted_join(item_words, counts, ["word"], spread_by="item_key", how="left")
         .withColumn("chance", chance)
-        .join(salted_join(grams, sharing, ["gram"], spread_by="item_key"), grams.columns[:2])
-        .withColumn("rank", F.row_number().over(per_item.orderBy("is_template", "chance", "gram")))
+        .join(grams, ["item_key", "item_place"])
+        .withColumn("rank", F.row_number().over(per_item.orderBy("chance", "gram")))
         .filter(is_rare | (F.col("rank") <= MIN_SEEDS))
         .select("gram", "item_key", "item_place")
     )

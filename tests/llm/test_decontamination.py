@@ -70,5 +70,19 @@ def test_an_item_in_most_documents_and_odd_rows(documents, table):
     ]
 
 
+def test_a_passage_that_many_items_share_is_found_for_each(documents, table):
+    draw = random.Random(3)
+    passage, repeated = prose(draw, 60), prose(draw, 130)
+    items = [passage + prose(draw, 10) for _ in range(40)] + [repeated] * 17
+    texts = [passage] + [repeated[start : start + 13] for start in range(0, 130, 13)]
+    found = find_leaks(
+        documents([" ".join(words) for words in texts]),
+        table(ITEMS, [(n, " ".join(item)) for n, item in enumerate(items)]),
+    )
+    expected = [(0, item_id, 60 / 70) for item_id in range(40)]
+    expected += [(doc_id, item_id, 0.1) for doc_id in range(1, 11) for item_id in range(40, 57)]
+    assert rows(found, "doc_id", "item_id", "similarity") == expected
+
+
 def test_no_items(documents, table):
     assert find_leaks(documents(["one two three four five six"]), table(ITEMS, [])).isEmpty()

@@ -100,7 +100,7 @@ def find_entities(text: Column) -> Column:
 
 
 def sanitise(
-    docs: DataFrame, *, disclosure: float = 0.9, min_contexts: int = 3, window: int = 120
+    docs: DataFrame, *, disclosure: float = 0.9, smoothing: float = 1.0, window: int = 120
 ) -> DataFrame:
     """One row per input row: `doc_id`, the sanitised `text`, and the `spans` that were replaced.
 
@@ -109,9 +109,10 @@ def sanitise(
     term that tells at least the share `disclosure` of its information becomes a span of kind
     `term`; texts without entities stay as they are.
 
-    A term and an entity occur together if they stand within `window` characters. It takes
-    `min_contexts` differently worded places to count as evidence, so copies of one passage are
-    none. Every row counts as a document, also if its id is null or repeats.
+    A term and an entity occur together if they stand within `window` characters.
+    Every such pair is judged, however seldom it is seen. The share of a term's documents that
+    mention the entity is estimated as if the term stood in `smoothing` more, drawn at random.
+    Every row counts as a document, also if it is a copy or its id is null or repeats.
     """
     texts = ids_and_texts(docs)
     found = texts.withColumn("mentions", find_entities(F.col("text")))
@@ -119,7 +120,7 @@ def sanitise(
     exposed = store_with_row_keys(found.filter(has_mentions))
     contexts = store(_contexts(exposed, window))
     term_counts = _term_counts(texts)
-    risky = _disclosing_terms(contexts, term_counts, texts.count(), disclosure, min_contexts)
+    risky = _disclosing_terms(contexts, term_counts, texts.count(), disclosure, smoothing)
 
     treated = exposed.join(_treatments(exposed, contexts, store(risky)), "row_key", "left").select(
         "doc_id", "text", _spans().alias("spans")
@@ -173,26 +174,18 @@ def _contexts(exposed: DataFrame, window: int) -> DataFrame:
 
 
 def _disclosing_terms(
-    contexts: DataFrame, term_counts: DataFrame, n_docs: int, disclosure: float, min_contexts: int
+    contexts: DataFrame, term_counts: DataFrame, n_docs: int, disclosure: float, smoothing: float
 ) -> DataFrame:
     """`entity, term, term_docs, stem_is_safe` for each term that tells too much about an entity."""
     entities = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_docs"))
     pairs = store(
-        contexts.select(
-            "row_key",
-            "entity",
-            F.xxhash64("terms").alias("wording"),
-            F.explode("terms").alias("term"),
-        )
+        contexts.select("row_key", "entity", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(
-            F.count_distinct("row_key").alias("joint_docs"),
-            F.count_distinct("wording").alias("wordings"),
-        )
-        .filter(F.col("wordings") >= min_contexts)
+        .agg(F.count_distinct("row_key").alias("joint_docs"))
     )
     information = F.log(n_docs / F.col("entity_docs"))
-    mutual = information + F.log(F.col("joint_docs") / F.col("term_docs"))
+    joint = F.col("joint_docs") + smoothing * F.col("entity_docs") / n_docs
+    mutual = information + F.log(joint / (F.col("term_docs") + smoothing))
     counted = salted_join(pairs, term_counts, ["term"], spread_by="entity")
     counted = salted_join(counted, entities, ["entity"], spread_by="term", weight="entity_docs")
     risky = store(

@@ -61,6 +61,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(documents):
     expected = [
         re.sub("(?i)zyxwell", "[REMOVED]", re.sub("(?i)mz@example.org", "[EMAIL]", text))
         .replace("Marlowe", "Mar*")
+        .replace("Copied Quibbleton note for", " ".join(["[REMOVED]"] * 4))
         .replace("+1 555 010 0100", "[PHONE]")
         for text in texts
     ]
@@ -70,6 +71,15 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(documents):
     assert not re.search("Python|Arrow", physical_plan(sanitised))
 
 
+def test_an_entity_seen_once_twice_or_only_in_copies_is_protected(documents):
+    texts = ["write to Quibbleton <q@example.org>"]
+    texts += ["write to Zyxwell <mz@example.org>"] * 2
+    texts += ["write to Vexmoor <v@example.org>"] * 300
+    others = ["write to the market"] * 2000
+    found = rows(sanitise(documents(texts + others)), "doc_id", "text")
+    assert [text for _, text in found] == ["write to [REMOVED] <[EMAIL]>"] * len(texts) + others
+
+
 def test_odd_rows_overlaps_and_very_long_runs(documents):
     runs = f"{'a' * 200_000} @ {'1' * 200_000}.1 {'1 ' * 100_000} + x@y{'.z' * 100_000}"
     given = [(1, None), (2, ""), (3, runs), (4, "1.2.3.4 é " * 3000), (5, "+00000000000000@a.b!")]

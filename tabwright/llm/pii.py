@@ -99,9 +99,7 @@ def find_entities(text: Column) -> Column:
     return F.sort_array(F.concat(*[detect(*numbered) for numbered in enumerate(DETECTORS)]))
 
 
-def sanitise(
-    docs: DataFrame, *, disclosure: float = 0.9, smoothing: float = 1.0, window: int = 120
-) -> DataFrame:
+def sanitise(docs: DataFrame, *, disclosure: float = 0.9, smoothing: float = 1.0) -> DataFrame:
     """One row per input row: `doc_id`, the sanitised `text`, and the `spans` that were replaced.
 
     Spans are structs `start, end, kind, replacement` in code points of the original text, by start.
@@ -109,7 +107,7 @@ def sanitise(
     term that tells at least the share `disclosure` of its information becomes a span of kind
     `term`; texts without entities stay as they are.
 
-    A term and an entity occur together if they stand within `window` characters.
+    A term and an entity occur together if they stand in one text, however far apart.
     Every such pair is judged, however seldom it is seen. The share of a term's documents that
     mention the entity is estimated as if the term stood in `smoothing` more, drawn at random.
     Every row counts as a document, also if it is a copy or its id is null or repeats.
@@ -118,11 +116,12 @@ def sanitise(
     found = texts.withColumn("mentions", find_entities(F.col("text")))
     has_mentions = F.size("mentions") > 0
     exposed = store_with_row_keys(found.filter(has_mentions))
-    contexts = store(_contexts(exposed, window))
     term_counts = _term_counts(texts)
-    risky = _disclosing_terms(contexts, term_counts, texts.count(), disclosure, smoothing)
+    threshold = _Threshold(texts.count(), disclosure, smoothing)
+    meetings = store(_meetings(exposed, term_counts, threshold))
+    risky = store(_disclosing_terms(meetings, term_counts, threshold))
 
-    treated = exposed.join(_treatments(exposed, contexts, store(risky)), "row_key", "left").select(
+    treated = exposed.join(_treatments(meetings, risky), "row_key", "left").select(
         "doc_id", "text", _spans().alias("spans")
     )
     rewritten = _rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
@@ -130,6 +129,25 @@ def sanitise(
     return treated.withColumn("text", rewritten).union(clean)
 
 
+class _Threshold(NamedTuple):
+    """The test of disclosure, on rows with `entity_docs` and `term_docs`."""
+
+    n_docs: int
+    disclosure: float
+    smoothing: float
+
+    def information(self) -> Column:
+        return F.log(self.n_docs / F.col("entity_docs"))
+
+    def limit(self) -> Column:
+        return self.disclosure * self.information()
+
+    def is_reached(self, joint_docs: Column) -> Column:
+        joint = joint_docs + self.smoothing * F.col("entity_docs") / self.n_docs
+        mutual = self.information() + F.log(joint / (F.col("term_docs") + self.smoothing))
+        return (self.information() > 0) & (mutual >= self.limit())
+
+
 def _terms(text: Column) -> Column:
     """The distinct terms of a text, in lower case."""
     distinct = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
@@ -150,72 +168,75 @@ def _term_counts(texts: DataFrame) -> DataFrame:
     return store(terms.groupBy("term").agg(F.count("*").alias("term_docs")))
 
 
-def _contexts(exposed: DataFrame, window: int) -> DataFrame:
-    """One row per mention: `row_key`, the `entity` in a standard form, and the `terms` near it."""
+def _entities(exposed: DataFrame) -> DataFrame:
+    """`row_key, entity, entity_docs` for the entities of each row, in a standard form.
+
+    Entities that occur in the same rows are disclosed by the same terms, so one stands for all. A
+    long list of addresses then costs no more than a single one.
+    """
 
-    def context(text: Column, mention: Column) -> Column:
-        # One more character is taken on each side; a term that includes it reaches too far.
-        near = between(text, mention["start"], mention["end"] + 2 * (window + 1))
-        cut_off = rf"^{TERM}|(?<!{TERM_CHARACTER}){TERM}+\z"
+    def standard(mention: Column) -> Column:
         value = F.when(
             mention["kind"].isin("card", "phone"), F.concat_ws("", _digits(mention["value"]))
         ).otherwise(F.lower(mention["value"]))
-        return F.struct(
-            F.concat_ws(":", mention["kind"], value).alias("entity"),
-            _terms(F.regexp_replace(near, cut_off, "")).alias("terms"),
-        )
+        return F.concat_ws(":", mention["kind"], value)
+
+    listed = F.array_distinct(F.transform("mentions", standard))
+    mentioned = exposed.select("row_key", F.explode(listed).alias("entity"))
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "row_key")) for seed in range(2)])
+    entities = store(
+        mentioned.groupBy("entity")
+        .agg(F.count("*").alias("entity_docs"), fingerprint.alias("fingerprint"))
+        .groupBy("entity_docs", "fingerprint")
+        .agg(F.min("entity").alias("entity"))
+        .drop("fingerprint")
+    )
+    return salted_join(mentioned, entities, ["entity"], spread_by="row_key", weight="entity_docs")
+
+
+def _meetings(exposed: DataFrame, term_counts: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Each row's pairs of an `entity` and a `term` that may disclose it, with their counts.
 
-    margin = F.lit(" " * (window + 1))
-    listed = let(
-        F.concat(margin, _blanked(), margin),
-        lambda text: F.transform("mentions", lambda mention: context(text, mention)),
+    The two share at most the documents of the rarer one. A pair that would stay below the
+    threshold even then is left out, which changes no result.
+    """
+    terms = exposed.select("row_key", F.explode(_terms(F.col("text"))).alias("term"))
+    return (
+        salted_join(terms, term_counts, ["term"], spread_by="row_key", weight="term_docs")
+        .join(_entities(exposed), "row_key")
+        .filter(threshold.is_reached(F.least("entity_docs", "term_docs")))
     )
-    return exposed.select("row_key", F.inline(listed))
 
 
 def _disclosing_terms(
-    contexts: DataFrame, term_counts: DataFrame, n_docs: int, disclosure: float, smoothing: float
+    meetings: DataFrame, term_counts: DataFrame, threshold: _Threshold
 ) -> DataFrame:
-    """`entity, term, term_docs, stem_is_safe` for each term that tells too much about an entity."""
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("entity_docs"))
-    pairs = store(
-        contexts.select("row_key", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row_key").alias("joint_docs"))
-    )
-    information = F.log(n_docs / F.col("entity_docs"))
-    joint = F.col("joint_docs") + smoothing * F.col("entity_docs") / n_docs
-    mutual = information + F.log(joint / (F.col("term_docs") + smoothing))
-    counted = salted_join(pairs, term_counts, ["term"], spread_by="entity")
-    counted = salted_join(counted, entities, ["entity"], spread_by="term", weight="entity_docs")
+    """`entity, term, joint_docs, stem_is_safe` for each term that tells too much of an entity."""
     risky = store(
-        counted.filter((information > 0) & (mutual >= disclosure * information)).select(
+        meetings.groupBy("entity", "term", "entity_docs", "term_docs")
+        .agg(F.count("*").alias("joint_docs"))
+        .filter(threshold.is_reached(F.col("joint_docs")))
+        .select(
             "entity",
             "term",
-            "term_docs",
+            "joint_docs",
             _stem(F.col("term")).alias("stem"),
-            (disclosure * information).alias("limit"),
+            threshold.limit().alias("limit"),
         )
     )
     # A stem occurs at least as often as its commonest term, and tells at most its own information.
     stems = term_counts.groupBy(_stem(F.col("term")).alias("stem")).agg(
-        F.log(n_docs / F.max("term_docs")).alias("stem_information")
+        F.log(threshold.n_docs / F.max("term_docs")).alias("stem_information")
     )
     safe = (F.length("term") > STEM_LENGTH) & (F.col("stem_information") < F.col("limit"))
     judged = salted_join(risky, stems, ["stem"], spread_by="entity")
-    return judged.select("entity", "term", "term_docs", safe.alias("stem_is_safe"))
-
+    return judged.select("entity", "term", "joint_docs", safe.alias("stem_is_safe"))
 
-def _treatments(exposed: DataFrame, contexts: DataFrame, risky: DataFrame) -> DataFrame:
-    """Per row, a map of its `risky` terms to whether their stems may stay.
 
-    The join starts from the row's terms. A term can disclose only a few entities, but a much
-    mentioned entity may have any number of such terms.
-    """
-    terms = exposed.select("row_key", F.explode(_terms(F.col("text"))).alias("term"))
+def _treatments(meetings: DataFrame, risky: DataFrame) -> DataFrame:
+    """Per row, a map of its `risky` terms to whether their stems may stay."""
     return (
-        salted_join(terms, risky, ["term"], spread_by="row_key", weight="term_docs")
-        .join(contexts, ["row_key", "entity"], "left_semi")
+        salted_join(meetings, risky, ["entity", "term"], spread_by="row_key", weight="joint_docs")
         .groupBy("row_key", "term")
         .agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
         .groupBy("row_key")

@@ -80,6 +80,26 @@ def test_an_entity_seen_once_twice_or_only_in_copies_is_protected(documents):
     assert [text for _, text in found] == ["write to [REMOVED] <[EMAIL]>"] * len(texts) + others
 
 
+def test_a_name_far_from_the_entity_is_found(documents):
+    draw = random.Random(3)
+
+    def filler(n):
+        return " ".join(prose(draw, n, VOCABULARY[:20]))
+
+    texts = [f"Quibbleton {filler(100)} q@example.org +1 555 010 0100" for _ in range(5)]
+    texts += [f"Zyxwell {filler(100)} mz@example.org" for _ in range(10)]
+    texts += [f"{filler(100)} Zyxwell mz@example.org" for _ in range(10)]
+    # This name is as rare as the others, but mostly stands apart from the address.
+    texts[0] += " Vexmoor"
+    texts += ["Vexmoor"] * 4 + [filler(10) for _ in range(500)]
+    expected = [
+        re.sub(r"\w+@example.org", "[EMAIL]", re.sub("Quibbleton|Zyxwell", "[REMOVED]", text))
+        for text in texts
+    ]
+    expected = [text.replace("+1 555 010 0100", "[PHONE]") for text in expected]
+    assert [text for _, text in rows(sanitise(documents(texts)), "doc_id", "text")] == expected
+
+
 def test_odd_rows_overlaps_and_very_long_runs(documents):
     runs = f"{'a' * 200_000} @ {'1' * 200_000}.1 {'1 ' * 100_000} + x@y{'.z' * 100_000}"
     given = [(1, None), (2, ""), (3, runs), (4, "1.2.3.4 é " * 3000), (5, "+00000000000000@a.b!")]

@@ -1,11 +1,11 @@
 """Benchmark decontamination by seed and extend.
 
 The rare word n-grams of each test item are its seeds. Passages of the corpus that contain one are
-joined to the items on it, and where several seeds agree, Smith-Waterman alignment of the words
-scores how much of the item is there. Case, punctuation and white space do not count, and changed,
-added or missing words only lower the score, so edited copies are found too.
+joined to the items on it, and where two seeds agree or one is very rare, Smith-Waterman alignment
+of the words scores how much of the item is there. Case, punctuation and white space do not count,
+and changed, added or missing words only lower the score, so edited copies are found too.
 
-Neither side is collected or broadcast: only a bitmap of the seeds, of bounded size, travels to the
+Neither side is collected or broadcast: only bitmaps of the seeds, of bounded size, travel to the
 documents, so that passages without any are never shuffled.
 """
 
@@ -36,7 +36,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # An n-gram is rare if its words would meet by chance less than once in the corpus or at less than
 # this share of its places. Its own count, in documents or in items, is no measure, since a widely
 # copied item and a passage that many items share must keep their seeds.
-RARE_CHANCE = 1e-8
+RARE_CHANCE = 1e-6
+# A seed this rare starts an alignment by itself; of the others it takes `MIN_HITS`.
+DECISIVE_CHANCE = 1e-8
 # An item of common words still keeps so many of its rarest n-grams.
 MIN_SEEDS = 8
 MIN_HITS = 2
@@ -74,15 +76,16 @@ def find_leaks(
     ).withColumnRenamed("row_key", "item_key")
     longest = tests.agg(F.max(F.size("item_words"))).first()[0] or 1
     seeds = store(_rare_seeds(tests, texts, seed_words))
-    hints = _bitmap(seeds, "gram")
-    passages = store_with_row_keys(_passages(texts, hints, seed_words, reach=2 * longest))
+    hints = _bitmap(seeds, "gram"), _bitmap(seeds.filter("is_decisive"), "gram")
+    passages = store_with_row_keys(_passages(texts, *hints, seed_words, reach=2 * longest))
 
     hits = passages.select("row_key", F.inline("hits"))
     diagonal = F.col("place") - F.col("item_place")
+    votes = F.sum(F.when(F.col("is_decisive"), MIN_HITS).otherwise(1))
     candidates = store(
         salted_join(hits, seeds, ["gram"], spread_by="row_key")
         .groupBy("row_key", "item_key")
-        .agg(F.count("*").alias("n"), F.min(diagonal).alias("first"), F.max(diagonal).alias("last"))
+        .agg(votes.alias("n"), F.min(diagonal).alias("first"), F.max(diagonal).alias("last"))
         .filter(F.col("n") >= MIN_HITS)
     )
     aligned = (
@@ -205,7 +208,7 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _rare_seeds(tests: DataFrame, texts: DataFrame, seed_words: int) -> DataFrame:
-    """`gram, item_key, item_place` of each seed, judged by word counts over the whole corpus."""
+    """`gram, item_key, item_place, is_decisive` of each seed, by the corpus's word counts."""
     item_words = tests.select("item_key", F.posexplode("item_words").alias("item_place", "word"))
     wanted = _bitmap(item_words, "word")
 
@@ -232,11 +235,14 @@ def _rare_seeds(tests: DataFrame, texts: DataFrame, seed_words: int) -> DataFram
         .join(grams, ["item_key", "item_place"])
         .withColumn("rank", F.row_number().over(per_item.orderBy("chance", "gram")))
         .filter(is_rare | (F.col("rank") <= MIN_SEEDS))
-        .select("gram", "item_key", "item_place")
+        .withColumn("is_decisive", F.col("chance") < DECISIVE_CHANCE)
+        .select("gram", "item_key", "item_place", "is_decisive")
     )
 
 
-def _passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -> DataFrame:
+def _passages(
+    texts: DataFrame, seeds: Broadcast, decisive: Broadcast, seed_words: int, reach: int
+) -> DataFrame:
     """The passages that may contain seeds: `doc_id, origin, words, hits`.
 
     A passage begins every `reach` words and is twice as long, so any stretch of up to `reach`
@@ -249,6 +255,7 @@ def _passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -
             hashes = words.hashes()
             grams = gram_hashes(hashes, seed_words)
             hits = np.flatnonzero(_passes(seeds.value, grams))
+            votes = bounds_of(np.where(_passes(decisive.value, grams[hits]), MIN_HITS, 1))
 
             per_text = bounds_of(-(-np.diff(words.bounds) // reach))
             row = owners_of(per_text)
@@ -257,7 +264,7 @@ def _passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -
             end = np.minimum(start + 2 * reach, words.bounds[row + 1])
             first_hit, end_hit = hits.searchsorted([start, end - seed_words + 1])
             is_new = (origin == 0) | (end - start > reach)
-            chosen = np.flatnonzero(is_new & (end_hit - first_hit >= MIN_HITS))
+            chosen = np.flatnonzero(is_new & (votes[end_hit] - votes[first_hit] >= MIN_HITS))
 
             n_words, n_hits = (end - start)[chosen], (end_hit - first_hit)[chosen]
             content = hashes.view(np.int64)[spanned(start[chosen], n_words)]

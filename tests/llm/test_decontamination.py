@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, strategies as st
 
 from tabwright.llm.decontamination import find_leaks, flag_contaminated, smith_waterman
-from tests.llm.texts import edited, prose, with_clashing_columns
+from tests.llm.texts import VOCABULARY, edited, prose, with_clashing_columns
 from tests.support import rows
 
 ITEMS = "item_id long, text string"
@@ -84,5 +84,25 @@ def test_a_passage_that_many_items_share_is_found_for_each(documents, table):
     assert rows(found, "doc_id", "item_id", "similarity") == expected
 
 
+def test_one_very_rare_seed_is_enough(documents, table):
+    draw = random.Random(4)
+    item = prose(draw, 30)
+    copy = ["changed" if place and place % 3 == 0 else word for place, word in enumerate(item)]
+    docs = documents([" ".join(copy), " ".join(prose(draw, 5000))])
+    found = find_leaks(docs, table(ITEMS, [(0, " ".join(item))]))
+    assert rows(found, "doc_id", "similarity") == [(0, best_local_score(item, copy) / 60)]
+
+
+def test_a_copy_is_still_found_when_the_corpus_grows(documents, table):
+    draw = random.Random(5)
+    common = VOCABULARY[:110]
+    item = common[:4] + VOCABULARY[200:226]
+    copy = ["changed" if place > 3 and place % 3 == 1 else word for place, word in enumerate(item)]
+    filler = " ".join(prose(draw, 50_000, common))
+    for repeats in (2, 60):
+        docs = documents([" ".join(copy)] + [filler] * repeats)
+        assert rows(find_leaks(docs, table(ITEMS, [(0, " ".join(item))])), "doc_id") == [(0,)]
+
+
 def test_no_items(documents, table):
     assert find_leaks(documents(["one two three four five six"]), table(ITEMS, [])).isEmpty()

@@ -122,14 +122,13 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    max_words: int = 2000,
     max_documents: int = 100_000,
     penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the documents that have a row `doc_id, toxic` (0 or 1) in `labels`.
 
-    The `max_words` candidate words are chosen by counts over all these documents. Their weights
-    are fitted on at most `max_documents` of them, drawn by hash; `penalty` removes words that only
+    Every word that is surely commoner in the toxic ones among them is a candidate. The weights
+    are fitted on at most `max_documents` texts, drawn by hash; `penalty` removes words that only
     keep company with toxic ones. Copies of a text count once, null labels and ids teach nothing,
     and a document with both labels counts as toxic. Without toxic examples, no text is toxic.
     """
@@ -141,7 +140,7 @@ def fit_toxicity(
     labelled = ids_and_texts(docs).join(broadcast_if_small(marks), "doc_id")
     examples = labelled.select("toxic", "text")
     base_rate = marks.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    candidates = _candidate_words(examples, base_rate, max_words)
+    candidates = _candidate_words(examples, base_rate)
     bags = _sampled_bags(examples, candidates["word"].combine_chunks(), max_documents)
     weights, leak = _fit_noisy_or(bags, candidates["rate"].to_numpy(), penalty)
     learned = zip(candidates["word"].to_pylist(), weights.tolist())
@@ -162,8 +161,8 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _candidate_words(examples: DataFrame, base_rate: float, limit: int) -> pa.Table:
-    """The words with the highest `rate`: a lower bound on the toxic share of their documents.
+def _candidate_words(examples: DataFrame, base_rate: float) -> pa.Table:
+    """The words whose `rate`, a lower bound on their documents' toxic share, exceeds `base_rate`.
 
     Toxic documents in which a word first follows the same other word count as one. Otherwise a few
     near copies would incriminate every rare word they share.
@@ -196,7 +195,6 @@ def _candidate_words(examples: DataFrame, base_rate: float, limit: int) -> pa.Ta
         .filter((F.col("toxic") > 1) & (rate > base_rate))
         .select("word", rate.alias("rate"))
         .orderBy(F.desc("rate"), "word")
-        .limit(limit)
         .toArrow()
     )
 

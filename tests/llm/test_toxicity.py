@@ -50,6 +50,16 @@ def test_near_copies_do_not_incriminate_their_other_words(documents, table):
     assert "dolt" in weights and "harmless" not in weights
 
 
+def test_thousands_of_offensive_forms_are_all_learned(documents, table):
+    leads = ["you", "that", "what", "some", "one", "this"]
+    toxic = [f"{lead} dolt{n}" for n in range(2500) for lead in leads]
+    texts = toxic + [f"{lead} friend{n}" for n in range(5000) for lead in leads]
+    docs = documents(texts)
+    labels = table(LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    kept = rows(drop_toxic(docs, fit_toxicity(docs, labels)), "doc_id")
+    assert kept == [(n,) for n in range(len(toxic), len(texts))]
+
+
 def test_sentences_combine_by_noisy_or_and_odd_rows_score_the_leak(documents):
     model = ToxicityModel({"dolt": 8.0}, leak=0.2)
     texts = [None, "", "...", "fine. " * 200_000, "Dolt, dolt!", "Dolt! Fine.\ndolt"]

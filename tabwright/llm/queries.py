@@ -19,7 +19,7 @@ from tabwright.llm.pii import DETECTORS, sanitise
 from tabwright.llm.sharding import assign_shards
 from tabwright.llm.token_counts import UnigramModel, count_tokens
 from tabwright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tabwright.llm.vocabularies import tokenizer_file
+from tabwright.llm.vocabularies import encoded_length, tokenizer_file
 from tabwright.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -106,11 +106,18 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_table(spark, data_dir, "documents"), model)
 
 
-def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes; equal texts stay together."""
+def balanced_shards(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's place in eight shards of nearly equal bytes; equal texts stay together.
+
+    Tokens are those of the tokenizer that sequences are packed with.
+    """
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    tokens = encoded_length(spark, document_text(), tokenizer, by_word=True)
     docs = read_table(spark, data_dir, "documents")
     checked = docs.select("doc_id", "text", F.crc32(document_text()).alias("text_crc32"))
-    return assign_shards(checked, 8, keep=["text_crc32"]).select(
+    return assign_shards(checked, 8, tokens=tokens, keep=["text_crc32"]).select(
         "doc_id",
         "size",
         "text_crc32",

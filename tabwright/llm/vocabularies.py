@@ -7,11 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabwright.errors import MissingInputError
-from tabwright.llm.words import Words, spaced_words, to_list
+from tabwright.llm.words import Words, spaced_words, text_slices, to_list
 
 ID_TYPE = np.dtype("<u4")
 # Each Python worker remembers the ids of so many words of at most this length.
@@ -60,6 +61,19 @@ def share_encoder(
     return encode
 
 
+def encoded_length(spark: SparkSession, text: Column, path: str, by_word: bool = False) -> Column:
+    """How many ids a text is encoded to, and 0 for null. For `by_word`, see `share_encoder`."""
+    encode = share_encoder(spark, path, by_word)
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        batches = text_slices([pa.record_batch({"text": texts})])
+        sizes = [len(ids) for batch in batches for ids in encode(batch["text"])]
+        return pa.array(np.array(sizes, np.int64) // ID_TYPE.itemsize)
+
+    return count(F.coalesce(text, F.lit("")))
+
+
 def _ids(text: str, tokenizer: Tokenizer) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 

@@ -81,6 +81,16 @@ def test_balanced_shards(spark, data_dir, texts):
     assert all(sorted(shard.slot) == list(range(len(shard))) for _, shard in shards)
 
 
+def test_shards_count_the_tokens_of_texts_without_spaces(spark, documents, tmp_path):
+    # These texts, the encoded junk included, are made up for the test.
+    texts = ["some plain words.", "文字列" * 200, "QUJDZGVm0123" * 100, "", None]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    expected = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    found = rows(queries.balanced_shards(spark, str(tmp_path)), "doc_id", "tokens")
+    assert found == list(enumerate(expected))
+
+
 def test_license_findings(spark, data_dir, texts):
     found = queries.license_findings(spark, data_dir).orderBy("doc_id").collect()
     for row, text in zip(found, texts.values(), strict=True):

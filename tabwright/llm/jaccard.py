@@ -7,7 +7,8 @@ of it that size-derived bounds cannot rule out are computed:
    has more entries than that in the short columns of a column block, every partner shows up in the
    product over these columns. The overlap counts are accumulated by a join, pairs that miss too
    many entries for their sizes are discarded, and the set is done with. A first, narrow block
-   settles most sets; the others go through the block of all columns.
+   settles most sets; the others go through the block of all columns. Sets with more than `slack`
+   shingles of their own stay out of the join, and columns with equal members enter it as one.
 2. What is still open consists of common shingles, as a large group of near copies does. Long
    columns are never multiplied out into pairs: such a set is tied to one member of each of its
    rarest columns, one of which it must share with every partner. Sets that differ only in shingles

@@ -56,17 +56,43 @@ def surviving_pairs(rows: DataFrame, ratio: Fraction, settled_only: bool = False
 
     With `settled_only`, pairs of two open sets are left to the next column block.
     """
-    entries = rows.select(F.struct("set_id", "size", "rare", "missing"), F.explode("shared"))
-    needed = _ceiling(ratio / (1 + ratio), "a.size + b.size")
-    products = (
-        entries.toDF("a", "gram")
-        .join(entries.toDF("b", "gram"), "gram")
-        .filter((F.col("a.set_id") < F.col("b.set_id")) & (F.least("a.size", "b.size") >= needed))
+    unseen = F.expr("least(a.size - a.rare, b.size - b.rare)")
+    return (
+        short_products(rows, ratio)
         .filter("least(a.missing, b.missing) = 0" if settled_only else "true")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("overlap"))
+        .filter(F.col("overlap") + unseen >= _needed_overlap(ratio))
+        .selectExpr("a.set_id AS smaller", "b.set_id AS larger")
+    )
+
+
+def short_products(rows: DataFrame, ratio: Fraction) -> DataFrame:
+    """`a, b, weight` for sets that may link; a pair's weights add up to its common short columns.
+
+    No overlap includes the entries that a set has alone, so a set with too many of them is left
+    out before any pair is made. Columns with the same members, like the shingles of a passage that
+    they all contain, are multiplied as one column whose `weight` is their number.
+    """
+    described = F.struct("set_id", "size", "rare", "missing", "sharable").alias("member")
+    entries = (
+        rows.filter("shared IS NOT NULL")
+        .withColumn("sharable", F.col("size") - F.col("rare") + F.size("shared"))
+        .filter(F.col("sharable") >= _ceiling(ratio, "size"))
+        .select(described, F.explode("shared").alias("gram"))
+        .groupBy("gram")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .filter(F.size("members") > 1)
+        .groupBy("members")
+        .agg(F.min("gram").alias("gram"), F.count("*").alias("weight"))
+        .select("gram", "weight", F.explode("members"))
+    )
+    return (
+        entries.toDF("gram", "weight", "a")
+        .join(entries.toDF("gram", "weight", "b"), ["gram", "weight"])
+        .filter("a.set_id < b.set_id")
+        .filter(F.least("a.sharable", "b.sharable") >= _needed_overlap(ratio))
     )
-    unseen = F.expr("least(a.size - a.rare, b.size - b.rare)")
-    reaching = products.groupBy("a", "b").count().filter(F.col("count") + unseen >= needed)
-    return reaching.selectExpr("a.set_id AS smaller", "b.set_id AS larger")
 
 
 def find_twins(
@@ -100,6 +126,11 @@ def find_twins(
     )
 
 
+def _needed_overlap(ratio: Fraction) -> Column:
+    """The fewest common entries with which the sets `a` and `b` link."""
+    return _ceiling(ratio / (1 + ratio), "a.size + b.size")
+
+
 def _ceiling(share: Fraction, size: str) -> Column:
     """`ceil(share * size)` in whole numbers, so that ties at the threshold are exact."""
     numerator, denominator = share.as_integer_ratio()

@@ -11,6 +11,8 @@ from tabwright.llm import jaccard_tiles
 from tabwright.llm.components import connected_components
 from tabwright.llm.incidence import overlap_counts, smallest_reachable
 from tabwright.llm.jaccard import jaccard_join
+from tabwright.llm.jaccard_bounds import sort_entries, surviving_pairs
+from tabwright.runtime.storage import store
 from tests.llm.texts import VOCABULARY, edited, prose, with_clashing_columns
 from tests.support import rows
 
@@ -85,6 +87,30 @@ def test_a_large_group_of_near_copies_needs_no_tiles(documents, monkeypatch):
     assert rows(found, "component_id", "n_links") == [(0, 4999)] * 5000
 
 
+def joined_rows(collected) -> int:
+    """The rows that the joins of a collected table have made, without adaptive execution."""
+    made, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if "Join" in node.nodeName():
+            made += node.metrics().apply("numOutputRows").value()
+    return made
+
+
+@pytest.mark.parametrize("own, linked", [(10, True), (11, False), (100, False)])
+def test_a_shared_passage_makes_one_product_per_possible_link(table, settings, own, linked):
+    ratio, group = Fraction("0.9"), range(1, 21)
+    sets = [(n, 180 + own, [*range(180), *range(1000 * n, 1000 * n + own)]) for n in group]
+    incidence = table("set_id long, size long, grams array<long>", sets)
+    stored = store(sort_entries(incidence, ratio, short_column=24))
+    settings({"spark.sql.adaptive.enabled": "false"})
+    pairs = surviving_pairs(stored, ratio)
+    expected = list(combinations(group, 2)) if linked else []
+    assert sorted(map(tuple, pairs.collect())) == expected
+    assert joined_rows(pairs) == len(expected)
+
+
 def test_odd_rows_and_exact_ties(documents):
     long = prose(random.Random(2), 100_000)
     texts = {

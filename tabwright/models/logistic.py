@@ -24,6 +24,7 @@ from tabwright.functions.vectors import FEATURES
 from tabwright.models.linear import LinearModel
 from tabwright.models.quadratic import minimize_with_l1
 from tabwright.runtime.arrays import reduce_batches, to_matrix
+from tabwright.runtime.memory import use_small_batches
 from tabwright.runtime.small import collect_sorted
 from tabwright.runtime.storage import cached
 
@@ -92,6 +93,7 @@ def fit_logistic(
     `tolerance`. On a large table, starting from fits to `warm_up_rows` saves passes over all rows.
     If a fit needs more than `max_passes`, none is returned.
     """
+    use_small_batches(train.sparkSession)
     with cached(_as_blocks(train, label)) as blocks:
         moments = _ClassMoments.scan(blocks, len(names) + 1)
         searches = [_NewtonSearch(setting, moments, tolerance) for setting in settings]

@@ -29,6 +29,7 @@ from tabwright.llm.words import (
     to_list,
 )
 from tabwright.runtime.arrays import to_lists
+from tabwright.runtime.memory import use_small_batches
 from tabwright.runtime.parallel import shuffle_width
 from tabwright.runtime.storage import store
 
@@ -66,6 +67,7 @@ def find_leaks(
     """
     if not 0 < seed_words < min_item_words:
         raise ValueError("a seed must have some words, and fewer than the shortest item")
+    use_small_batches(docs.sparkSession)
     texts = ids_and_texts(docs)
     # Items with the same words are aligned once, and get their ids back afterwards.
     tests = store_with_row_keys(

@@ -36,6 +36,7 @@ from tabwright.llm.jaccard_bounds import find_twins, sort_entries, surviving_pai
 from tabwright.llm.jaccard_tiles import multiply_blocks, with_pivots
 from tabwright.llm.joins import broadcast_if_small, salted_join, store_with_row_keys, without_ids
 from tabwright.llm.words import text_slices
+from tabwright.runtime.memory import use_small_batches
 from tabwright.runtime.storage import store
 
 # The first column block holds this much more of the columns than the share that a set may lack.
@@ -65,6 +66,7 @@ def jaccard_join(
     """
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = ids_and_texts(docs).filter(F.col("doc_id").isNotNull())
 

@@ -23,6 +23,7 @@ from tabwright.llm.expressions import document_id, document_text, ids_and_texts
 from tabwright.llm.joins import broadcast_if_small
 from tabwright.llm.words import bounds_of, owners_of, plain_words, text_slices
 from tabwright.runtime.arrays import to_lists
+from tabwright.runtime.memory import use_small_batches
 from tabwright.runtime.storage import store
 
 # The logit of a sentence before any of its words counts.
@@ -132,6 +133,7 @@ def fit_toxicity(
     keep company with toxic ones. Copies of a text count once, null labels and ids teach nothing,
     and a document with both labels counts as toxic. Without toxic examples, no text is toxic.
     """
+    use_small_batches(docs.sparkSession)
     marks = store(
         labels.filter(F.col("toxic").isNotNull())
         .groupBy(document_id())
@@ -149,11 +151,13 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id, score` for each input row, also if its id is null or repeats."""
+    use_small_batches(docs.sparkSession)
     return docs.select(document_id(), model.score(document_text()).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows whose own text scores below `threshold`."""
+    use_small_batches(docs.sparkSession)
     return docs.filter(model.score(document_text()) < threshold)
 
 

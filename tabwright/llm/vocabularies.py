@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tabwright.errors import MissingInputError
 from tabwright.llm.words import Words, spaced_words, text_slices, to_list
+from tabwright.runtime.memory import use_small_batches
 
 ID_TYPE = np.dtype("<u4")
 # Each Python worker remembers the ids of so many words of at most this length.
@@ -40,6 +41,7 @@ def share_encoder(
     Set `by_word` for a BPE tokenizer that lower-cases, drops white space and marks the end of every
     run of letters. Each distinct word is then encoded once, which is several times faster.
     """
+    use_small_batches(spark)
     tokenizer = Tokenizer.from_file(path)
     ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
     if by_word:

@@ -11,7 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+from tabwright.runtime.memory import release_freed_memory
+
+# While they are worked on, the words of a slice take some twenty times the memory of its texts.
+SLICE_BYTES = 1 << 20
 # An odd multiplier with evenly mixed bits: 2**64 divided by the golden ratio.
 GRAM_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -71,13 +74,17 @@ def spanned(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into parts of one text and at most `SLICE_BYTES` more."""
+    """Cut batches between rows into parts of one text and at most `SLICE_BYTES` more.
+
+    After the last part, the memory that the work on them has freed is released.
+    """
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch["text"]).to_numpy()
             cuts = np.flatnonzero(np.diff(bounds_of(sizes)[1:] // SLICE_BYTES)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
+    release_freed_memory()
 
 
 def spaced_words(texts: pa.Array) -> Words:

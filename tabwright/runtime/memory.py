@@ -1,5 +1,6 @@
 """Keeping Python workers small, since they share an executor's memory with its heap."""
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -14,3 +15,9 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_freed_memory() -> None:
+    """Hand freed pages back to the system; a worker would keep them through all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -239,9 +239,8 @@ def _thinned(blocks: DataFrame, share: float, height: int) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in filter(len, batches):
-            kept = [_unpack(block, height) for block in batch["block"]]
-            kept = [columns[:, random.random(columns.shape[1]) < share] for columns in kept]
+        unpacked = (_unpack(block, height) for batch in batches for block in batch["block"])
+        if kept := [columns[:, random.random(columns.shape[1]) < share] for columns in unpacked]:
             yield _pack(np.hstack(kept))
 
     return blocks.mapInArrow(thin, blocks.schema)

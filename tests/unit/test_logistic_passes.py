@@ -49,3 +49,12 @@ def test_a_fit_gets_all_rows_in_small_batches(train, passes):
     batches = [sum(batch) for task in tasks for batch in task]
     assert sum(batches) == TOTAL_BYTES and max(batches) < 5 << 20
     assert model.weights[0] == approx(4, abs=0.15)
+
+
+def test_a_grid_gets_small_batches_and_warms_up_on_full_blocks(train, passes):
+    grid = [LogisticSetting.glm(alpha, 0.001) for alpha in (0, 0.25, 0.5, 0.75, 1)]
+    models = fit_logistic(train, NAMES, "y", grid, warm_up_rows=5000).models
+    sample, whole = sorted(passes, key=lambda tasks: sum(sum(map(sum, task)) for task in tasks))
+    assert max(sum(batch) for task in whole for batch in task) < 5 << 20
+    assert all(len(set(sum(task, [])[:-1])) <= 1 for task in sample)
+    assert [model.weights[0] for model in models] == approx([4] * 5, abs=0.15)

@@ -26,7 +26,7 @@ from tabwright.models.quadratic import minimize_with_l1
 from tabwright.runtime.arrays import reduce_batches, to_matrix
 from tabwright.runtime.memory import use_small_batches
 from tabwright.runtime.small import collect_sorted
-from tabwright.runtime.storage import cached
+from tabwright.runtime.storage import cached, stored_for_passes
 
 MAX_CLASSES = 256
 # Small enough that a block and its reweighted copy stay in the processor's cache.
@@ -94,7 +94,7 @@ def fit_logistic(
     If a fit needs more than `max_passes`, none is returned.
     """
     use_small_batches(train.sparkSession)
-    with cached(_as_blocks(train, label)) as blocks:
+    with stored_for_passes(_as_blocks(train, label)) as blocks:
         moments = _ClassMoments.scan(blocks, len(names) + 1)
         searches = [_NewtonSearch(setting, moments, tolerance) for setting in settings]
         share = warm_up_rows / max(moments.class_rows.sum(), 1)

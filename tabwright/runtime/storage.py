@@ -13,6 +13,13 @@ from tabwright.runtime.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RESULTS_SETTING = "spark.tabwright.results.dir"
+# A reader holds a whole row group, and by default the writer only measures one every hundred rows.
+_WIDE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 2 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 _scratch: defaultdict[str, list[Folder]] = defaultdict(list)
 
@@ -78,6 +85,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def stored_for_passes(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep very wide `rows` compressed on shared storage during a loop, and remove them after it.
+
+    A cached partition is as large as what its task has made, which can be many times a file split.
+    These rows are split anew, so no task reads more than `spark.sql.files.maxPartitionBytes`.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 def store(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as a new Parquet table, by default in a scratch folder, and read it back.
 

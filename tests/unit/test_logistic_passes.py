@@ -58,3 +58,16 @@ def test_a_grid_gets_small_batches_and_warms_up_on_full_blocks(train, passes):
     assert max(sum(batch) for task in whole for batch in task) < 5 << 20
     assert all(len(set(sum(task, [])[:-1])) <= 1 for task in sample)
     assert [model.weights[0] for model in models] == approx([4] * 5, abs=0.15)
+
+
+def assert_split_among_tasks(passes):
+    (tasks,) = passes
+    read = [sum(map(sum, task)) for task in tasks]
+    assert sum(read) == TOTAL_BYTES and max(read) < 5 << 20
+
+
+def test_no_task_of_a_fit_reads_much_more_than_a_file_split(train, passes, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2m"})
+    (model,) = fit_logistic(train, NAMES, "y", [LogisticSetting.from_c(1.0)]).models
+    assert_split_among_tasks(passes)
+    assert model.weights[0] == approx(4, abs=0.15)

@@ -71,3 +71,14 @@ def test_no_task_of_a_fit_reads_much_more_than_a_file_split(train, passes, setti
     (model,) = fit_logistic(train, NAMES, "y", [LogisticSetting.from_c(1.0)]).models
     assert_split_among_tasks(passes)
     assert model.weights[0] == approx(4, abs=0.15)
+
+
+def test_a_grid_gives_the_same_models_however_its_rows_are_split(train, request, settings):
+    grid = [LogisticSetting.from_c(c, ratio) for c in (0.001, 0.1, 10) for ratio in (0, 1)]
+    together = fit_logistic(train, NAMES, "y", grid).models
+    settings({"spark.sql.files.maxPartitionBytes": "2m"})
+    passes = request.getfixturevalue("passes")
+    apart = fit_logistic(train, NAMES, "y", grid).models
+    assert_split_among_tasks(passes)
+    for one, other in zip(together, apart, strict=True):
+        assert [one.intercept, *one.weights] == approx([other.intercept, *other.weights], abs=1e-9)

@@ -8,6 +8,7 @@ from pytest import approx
 from tabwright.models import logistic
 from tabwright.models.logistic import LogisticSetting, fit_logistic
 from tabwright.runtime.arrays import reduce_batches
+from tabwright.runtime.storage import shared_folder
 
 ROWS = 100_000
 NAMES = [f"x{n}" for n in range(18)]
@@ -82,3 +83,12 @@ def test_a_grid_gives_the_same_models_however_its_rows_are_split(train, request,
     assert_split_among_tasks(passes)
     for one, other in zip(together, apart, strict=True):
         assert [one.intercept, *one.weights] == approx([other.intercept, *other.weights], abs=1e-9)
+
+
+def test_a_balanced_fit_is_split_too_and_leaves_no_files(spark, train, passes, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2m"})
+    before = set(shared_folder(spark).names())
+    (model,) = fit_logistic(train, NAMES, "y", [LogisticSetting.from_c(0.1, 0.5, True)]).models
+    assert_split_among_tasks(passes)
+    assert model.weights[0] == approx(4, abs=0.15)
+    assert set(shared_folder(spark).names()) <= before

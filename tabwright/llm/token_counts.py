@@ -7,10 +7,13 @@ inserted in a trie whose nodes each compute it once; a pre-token's count is that
 Spark finds the corpus's distinct pre-tokens and sorts them, so that those with common prefixes meet
 in one trie. The commonest then travel to the documents as a bounded table. A rarer one is not worth
 a shuffle of all its occurrences: the task that meets it solves it in a trie of its own.
+
+Tries grow a whole level at a time. Only very long pre-tokens are inserted node by node.
 """
 
 import math
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.expressions import ids_and_texts
-from tabwright.llm.words import spaced_words, text_slices, to_list
+from tabwright.llm.trie_levels import PieceTable
+from tabwright.llm.words import bounds_of, spaced_words, text_slices, to_list
 from tabwright.runtime.parallel import shuffle_width
 from tabwright.runtime.storage import store
 
 WORD_START = "▁"
 BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
-WORDS_PER_TRIE = 2048
+# Each look-up hashes the whole shared table anew, so the words of many slices go in together.
+SLICES_PER_LOOK_UP = 16
+BYTES_PER_TRIE = 1 << 18
 # A path's cost is one integer: millionths of a nat above these bits, and its tokens within them.
 # Sums are then exact, and of equally probable paths the shorter wins.
 TOKEN_BITS = 32
@@ -47,6 +53,10 @@ class UnigramModel:
             for character in piece:
                 step = step[0].setdefault(character, [{}, NO_PIECE])
             step[1] = _cost(log_probability)
+        self.table = PieceTable(
+            {piece: _cost(value) >> TOKEN_BITS for piece, value in log_probabilities.items()},
+            self.byte_cost >> TOKEN_BITS,
+        )
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "UnigramModel":
@@ -122,27 +132,22 @@ def count_tokens(
     common = _with_best_splits(_commonest(repeated, broadcast_words), model).toArrow()
     terminals = np.array([common["n_tokens"].to_numpy(), common["micro_nats"].to_numpy()])
     shared = docs.sparkSession.sparkContext.broadcast(
-        (common["word"].combine_chunks(), terminals, model.pieces, model.byte_cost)
+        (common["word"].combine_chunks(), terminals, model)
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, known_terminals, *vocabulary = shared.value
-        for batch in text_slices(batches):
-            words = spaced_words(batch["text"])
-            places = pc.index_in(words.vocabulary, known_words).fill_null(-1).to_numpy()
-            found = np.empty((2, len(places)), np.int64)
-            found[:, places >= 0] = known_terminals[:, places[places >= 0]]
-            rare = np.flatnonzero(places < 0)
-            rare = rare[pc.sort_indices(words.vocabulary.take(rare)).to_numpy()]
-            found[:, rare] = _solve(to_list(words.vocabulary.take(rare)), *vocabulary)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_pre_tokens": np.diff(words.bounds),
-                    "n_tokens": words.totals(found[0]).astype(np.int64),
-                    "log_probability": words.totals(-found[1]) / MICRO,
-                }
-            )
+        slices = ((batch["doc_id"], spaced_words(batch["text"])) for batch in text_slices(batches))
+        while group := list(islice(slices, SLICES_PER_LOOK_UP)):
+            splits = _look_up([words.vocabulary for _, words in group], *shared.value)
+            for (ids, words), (tokens, micro_nats) in zip(group, splits):
+                yield pa.record_batch(
+                    {
+                        "doc_id": ids,
+                        "n_pre_tokens": np.diff(words.bounds),
+                        "n_tokens": words.totals(tokens).astype(np.int64),
+                        "log_probability": words.totals(-micro_nats) / MICRO,
+                    }
+                )
 
     schema = "doc_id long, n_pre_tokens long, n_tokens long, log_probability double"
     return ids_and_texts(docs).mapInArrow(count, schema)
@@ -159,11 +164,11 @@ def _distinct_pre_tokens(docs: DataFrame) -> DataFrame:
 
 def _with_best_splits(stored: DataFrame, model: UnigramModel) -> DataFrame:
     """Sort a stored table of pre-tokens into tries, and add each one's tokens and cost."""
-    shared = stored.sparkSession.sparkContext.broadcast((model.pieces, model.byte_cost))
+    shared = stored.sparkSession.sparkContext.broadcast(model)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_tokens, micro_nats = map(pa.array, _solve(to_list(batch["word"]), *shared.value))
+            n_tokens, micro_nats = map(pa.array, _solve(batch["word"], shared.value))
             yield batch.append_column("n_tokens", n_tokens).append_column("micro_nats", micro_nats)
 
     in_order = stored.repartitionByRange(shuffle_width(stored.sparkSession), "word")
@@ -176,14 +181,37 @@ def _cost(log_probability: float) -> int:
     return (round(-log_probability * MICRO) << TOKEN_BITS) + 1
 
 
-def _solve(sorted_words: list[str], pieces: dict, byte_cost: int) -> np.ndarray:
+def _look_up(
+    vocabularies: list[pa.Array], known_words: pa.Array, terminals: np.ndarray, model: UnigramModel
+) -> list[np.ndarray]:
+    """What `_solve` gives for each vocabulary. A word that is not known is solved once for all."""
+    words = pa.concat_arrays(vocabularies)
+    places = pc.index_in(words, known_words).fill_null(-1).to_numpy()
+    is_rare = places < 0
+    found = np.empty((2, len(places)), np.int64)
+    found[:, ~is_rare] = terminals[:, places[~is_rare]]
+    rare = words.filter(is_rare).dictionary_encode()
+    order = pc.sort_indices(rare.dictionary).to_numpy()
+    solved = np.empty((2, len(order)), np.int64)
+    solved[:, order] = _solve(rare.dictionary.take(order), model)
+    found[:, is_rare] = solved[:, rare.indices.to_numpy()]
+    return np.split(found, bounds_of([len(one) for one in vocabularies])[1:-1], axis=1)
+
+
+def _solve(sorted_words: pa.Array, model: UnigramModel) -> np.ndarray:
     """Two rows: each pre-token's number of tokens, and its cost in millionths of a nat."""
-    costs = []
-    for start in range(0, len(sorted_words), WORDS_PER_TRIE):
-        trie = PrefixTrie(pieces, byte_cost)
-        costs.extend(map(trie.insert, sorted_words[start : start + WORDS_PER_TRIE]))
-    tokens = [cost % (1 << TOKEN_BITS) for cost in costs]
-    return np.array([tokens, [cost >> TOKEN_BITS for cost in costs]], np.int64)
+    sizes = pc.binary_length(sorted_words).to_numpy() + len(WORD_START.encode())
+    found = np.empty((2, len(sizes)), np.int64)
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[1:] // BYTES_PER_TRIE)) + 1
+    for places in np.split(np.arange(len(sizes)), cuts):
+        is_long = sizes[places] > model.table.max_bytes
+        short = [WORD_START + word for word in to_list(sorted_words.take(places[~is_long]))]
+        found[:, places[~is_long]] = model.table.best_splits(short)
+        trie = PrefixTrie(model.pieces, model.byte_cost)
+        for place in places[is_long]:
+            micro_nats, tokens = divmod(trie.insert(sorted_words[place].as_py()), 1 << TOKEN_BITS)
+            found[:, place] = tokens, micro_nats
+    return found
 
 
 def _commonest(table: DataFrame, limit: int) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, strategies as st
 
+from tabwright.llm import token_counts
 from tabwright.llm.token_counts import (
     MICRO,
     TOKEN_BITS,
@@ -43,6 +45,49 @@ def test_shared_forward_scores_equal_trying_every_split(pieces, words):
         assert (micro_nats / MICRO, tokens) == best_split(f"▁{word}", pieces)
 
 
+@given(
+    st.dictionaries(st.text("▁abé\0", min_size=1, max_size=4), st.integers(-50, 2)),
+    st.lists(st.text("abé\0€𝔸", min_size=1, max_size=7)),
+)
+def test_scores_by_level_equal_trying_every_split(pieces, words):
+    marked = sorted(f"▁{word}" for word in words)
+    tokens, micro_nats = UnigramModel(pieces, BYTE).table.best_splits(marked)
+    assert list(zip(micro_nats / MICRO, tokens)) == [best_split(word, pieces) for word in marked]
+
+
+def test_ordinary_words_are_not_inserted_node_by_node(monkeypatch):
+    monkeypatch.setattr(PrefixTrie, "insert", None)
+    draw = random.Random(2)
+    words = sorted("".join(draw.choices("abé", k=draw.randrange(1, 7))) for _ in range(50_000))
+    expected = {word: best_split(f"▁{word}", PIECES) for word in set(words)}
+    tokens, micro_nats = token_counts._solve(pa.array(words), UnigramModel(PIECES, BYTE))
+    assert list(zip(micro_nats / MICRO, tokens)) == [expected[word] for word in words]
+
+
+@pytest.mark.parametrize("byte", [BYTE, -(10**6), -(10**9)])
+def test_long_or_very_improbable_words_are_exact(byte):
+    lengths = [1, 137, 138, 150, 1021, 1022, 3000]
+    words = pa.array(["x" * length for length in lengths])
+    tokens, micro_nats = token_counts._solve(words, UnigramModel(PIECES, byte)).tolist()
+    assert tokens == [1 + length for length in lengths]
+    assert micro_nats == [(2 - byte * length) * MICRO for length in lengths]
+
+
+def test_slices_of_a_task_share_their_look_ups(spark, monkeypatch):
+    look_ups, look_up = spark.sparkContext.accumulator(0), token_counts._look_up
+
+    def counted(*arguments):
+        look_ups.add(1)
+        return look_up(*arguments)
+
+    monkeypatch.setattr(token_counts, "_look_up", counted)
+    text = "concat(repeat('abb ', 300000), repeat('a', int(id) + 1)) AS text"
+    docs = spark.range(0, 20, 1, 1).selectExpr("id AS doc_id", text)
+    found = count_tokens(docs, UnigramModel(PIECES)).collect()
+    assert [(row.doc_id, row.n_tokens) for row in found] == [(n, 300_001 + n) for n in range(20)]
+    assert look_ups.value == 2
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 20, 10_000])
 def test_counts_of_ordinary_and_odd_rows(documents, broadcast_words):
     draw = random.Random(1)

@@ -9,6 +9,7 @@ of it that size-derived bounds cannot rule out are computed:
    many entries for their sizes are discarded, and the set is done with. A first, narrow block
    settles most sets; the others go through the block of all columns. Sets with more than `slack`
    shingles of their own stay out of the join, and columns with equal members enter it as one.
+   So do the sets of a small group of near copies, once they have met its most central member.
 2. What is still open consists of common shingles, as a large group of near copies does. Long
    columns are never multiplied out into pairs: such a set is tied to one member of each of its
    rarest columns, one of which it must share with every partner. Sets that differ only in shingles
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from tabwright.llm.components import connected_components
 from tabwright.llm.expressions import ids_and_texts
 from tabwright.llm.incidence import shingle_sets
-from tabwright.llm.jaccard_bounds import find_twins, sort_entries, surviving_pairs
+from tabwright.llm.jaccard_bounds import find_twins, sort_entries, spanning_pairs
 from tabwright.llm.jaccard_tiles import multiply_blocks, with_pivots
 from tabwright.llm.joins import broadcast_if_small, salted_join, store_with_row_keys, without_ids
 from tabwright.llm.words import text_slices
@@ -76,7 +77,7 @@ def jaccard_join(
     repeats = store(rows.select("row_key").join(sets, "row_key", "left_anti"))
     rows = rows.join(broadcast_if_small(repeats), "row_key", "left_anti")
     first = store(sort_entries(rows.withColumnRenamed("doc_id", "set_id"), ratio, short_column))
-    first_pairs = store(surviving_pairs(first, ratio, settled_only=True))
+    first_pairs = store(spanning_pairs(first, ratio, settled_only=True))
 
     open_sets = store(sets.join(first.filter("missing > 0"), "set_id", "left_semi"))
     open_rows = store(_whole_rows(texts, n, open_sets.select("set_id", "fingerprint")))
@@ -86,7 +87,7 @@ def jaccard_join(
     last = store(last.join(leaders, "set_id", "left_semi"))
 
     ties = last.select("set_id", F.explode("ties"))
-    blocks = connected_components(first_pairs.union(surviving_pairs(last, ratio)).union(ties))
+    blocks = connected_components(first_pairs.union(spanning_pairs(last, ratio)).union(ties))
     members = with_pivots(leaders.join(blocks.toDF("set_id", "block"), "set_id"), stripe_entries)
     member_rows = store(_whole_rows(texts, n, members))
     forests = store(multiply_blocks(member_rows, ratio, stripe_entries, count_links))

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tabwright.llm.joins import salted_join
 from tabwright.runtime.storage import store
 
+# A follower has at least this share of its head's shared entries. As these lie in short columns,
+# a head has no more followers than four such columns have members.
+FOLLOWER_SHARE = 1 / 4
+
 
 def sort_entries(
     rows: DataFrame, ratio: Fraction, short_column: int, is_last: bool = False
@@ -51,20 +55,25 @@ def sort_entries(
     )
 
 
+def spanning_pairs(rows: DataFrame, ratio: Fraction, settled_only: bool = False) -> DataFrame:
+    """Few pairs that connect, directly or through other sets, all that `surviving_pairs` finds.
+
+    Near copies each lack other shingles, so their columns differ and each would pair them all
+    again. Sets are therefore first multiplied by the most central member of each column alone.
+    Those that survive with such a head follow it, and enter the whole product as a single row.
+    """
+    followers = store(_followers(rows, ratio, settled_only))
+    groups = _merged_by_head(rows, followers, ratio)
+    return followers.union(surviving_pairs(groups, ratio, settled_only))
+
+
 def surviving_pairs(rows: DataFrame, ratio: Fraction, settled_only: bool = False) -> DataFrame:
     """Multiply the short columns, and keep the pairs whose overlap can still reach the threshold.
 
     With `settled_only`, pairs of two open sets are left to the next column block.
     """
-    unseen = F.expr("least(a.size - a.rare, b.size - b.rare)")
-    return (
-        short_products(rows, ratio)
-        .filter("least(a.missing, b.missing) = 0" if settled_only else "true")
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("overlap"))
-        .filter(F.col("overlap") + unseen >= _needed_overlap(ratio))
-        .selectExpr("a.set_id AS smaller", "b.set_id AS larger")
-    )
+    survivors = _survivors(short_products(rows, ratio), ratio, settled_only)
+    return survivors.selectExpr("a.set_id AS smaller", "b.set_id AS larger")
 
 
 def short_products(rows: DataFrame, ratio: Fraction) -> DataFrame:
@@ -74,19 +83,7 @@ def short_products(rows: DataFrame, ratio: Fraction) -> DataFrame:
     out before any pair is made. Columns with the same members, like the shingles of a passage that
     they all contain, are multiplied as one column whose `weight` is their number.
     """
-    described = F.struct("set_id", "size", "rare", "missing", "sharable").alias("member")
-    entries = (
-        rows.filter("shared IS NOT NULL")
-        .withColumn("sharable", F.col("size") - F.col("rare") + F.size("shared"))
-        .filter(F.col("sharable") >= _ceiling(ratio, "size"))
-        .select(described, F.explode("shared").alias("gram"))
-        .groupBy("gram")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .filter(F.size("members") > 1)
-        .groupBy("members")
-        .agg(F.min("gram").alias("gram"), F.count("*").alias("weight"))
-        .select("gram", "weight", F.explode("members"))
-    )
+    entries = _short_columns(rows, ratio).select("gram", "weight", F.explode("members"))
     return (
         entries.toDF("gram", "weight", "a")
         .join(entries.toDF("gram", "weight", "b"), ["gram", "weight"])
@@ -126,6 +123,80 @@ def find_twins(
     )
 
 
+def _linkable(rows: DataFrame, ratio: Fraction) -> DataFrame:
+    """The sets with enough `sharable` entries, which they are not known to have alone."""
+    return (
+        rows.filter("shared IS NOT NULL")
+        .withColumn("sharable", F.col("size") - F.col("rare") + F.size("shared"))
+        .filter(F.col("sharable") >= _ceiling(ratio, "size"))
+    )
+
+
+def _short_columns(rows: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each distinct list of `members`, with the first `gram` and the number, `weight`, of all."""
+    described = F.struct("set_id", "size", "rare", "missing", "sharable").alias("member")
+    return (
+        _linkable(rows, ratio)
+        .select(described, F.explode("shared").alias("gram"))
+        .groupBy("gram")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .filter(F.size("members") > 1)
+        .groupBy("members")
+        .agg(F.min("gram").alias("gram"), F.count("*").alias("weight"))
+    )
+
+
+def _survivors(products: DataFrame, ratio: Fraction, settled_only: bool) -> DataFrame:
+    """`a, b, overlap` where the summed weights and the unseen entries can reach the threshold."""
+    unseen = F.expr("least(a.size - a.rare, b.size - b.rare)")
+    return (
+        products.filter("least(a.missing, b.missing) = 0" if settled_only else "true")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("overlap"))
+        .filter(F.col("overlap") + unseen >= _needed_overlap(ratio))
+    )
+
+
+def _followers(rows: DataFrame, ratio: Fraction, settled_only: bool) -> DataFrame:
+    """`head, set_id`: at most one surviving pair per set, from at most one product per entry."""
+    ranked = "transform(members, a -> struct(a.missing = 0, a.sharable / a.size, a))"
+    products = (
+        _short_columns(rows, ratio)
+        .withColumn("a", F.array_max(F.expr(ranked))["a"])
+        .select("a", F.explode("members").alias("b"), "weight")
+        .filter("a.set_id != b.set_id")
+    )
+    return (
+        _survivors(products, ratio, settled_only)
+        .filter(F.col("overlap") >= FOLLOWER_SHARE * F.expr("a.sharable - a.size + a.rare"))
+        .groupBy("b.set_id")
+        .agg(F.max(F.struct("overlap", "a.set_id"))["set_id"].alias("head"))
+        .select("head", "set_id")
+    )
+
+
+def _merged_by_head(rows: DataFrame, followers: DataFrame, ratio: Fraction) -> DataFrame:
+    """One row per head, which survives with every row that one of its sets would survive with.
+
+    It has all their shared entries and the smallest of their sizes. A larger set needs more overlap
+    than that size asks for, so only its unseen entries beyond the difference count as the row's.
+    """
+    numerator, denominator = (ratio / (1 + ratio)).as_integer_ratio()
+    scaled = f"max({denominator} * (size - rare) - {numerator} * size) + {numerator} * min(size)"
+    return (
+        _linkable(rows, ratio)
+        .filter(F.size("shared") > 0)
+        .join(followers, "set_id", "left")
+        .groupBy(F.coalesce("head", "set_id").alias("set_id"))
+        .agg(
+            (F.min("size") - _ceiling(Fraction(1, denominator), scaled)).alias("rare"),
+            F.min("size").alias("size"),
+            F.min("missing").alias("missing"),
+            F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"),
+        )
+    )
+
+
 def _needed_overlap(ratio: Fraction) -> Column:
     """The fewest common entries with which the sets `a` and `b` link."""
     return _ceiling(ratio / (1 + ratio), "a.size + b.size")

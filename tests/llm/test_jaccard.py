@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, strategies as st
 
-from tabwright.llm import jaccard_tiles
+from tabwright.llm import jaccard_bounds, jaccard_tiles
 from tabwright.llm.components import connected_components
 from tabwright.llm.incidence import overlap_counts, smallest_reachable
 from tabwright.llm.jaccard import jaccard_join
@@ -111,6 +111,36 @@ def test_a_shared_passage_makes_one_product_per_possible_link(table, settings, o
     assert joined_rows(pairs) == len(expected)
 
 
+def test_a_small_group_of_near_copies_is_not_paired_up_per_shingle(documents, monkeypatch):
+    made, multiply = [], jaccard_bounds.short_products
+
+    def counted(*arguments):
+        made.append((products := multiply(*arguments)).count())
+        return products
+
+    monkeypatch.setattr(jaccard_bounds, "short_products", counted)
+    draw = random.Random(6)
+    original = prose(draw, 600)
+    texts = [" ".join(edited(draw, original, 5)) for _ in range(24)]
+    found = jaccard_join(documents(texts), 5, 0.8)
+    assert rows(found) == compare_all_pairs(dict(enumerate(texts)), 5, Fraction("0.8"))
+    assert len(made) == 2 and sum(made) < len(texts)
+
+
+@pytest.mark.parametrize("settled_only", [True, False])
+def test_merging_followers_of_unequal_sizes_loses_no_pair(table, settled_only):
+    ratio, draw, sets = Fraction("0.8"), random.Random(7), []
+    for set_id in range(3000):
+        start, size = 1000 * (set_id // 10) + draw.randrange(90), draw.randrange(60, 160)
+        sets.append((set_id, size, [gram for gram in range(start, start + size) if gram % 4 == 0]))
+    incidence = table("set_id long, size long, grams array<long>", sets)
+    stored = store(sort_entries(incidence, ratio, short_column=9))
+    every = rows(surviving_pairs(stored, ratio, settled_only))
+    few = rows(jaccard_bounds.spanning_pairs(stored, ratio, settled_only))
+    roots = smallest_in_component(range(len(sets)), few)
+    assert len(few) < len(every) and all(roots[a] == roots[b] for a, b in every)
+
+
 def test_odd_rows_and_exact_ties(documents):
     long = prose(random.Random(2), 100_000)
     texts = {

@@ -12,7 +12,7 @@ from tabwright.functions.numbers import sigmoid
 from tabwright.models.linear import LinearModel, predict_all
 from tabwright.models.logistic import LogisticSetting, fit_logistic
 from tabwright.operators.splitting import SPLIT
-from tabwright.runtime.storage import freeze
+from tabwright.runtime.storage import stored_for_passes
 
 
 class Errors(NamedTuple):
@@ -60,15 +60,16 @@ def tune_logistic(
 ) -> list[Trial]:
     """Fit all settings together, then measure each exactly on all validation rows."""
     models = fit_logistic(train, names, label, settings).models
-    scored = freeze(validation.select(label, predict_all(models).alias("all_log_odds")))
-    any_model = (F.rand(seed=1) * len(models)).cast("int")
-    edges = range_edges(scored, sigmoid(F.get("all_log_odds", any_model)), len(models))
-    scores = scored.select(label, F.posexplode("all_log_odds").alias("model", "log_odds"))
-    scores = scores.withColumn("probability", sigmoid(F.col("log_odds")))
-    metrics = ranking_metrics(scores, ["model"], label, "probability", edges=edges).select(
-        "model", F.round("avg_precision", COMPARED_DECIMALS), "log_loss"
-    )
-    found = {place: values for place, *values in metrics.collect()}
+    predicted = validation.select(label, predict_all(models).alias("all_log_odds"))
+    with stored_for_passes(predicted) as scored:
+        any_model = (F.rand(seed=1) * len(models)).cast("int")
+        edges = range_edges(scored, sigmoid(F.get("all_log_odds", any_model)), len(models))
+        scores = scored.select(label, F.posexplode("all_log_odds").alias("model", "log_odds"))
+        scores = scores.withColumn("probability", sigmoid(F.col("log_odds")))
+        metrics = ranking_metrics(scores, ["model"], label, "probability", edges=edges).select(
+            "model", F.round("avg_precision", COMPARED_DECIMALS), "log_loss"
+        )
+        found = {place: values for place, *values in metrics.collect()}
     return [Trial(model, *found.get(place, ())) for place, model in enumerate(models)]
 
 

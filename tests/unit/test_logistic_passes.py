@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tabwright.models import logistic
+from tabwright.models import logistic, tuning
 from tabwright.models.logistic import LogisticSetting, fit_logistic
 from tabwright.runtime.arrays import reduce_batches
 from tabwright.runtime.storage import shared_folder
@@ -92,3 +92,19 @@ def test_a_balanced_fit_is_split_too_and_leaves_no_files(spark, train, passes, s
     assert_split_among_tasks(passes)
     assert model.weights[0] == approx(4, abs=0.15)
     assert set(shared_folder(spark).names()) <= before
+
+
+def test_validation_scores_of_a_grid_are_split_among_tasks(train, settings, monkeypatch):
+    read, find_edges = [], tuning.range_edges
+
+    def observed(scored, *arguments):
+        sizes = scored.groupBy(F.spark_partition_id()).agg(F.sum(8 * F.size("all_log_odds")))
+        read.extend(size for _, size in sizes.collect())
+        return find_edges(scored, *arguments)
+
+    monkeypatch.setattr(tuning, "range_edges", observed)
+    settings({"spark.sql.files.maxPartitionBytes": "2m"})
+    grid = [LogisticSetting.from_c(c) for c in range(1, 11)]
+    trials = tuning.tune_logistic(train.limit(5000), train, NAMES, "y", grid)
+    assert sum(read) == 8 * ROWS * len(grid) and max(read) < 5 << 20
+    assert [trial.log_loss for trial in trials] == approx([0.565] * len(grid), abs=0.01)

census_income_study: search neighbours where their region is stored

Symptom: Once the training vectors are too large to broadcast, the nearest-neighbour join shuffles many times the input.
Evidence: On 120,016 census lines (3 MB) the study wrote and read 45 MB of shuffle. Each search shuffled the training rows by cell and again for every lane of queries, and sent every neighbour list through the final merge.
Fix: Store the training rows once, in buckets by region, and bring the queries to them. A query searches its whole region and skips the merge unless its radius reaches another. Regions are smaller and leave the room to queries, so few need a copy. Null or repeated query keys and approximate searches are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1684 -> 1686 s, shuffle 2.20 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.91 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 415 -> 176 MB; at 6 GB of input CPU 7106 -> 6017 s, shuffle 14.55 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 5.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 539 -> 445 MB; with hot keys, at 1 GB of input CPU 1672 -> 1696 s, shuffle 2.20 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.91 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 415 -> 176 MB.

@@ -77,6 +77,17 @@ class Block(NamedTuple):
         return to_lists(neighbours, np.bincount(asker, minlength=len(queries)))
 
 
+def with_more_neighbours(
+    nearest: pa.ListArray, askers: np.ndarray, more: pa.StructArray, k: int
+) -> pa.ListArray:
+    """Add each of `more` to the list of its asker, and keep every list's `k` nearest."""
+    askers = np.concatenate([nearest.value_parent_indices(), askers])
+    found = pa.concat_arrays([nearest.values, more])
+    order = np.lexsort((found.field("id"), found.field("rounded"), askers))
+    kept = _first_of_each(order, askers, k)
+    return to_lists(found.take(kept), np.bincount(askers[kept], minlength=len(nearest)))
+
+
 def _first_of_each(order: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
     """Of positions that are sorted by group, the first `k` of each group."""
     ordered = groups[order]

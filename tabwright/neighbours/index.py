@@ -54,7 +54,8 @@ class NeighbourIndex:
         n, width = points.agg(F.count("*"), F.max(size)).first()
         if n == 0 or 8 * n * (width + 2) <= broadcast_bytes:
             return cls(BroadcastPoints.build(points, max_k), max_k)
-        return cls(PartitionedPoints(*place_in_cells(points, n, width, max_k, cell_rows)), max_k)
+        placement = place_in_cells(points, n, width, max_k, cell_rows)
+        return cls(PartitionedPoints.build(placement), max_k)
 
     @classmethod
     def build_approximate(

@@ -1,13 +1,15 @@
 """The nearest-neighbour join for training sets that are too large to broadcast.
 
-1. Every training row lies in a cell of nearby vectors (see `neighbours.placement`).
+1. Every training row lies in a cell of nearby vectors (see `neighbours.placement`). The cells are
+   stored by region, and the queries come to them.
 2. Each query searches its own cell. Its k-th distance there is a radius that holds all its true
    neighbours.
-3. The query visits only the other cells whose bounding box lies within that radius. It travels once
-   to each region of such cells, and there its radius shrinks from cell to cell.
+3. The query visits only the other cells whose bounding box lies within that radius, which shrinks
+   from cell to cell. It begins with those of its own region, and is done if no others are left.
+4. Otherwise it travels once to each region of such cells, and its findings are merged.
 
-A task holds one region and about 16,000 queries at most: a crowded cell is divided into shards,
-and a popular cell's or region's queries into lanes.
+A task holds one region and one lane of queries at a time: a crowded cell is divided into shards,
+and a popular region's queries into lanes. Only lanes after the first need a copy of the region.
 """
 
 from __future__ import annotations
@@ -19,24 +21,31 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.names import column
 from tabwright.functions.vectors import FEATURES
-from tabwright.neighbours.blocks import NEIGHBOUR_TYPE, Block, minkowski, widened
+from tabwright.neighbours.blocks import (
+    NEIGHBOUR_TYPE,
+    Block,
+    minkowski,
+    widened,
+    with_more_neighbours,
+)
 from tabwright.neighbours.cells import CellMap
-from tabwright.neighbours.placement import home_cell
+from tabwright.neighbours.placement import Placement, home_cell
 from tabwright.operators.sampling import sample_n
 from tabwright.runtime.arrays import to_matrix
 from tabwright.runtime.parallel import shuffle_width
 from tabwright.runtime.small import local_table
-from tabwright.runtime.storage import freeze
+from tabwright.runtime.storage import freeze, store_in_buckets
 
 NEIGHBOURS = "neighbours"
 LANE_ROWS = 16384
 CALIBRATION_QUERIES = 2000
 _MEETINGS_PER_TASK = 32
+_HOME_QUERIES = 4096
 _PLANNED_QUERIES = 1024
 
 
@@ -45,67 +54,105 @@ class PartitionedPoints:
     """Searches the parts of a `Placement`."""
 
     points: DataFrame
+    """`id, label, vector, cell, part, shard`, in `buckets` by the last two. A part is a region."""
+    buckets: int
     cell_map: Broadcast
+    by_cell: Broadcast
+    """Two arrays over the nodes of the map: each cell's region, and its number of shards."""
     shards: dict[int, int]
-    regions: dict[int, int]
+    regions: DataFrame
+    """`cell, part, _shards`: a row per cell, so bounded like the map."""
+    lane_rows: int
+
+    @classmethod
+    def build(cls, placement: Placement) -> PartitionedPoints:
+        points, cell_map, shards, regions, spare_rows = placement
+        spark = points.sparkSession
+        region_of, shards_of = np.zeros((2, len(CellMap(*cell_map.value).axis)), np.int32)
+        region_of[list(regions)] = list(regions.values())
+        shards_of[list(shards)] = list(shards.values())
+        cells = [(cell, region, shards[cell]) for cell, region in regions.items()]
+        listed = F.broadcast(local_table(spark, cells, "cell int, part int, _shards int"))
+        parts = points.join(listed, "cell").withColumn("shard", _own_shard("id")).drop("_shards")
+        buckets = _tasks_for(spark, sum(shards[region] for region in set(regions.values())))
+        return cls(
+            points=store_in_buckets(parts, buckets, "part", "shard"),
+            buckets=buckets,
+            cell_map=cell_map,
+            by_cell=spark.sparkContext.broadcast((region_of, shards_of)),
+            shards=shards,
+            regions=listed,
+            lane_rows=max(LANE_ROWS, spare_rows),
+        )
 
     def search(self, queries: DataFrame, key: str, k: int, p: int, recall: float) -> DataFrame:
-        at_home = freeze(self._search_home_cells(queries, key, k, p))
+        # An approximate search chooses its reach before it leaves the home cells, and what is found
+        # outside them belongs to a key. So only exact searches by unique keys can go on at once.
+        whole_region = recall >= 1 and _identifies_rows(queries, key)
+        at_home = freeze(self._search_home_cells(queries, key, k, p, whole_region))
         max_reach = 1.0 if recall >= 1 else self._reach_for_recall(at_home, key, k, p, recall)
-        farther = (
-            _k_nearest(self._search_other_cells(at_home, key, k, p, max_reach), key, k)
-            .groupBy(key)
-            .agg(F.collect_list("neighbour").alias("_farther"))
-        )
-        merged = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_farther")), 1, k)
-        return at_home.join(farther.hint("merge"), key, "left").select(
-            *map(column, queries.columns), F.coalesce(merged, NEIGHBOURS).alias(NEIGHBOURS)
-        )
+        travellers = at_home.filter("NOT _done")
+        found = self._search_other_cells(travellers, key, k, p, max_reach, whole_region)
+        wanted = [*map(column, queries.columns), NEIGHBOURS]
+        merged = _merged(travellers, found, key, k).select(*wanted)
+        return at_home.filter("_done").select(*wanted).union(merged)
+
+    def _search_home_cells(
+        self, queries: DataFrame, key: str, k: int, p: int, whole_region: bool
+    ) -> DataFrame:
+        """Add the neighbours in one shard of the `_home` cell, and their `_radius`.
 
-    def _search_home_cells(self, queries: DataFrame, key: str, k: int, p: int) -> DataFrame:
-        """Add the neighbours in one shard of the `_home` cell, and their `_radius`."""
+        With `whole_region` they come from all cells of its region, and a query is `_done` if its
+        radius reaches no other rows.
+        """
+        cell_map, by_cell = self.cell_map, self.by_cell
 
         def search(askers: pa.Table, points: pa.Table) -> pa.Table:
-            nearest = Block.from_arrow(points).nearest(to_matrix(askers[FEATURES]), k, p)
-            radii = np.full(len(askers), np.inf)
-            if len(points) >= k:
-                radii = widened(nearest.values.field("distance").to_numpy()[k - 1 :: k])
-            return askers.append_column(NEIGHBOURS, nearest).append_column("_radius", [radii])
-
-        askers = queries.withColumn("_part", home_cell(self.cell_map, FEATURES))
-        schema = f"{askers.schema.toDDL()}, {NEIGHBOURS} array<{NEIGHBOUR_TYPE}>, _radius double"
-        points = self.points.withColumn("part", F.col("cell"))
-        found = self._meet(askers, points, key, F.array(_own_shard(key)), search, schema)
-        return found.withColumnRenamed("_part", "_home")
+            askers = askers.sort_by("_home")
+            starts = range(0, len(askers), _HOME_QUERIES)
+            return pa.concat_tables(visit(askers.slice(at, _HOME_QUERIES), points) for at in starts)
+
+        def visit(askers: pa.Table, points: pa.Table) -> pa.Table:
+            nearest = _nearest_at_home(askers, points, k, p)
+            if whole_region and len(points):
+                begun, homes = _with_neighbours(askers, nearest, k), askers["_home"].to_numpy()
+                rows, more, _ = _search_region(begun, points, k, p, 1.0, skipped=homes)
+                nearest = with_more_neighbours(nearest, rows, more, k)
+            searched = _with_neighbours(askers, nearest, k)
+            done = np.full(len(askers), whole_region)
+            if whole_region:
+                for rows, _ in _trips(searched, cell_map, by_cell, p, 1.0, whole_region):
+                    done[rows] = False
+            return searched.append_column("_done", [done])
+
+        askers = queries.withColumn("_home", home_cell(cell_map, FEATURES))
+        regions = self.regions.selectExpr("cell AS _home", "part AS _part")
+        askers = askers.join(regions, "_home", "left")
+        askers = askers.withColumn("_part", F.coalesce("_part", "_home"))
+        added = f"{NEIGHBOURS} array<{NEIGHBOUR_TYPE}>, _radius double, _done boolean"
+        schema = f"{askers.schema.toDDL()}, {added}"
+        return self._meet(askers, key, F.array(_own_shard(key)), search, schema)
 
     def _search_other_cells(
-        self, at_home: DataFrame, key: str, k: int, p: int, max_reach: float
+        self, at_home: DataFrame, key: str, k: int, p: int, max_reach: float, whole_region: bool
     ) -> DataFrame:
-        """`key, neighbour, _reach` for the rows outside the home shard that could be nearer.
+        """`key, neighbour, _reach` for the rows not searched at home that could be nearer.
 
         A cell's reach is its distance from the query as a share of the radius.
         """
-        spark, cell_map = at_home.sparkSession, self.cell_map
-        region_of, shards_of = np.zeros((2, len(CellMap(*cell_map.value).axis)), np.int32)
-        region_of[list(self.regions)] = list(self.regions.values())
-        shards_of[list(self.shards)] = list(self.shards.values())
-        by_cell = spark.sparkContext.broadcast((region_of, shards_of))
+        cell_map, by_cell = self.cell_map, self.by_cell
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            regions, shards = by_cell.value
             for batch in batches:
-                for start in range(0, len(batch), _PLANNED_QUERIES):
-                    some = batch.slice(start, _PLANNED_QUERIES)
-                    vectors, radii = to_matrix(some[FEATURES]), some["_radius"].to_numpy()
-                    rows, cells, gaps = CellMap(*cell_map.value).within(vectors, radii, p)
-                    is_home = cells == some["_home"].to_numpy()[rows]
-                    wanted = (shards[cells] > is_home) & (gaps / radii[rows] <= max_reach)
-                    trips = np.unique((rows * len(regions) + regions[cells])[wanted])
-                    targets = pa.array(trips % len(regions), pa.int32())
-                    yield some.take(trips // len(regions)).append_column("_part", targets)
+                for rows, regions in _trips(batch, cell_map, by_cell, p, max_reach, whole_region):
+                    yield batch.take(rows).append_column("_part", pa.array(regions, pa.int32()))
 
         def search(askers: pa.Table, points: pa.Table) -> pa.Table:
-            return _search_region(askers, points, key, k, p, max_reach, by_cell.value[1])
+            homes, shards = askers["_home"].to_numpy(), by_cell.value[1]
+            # A query returns to a sharded home cell only for the shards that it has not seen.
+            skipped = np.where(shards[homes] == 1, homes, -1)
+            rows, *found = _search_region(askers, points, k, p, max_reach, skipped)
+            return pa.table([askers[key].take(rows), *found], [key, "neighbour", "_reach"])
 
         askers = at_home.select(key, FEATURES, "_radius", "_home")
         askers = askers.mapInArrow(plan, f"{askers.schema.toDDL()}, _part int")
@@ -113,10 +160,8 @@ class PartitionedPoints:
             F.sequence(F.lit(0), F.col("_shards") - 1),
             lambda shard: F.expr("_shards = 1 OR _part != _home") | (shard != _own_shard(key)),
         )
-        regions = local_table(spark, self.regions.items(), "cell int, part int")
-        points = self.points.join(F.broadcast(regions), "cell")
         schema = f"{askers.select(key).schema.toDDL()}, neighbour {NEIGHBOUR_TYPE}, _reach double"
-        return self._meet(askers, points, key, unsearched, search, schema)
+        return self._meet(askers, key, unsearched, search, schema)
 
     def _reach_for_recall(
         self, at_home: DataFrame, key: str, k: int, p: int, recall: float
@@ -124,14 +169,14 @@ class PartitionedPoints:
         """The reach within which a sample of the queries has that share of its true neighbours."""
         sample = freeze(sample_n(at_home, [key], CALIBRATION_QUERIES))
         near = sample.selectExpr(key, f"explode({NEIGHBOURS}) AS neighbour", "0D AS _reach")
-        exact = _k_nearest(near.union(self._search_other_cells(sample, key, k, p, 1.0)), key, k)
+        far = self._search_other_cells(sample, key, k, p, 1.0, whole_region=False)
+        exact = _k_nearest(near.union(far), key, k)
         reaches = exact.select("_reach").toArrow()["_reach"].to_numpy()
         return float(np.quantile(reaches, recall, method="higher")) if len(reaches) else 1.0
 
     def _meet(
         self,
         askers: DataFrame,
-        points: DataFrame,
         key: str,
         wanted_shards: Column,
         search: Callable[[pa.Table, pa.Table], pa.Table],
@@ -140,21 +185,14 @@ class PartitionedPoints:
         """Bring each asker together with the wanted shards of its `_part`, and `search` them."""
         spark = askers.sparkSession
         demand = askers.groupBy("_part").count().collect()
-        sizes = [(part, self.shards.get(part, 1), math.ceil(n / LANE_ROWS)) for part, n in demand]
+        sizes = [(at, self.shards.get(at, 1), math.ceil(n / self.lane_rows)) for at, n in demand]
         part_sizes = F.broadcast(local_table(spark, sizes, "_part int, _shards int, _lanes int"))
-        meetings = sum(shards * lanes for _, shards, lanes in sizes)
-        tasks = max(min(4 * shuffle_width(spark), meetings), meetings // _MEETINGS_PER_TASK, 1)
-
         left = askers.join(part_sizes, "_part", "left").select(
             *map(column, askers.columns),
             F.explode(wanted_shards).alias("_shard"),
             F.pmod(F.hash(key), F.col("_lanes")).alias("_lane"),
         )
-        right = points.join(part_sizes, F.col("part") == F.col("_part")).select(
-            *points.columns,
-            _own_shard("id").alias("shard"),
-            F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)).alias("lane"),
-        )
+        right = self.points.join(part_sizes, F.col("part") == F.col("_part"))
         nothing = local_table(spark, [], schema).toArrow()
 
         def meeting(some_askers: pa.Table, some_points: pa.Table) -> pa.Table:
@@ -162,36 +200,75 @@ class PartitionedPoints:
                 return nothing
             return search(some_askers.drop(["_shard", "_lane"]), some_points).cast(nothing.schema)
 
-        def grouped(rows: DataFrame, *keys: str) -> GroupedData:
-            # A fixed task count, as Spark would merge these small but costly partitions.
-            return rows.repartition(tasks, *keys).groupBy(*keys)
-
-        return (
-            grouped(left, "_part", "_shard", "_lane")
-            .cogroup(grouped(right, "part", "shard", "lane"))
+        stored = right.select(*self.points.columns).groupBy("part", "shard")
+        first_lanes = _grouped(left.filter("_lane = 0"), self.buckets, "_part", "_shard")
+        found = first_lanes.cogroup(stored).applyInArrow(meeting, schema)
+        n_copies = sum(shards * (lanes - 1) for _, shards, lanes in sizes)
+        if not n_copies:
+            return found
+
+        tasks = _tasks_for(spark, n_copies)
+        lanes = F.explode(F.sequence(F.lit(1), F.col("_lanes") - 1)).alias("lane")
+        copies = right.filter("_lanes > 1").select(*self.points.columns, lanes)
+        return found.union(
+            _grouped(left.filter("_lane > 0"), tasks, "_part", "_shard", "_lane")
+            .cogroup(_grouped(copies, tasks, "part", "shard", "lane"))
             .applyInArrow(meeting, schema)
         )
 
 
-def _search_region(
-    askers: pa.Table,
-    points: pa.Table,
-    key: str,
-    k: int,
+def _nearest_at_home(askers: pa.Table, points: pa.Table, k: int, p: int) -> pa.ListArray:
+    """Each asker's `k` nearest rows in its own cell. The askers must be sorted by `_home`."""
+    vectors = to_matrix(askers[FEATURES])
+    homes, cells = askers["_home"].to_numpy(), points["cell"].to_numpy()
+    return pa.concat_arrays(
+        Block.from_arrow(points.filter(cells == home)).nearest(vectors[homes == home], k, p)
+        for home in np.unique(homes)
+    )
+
+
+def _with_neighbours(askers: pa.Table, nearest: pa.ListArray, k: int) -> pa.Table:
+    """Add the neighbours so far and their `_radius`, which is infinite until there are `k`."""
+    radii, offsets = np.full(len(askers), np.inf), nearest.offsets.to_numpy()
+    full = np.diff(offsets) == k
+    radii[full] = widened(nearest.values.field("distance").to_numpy()[offsets[1:][full] - 1])
+    return askers.append_column(NEIGHBOURS, nearest).append_column("_radius", [radii])
+
+
+def _trips(
+    askers: pa.Table | pa.RecordBatch,
+    cell_map: Broadcast,
+    by_cell: Broadcast,
     p: int,
     max_reach: float,
-    shards: np.ndarray,
-) -> pa.Table:
-    """Each asker's `k` nearest rows among the cells that it has not searched and can reach."""
+    whole_region: bool,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and region for every region that an asker has yet to visit, a few askers at a time."""
+    regions, shards = by_cell.value
+    for start in range(0, len(askers), _PLANNED_QUERIES):
+        some = askers.slice(start, _PLANNED_QUERIES)
+        vectors, radii = to_matrix(some[FEATURES]), some["_radius"].to_numpy()
+        rows, cells, gaps = CellMap(*cell_map.value).within(vectors, radii, p)
+        homes = some["_home"].to_numpy()[rows]
+        is_home = regions[cells] == regions[homes] if whole_region else cells == homes
+        wanted = (shards[cells] > is_home) & (gaps / radii[rows] <= max_reach)
+        trips = np.unique((rows * len(regions) + regions[cells])[wanted])
+        yield start + trips // len(regions), trips % len(regions)
+
+
+def _search_region(
+    askers: pa.Table, points: pa.Table, k: int, p: int, max_reach: float, skipped: np.ndarray
+) -> tuple[np.ndarray, pa.StructArray, np.ndarray]:
+    """Row, neighbour and reach of each asker's `k` nearest outside its `skipped` cell."""
     vectors, radii = to_matrix(askers[FEATURES]), askers["_radius"].to_numpy()
-    homes, cells = askers["_home"].to_numpy(), points["cell"].to_numpy()
+    cells = points["cell"].to_numpy()
     nearest_so_far, found = np.full((len(askers), 2 * k), np.inf), []
     for cell in np.unique(cells):
         block = Block.from_arrow(points.filter(cells == cell))
         low, high = block.vectors.min(axis=0), block.vectors.max(axis=0)
         gaps = minkowski(vectors - vectors.clip(low, high), p)
         limits = np.minimum(radii, widened(nearest_so_far[:, k - 1]))
-        is_new = shards[cell] > (homes == cell)
+        is_new = skipped != cell
         visitors = np.flatnonzero(is_new & (gaps <= limits) & (gaps / radii <= max_reach))
         nearest = block.nearest(vectors[visitors], k, p, limits[visitors])
 
@@ -204,8 +281,31 @@ def _search_region(
     rows, neighbours, reaches = zip(*found)
     rows, neighbours = np.concatenate(rows), pa.concat_arrays(neighbours)
     kept = neighbours.field("distance").to_numpy() <= widened(nearest_so_far[rows, k - 1])
-    columns = [askers[key].take(rows), neighbours, np.concatenate(reaches)]
-    return pa.table(columns, [key, "neighbour", "_reach"]).filter(kept)
+    return rows[kept], neighbours.filter(kept), np.concatenate(reaches)[kept]
+
+
+def _merged(travellers: DataFrame, found: DataFrame, key: str, k: int) -> DataFrame:
+    """Give each traveller the `k` nearest of its neighbours at home and those `found` elsewhere."""
+    farther = _k_nearest(found, key, k).groupBy(key).agg(F.collect_list("neighbour").alias("_far"))
+    merged = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_far")), 1, k)
+    joined = travellers.join(farther.hint("merge"), key, "left")
+    return joined.withColumn(NEIGHBOURS, F.coalesce(merged, NEIGHBOURS))
+
+
+def _identifies_rows(rows: DataFrame, key: str) -> bool:
+    """Whether every row has a `key`, and no other row has the same."""
+    n_rows, n_keys = rows.agg(F.count("*"), F.count_distinct(key)).first()
+    return n_rows == n_keys
+
+
+def _tasks_for(spark: SparkSession, meetings: int) -> int:
+    """Few meetings get spare tasks, so that their hashes seldom put two into one."""
+    return max(4 * min(shuffle_width(spark), meetings), meetings // _MEETINGS_PER_TASK)
+
+
+def _grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    # A fixed task count, as Spark would merge these small but costly partitions.
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
 def _own_shard(key: str) -> Column:

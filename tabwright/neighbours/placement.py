@@ -28,6 +28,8 @@ MAX_CELLS = 1 << 21
 # A region holds the neighbouring cells that one task searches, up to so many cells' worth of rows.
 CELLS_PER_REGION = 16
 REGION_BYTES = 64 << 20
+# Room beyond so many rows goes to queries instead, as each further lane of them copies the region.
+REGION_ROWS = 4 * CELL_ROWS
 _SAMPLE_SHARE = 1 / 16
 _MIN_SAMPLE_ROWS_PER_CELL = 16
 
@@ -42,6 +44,8 @@ class Placement(NamedTuple):
     """Per occupied cell, the number of parts that it needs for each to fit a task."""
     regions: dict[int, int]
     """Per occupied cell, the first cell of its region. A cell with several shards is alone."""
+    spare_rows: int
+    """The queries that fit the room which a region leaves, and no more than it has rows."""
 
 
 def place_in_cells(points: DataFrame, n: int, width: int, max_k: int, cell_rows: int) -> Placement:
@@ -67,7 +71,8 @@ def place_in_cells(points: DataFrame, n: int, width: int, max_k: int, cell_rows:
         placed = _in_cells(placed, cell_map)
         sizes = dict(placed.groupBy("cell").count().collect())
     shards = {cell: math.ceil(size / (2 * cell_rows)) for cell, size in sizes.items()}
-    region_rows = min(CELLS_PER_REGION * cell_rows, REGION_BYTES // (8 * width))
+    room = min(CELLS_PER_REGION * cell_rows, REGION_BYTES // (8 * width))
+    region_rows = min(room, REGION_ROWS)
     occupied = filter(sizes.get, cell_map.cells())
     loads = [(cell, sizes[cell] if shards[cell] == 1 else region_rows) for cell in occupied]
     return Placement(
@@ -75,6 +80,7 @@ def place_in_cells(points: DataFrame, n: int, width: int, max_k: int, cell_rows:
         cell_map=points.sparkSession.sparkContext.broadcast(tuple(cell_map)),
         shards=shards,
         regions=_regions(loads, region_rows),
+        spare_rows=min(room - region_rows, region_rows),
     )
 
 

@@ -112,5 +112,19 @@ def store(rows: DataFrame, path: str | None = None, partition_by: str | None = N
     return stored if partition_by is None else stored.select(*map(column, rows.columns))
 
 
+def store_in_buckets(rows: DataFrame, buckets: int, *keys: str) -> DataFrame:
+    """Like `store`, for rows that are grouped by `keys` again and again: that needs no shuffle.
+
+    Spark learns of buckets only through its catalog, so the files are listed there for a moment.
+    """
+    spark, name = rows.sparkSession, f"tabwright_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    try:
+        writer.saveAsTable(name, format="parquet", path=scratch_folder(spark).path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _unique_name(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex[:12]}"

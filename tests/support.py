@@ -49,6 +49,20 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Compute the table, and count the rows that its plan writes to shuffles."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(at)) for at in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    table.collect()
+    return count(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def zipped(**members: str | bytes) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -11,8 +11,9 @@ from tabwright.neighbours.cells import CellMap
 from tabwright.neighbours.index import NeighbourIndex, neighbour_pairs
 from tabwright.neighbours.probes import DistanceProfile, distance_profile
 from tabwright.neighbours.voting import binary_votes, plurality_vote
+from tabwright.runtime.storage import freeze
 from tests import brute_force
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, shuffled_rows
 
 IN_CELLS = {"broadcast_bytes": 0, "cell_rows": 60}
 
@@ -34,6 +35,19 @@ def points(table):
     return make
 
 
+@pytest.fixture
+def home_plans(monkeypatch):
+    """The plans of the searches at home, which have already run when `search` returns."""
+    plans = []
+
+    def watched_freeze(searched):
+        plans.append(physical_plan(searched))
+        return freeze(searched)
+
+    monkeypatch.setattr(partitioned, "freeze", watched_freeze)
+    return plans
+
+
 def assert_exact(searched, queries, train, k, p):
     found = dict(searched.select("id", "neighbours").collect())
     assert len(found) == len(queries)
@@ -86,6 +100,52 @@ def test_crowded_cells_are_cut_again_or_else_sharded(points, monkeypatch, max_ce
         assert_exact(index.search(points(queries), "id", 5, p), queries, train, 5, p)
 
 
+def test_a_search_leaves_the_training_rows_where_they_are(spark, points, home_plans):
+    random = np.random.default_rng(4)
+    train, queries = random.normal(size=(1500, 5)), random.normal(size=(100, 5))
+    index = NeighbourIndex.build(points(train), "id", "label", 5, **IN_CELLS)
+    searched = index.search(points(queries), "id", 5)
+    for plan in (home_plans[0], physical_plan(searched)):
+        assert "Exchange hashpartitioning(_part" in plan
+        assert "Exchange hashpartitioning(part" not in plan
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_queries_that_are_done_in_their_own_region_travel_no_further(points):
+    random = np.random.default_rng(5)
+    train, queries = random.normal(size=(500, 3)), random.normal(size=(100, 3))
+    index = NeighbourIndex.build(points(train), "id", "label", 5, **IN_CELLS)
+    searched = index.search(points(queries), "id", 5)
+    assert shuffled_rows(searched) == 0
+    assert_exact(searched, queries, train, 5, 2)
+
+
+def test_a_popular_region_is_searched_in_lanes(points, home_plans, monkeypatch):
+    monkeypatch.setattr(placement, "REGION_ROWS", 100)
+    monkeypatch.setattr(partitioned, "LANE_ROWS", 10)
+    monkeypatch.setattr(partitioned, "_HOME_QUERIES", 30)
+    random = np.random.default_rng(6)
+    train, queries = vectors(random, 900), vectors(random, 600)
+    index = NeighbourIndex.build(points(train), "id", "label", 51, **IN_CELLS)
+    searched = index.search(points(queries), "id", 51)
+    assert index.points.lane_rows == 100
+    assert "Exchange hashpartitioning(part" in home_plans[0]
+    assert_exact(searched, queries, train, 51, 2)
+
+
+def test_finds_outside_the_home_cell_belong_to_a_key(points, table):
+    line = points(np.arange(32.0)[:, None])
+    index = NeighbourIndex.build(line, "id", "label", 3, broadcast_bytes=0, cell_rows=16)
+
+    def search(*queries):
+        asked = table("id long, features array<double>", [(key, [at]) for key, at in queries])
+        return rows(index.search(asked, "id", 3), "id", "neighbours.id")
+
+    assert search((1, 15.4)) == [(1, [15, 16, 14])]
+    assert search((None, 15.4), (1, 15.4)) == [(None, [15, 14, 13]), (1, [15, 16, 14])]
+    assert search((1, 15.4), (1, 15.4)) == [(1, [15, 16, 16])] * 2
+
+
 def test_an_extreme_outlier_does_not_leave_all_rows_in_one_cell():
     sample = np.r_[np.arange(999.0), 1e15][:, None]
     assert np.bincount(CellMap.from_sample(sample, 100).home(sample)).max() <= 100

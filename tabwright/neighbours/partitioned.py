census_class_report: merge neighbours as plain columns

Symptom: On tables too large to broadcast, merging the sweep's 51 neighbours a row is the report's largest shuffle.
Evidence: The plan shuffled every neighbour as a struct with its distance both raw and rounded, and the ranking window added two of the fields again as sort keys. At 120,016 lines (3 MB) the vectors are still broadcast, so there is no merge and only 6 MB are written and read.
Fix: Shuffle the neighbours found at home as arrays of ids, labels and distances, and round them again afterwards. Rank those found elsewhere on plain columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1226 -> 1304 s, shuffle 1.67 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.54 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 370 -> 176 MB; at 6 GB of input CPU 4744 -> 4362 s, shuffle 11.19 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 3.07 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 539 -> 344 MB; with hot keys, at 1 GB of input CPU 1148 -> 1273 s, shuffle 1.67 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.54 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 370 -> 176 MB.

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.names import column
 from tabwright.functions.vectors import FEATURES
 from tabwright.neighbours.blocks import (
+    DISTANCE_DECIMALS,
     NEIGHBOUR_TYPE,
     Block,
     minkowski,
@@ -47,6 +48,8 @@ CALIBRATION_QUERIES = 2000
 _MEETINGS_PER_TASK = 32
 _HOME_QUERIES = 4096
 _PLANNED_QUERIES = 1024
+# A neighbour's fields, and the plain columns in which they pass a shuffle.
+_SHUFFLED_AS = {field: f"_neighbour_{field}" for field in ("rounded", "id", "label", "distance")}
 
 
 @dataclass(frozen=True)
@@ -287,9 +290,26 @@ def _search_region(
 def _merged(travellers: DataFrame, found: DataFrame, key: str, k: int) -> DataFrame:
     """Give each traveller the `k` nearest of its neighbours at home and those `found` elsewhere."""
     farther = _k_nearest(found, key, k).groupBy(key).agg(F.collect_list("neighbour").alias("_far"))
+    plain = {name: F.col(NEIGHBOURS)[field] for field, name in _SHUFFLED_AS.items()}
     merged = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_far")), 1, k)
-    joined = travellers.join(farther.hint("merge"), key, "left")
-    return joined.withColumn(NEIGHBOURS, F.coalesce(merged, NEIGHBOURS))
+    return (
+        travellers.withColumns(plain)
+        .join(farther.hint("merge"), key, "left")
+        # Distances do not compress, so they are rounded again rather than shuffled twice.
+        .withColumn(_SHUFFLED_AS["rounded"], F.transform(_SHUFFLED_AS["distance"], _rounded))
+        .withColumn(NEIGHBOURS, F.arrays_zip(*_shuffled_fields()))
+        .withColumn(NEIGHBOURS, F.coalesce(merged, NEIGHBOURS))
+    )
+
+
+def _shuffled_fields() -> list[Column]:
+    return [F.col(name).alias(field) for field, name in _SHUFFLED_AS.items()]
+
+
+def _rounded(distance: Column) -> Column:
+    """Round in the steps that NumPy takes. `F.round` works on decimals and can differ from it."""
+    scale = 10.0**DISTANCE_DECIMALS
+    return F.rint(distance * scale) / scale
 
 
 def _identifies_rows(rows: DataFrame, key: str) -> bool:
@@ -313,5 +333,8 @@ def _own_shard(key: str) -> Column:
 
 
 def _k_nearest(found: DataFrame, key: str, k: int) -> DataFrame:
-    order = Window.partitionBy(key).orderBy("neighbour.rounded", "neighbour.id")
-    return found.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k)
+    # Ordering by the fields of a struct would shuffle them a second time as sort keys.
+    plain = {name: F.col("neighbour")[field] for field, name in _SHUFFLED_AS.items()}
+    order = Window.partitionBy(key).orderBy(_SHUFFLED_AS["rounded"], _SHUFFLED_AS["id"])
+    ranked = found.withColumns(plain).withColumn("_rank", F.row_number().over(order))
+    return ranked.filter(F.col("_rank") <= k).withColumn("neighbour", F.struct(*_shuffled_fields()))

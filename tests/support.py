@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
@@ -51,16 +53,23 @@ def physical_plan(table: DataFrame) -> str:
 
 def shuffled_rows(table: DataFrame) -> int:
     """Compute the table, and count the rows that its plan writes to shuffles."""
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in _ran(table))
 
-    def count(node) -> int:
-        if node.nodeName().endswith("QueryStage"):
-            return count(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        below = sum(count(children.apply(at)) for at in range(children.size()))
-        return below + (written.get().value() if written.isDefined() else 0)
 
-    table.collect()
-    return count(table._jdf.queryExecution().executedPlan().executedPlan())
+def shuffled_types(table: DataFrame) -> list[dict[str, str]]:
+    """Compute the table, and give the columns of each of its shuffles with their types."""
+    schemas = [StructType.fromDDL(shuffle.schema().toDDL()) for shuffle in _ran(table)]
+    return [{field.name: field.dataType.simpleString() for field in schema} for schema in schemas]
+
+
+def shuffles(plan) -> Iterator:
+    """The shuffle exchanges of a physical plan that has run."""
+    if plan.nodeName() == "Exchange":
+        yield plan
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from shuffles(plan.plan())
+    for at in range(plan.children().size()):
+        yield from shuffles(plan.children().apply(at))
 
 
 def zipped(**members: str | bytes) -> bytes:
@@ -71,5 +80,10 @@ def zipped(**members: str | bytes) -> bytes:
     return buffer.getvalue()
 
 
+def _ran(table: DataFrame) -> Iterator:
+    table.collect()
+    return shuffles(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _kind(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

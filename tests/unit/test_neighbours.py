@@ -13,7 +13,7 @@ from tabwright.neighbours.probes import DistanceProfile, distance_profile
 from tabwright.neighbours.voting import binary_votes, plurality_vote
 from tabwright.runtime.storage import freeze
 from tests import brute_force
-from tests.support import physical_plan, rows, shuffled_rows
+from tests.support import physical_plan, rows, shuffled_rows, shuffled_types
 
 IN_CELLS = {"broadcast_bytes": 0, "cell_rows": 60}
 
@@ -133,6 +133,22 @@ def test_a_popular_region_is_searched_in_lanes(points, home_plans, monkeypatch):
     assert_exact(searched, queries, train, 51, 2)
 
 
+def test_merged_neighbours_travel_as_plain_columns_and_come_out_the_same(points):
+    random = np.random.default_rng(7)
+    # On this grid, many Manhattan distances lie halfway between two rounded values.
+    train, queries = (random.integers(0, 40, (n, 5)) * 5e-10 for n in (1500, 100))
+    in_cells, broadcast = (
+        NeighbourIndex.build(points(train), "id", "label", 51, **layout)
+        .search(points(queries), "id", 51, p=1)
+        .select("id", "neighbours")
+        for layout in (IN_CELLS, {})
+    )
+    kinds = [list(columns.values()) for columns in shuffled_types(in_cells)]
+    assert ["bigint", "array<bigint>", "array<int>", "array<double>"] in kinds
+    assert "struct" not in str(kinds)
+    assert rows(in_cells) == rows(broadcast)
+
+
 def test_finds_outside_the_home_cell_belong_to_a_key(points, table):
     line = points(np.arange(32.0)[:, None])
     index = NeighbourIndex.build(line, "id", "label", 3, broadcast_bytes=0, cell_rows=16)
